@@ -23,7 +23,7 @@ FENCE_TOLERANCE = 1e-9
 
 CELLS_PER_OCTAVE = 32
 CELLS_PER_SPAN = 4096
-MAX_SPANS = 100_000
+MAX_SUMMARY_ROWS = 20_000
 
 
 def stacked(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -36,6 +36,18 @@ def _schema(frame: DataFrame, keys: Sequence[str], rest: str) -> StructType:
     return StructType([*(frame.schema[key] for key in keys), *StructType.fromDDL(rest)]).toNullable()
 
 
+def _fetch(summary: DataFrame, order: str) -> list[Row]:
+    """The rows of a summary with a few per group; refuses so many that they couldn't be broadcast."""
+    rows = summary.orderBy(order).limit(MAX_SUMMARY_ROWS + 1).collect()
+    if len(rows) > MAX_SUMMARY_ROWS:
+        raise ValueError(f"There are too many groups to chart among {summary.columns}")
+    return rows
+
+
+def _few_rows(summary: DataFrame, order: str) -> DataFrame:
+    return small_frame(summary.sparkSession, _fetch(summary, order), summary.schema)
+
+
 def _cells_at(binned: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> list[Row]:
     """Count the values per ``cell`` of each span, and fetch the cells that hold a wanted rank."""
     span = Window.partitionBy(*keys, "span_rank")
@@ -50,11 +62,7 @@ def _cells_at(binned: DataFrame, keys: Sequence[str], percents: Sequence[int]) -
         )
     )
     wanted = (f"({p} * (total - 1) BETWEEN 100 * rank - 99 AND 100 * (rank + size) - 1)" for p in percents)
-    cells = counted.where(" OR ".join(wanted)).select(*keys, "low", "high", "rank", "size", "total")
-    found = cells.orderBy("rank").limit(MAX_SPANS + 1).collect()
-    if len(found) > MAX_SPANS:
-        raise ValueError(f"Exact percentiles are for few groups; {list(keys)} has too many values")
-    return found
+    return _fetch(counted.where(" OR ".join(wanted)).select(*keys, "low", "high", "rank", "size", "total"), "rank")
 
 
 def exact_percentiles(values: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
@@ -143,11 +151,7 @@ def histogram(values: DataFrame, key: str, bins: int) -> DataFrame:
     """Per group, the n_values in each of ``bins`` equal bins between its extremes, empty ones included."""
     extremes = values.groupBy(key).agg(F.min("value").alias("low"), F.max("value").alias("high"))
     widening = "IF(low = high, 0.5d, 0d)"
-    ranges = extremes.selectExpr(key, f"low - {widening} AS low", f"high + {widening} AS high")
-    listed = ranges.orderBy(key).limit(MAX_SPANS + 1).collect()
-    if len(listed) > MAX_SPANS:
-        raise ValueError(f"Histograms are for few groups; {key} has too many values")
-    ranges = small_frame(values.sparkSession, listed, ranges.schema)
+    ranges = _few_rows(extremes.selectExpr(key, f"low - {widening} AS low", f"high + {widening} AS high"), key)
     place = f"CAST(least({bins}, 1 + floor(try_divide({bins} * (value - low), high - low))) AS INT)"
     filled = values.join(F.broadcast(ranges), key).selectExpr(key, "low", "high", f"{place} AS bin", "value")
     blank = ranges.selectExpr("*", f"explode(sequence(1, {bins})) AS bin")
@@ -165,6 +169,26 @@ def histogram(values: DataFrame, key: str, bins: int) -> DataFrame:
     )
 
 
+def density_grid(points: DataFrame, key: str, x: str, y: str, bins: int) -> DataFrame:
+    """Per group, the n_points in each non-empty cell of an equal grid between the extremes of both axes."""
+    axes = {"x": x, "y": y}
+    extremes = (f"{end}({name}) AS {axis}_{end}" for axis, name in axes.items() for end in ("min", "max"))
+    ranges = _few_rows(points.groupBy(key).agg(*map(F.expr, extremes)), key)
+    places = (
+        f"CAST(least({bins}, 1 + floor(coalesce(try_divide({bins} * ({name} - {axis}_min), {axis}_max - {axis}_min), 0)))"
+        f" AS INT) AS {axis}_bin"
+        for axis, name in axes.items()
+    )
+    centres = (f"{axis}_min + ({axis}_bin - 0.5d) * ({axis}_max - {axis}_min) / {bins} AS {axis}_centre" for axis in axes)
+    return (
+        points.join(F.broadcast(ranges), key)
+        .selectExpr(*ranges.columns, *places)
+        .groupBy(*ranges.columns, "x_bin", "y_bin")
+        .count()
+        .selectExpr(key, "x_bin", "y_bin", *centres, "count AS n_points")
+    )
+
+
 def estimate_percentiles(frame: DataFrame, columns: Sequence[str], percents: Sequence[int], accuracy: int) -> DataFrame:
     """Per ``feature`` and ``percent``, a value whose rank is off by at most n_values / accuracy. One scan."""
     fractions = ", ".join(f"{p / 100}d" for p in percents)

@@ -35,9 +35,9 @@ INTERACTIONS = {
     "exchange_x_gdp": ("exchange_rate", "gdp"),
     "traffic_x_aircraft": ("traffic_volume", "aircraft_passengers"),
 }
-# For panels whose holiday counts should be features too.
-HOLIDAY_EXTERNALS = (*EXTERNALS, "public_holiday_count")
-HOLIDAY_INTERACTIONS = {**INTERACTIONS, "holiday_x_hotel": ("public_holiday_count", "hotel_rate")}
+# Holiday features are not among the standard ones, and have to be asked for.
+HOLIDAYS = "public_holiday_count"
+HOLIDAY_INTERACTIONS = {"holiday_x_hotel": (HOLIDAYS, "hotel_rate")}
 
 
 def lags(column: str, prefix: str, offsets: Iterable[int], window: WindowSpec) -> dict[str, Column]:

@@ -82,7 +82,7 @@ def seasonal_naive_errors(series: Series) -> DataFrame:
     )
 
 
-def _fitted(series: Series, orders: Sequence[Order], hold_out: int) -> DataFrame:
+def _fitted(series: Series, orders: Sequence[Order], hold_out: int, min_length: int = MIN_VALUES) -> DataFrame:
     """A row per series and order, with the ``forecast`` of the values after those it was fitted to."""
     conclude = partial(sarima.fit_and_forecast, orders=tuple(orders), horizon=HORIZON)
     return series.modelled(
@@ -91,7 +91,7 @@ def _fitted(series: Series, orders: Sequence[Order], hold_out: int) -> DataFrame
         conclude,
         _FITTED,
         look_back=sarima.LOOK_BACK,
-        min_length=MIN_VALUES,
+        min_length=min_length,
         hold_out=hold_out,
     )
 
@@ -101,16 +101,17 @@ def _rmse(actual: str, predicted: str) -> Column:
     return F.expr(f"sqrt(aggregate({squares}, 0d, (total, square) -> total + square) / {HORIZON})")
 
 
-def backtest(series: Series, orders: Sequence[Order] = GRID) -> DataFrame:
+def backtest(series: Series, orders: Sequence[Order] = GRID, ignore_last: int = 0) -> DataFrame:
     """Fit each order to all but the last 24 values of each series, and score it on those.
 
     Besides the scores, a row has its ``forecast`` and the held-out rows ``test``. A failed fit
-    keeps its row with null scores.
+    keeps its row with null scores. ``ignore_last`` does all that as if the series ended earlier.
     """
-    columns = [*series.order, ARRIVALS, LOG_ARRIVALS]
-    tests = series.last_rows(HORIZON).groupBy(series.key).agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("test"))
+    hold_out = HORIZON + ignore_last
+    last = F.sort_array(F.collect_list(F.struct(*series.order, ARRIVALS, LOG_ARRIVALS)))
+    tests = series.last_rows(hold_out).groupBy(series.key).agg(F.slice(last, 1, HORIZON).alias("test"))
     return (
-        _fitted(series, orders, HORIZON)
+        _fitted(series, orders, hold_out, MIN_TRAINING_VALUES + hold_out)
         .join(tests, series.key)
         .withColumn("rmse_log", _rmse(f"test.{LOG_ARRIVALS}", "forecast"))
         .withColumn("rmse_original", _rmse(f"test.{ARRIVALS}", "transform(forecast, y -> expm1(y))"))
@@ -133,6 +134,30 @@ def best_models(scores: DataFrame, key: str) -> DataFrame:
     )
 
 
+def validated_models(series: Series) -> DataFrame:
+    """Per series, the model that is best on the 24 values before the test, and its error on the test.
+
+    ``hindsight_rmse_log`` is the lowest error that any model has on the test, which is what
+    ``best_models`` reports and what no choice made beforehand can count on.
+    """
+    key = series.key
+    chosen = best_models(backtest(series, ignore_last=HORIZON), key).select(
+        key, F.struct(*ORDER_COLUMNS).alias("chosen"), F.col("rmse_log").alias("validation_rmse_log")
+    )
+    error = F.col("rmse_log")
+    return (
+        backtest(series)
+        .join(chosen, key)
+        .groupBy(key, "chosen", "validation_rmse_log")
+        .agg(
+            F.max(F.when(F.struct(*ORDER_COLUMNS) == F.col("chosen"), error)).alias("test_rmse_log"),
+            F.min(error).alias("hindsight_rmse_log"),
+            F.max(F.when(has_order(BASELINE), error)).alias("baseline_rmse_log"),
+        )
+        .selectExpr(key, "chosen.*", f"* EXCEPT ({key}, chosen)")
+    )
+
+
 def held_out_forecasts(scores: DataFrame, *keep: str) -> DataFrame:
     """Unfold rows of ``backtest`` into one per held-out row, with ``keep`` and the step from 1."""
     steps = scores.select(*keep, F.posexplode(F.arrays_zip("test", "forecast")).alias("index", "pair"))

@@ -139,10 +139,19 @@ def feature_boxes(panel: DataFrame) -> DataFrame:
     return distribution.box_stats(distribution.stacked(fully_reported(panel), EXPLANATORY), ["feature"])
 
 
+def _features_with_arrivals(panel: DataFrame) -> DataFrame:
+    with_arrivals = fully_reported(panel).where(F.col(ARRIVALS).isNotNull())
+    return distribution.stacked(with_arrivals, EXPLANATORY, [ARRIVALS])
+
+
+def arrival_scatter(panel: DataFrame) -> DataFrame:
+    """Arrivals (y) against each explanatory measure (x), as counts on a grid instead of single points."""
+    return distribution.density_grid(_features_with_arrivals(panel), "feature", "value", ARRIVALS, HISTOGRAM_BINS)
+
+
 def arrival_boxes_by_quintile(panel: DataFrame) -> DataFrame:
     """Box-plot statistics of arrivals within each quintile of each explanatory measure."""
-    with_arrivals = fully_reported(panel).where(F.col(ARRIVALS).isNotNull())
-    binned = distribution.quantile_bins(distribution.stacked(with_arrivals, EXPLANATORY, [ARRIVALS]), ["feature"])
+    binned = distribution.quantile_bins(_features_with_arrivals(panel), ["feature"])
     arrivals = binned.withColumn("value", F.col(ARRIVALS)).drop(ARRIVALS)
     return distribution.box_stats(arrivals, ["feature", "bin", "lower_edge", "upper_edge"])
 

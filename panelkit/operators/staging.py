@@ -6,9 +6,11 @@ comes as a wide table or as API records; both are first turned into the same *ce
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.errors import DataError
@@ -94,6 +96,26 @@ def record_cells(records: DataFrame) -> DataFrame:
     return with_computed(cells, "month", header_to_month("column_name")).where(F.col("month").isNotNull())
 
 
+def field_cells(fields: DataFrame) -> DataFrame:
+    """A raw table of API fields as the cells of ``sheet_cells``. A record is as large as a sheet's row."""
+    preference = F.nullif(F.array_position(F.lit(list(LABEL_HEADERS)), trimmed("field")), F.lit(0))
+    label = trimmed(F.min_by("value", preference).over(Window.partitionBy("path", "record_no")))
+    cells = fields.select(
+        F.col("record_no").cast("bigint").alias("record_id"),
+        label.alias("label"),
+        F.lit(0).alias("column_no"),
+        F.col("field").alias("column_name"),
+        header_to_month("field").alias("month"),
+        F.col("value").alias("cell"),
+    )
+    return cells.where(F.col("month").isNotNull())
+
+
+def field_columns(fields: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A raw table of API fields as a row per record, with the named fields as columns."""
+    return fields.groupBy("path", "record_no").pivot("field", list(names)).agg(F.max("value"))
+
+
 def unlabelled_files(files: DataFrame, records: DataFrame) -> DataFrame:
     """The path and ``reason`` of the API responses without a record, or without one that has a label."""
     labelled = with_record_label(records).groupBy("path").agg(F.count("label_name").alias("n_labelled"))
@@ -117,19 +139,18 @@ def is_country(label: Column) -> Column:
     return is_valid_label(label) & ~label.isin(TOTAL_LABEL, *REGIONS) & ~label.startswith(RESIDUAL_PREFIX)
 
 
-def _numbers(cells: DataFrame, wanted: Callable[[Column], Column], name: str) -> DataFrame:
+def _numbers(cells: DataFrame, wanted: Column, name: str) -> DataFrame:
     """The cells of the wanted series that are numbers, with the number in the column ``name``."""
-    chosen = cells.where(wanted(F.col("label")))
-    return with_computed(chosen, name, to_number("cell")).where(F.col(name).isNotNull())
+    return with_computed(cells.where(wanted), name, to_number("cell")).where(F.col(name).isNotNull())
 
 
 def _series(cells: DataFrame, label: str, name: str) -> DataFrame:
-    return _numbers(cells, lambda found: found == label, name)
+    return _numbers(cells, F.col("label") == label, name)
 
 
 def visitor_arrivals(cells: DataFrame) -> DataFrame:
     """Arrivals per market and month. Repeated labels and months stay separate rows."""
-    markets = _numbers(cells, is_country, "visitor_arrivals")
+    markets = _numbers(cells, is_country(F.col("label")), "visitor_arrivals")
     return markets.select(F.col("label").alias("country"), "month", "visitor_arrivals")
 
 
@@ -151,6 +172,25 @@ def hotel_figures(cells: DataFrame) -> DataFrame:
     return rates.join(occupancies, "month")
 
 
+def total_against_markets(cells: DataFrame) -> DataFrame:
+    """Per month, the published totals beside the sum of the markets and of the residual groups."""
+    label, value = F.col("label"), F.col("value")
+    kinds = [label == TOTAL_LABEL, is_country(label), label.startswith(RESIDUAL_PREFIX)]
+    total, market, residual = (F.when(is_kind, value) for is_kind in kinds)
+    monthly = (
+        _numbers(cells, reduce(or_, kinds), "value")
+        .groupBy("month")
+        .agg(
+            F.count(total).alias("n_totals"),
+            F.avg(total).alias("published_total"),
+            F.count(market).alias("n_markets"),
+            F.coalesce(F.sum(market), F.lit(0.0)).alias("market_sum"),
+            F.coalesce(F.sum(residual), F.lit(0.0)).alias("residual_sum"),
+        )
+    )
+    return monthly.withColumn("unexplained", F.expr("published_total - market_sum - residual_sum"))
+
+
 def unreadable_cells(cells: DataFrame) -> DataFrame:
     """The cells that hold something other than a number or the publisher's 'na'."""
     lost = (trimmed("cell") != NOT_AVAILABLE) & to_number("cell").isNull()
@@ -175,6 +215,15 @@ def annual_gdp(sheet: DataFrame) -> DataFrame:
     return cells.select("country", "year", finite("value").alias("gdp")).where(F.col("gdp").isNotNull())
 
 
+def annual_gdp_of_cells(cells: DataFrame) -> DataFrame:
+    """``annual_gdp`` from the cells of CSV files that name a country first and have years as headers."""
+    country = F.max(F.when(F.col("column_no") == 1, trimmed("value"))).over(Window.partitionBy("path", "row_no"))
+    figures = cells.select(
+        country.alias("country"), F.col("column_name").try_cast("int").alias("year"), to_number("value").alias("gdp")
+    )
+    return figures.where(F.col("year").between(*GDP_YEARS)).dropna()
+
+
 def monthly_gdp(annual: DataFrame) -> DataFrame:
     """Each year's GDP, undivided, for each of its months."""
     return annual_to_monthly(annual).select("country", "month", "gdp")

@@ -37,6 +37,11 @@ def arrivals_cell_rejects(spark: SparkSession, source: str, out: str | None = No
     return layer(spark, out, "quarantine").replace("arrivals_cells", Output(staging.unreadable_cells(cells)))
 
 
+def reconcile_total_arrivals(spark: SparkSession, source: str) -> DataFrame:
+    """Show per month how much of the published total neither markets nor residual groups explain."""
+    return staging.total_against_markets(staging.sheet_cells(read_table(spark, source, "arrivals_wide")))
+
+
 def series_label_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows per label in the three wide sheets, to spot renamed, repeated or missing series."""
     sheets = {name: read_table(spark, source, name) for name in SHEETS}

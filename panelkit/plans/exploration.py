@@ -122,6 +122,11 @@ def arrivals_by_feature_quintile(spark: SparkSession, source: str) -> DataFrame:
     return profile.arrival_boxes_by_quintile(read_panel(spark, source))
 
 
+def arrivals_scatter_density(spark: SparkSession, source: str) -> DataFrame:
+    """Count rows on a grid of arrivals against each explanatory measure, from 2008 on, for scatter plots."""
+    return profile.arrival_scatter(read_panel(spark, source))
+
+
 def arrivals_box_by_calendar_month(spark: SparkSession, source: str) -> DataFrame:
     """Give box-plot statistics of single countries' arrivals in each calendar month."""
     return profile.arrival_boxes_by_month(read_panel(spark, source))

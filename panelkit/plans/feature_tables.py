@@ -29,6 +29,14 @@ def engineer_panel_features(spark: SparkSession, source: str, out: str | None =
     return featured
 
 
+def engineer_holiday_features(spark: SparkSession, source: str) -> DataFrame:
+    """Derive the lags and trailing means of the holiday count, and its product with the room rate."""
+    featured = features.panel_features(
+        read_panel(spark, source), externals=[features.HOLIDAYS], products=features.HOLIDAY_INTERACTIONS
+    )
+    return featured.select("row_id", "country", "month", *(name for name in featured.columns if "holiday" in name))
+
+
 def engineer_total_features(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Derive log, calendar, lag, trailing-window and change features for the monthly total."""
     return layer(spark, out, "features").replace("total_features", single_csv(_total_features(spark, source), "month"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from panelkit.operators import features, mart, panel
 from panelkit.operators.schema import conform
-from panelkit.plans.staging_layer import RawTables, stage_all
+from panelkit.plans.raw_layer import load_lake
+from panelkit.plans.staging_layer import LoadedTables, RawTables, stage_all
 from panelkit.plans.workspace import layer, read_panel, single_csv
 from panelkit.session import fresh_folder
 from panelkit.sources.runs import resumable_run
@@ -70,6 +71,23 @@ def run_raw_to_features(spark: SparkSession, source: str, out: str | None = None
     return featured.read().select(*HEADLINE_FEATURES)
 
 
+def run_lake_to_panel(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """Go from landed files through the raw layer, staging and the mart to the analysts' panel.
+
+    The mart layer is then a source for every analysis job. A restart goes on where the run stopped.
+    """
+    out = out or fresh_folder(spark)
+    raw, staging, target = (layer(spark, out, name) for name in ("raw", "staging", "mart"))
+    tables, extract = LoadedTables(raw, source, staging), target.table("panel_snapshot")
+    with resumable_run(spark, out, "lake_to_panel") as run:
+        load_lake(tables.read, raw, run)
+        rows = stage_and_build_mart(tables, staging, target, run)
+        if not extract.has_batch(run):
+            ordered = rows.orderBy("country", *MART_ORDER)
+            extract.replace(Output(ordered.select(F.monotonically_increasing_id().alias("row_id"), "*")), run)
+    return extract.read()
+
+
 def export_panel_snapshot(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Export the panel and its monthly totals as sorted CSV, and return the panel as read back."""
     rows, exports = read_panel(spark, source), layer(spark, out, "exports")

@@ -168,6 +168,17 @@ def run_raw_load(spark: SparkSession, source: str, out: str | None = None) -> Da
     return _union([raw.read(f"{name}_files").selectExpr(f"'{name}' AS job", *counts) for name in LOADS])
 
 
+def read_csv_table(raw: Layer, table_name: str) -> DataFrame:
+    """One of the tables that ``load_csv_tables`` stored, with its own columns and detected types."""
+    return csv_files.as_table(raw.read(CSV_TABLES).where(F.col("table_name") == table_name))
+
+
+def load_distance_table(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """Load all distance files into one raw table, with columns matched by header and types detected."""
+    files = csv_files.csv_files(read_table(spark, source, "lake_files"), csv_files.DISTANCE_FOLDER)
+    return layer(spark, out, "raw").replace("distances", Output(csv_files.as_table(csv_files.cells(files))))
+
+
 def infer_csv_schemas(spark: SparkSession, source: str) -> DataFrame:
     """Detect the type of every column of every landed CSV file from all of its values."""
     return csv_files.column_types(csv_files.csv_files(read_table(spark, source, "lake_files")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators import fx, staging
 from panelkit.operators.schema import conform
-from panelkit.plans.raw_layer import PUBLIC_HOLIDAYS
+from panelkit.plans.raw_layer import CSV_TABLES, FX_PRICES, PUBLIC_HOLIDAYS
 from panelkit.plans.workspace import layer
 from panelkit.session import concurrently, materialize
 from panelkit.sources import csv_files, envelopes, holidays
@@ -89,6 +89,33 @@ class RawTables:
         return concurrently(self.spark, {table: partial(self.staged, table) for table in tables})
 
 
+class LoadedTables(RawTables):
+    """Stages the figures that ``run_raw_load`` put in the layer ``raw``; lookups still come from the source."""
+
+    DATASETS = {"arrivals_wide": envelopes.ARRIVALS, "aircraft_wide": envelopes.AIRCRAFT, "hotel_wide": envelopes.HOTELS}
+
+    def __init__(self, raw: Layer, source: str, report: Layer | None = None):
+        super().__init__(raw.spark, source, report)
+        self.raw = raw
+
+    def cells(self, sheet: str, *required_labels: str) -> DataFrame:
+        return staging.field_cells(self.raw.read(self.DATASETS[sheet]))
+
+    def price_sums(self) -> tuple[DataFrame, str]:
+        return fx.monthly_sums(self.raw.read(FX_PRICES).where(fx.is_usable()), "dataset_name"), "dataset_name"
+
+    def gdp_monthly(self) -> DataFrame:
+        cells = self.raw.read(CSV_TABLES).where(F.col("path").startswith(csv_files.GDP_FOLDER))
+        return staging.monthly_gdp(staging.annual_gdp_of_cells(cells))
+
+    def traffic_monthly(self) -> DataFrame:
+        fields = self.raw.read(envelopes.TRAFFIC)
+        return staging.traffic_volumes(staging.field_columns(fields, ["year", staging.TRAFFIC_COLUMN]))
+
+    def public_holidays_monthly(self) -> DataFrame:
+        return staging.count_loaded_holidays(self.raw.read(PUBLIC_HOLIDAYS))
+
+
 def _report_unpriced(report: Layer, metadata: DataFrame, sums: DataFrame, key: str) -> None:
     skipped = report.table("datasets_without_prices").replace(Output(fx.feeds_without_prices(metadata, sums, key)))
     log.info("%d currency datasets have no usable price; see datasets_without_prices", skipped["n_rows"])

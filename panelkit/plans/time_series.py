@@ -130,6 +130,11 @@ def sarima_country_best_models(spark: SparkSession, source: str, out: str | None
     return forecasts.read("best_models")
 
 
+def sarima_validated_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Choose each country's model on earlier months and score it on the last 24, to see its true error."""
+    return forecasting.validated_models(_countries(spark, source))
+
+
 def sarima_country_forecasts(spark: SparkSession, source: str) -> DataFrame:
     """Put each country's best model's forecasts beside its last 24 values, in logs and in visitors."""
     forecasts = forecasting.held_out_forecasts(_best_models(spark, source), "country")

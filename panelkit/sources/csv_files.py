@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.errors import DataError
 from panelkit.functions.documents import csv_fields, csv_first_record, csv_records, csv_unquoted, with_computed
 from panelkit.functions.text import DAY_PATTERN, file_stem, to_iso_date, to_number, trimmed
 
@@ -23,6 +24,8 @@ FX_LOOKUP_FILES = ("currency_code.csv", "fx_ticker_availability.csv", "exchange_
 DATE_HEADERS = ("Date", "date")
 PRICE_HEADERS = ("Adj Close", "Adj_Close", "adj_close", "adj close")
 
+MAX_COLUMNS = 2000
+
 
 def csv_files(lake: DataFrame, folder: str = "") -> DataFrame:
     return lake.where(F.col("path").startswith(folder) & F.col("path").endswith(".csv"))
@@ -45,11 +48,11 @@ def _with_header(files: DataFrame) -> DataFrame:
     return with_computed(files, "header", names)
 
 
-def _rows(files: DataFrame, *carried: str) -> DataFrame:
-    """One row per record after the header: path, row_no, its quoted ``fields``, and ``carried``."""
+def _rows(files: DataFrame, *carried: str, first_row: int = 1) -> DataFrame:
+    """One row per record: path, row_no (the header's is 0), its quoted ``fields``, and ``carried``."""
     return (
         files.select("path", *carried, F.posexplode(csv_records("body")).alias("row_no", "record"))
-        .where(F.col("row_no") > 0)
+        .where(F.col("row_no") >= first_row)
         .select("path", "row_no", *carried, csv_fields(F.col("record")).alias("fields"))
     )
 
@@ -58,11 +61,11 @@ def _field(index: Column) -> Column:
     return csv_unquoted(F.get("fields", index))
 
 
-def cells(files: DataFrame) -> DataFrame:
+def cells(files: DataFrame, first_row: int = 1) -> DataFrame:
     """One row per record and header column. Empty and absent fields are null; surplus ones are ignored."""
     named = _with_header(files).withColumn("table_name", file_stem("path", ".csv"))
     return (
-        _rows(named, "table_name", "header")
+        _rows(named, "table_name", "header", first_row=first_row)
         .select("*", F.posexplode("header").alias("index", "column_name"))
         .select(
             "path",
@@ -100,16 +103,9 @@ def price_rows(files: DataFrame) -> DataFrame:
     )
 
 
-def column_types(files: DataFrame) -> DataFrame:
-    """The narrowest type that fits all non-empty values of each column of each file."""
-    records = _with_header(files).select("path", "header", F.posexplode(csv_records("body")).alias("row_no", "record"))
-    # The header's own row has no value but keeps the columns of a file without rows.
-    values = (
-        records.select("path", "header", "row_no", csv_fields(F.col("record")).alias("fields"))
-        .select("*", F.posexplode("header").alias("index", "column_name"))
-        .transform(with_computed, "value", F.when(F.col("row_no") > 0, trimmed(_field(F.col("index")))))
-    )
-    value = F.col("value")
+def detect_types(cells: DataFrame, *keys: str) -> DataFrame:
+    """Per group of cells, the narrowest ``data_type`` that fits all its ``n_values`` non-blank values."""
+    value = F.col("text")
     present = value != ""
     fits = {
         "bigint": value.rlike(r"\A[+-]?[0-9]{1,18}\z"),
@@ -120,6 +116,32 @@ def column_types(files: DataFrame) -> DataFrame:
     narrowest = F.coalesce(
         *(F.when(F.bool_and(F.when(present, test)), name) for name, test in fits.items()), F.lit("string")
     )
-    return values.groupBy("path", (F.col("index") + 1).alias("column_no"), "column_name").agg(
-        narrowest.alias("data_type"), F.count_if(present).alias("n_values")
-    )
+    texts = with_computed(cells, "text", trimmed("value"))
+    return texts.groupBy(*keys).agg(narrowest.alias("data_type"), F.count_if(present).alias("n_values"))
+
+
+def column_types(files: DataFrame) -> DataFrame:
+    """The detected type of each column of each file, also of files without rows."""
+    value = F.when(F.col("row_no") > 0, F.col("value"))
+    return detect_types(cells(files, first_row=0).withColumn("value", value), "path", "column_no", "column_name")
+
+
+def as_table(cells: DataFrame) -> DataFrame:
+    """Turn ``cells`` back into a row per record, with a column of detected type per header.
+
+    Files are matched by header, not by position. Where a file repeats a header, the first counts.
+    """
+    named = cells.where(F.col("column_name") != "")
+    places = named.groupBy("column_name").agg(F.min("column_no").alias("place"))
+    described = detect_types(named, "column_name").join(places, "column_name").orderBy("place", "column_name")
+    columns = described.limit(MAX_COLUMNS + 1).collect()
+    if len(columns) > MAX_COLUMNS:
+        raise DataError(f"The files have over {MAX_COLUMNS} different headers, so they are not one table")
+
+    def column(name: str, data_type: str) -> Column:
+        text = F.min_by("value", F.when(F.col("column_name") == name, F.col("column_no")))
+        return (text if data_type == "string" else trimmed(text).try_cast(data_type)).alias(name)
+
+    typed = [column(row.column_name, row.data_type) for row in columns]
+    records = named.groupBy("path", "row_no")
+    return records.agg(*typed) if typed else named.select("path", "row_no")
