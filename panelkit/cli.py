@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,7 @@ from panelkit.plans import (
     driver_analysis,
     exploration,
     feature_tables,
+    forecast_runs,
     increments,
     landing,
     mart_layer,
@@ -37,10 +39,12 @@ JOB_MODULES = (
     exploration,
     driver_analysis,
     time_series,
+    forecast_runs,
     audits,
     increments,
     streams,
 )
+_READERS = {int: int, float: float, datetime: datetime.fromisoformat}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -64,27 +68,45 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=jobs(), metavar="JOB", help="one of the jobs below")
     parser.add_argument("--source", required=True, help="the folder of input tables")
     parser.add_argument("--out", help="the folder for the layers; by default a new one in spark.checkpoint.dir")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print (default: 20)")
     parser.add_argument("--master", help="Spark's master, if spark-submit doesn't set it")
     return parser
 
 
+def _parameters(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
+    """The job's further arguments, each read as the type of its default."""
+    defaults = {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[2:]}
+    values = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise ValueError(f"{job.__name__} has no parameter {name}")
+        values[name] = _READERS.get(type(defaults[name]), str)(text)
+    return values
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. A job that publishes nothing itself has its result kept in the layer ``results``."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    job = jobs()[options.job]
+    try:
+        parameters = _parameters(job, options.set)
+    except ValueError as error:
+        parser.error(str(error))
+    publishes = "out" in inspect.signature(job).parameters
+    if publishes:
+        parameters.setdefault("out", options.out)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("panelkit").setLevel(logging.INFO)
-    spark, job = build_session(options.master), jobs()[options.job]
+    spark = build_session(options.master)
     try:
-        if "out" in inspect.signature(job).parameters:
-            result = job(spark, options.source, options.out)
-        else:
-            result = job(spark, options.source)
-            if options.out:
-                result = layer(spark, options.out, "results").replace(options.job, Output(result))
+        result = job(spark, options.source, **parameters)
     except DataError as error:
         print(f"{options.job} failed: {error}", file=sys.stderr)
         return 1
+    if options.out and not publishes:
+        result = layer(spark, options.out, "results").replace(options.job, Output(result))
     if options.show:
         result.show(options.show)
     return 0

@@ -26,10 +26,9 @@ def month_of_header(header: str) -> date | None:
 
 def header_to_month(header: Column | str) -> Column:
     """``month_of_header`` for headers that are values of a column."""
-    pattern = rf"\A{_MONTH_HEADER}\z"
-    names = F.lit(",".join(MONTH_NAMES))
-    number = F.find_in_set(F.lower(F.regexp_extract(header, pattern, 2)), names)
-    return F.when(number > 0, F.make_date(F.regexp_extract(header, pattern, 1).cast("int"), number, F.lit(1)))
+    year, name = (F.regexp_extract(header, rf"\A{_MONTH_HEADER}\z", group) for group in (1, 2))
+    number = F.find_in_set(F.lower(name), F.lit(",".join(MONTH_NAMES)))
+    return F.make_date(F.nullif(year, F.lit("")).cast("int"), F.nullif(number, F.lit(0)), F.lit(1))
 
 
 def month_start(day: Column | str) -> Column:

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.functions.evaluation import with_computed
+from panelkit.functions.text import quoted
+
 _END_MARK = "panelkit:end-of-document"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "refused"}
 
 # Possessive quantifiers keep the JVM's matcher from recursing, whatever a field's length.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -14,28 +20,41 @@ _RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
 
 
-def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is computed once per row.
+def _with_end_mark(text: str, mark: object) -> Column:
+    """A JSON object whose ``items`` are the document and ``mark``.
 
-    Spark copies a plain column's expression into every filter and join condition that uses
-    it. It never does that with a generator's output.
+    Spark stops reading after the first value. The mark comes second only if the text is one
+    value with nothing after it.
     """
-    return frame.withColumn(name, F.explode(F.array(value)))
+    return F.concat(F.lit('{"items":['), F.col(text), F.lit(f",{json.dumps(mark)}]}}"))
+
+
+def _variant(frame: DataFrame, text: Column) -> Column:
+    # Only a setting of the session lets the last of a repeated member count.
+    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(text)
 
 
 def with_json(frame: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``text`` parsed as strict JSON, as a variant that is null where the text is invalid.
+    """Add ``text`` parsed as strict JSON, as a variant that is null where the text is invalid."""
+    parsed = with_computed(frame, marked=_variant(frame, _with_end_mark(text, _END_MARK)))
+    whole = F.try_variant_get("marked", "$.items[1]", "string") == _END_MARK
+    return parsed.withColumn(name, F.when(whole, F.try_variant_get("marked", "$.items[0]", "variant"))).drop("marked")
+
 
-    Of a repeated member the last counts, which takes a setting of the session. Spark stops
-    reading after the first value, so the text is put in a list with an end mark: the mark
-    comes second only if nothing but the document precedes it.
+def with_json_list(frame: DataFrame, text: str, member: str, name: str) -> DataFrame:
+    """Add the elements of a strict JSON list as structs with the one text ``member``.
+
+    An element that is no object is null, and so is the whole where the text is no valid list.
+    ``from_json`` skips the other members and is thrice as fast as building a variant, but it
+    gives up at an odd element. Only the documents that it refuses are read as variants.
     """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    marked = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_END_MARK}"]')))
-    whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    return with_computed(frame, name, marked).withColumn(
-        name, F.when(whole, F.try_variant_get(name, "$[0]", "variant"))
-    )
+    marked, lists = _with_end_mark(text, [{member: _END_MARK}]), f"array<array<struct<{quoted(member)}:string>>>"
+    tried = with_computed(frame, marked=F.from_json(marked, f"items {lists}, refused string", _STRICT_JSON))
+    again = F.try_variant_get(_variant(frame, marked), "$.items", lists)
+    items = F.when(F.col("marked.refused").isNull(), F.col("marked.items")).otherwise(again)
+    whole = F.get(F.get("marked", 1), 0)[member] == _END_MARK
+    return with_computed(tried, marked=items).withColumn(name, F.when(whole, F.get("marked", 0))).drop("marked")
 
 
 def json_scalar(member: Column, sql_type: str) -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 
 def finite(expression: str) -> Column:
-    """The value, or null if it is NaN or infinite. Spark sorts NaN above infinity."""
-    return F.expr(f"CASE WHEN abs(CAST({expression} AS DOUBLE)) < double('inf') THEN {expression} END")
+    """The value as a double, or null if it is NaN or infinite: zero times either of those is NaN."""
+    return F.expr(f"nanvl({expression} + 0d * {expression}, NULL)")
 
 
 def log_count(expression: str) -> Column:
@@ -25,9 +25,9 @@ def relative_change(value: str, base: str) -> Column:
     return finite(f"(try_divide({value}, {base}) - 1)")
 
 
-def root_mean_square(error: Column) -> Column:
+def root_mean_square(error: str) -> Column:
     """An aggregate: the root mean squared error, given the error of each row."""
-    return F.sqrt(F.avg(error * error))
+    return F.sqrt(F.avg(F.col(error) * F.col(error)))
 
 
 def percent_of(part: Column, whole: Column) -> Column:

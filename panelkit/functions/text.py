@@ -12,9 +12,10 @@ WHITE_SPACE = (
 )
 SPACES = f"[{WHITE_SPACE}]*"
 
-NUMBER_PATTERN = rf"\A{SPACES}([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?){SPACES}\z"
+PLAIN_NUMBER_PATTERN = r"\A[0-9]{1,300}+(?:\.[0-9]*+)?\z"
+NUMBER_PATTERN = rf"\A{SPACES}[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{SPACES}\z"
 DAY_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-ISO_DATE_PATTERN = rf"\A{SPACES}({DAY_PATTERN})(?:[ T]|{SPACES}\z)"
+ISO_DATE_PATTERN = rf"\A{SPACES}{DAY_PATTERN}(?:[ T]|{SPACES}\z)"
 
 # Spellings of a set flag, in lower case.
 TRUE_WORDS = ("true", "1", "yes")
@@ -44,26 +45,24 @@ def is_valid_label(label: Column) -> Column:
     return label.isNotNull() & ~F.lower(label).isin("", "nan")
 
 
-def _captured(column: Column | str, pattern: str) -> Column:
-    # Casting text that doesn't fit throws and catches inside Spark, which is slow; null is free.
-    return F.nullif(F.regexp_extract(column, pattern, 1), F.lit(""))
-
-
 def to_number(column: Column | str) -> Column:
     """A plain decimal or scientific number as a finite double; 'na', '1,234' and 'inf' give null."""
-    value = _captured(column, NUMBER_PATTERN).cast("double")
-    return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
+    text, value = as_column(column), trimmed(column).cast("double")
+    # Nearly all numbers are bare digits, which need neither trimming nor a check for overflow.
+    plain = F.when(text.rlike(PLAIN_NUMBER_PATTERN), text.cast("double"))
+    return plain.when(text.rlike(NUMBER_PATTERN), F.when(F.abs(value) < float("inf"), value))
 
 
 def to_whole_number(column: Column | str) -> Column:
     """A number without a fraction, such as '1990' or '1990.0', as a bigint."""
-    digits = _captured(column, NUMBER_PATTERN)
-    return F.when(digits.cast("double") % 1 == 0, digits.try_cast("decimal(19,0)").try_cast("bigint"))
+    return F.when(to_number(column) % 1 == 0, trimmed(column).try_cast("decimal(19,0)").try_cast("bigint"))
 
 
 def to_iso_date(column: Column | str) -> Column:
     """The real day written yyyy-mm-dd at the start of the text; a time or zone after it is ignored."""
-    return _captured(column, ISO_DATE_PATTERN).try_cast("date")
+    text = as_column(column)
+    plain = F.when(text.rlike(rf"\A{DAY_PATTERN}\z"), text)
+    return plain.when(text.rlike(ISO_DATE_PATTERN), trimmed(text).substr(1, len("yyyy-mm-dd"))).try_cast("date")
 
 
 def is_set(flag: Column | str) -> Column:

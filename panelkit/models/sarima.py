@@ -163,7 +163,8 @@ def fit(
             break
         tried = np.clip((current + steps)[promising], -bound, bound)
         outcome = _products(w, early, tried)
-        better = (outcome[:, 6, 6] < squares[promising]) & (outcome[:, 6, 6] >= 0) & np.isfinite(outcome).all(axis=(1, 2))
+        sound = (outcome[:, 6, 6] >= 0) & np.isfinite(outcome).all(axis=(1, 2))
+        better = sound & (outcome[:, 6, 6] < squares[promising])
         parameters[running[better]], products[running[better]] = tried[better], outcome[better]
         damping[running] = np.maximum(damping[running] * np.where(better, 0.2, 8), 1e-6)
     return Fits(parameters, products[:, 6, 6] / n, used.sum(axis=1) + 1, n)
@@ -190,6 +191,16 @@ def forecast(y: np.ndarray, parameters: np.ndarray, horizon: int) -> np.ndarray:
     return level[:, reach:]
 
 
+def standard_errors(fits: Fits, horizon: int) -> np.ndarray:
+    """The standard error of each step of each model's ``forecast``, from the series' response to one error."""
+    ar1, ar2, ratio, ma2, seasonal_ar, seasonal_ma = fits.parameters.T[:, :, None]
+    one = np.ones_like(ar1)
+    response = _multiply(_multiply(one * np.eye(1, horizon), ratio * (1 + ma2), ma2, 1), seasonal_ma, None, PERIOD)
+    for factor in [(-ar1, -ar2, 1), (-seasonal_ar, None, PERIOD), (-one, None, 1), (-one, None, PERIOD)]:
+        response = _divide(response, *factor)
+    return np.sqrt(fits.variances[:, None] * np.cumsum(response**2, axis=1))
+
+
 def fit_and_forecast(sums: np.ndarray, length: int, orders: Sequence[Order], horizon: int) -> list[dict]:
     """A row per order from a series' summed ``summarize``. A failed fit has no scores or forecast."""
     n_recent = min(length, RECENT + LOST_TO_DIFFERENCING)
@@ -198,8 +209,8 @@ def fit_and_forecast(sums: np.ndarray, length: int, orders: Sequence[Order], hor
         fits = fit(difference(y), orders, early if len(early) else None, length - LOST_TO_DIFFERENCING)
         forecasts = forecast(y, fits.parameters, horizon)
         failed = ~np.isfinite(np.expm1(forecasts) + forecasts**2).all(axis=1) & (fits.n_parameters > 1)
-        scored = zip(fits.aic(), fits.bic(), forecasts)
+        results = dict(aic=fits.aic(), bic=fits.bic(), forecast=forecasts, std_errors=standard_errors(fits, horizon))
     return [
-        {**order._asdict(), "n_train": length, **({} if lost else dict(zip(("aic", "bic", "forecast"), scores)))}
-        for order, scores, lost in zip(orders, scored, failed)
+        {**order._asdict(), "n_train": length, **{name: values[i] for name, values in results.items() if not failed[i]}}
+        for i, order in enumerate(orders)
     ]

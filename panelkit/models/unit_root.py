@@ -90,7 +90,8 @@ def conclude(sums: np.ndarray, length: int) -> list[dict]:
     rows = []
     for differenced, (name, size, matrix) in enumerate(zip(SERIES, sizes, matrices)):
         try:
-            rows.append({"series": name, **_test(matrix.reshape(size, size), np.diff(first, differenced), length - differenced)})
+            results = _test(matrix.reshape(size, size), np.diff(first, differenced), length - differenced)
         except np.linalg.LinAlgError:
-            rows.append({"series": name})
+            results = {}
+        rows.append({"series": name, **results})
     return rows

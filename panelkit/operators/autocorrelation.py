@@ -7,11 +7,11 @@ from collections.abc import Iterable
 import numpy as np
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from panelkit.models import unit_root
 from panelkit.models.sarima import PERIOD
 from panelkit.operators.correlation import ROUNDING
+from panelkit.operators.schema import keyed_schema
 from panelkit.operators.series import LENGTH, Series
 from panelkit.operators.tasks import map_rows
 
@@ -39,14 +39,15 @@ def seasonal_autocorrelations(series: Series, value: str, max_lag: int = MAX_LAG
 
     def derive(rows: DataFrame, window: WindowSpec) -> DataFrame:
         changed = rows.withColumn("x", F.col(value) - F.lag(value, PERIOD).over(window))
-        recent = F.collect_list("x").over(window.rowsBetween(-max_lag, 0))
-        return changed.withColumn("recent", F.reverse(recent))
+        return changed.withColumn("recent", F.array(*(F.lag("x", lag).over(window) for lag in range(max_lag + 1))))
 
+    pair_moments = ["count(*) AS n", "avg(x) AS x", "avg(earlier) AS earlier", "covar_pop(x, earlier) AS covariance"]
     moments = (
         series.windowed(derive, PERIOD + max_lag)
-        .selectExpr(key, "x", "posexplode(recent) AS (lag, earlier)")
+        .selectExpr(key, "x", "posexplode_outer(recent) AS (lag, earlier)")
+        .where(F.col("earlier").isNotNull())
         .groupBy(key, "lag")
-        .agg(*map(F.expr, ["count(*) AS n", "avg(x) AS x", "avg(earlier) AS earlier", "covar_pop(x, earlier) AS covariance"]))
+        .agg(*map(F.expr, pair_moments))
     )
     by_lag = F.sort_array(F.collect_list(F.struct("lag", "n", "x", "earlier", "covariance")))
     lagged = moments.groupBy(key).agg(by_lag.alias("by_lag")).where(F.expr(f"by_lag[0].n >= {2 * max_lag}"))
@@ -64,8 +65,8 @@ def seasonal_autocorrelations(series: Series, value: str, max_lag: int = MAX_LAG
             for lag, (plain, partial) in enumerate(zip(acf, pacf)):
                 yield {key: row[key], "lag": lag, "n_values": int(row["n"][0]), "acf": plain, "pacf": partial}
 
-    schema = StructType([lagged.schema[key], *StructType.fromDDL("lag int, n_values bigint, acf double, pacf double")])
-    return map_rows(lagged.select(key, "by_lag.n", "by_lag.x", "by_lag.earlier", "by_lag.covariance"), correlate, schema)
+    arrays = lagged.select(key, "by_lag.n", "by_lag.x", "by_lag.earlier", "by_lag.covariance")
+    return map_rows(arrays, correlate, keyed_schema(lagged, [key], "lag int, n_values bigint, acf double, pacf double"))
 
 
 def unit_root_tests(series: Series, value: str) -> DataFrame:

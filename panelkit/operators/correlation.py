@@ -13,8 +13,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.text import quoted
-from panelkit.operators.reshape import name_at
+from panelkit.operators.reshape import column_array, item_at
 
 # A spread below this share of the values' size is taken for rounding noise.
 ROUNDING = 1e-12
@@ -31,29 +30,23 @@ _MOMENTS = (
 )
 
 
-def _array(columns: Sequence[str]) -> str:
-    return "array(" + ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in columns) + ")"
-
-
 def _moments(frame: DataFrame, pairs: Sequence[tuple[str, str]], keys: Sequence[str], keep_empty: bool) -> DataFrame:
     """Per group and ``pair`` number, the moments of the rows in which both columns are present."""
-    xs, ys = zip(*pairs)
-    if len(set(ys)) == 1:
-        stacked = frame.selectExpr(*keys, f"CAST({quoted(ys[0])} AS DOUBLE) AS y", f"posexplode({_array(xs)}) AS (pair, x)")
-    else:
-        both = frame.selectExpr(*keys, f"{_array(ys)} AS ys", f"posexplode({_array(xs)}) AS (pair, x)")
-        stacked = both.selectExpr(*keys, "pair", "x", "ys[pair] AS y")
-    complete = stacked.where("x IS NOT NULL AND y IS NOT NULL")
+    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
+    packed = frame.select(*keys, column_array(frame, columns, "double").alias("cells"))
     if keep_empty:
-        blanks = frame.sparkSession.range(len(pairs), numPartitions=1).selectExpr("CAST(id AS INT) AS pair")
-        complete = complete.unionByName(blanks, allowMissingColumns=True)
+        packed = packed.union(frame.sparkSession.sql("SELECT CAST(NULL AS array<double>)"))
+    x, y = (F.get("cells", item_at("pair", map(columns.index, side), "int")) for side in zip(*pairs))
+    stacked = packed.selectExpr("*", f"explode(sequence(0, {len(pairs) - 1})) AS pair").withColumns({"x": x, "y": y})
+    complete = stacked.where("(x IS NOT NULL AND y IS NOT NULL) OR cells IS NULL")
     return complete.groupBy(*keys, "pair").agg(*map(F.expr, _MOMENTS))
 
 
 def _coefficient() -> Column:
     # Spark's corr fails on a constant column in ANSI mode, even in a branch that isn't taken.
     ratio = "try_divide(try_divide(covariance, x_deviation), y_deviation)"
-    return F.expr(f"CASE WHEN x_min < x_max AND y_min < y_max AND abs({ratio}) < 2 THEN greatest(-1d, least(1d, {ratio})) END")
+    defined = f"x_min < x_max AND y_min < y_max AND abs({ratio}) < 2"
+    return F.expr(f"CASE WHEN {defined} THEN greatest(-1d, least(1d, {ratio})) END")
 
 
 def correlations_with(
@@ -65,23 +58,21 @@ def correlations_with(
     """
     moments = _moments(frame, [(name, target) for name in features], keys, keep_empty=not keys)
     return moments.where(F.col("n_pairs") >= min_pairs).select(
-        *keys, name_at("pair", features).alias("feature"), "n_pairs", _coefficient().alias("correlation")
+        *keys, item_at("pair", features).alias("feature"), "n_pairs", _coefficient().alias("correlation")
     )
 
 
 def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A row per ordered pair of columns; each unordered pair is computed once."""
     pairs = list(combinations_with_replacement(columns, 2))
-    a, b = (name_at("pair", names) for names in zip(*pairs))
+    a, b = (item_at("pair", names) for names in zip(*pairs))
     coefficient = _coefficient()
-    half = _moments(frame, pairs, (), keep_empty=True).select(
-        F.array_distinct(F.array(F.array(a, b), F.array(b, a))).alias("orders"),
+    orders = (F.struct(first.alias("column_a"), second.alias("column_b")) for first, second in [(a, b), (b, a)])
+    return _moments(frame, pairs, (), keep_empty=True).select(
+        F.inline(F.array_distinct(F.array(*orders))),
         "n_pairs",
         F.when((a == b) & coefficient.isNotNull(), 1.0).otherwise(coefficient).alias("correlation"),
     )
-    return half.withColumn("names", F.explode("orders")).selectExpr(
-        "names[0] AS column_a", "names[1] AS column_b", "n_pairs", "correlation"
-    )
 
 
 def explained_variance(
@@ -110,7 +101,7 @@ def explained_variance(
     )
     moments = _moments(frame, [(name, target) for name in features], keys, keep_empty=False)
     return moments.where(F.col("n_pairs") >= min_rows).select(
-        *keys, name_at("pair", features).alias("feature"), r2.alias("r2"), F.col("n_pairs").alias("n_rows")
+        *keys, item_at("pair", features).alias("feature"), r2.alias("r2"), F.col("n_pairs").alias("n_rows")
     )
 
 

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from panelkit.functions.numeric import finite
-from panelkit.operators.reshape import name_at, wide_to_long
+from panelkit.operators.reshape import item_at, wide_to_long
+from panelkit.operators.schema import keyed_schema
 from panelkit.session import group_limit, small_frame
 
 QUARTILES = (25, 50, 75)
@@ -29,11 +29,7 @@ MAX_SUMMARY_ROWS = 20_000
 def stacked(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The non-null values of ``columns`` as ``feature`` and ``value``."""
     cells = wide_to_long(frame, keep, columns, "double").where(F.col("value").isNotNull())
-    return cells.select(name_at("index", columns).alias("feature"), "value", *keep)
-
-
-def _schema(frame: DataFrame, keys: Sequence[str], rest: str) -> StructType:
-    return StructType([*(frame.schema[key] for key in keys), *StructType.fromDDL(rest)]).toNullable()
+    return cells.select(item_at("index", columns).alias("feature"), "value", *keep)
 
 
 def _fetch(summary: DataFrame, order: str) -> list[Row]:
@@ -80,7 +76,7 @@ def exact_percentiles(values: DataFrame, keys: Sequence[str], percents: Sequence
         "CAST(NULL AS BIGINT) AS total",
         f"signum(value) * coalesce(floor((log2(abs(value)) + 1100) * {CELLS_PER_OCTAVE}), 0) AS cell",
     )
-    span_schema = _schema(values, keys, "low double, high double, span_rank bigint, size bigint, total bigint")
+    span_schema = keyed_schema(values, keys, "low double, high double, span_rank bigint, size bigint, total bigint")
     settled: dict[tuple, list[Row]] = {}
     while True:
         cells = _cells_at(binned, keys, percents)
@@ -108,7 +104,7 @@ def exact_percentiles(values: DataFrame, keys: Sequence[str], percents: Sequence
         return below + (value_at(rank + 1) - below) * remainder / 100 if remainder else below
 
     rows = ((*group, cells[0].total, [percentile(cells, p) for p in percents]) for group, cells in settled.items())
-    return small_frame(spark, rows, _schema(values, keys, "n_values bigint, percentiles array<double>"))
+    return small_frame(spark, rows, keyed_schema(values, keys, "n_values bigint, percentiles array<double>"))
 
 
 def box_stats(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -147,12 +143,18 @@ def quantile_bins(values: DataFrame, keys: Sequence[str], percents: Sequence[int
     )
 
 
+def _equal_bin(value: str, low: str, high: str, bins: int) -> str:
+    """SQL for a value's bin, from 1, among equal ones from ``low`` up to and including ``high``."""
+    passed = f"floor(try_divide({bins} * ({value} - {low}), {high} - {low}))"
+    return f"CAST(least({bins}, 1 + coalesce({passed}, 0)) AS INT)"
+
+
 def histogram(values: DataFrame, key: str, bins: int) -> DataFrame:
     """Per group, the n_values in each of ``bins`` equal bins between its extremes, empty ones included."""
     extremes = values.groupBy(key).agg(F.min("value").alias("low"), F.max("value").alias("high"))
     widening = "IF(low = high, 0.5d, 0d)"
     ranges = _few_rows(extremes.selectExpr(key, f"low - {widening} AS low", f"high + {widening} AS high"), key)
-    place = f"CAST(least({bins}, 1 + floor(try_divide({bins} * (value - low), high - low))) AS INT)"
+    place = _equal_bin("value", "low", "high", bins)
     filled = values.join(F.broadcast(ranges), key).selectExpr(key, "low", "high", f"{place} AS bin", "value")
     blank = ranges.selectExpr("*", f"explode(sequence(1, {bins})) AS bin")
     return (
@@ -174,12 +176,11 @@ def density_grid(points: DataFrame, key: str, x: str, y: str, bins: int) -> Data
     axes = {"x": x, "y": y}
     extremes = (f"{end}({name}) AS {axis}_{end}" for axis, name in axes.items() for end in ("min", "max"))
     ranges = _few_rows(points.groupBy(key).agg(*map(F.expr, extremes)), key)
-    places = (
-        f"CAST(least({bins}, 1 + floor(coalesce(try_divide({bins} * ({name} - {axis}_min), {axis}_max - {axis}_min), 0)))"
-        f" AS INT) AS {axis}_bin"
-        for axis, name in axes.items()
-    )
-    centres = (f"{axis}_min + ({axis}_bin - 0.5d) * ({axis}_max - {axis}_min) / {bins} AS {axis}_centre" for axis in axes)
+    places, centres = [], []
+    for axis, name in axes.items():
+        low, high = f"{axis}_min", f"{axis}_max"
+        places.append(f"{_equal_bin(name, low, high, bins)} AS {axis}_bin")
+        centres.append(f"{low} + ({axis}_bin - 0.5d) * ({high} - {low}) / {bins} AS {axis}_centre")
     return (
         points.join(F.broadcast(ranges), key)
         .selectExpr(*ranges.columns, *places)
@@ -202,7 +203,7 @@ def estimate_percentiles(frame: DataFrame, columns: Sequence[str], percents: Seq
         .selectExpr("posexplode(sketches) AS (index, sketch)")
         .selectExpr("index", "sketch.n_values", "posexplode(sketch.estimates) AS (place, estimate)")
         .select(
-            name_at("index", columns).alias("feature"),
+            item_at("index", columns).alias("feature"),
             F.expr(f"array({', '.join(map(str, percents))})[place] AS percent"),
             "n_values",
             "estimate",

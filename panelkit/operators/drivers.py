@@ -5,6 +5,8 @@ Every function takes the panel as ``panel.with_log_arrivals`` returns it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -30,11 +32,13 @@ MIN_REGRESSION_ROWS = 20
 
 
 def matrix(panel: DataFrame) -> DataFrame:
+    """The correlations of the figures and log arrivals with each other, over all countries."""
     return correlation.correlation_matrix(panel, [*DRIVERS, LOG_ARRIVALS])
 
 
-def by_country(panel: DataFrame) -> DataFrame:
-    return correlation.correlations_with(panel, DRIVERS, LOG_ARRIVALS, ["country"], MIN_CORRELATION_ROWS)
+def by_country(panel: DataFrame, figures: Sequence[str] = DRIVERS) -> DataFrame:
+    """Each figure's correlation within each country that has enough rows with it."""
+    return correlation.correlations_with(panel, figures, LOG_ARRIVALS, ["country"], MIN_CORRELATION_ROWS)
 
 
 def aircraft_by_country(correlations: DataFrame) -> DataFrame:
@@ -44,6 +48,7 @@ def aircraft_by_country(correlations: DataFrame) -> DataFrame:
 
 
 def by_product(panel: DataFrame) -> DataFrame:
+    """The correlation of each product of two figures, over all countries."""
     multiplied = panel.withColumns(features.interactions(panel, PRODUCTS))
     return correlation.correlations_with(multiplied, list(PRODUCTS), LOG_ARRIVALS)
 
@@ -54,7 +59,8 @@ def by_aircraft_lag(panel: DataFrame) -> DataFrame:
     def derive(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumns({str(k): F.lag(AIRCRAFT, k).over(window) for k in AIRCRAFT_LAGS})
 
-    lagged = country_series(panel.select("country", *ORDER, AIRCRAFT, LOG_ARRIVALS)).windowed(derive, max(AIRCRAFT_LAGS))
+    series = country_series(panel.select("country", *ORDER, AIRCRAFT, LOG_ARRIVALS))
+    lagged = series.windowed(derive, max(AIRCRAFT_LAGS))
     correlations = correlation.correlations_with(lagged, [str(k) for k in AIRCRAFT_LAGS], LOG_ARRIVALS)
     return correlations.select(F.col("feature").cast("int").alias("lag"), "n_pairs", "correlation")
 

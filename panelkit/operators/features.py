@@ -7,16 +7,18 @@ alternative. Trailing windows end before the current row, so that they can't lea
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelkit.functions.calendar import calendar_columns, month_index, month_start
 from panelkit.functions.numeric import finite, log_count, relative_change
+from panelkit.operators.correlation import explained_variance
 from panelkit.operators.panel import ARRIVALS, ORDER, TOTAL, TOTAL_KEY, clean
 from panelkit.operators.schema import numeric_columns
 from panelkit.operators.series import Series, last_rows
-from panelkit.session import materialize
 
 TARGET = "log_visitor_arrivals"
 TARGET_PREFIX = "log_arrivals"
@@ -44,11 +46,28 @@ def lags(column: str, prefix: str, offsets: Iterable[int], window: WindowSpec) -
     return {f"{prefix}_lag_{k}": F.lag(column, k).over(window) for k in offsets}
 
 
-def trailing(statistic: str, column: str, width: int, window: WindowSpec) -> Column:
-    """An SQL aggregate over the ``width`` rows before the current one; null unless all have a value."""
-    before = window.rowsBetween(-width, -1)
-    complete = F.expr(f"count({column})").over(before) == width
-    return F.when(complete, F.expr(f"{statistic}({column})").over(before))
+def _mean(values: Sequence[str]) -> str:
+    return f"((0d + {' + '.join(values)}) / {len(values)})"
+
+
+def _deviation(values: Sequence[str]) -> str:
+    """The sample standard deviation, from the distances to the first value, so that equal values give 0."""
+    gaps = [f"({value} - {values[0]})" for value in values[1:]]
+    squares, total = " + ".join(f"{gap} * {gap}" for gap in gaps), f"({' + '.join(gaps)})"
+    return f"sqrt(({squares} - {total} * {total} / {len(values)}) / {len(gaps)})"
+
+
+def _target_history(earlier: Sequence[str]) -> list[str]:
+    """SQL for the target's lags and trailing windows, given its ``earlier`` values, the latest first.
+
+    Plain arithmetic makes a window null unless all its values exist, and is several times
+    faster than Spark's sliding frames, which aggregate their rows anew at every step.
+    """
+    return [
+        *(f"{earlier[k - 1]} AS {TARGET_PREFIX}_lag_{k}" for k in LAGS),
+        *(f"{_mean(earlier[:k])} AS {TARGET_PREFIX}_rollmean_{k}" for k in MEAN_WIDTHS),
+        *(f"{_deviation(earlier[:k])} AS {TARGET_PREFIX}_rollstd_{k}" for k in STD_WIDTHS),
+    ]
 
 
 def interactions(frame: DataFrame, pairs: Mapping[str, Sequence[str]]) -> dict[str, Column]:
@@ -59,35 +78,23 @@ def interactions(frame: DataFrame, pairs: Mapping[str, Sequence[str]]) -> dict[s
 
 def _history_features(series: Series, counts: str, externals: Sequence[str]) -> DataFrame:
     """Add what depends on earlier rows to series that have ``counts`` and the target."""
-    columns = series.short.columns
-    target = [
-        *(f"{TARGET_PREFIX}_lag_{k}" for k in LAGS),
-        *(f"{TARGET_PREFIX}_rollmean_{k}" for k in MEAN_WIDTHS),
-        *(f"{TARGET_PREFIX}_rollstd_{k}" for k in STD_WIDTHS),
-    ]
+    reach = {TARGET: LOOK_BACK, **dict.fromkeys(externals, max(*EXTERNAL_LAGS, *EXTERNAL_MEAN_WIDTHS))}
+    offsets = {name: range(1, rows + 1) for name, rows in reach.items()} | {counts: CHANGE_OFFSETS}
+    earlier = {name: [f"{name}_lag_{k}" for k in offsets[name]] for name in reach}
 
     def derive(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        derived = {
-            **lags(TARGET, TARGET_PREFIX, sorted({*LAGS, *CHANGE_OFFSETS}), window),
-            **{f"{TARGET_PREFIX}_rollmean_{k}": trailing("avg", TARGET, k, window) for k in MEAN_WIDTHS},
-            **{f"{TARGET_PREFIX}_rollstd_{k}": trailing("stddev_samp", TARGET, k, window) for k in STD_WIDTHS},
-            **lags(counts, "counts", CHANGE_OFFSETS, window),
-        }
-        for name in externals:
-            derived |= lags(name, name, EXTERNAL_LAGS, window)
-            derived |= {f"{name}_rollmean_{k}": trailing("avg", name, k, window) for k in EXTERNAL_MEAN_WIDTHS}
-        return rows.withColumns(derived)
+        return rows.withColumns(reduce(or_, (lags(name, name, offsets[name], window) for name in offsets)))
 
     external = []
     for name in externals:
         external += [f"{name}_lag_{k}" for k in EXTERNAL_LAGS]
-        external += [finite(f"{name}_rollmean_{k}").alias(f"{name}_rollmean_{k}") for k in EXTERNAL_MEAN_WIDTHS]
+        external += [finite(_mean(earlier[name][:k])).alias(f"{name}_rollmean_{k}") for k in EXTERNAL_MEAN_WIDTHS]
     return series.windowed(derive, LOOK_BACK).select(
-        *columns,
+        *series.short.columns,
         *(column.alias(name) for name, column in calendar_columns("month").items()),
-        *target,
-        *(F.expr(f"{TARGET} - {TARGET_PREFIX}_lag_{k} AS {TARGET_PREFIX}_diff_{k}") for k in CHANGE_OFFSETS),
-        *(relative_change(counts, f"counts_lag_{k}").alias(f"arrivals_pct_change_{k}") for k in CHANGE_OFFSETS),
+        *map(F.expr, _target_history(earlier[TARGET])),
+        *(F.expr(f"{TARGET} - {TARGET}_lag_{k} AS {TARGET_PREFIX}_diff_{k}") for k in CHANGE_OFFSETS),
+        *(relative_change(counts, f"{counts}_lag_{k}").alias(f"arrivals_pct_change_{k}") for k in CHANGE_OFFSETS),
         *external,
     )
 
@@ -111,31 +118,38 @@ def total_features(totals: DataFrame) -> DataFrame:
     return _history_features(Series.monthly(logged, TOTAL_KEY), TOTAL, []).drop(TOTAL_KEY)
 
 
-def candidate_features(features: DataFrame) -> list[str]:
-    """The numeric columns that can be scored against the target, including those made from it."""
-    return numeric_columns(features, exclude=["row_id", TARGET])
-
-
-def is_dimensionless(feature: str) -> bool:
+def _is_dimensionless(feature: str) -> bool:
     """Whether a feature is a logarithm, ratio or angle, so that its rounding noise is absolute."""
     return feature.startswith(("log_", "arrivals_pct_change_", "month_"))
 
 
-def extend_features(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The feature rows of the batch's new rows, computed from the end of each stored series.
+def score_features(features: DataFrame, *keys: str) -> DataFrame:
+    """Per group, how much of the target each other numeric column explains, even one made from it."""
+    candidates = numeric_columns(features, exclude=["row_id", TARGET])
+    return explained_variance(features, candidates, TARGET, keys, dimensionless=_is_dimensionless)
+
 
-    Rows whose row_id is stored already are left out. A new row that sorts before stored ones
-    would change their features, so it fails the job.
+def history_rows(panel: DataFrame) -> DataFrame:
+    """The last rows of each country, which are all that the features of later rows depend on."""
+    return last_rows(panel, "country", ORDER, LOOK_BACK).drop("from_end")
+
+
+def unstored_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch's rows whose row_id isn't stored. Stored months before the batch's first aren't read."""
+    recent = stored.where(F.col("month") >= batch.select(F.min("month")).scalar())
+    return batch.join(recent.select("row_id"), "row_id", "left_anti")
+
+
+def after_history(history: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``new`` rows and the ``history_rows`` of their countries, told apart by ``is_new``.
+
+    A new row that sorts before stored ones would change their features, so it fails the job.
     """
-    new = batch.join(stored.select("row_id"), "row_id", "left_anti")
-    ends = last_rows(stored.select(batch.columns), "country", ORDER, LOOK_BACK)
     firsts = new.groupBy("country").agg(F.min(F.struct(*ORDER)).alias("first_new"))
     refusal = F.concat(F.lit("The batch has rows from before the stored ones of "), F.col("country"))
-    history = ends.join(firsts, "country").where(
-        F.when(F.struct(*ORDER) < F.col("first_new"), True).otherwise(F.raise_error(refusal))
-    )
-    rows = history.select(*batch.columns, F.lit(False).alias("is_new")).unionByName(new.withColumn("is_new", F.lit(True)))
-    return panel_features(materialize(rows)).where("is_new").select(stored.columns)
+    in_order = F.when(F.struct(*ORDER) < F.col("first_new"), True).otherwise(F.raise_error(refusal))
+    needed = history.join(firsts, "country").where(in_order).select(new.columns)
+    return needed.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
 
 
 def calendar_lags(panel: DataFrame) -> DataFrame:
@@ -156,7 +170,7 @@ def calendar_lags(panel: DataFrame) -> DataFrame:
 def series_ends(panel: DataFrame) -> DataFrame:
     """Partial states for ``merge_series_ends``: each country's row count and its last rows."""
     logged = panel.select("country", *ORDER, log_count(ARRIVALS).alias("y"))
-    ends = last_rows(logged, "country", ORDER, LOOK_BACK).select(
+    ends = history_rows(logged).select(
         "country", F.lit(0).alias("n_rows"), F.array(F.struct(*ORDER, "y")).alias("recent")
     )
     counts = panel.groupBy("country").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -171,20 +185,5 @@ def merge_series_ends(states: DataFrame) -> DataFrame:
 
 def next_row_features(states: DataFrame) -> DataFrame:
     """Add to merged states the lags and trailing windows that a country's next row would get."""
-
-    def last(width: int) -> list[str]:
-        return [f"get(recent.y, {i})" for i in range(width)]
-
-    def mean(width: int) -> str:
-        return f"(({' + '.join(last(width))}) / {width})"
-
-    def deviation(width: int) -> str:
-        return f"sqrt(({' + '.join(f'pow({y} - {mean(width)}, 2)' for y in last(width))}) / {width - 1})"
-
-    return states.selectExpr(
-        "*",
-        "get(recent.month, 0) AS last_month",
-        *(f"{last(k)[-1]} AS {TARGET_PREFIX}_lag_{k}" for k in LAGS),
-        *(f"{mean(k)} AS {TARGET_PREFIX}_rollmean_{k}" for k in MEAN_WIDTHS),
-        *(f"{deviation(k)} AS {TARGET_PREFIX}_rollstd_{k}" for k in STD_WIDTHS),
-    )
+    history = _target_history([f"get(recent, {i}).y" for i in range(LOOK_BACK)])
+    return states.selectExpr("*", "get(recent, 0).month AS last_month", *history)

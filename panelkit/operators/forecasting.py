@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 from itertools import product
+from statistics import NormalDist
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -42,7 +44,11 @@ CHOSEN_MODEL = NAMED_MODELS["SARIMA_210_01112"]
 
 ORDER_COLUMNS = Order._fields
 SCORE_COLUMNS = (*ORDER_COLUMNS, "n_train", "aic", "bic", "rmse_log")
-_FITTED = "p int, q int, seasonal_p int, seasonal_q int, n_train bigint, aic double, bic double, forecast array<double>"
+BEST_MODEL_COLUMNS = ("n_train", *ORDER_COLUMNS, "aic", "bic", "rmse_log", "baseline_rmse_log")
+_FITTED = (
+    "p int, q int, seasonal_p int, seasonal_q int, n_train bigint, aic double, bic double, "
+    "forecast array<double>, std_errors array<double>"
+)
 
 
 def has_order(order: Order) -> Column:
@@ -51,7 +57,8 @@ def has_order(order: Order) -> Column:
 
 def skipped_countries(panel: DataFrame) -> DataFrame:
     """The countries with too little data for a model, each with the first reason that applies."""
-    counts = panel.groupBy("country").agg(F.count(F.lit(1)).alias("n_rows"), F.count(log_count(ARRIVALS)).alias("n_usable"))
+    n_usable = F.count(log_count(ARRIVALS)).alias("n_usable")
+    counts = panel.groupBy("country").agg(F.count(F.lit(1)).alias("n_rows"), n_usable)
     reason = F.when(F.col("n_rows") < MIN_ROWS, TOO_FEW_ROWS).when(F.col("n_usable") < MIN_VALUES, SPLIT_TOO_SMALL)
     return counts.select("country", reason.alias("reason"), "n_rows", "n_usable").where(F.col("reason").isNotNull())
 
@@ -78,7 +85,7 @@ def seasonal_naive_errors(series: Series) -> DataFrame:
         series.windowed(derive, HORIZON, numbered=True)
         .where((F.col(LENGTH) >= MIN_VALUES) & (step > 0))
         .groupBy(series.key, (F.col(LENGTH) - HORIZON).alias("n_train"))
-        .agg(root_mean_square(F.col("log_error")).alias("rmse_log"), root_mean_square(F.col("error")).alias("rmse_original"))
+        .agg(root_mean_square("log_error").alias("rmse_log"), root_mean_square("error").alias("rmse_original"))
     )
 
 
@@ -101,6 +108,12 @@ def _rmse(actual: str, predicted: str) -> Column:
     return F.expr(f"sqrt(aggregate({squares}, 0d, (total, square) -> total + square) / {HORIZON})")
 
 
+def held_out_rows(series: Series, ignore_last: int = 0) -> DataFrame:
+    """Per series, the list ``test`` of its last 24 rows before those to ignore."""
+    last = F.sort_array(F.collect_list(F.struct(*series.order, ARRIVALS, LOG_ARRIVALS)))
+    return series.last_rows(HORIZON + ignore_last).groupBy(series.key).agg(F.slice(last, 1, HORIZON).alias("test"))
+
+
 def backtest(series: Series, orders: Sequence[Order] = GRID, ignore_last: int = 0) -> DataFrame:
     """Fit each order to all but the last 24 values of each series, and score it on those.
 
@@ -108,11 +121,9 @@ def backtest(series: Series, orders: Sequence[Order] = GRID, ignore_last: int =
     keeps its row with null scores. ``ignore_last`` does all that as if the series ended earlier.
     """
     hold_out = HORIZON + ignore_last
-    last = F.sort_array(F.collect_list(F.struct(*series.order, ARRIVALS, LOG_ARRIVALS)))
-    tests = series.last_rows(hold_out).groupBy(series.key).agg(F.slice(last, 1, HORIZON).alias("test"))
     return (
         _fitted(series, orders, hold_out, MIN_TRAINING_VALUES + hold_out)
-        .join(tests, series.key)
+        .join(held_out_rows(series, ignore_last), series.key)
         .withColumn("rmse_log", _rmse(f"test.{LOG_ARRIVALS}", "forecast"))
         .withColumn("rmse_original", _rmse(f"test.{ARRIVALS}", "transform(forecast, y -> expm1(y))"))
         .withColumn("rmse_original", finite("rmse_original"))
@@ -158,43 +169,81 @@ def validated_models(series: Series) -> DataFrame:
     )
 
 
-def held_out_forecasts(scores: DataFrame, *keep: str) -> DataFrame:
-    """Unfold rows of ``backtest`` into one per held-out row, with ``keep`` and the step from 1."""
-    steps = scores.select(*keep, F.posexplode(F.arrays_zip("test", "forecast")).alias("index", "pair"))
+def _held_out_forecasts(scores: DataFrame, key: str) -> DataFrame:
+    """Unfold rows of ``backtest`` into one per held-out row, with ``key`` and the step from 1."""
     return (
-        steps.select(*keep, "pair.test.*", (F.col("index") + 1).alias("step"), F.col("pair.forecast").alias("predicted_log"))
+        scores.select(key, F.posexplode(F.arrays_zip("test", "forecast")).alias("index", "pair"))
+        .selectExpr(key, "pair.test.*", "index + 1 AS step", "pair.forecast AS predicted_log")
         .withColumnsRenamed({LOG_ARRIVALS: "actual_log", ARRIVALS: "actual"})
         .withColumn("predicted", F.expm1("predicted_log"))
     )
 
 
-def named_backtest(series: Series) -> DataFrame:
-    """``backtest`` of the short list, each row with its model_name."""
+def country_forecasts(best: DataFrame) -> DataFrame:
+    """From the countries' ``best_models``, each held-out row beside its forecast."""
+    forecasts = _held_out_forecasts(best, "country")
+    return forecasts.select("row_id", "country", "month", "step", "actual_log", "actual", "predicted_log", "predicted")
+
+
+def _named_backtest(series: Series) -> DataFrame:
     name = F.coalesce(*(F.when(has_order(order), name) for name, order in NAMED_MODELS.items()))
     return backtest(series, list(NAMED_MODELS.values())).withColumn("model_name", name)
 
 
+def named_scores(total: Series) -> DataFrame:
+    """The criteria and held-out errors of each short-listed model of a single series."""
+    return _named_backtest(total).select("model_name", "n_train", "aic", "bic", "rmse_log", "rmse_original")
+
+
+def named_forecasts(total: Series) -> DataFrame:
+    """Each held-out month of a single series beside the forecast of each short-listed model."""
+    return _held_out_forecasts(_named_backtest(total), "model_name").selectExpr(
+        "model_name",
+        "month",
+        "step",
+        "actual_log",
+        "actual AS actual_original",
+        "predicted_log",
+        "predicted AS predicted_original",
+    )
+
+
 def future_forecasts(series: Series, order: Order = CHOSEN_MODEL) -> DataFrame:
     """Forecast the 24 months after each series ends; the baseline stands in for a failed fit."""
-    key = series.key
-    forecast = F.coalesce(*(F.max(F.when(has_order(model), F.col("forecast"))) for model in (order, BASELINE)))
-    forecasts = _fitted(series, [order, BASELINE], hold_out=0).groupBy(key).agg(forecast.alias("forecast"))
-    ends = series.rows().groupBy(key).agg(month_start(F.max("month")).alias("last_month"))
-    step = F.col("index") + 1
+    key, steps = series.key, F.arrays_zip("forecast", "std_errors")
+    preferred = F.coalesce(*(F.max(F.when(has_order(model), steps)) for model in (order, BASELINE)))
+    forecasts = _fitted(series, [order, BASELINE], hold_out=0).groupBy(key).agg(preferred.alias("steps"))
+    ends = series.rows.groupBy(key).agg(month_start(F.max("month")).alias("last_month"))
     return (
         forecasts.join(ends, key)
-        .select(key, "last_month", F.posexplode("forecast").alias("index", "predicted_log"))
-        .select(
+        .select(key, "last_month", F.posexplode("steps").alias("index", "ahead"))
+        .selectExpr(
             key,
-            step.alias("step"),
-            F.add_months("last_month", step).alias("month"),
-            "predicted_log",
-            F.expm1("predicted_log").alias("predicted"),
+            "index + 1 AS step",
+            "add_months(last_month, index + 1) AS month",
+            "ahead.forecast AS predicted_log",
+            "expm1(ahead.forecast) AS predicted",
+            "ahead.std_errors AS std_error_log",
         )
     )
 
 
-def _all_values(piece: Piece):
+def with_intervals(forecasts: DataFrame, coverage: float) -> DataFrame:
+    """Add to ``future_forecasts`` the ``lower`` and ``upper`` arrivals of a normal interval around the log."""
+    reach = NormalDist().inv_cdf((1 + coverage) / 2) * F.col("std_error_log")
+    bounds = {"lower": F.expm1(F.col("predicted_log") - reach), "upper": F.expm1(F.col("predicted_log") + reach)}
+    return forecasts.withColumns(bounds).withColumn("upper", finite("upper"))
+
+
+def scorecard(best: DataFrame, naive: DataFrame, skipped: DataFrame) -> DataFrame:
+    """A row per country: its best model's error beside both yardsticks', or the ``reason`` why it has none."""
+    scored = best.select("country", *ORDER_COLUMNS, "rmse_log", "baseline_rmse_log").join(
+        naive.selectExpr("country", "rmse_log AS naive_rmse_log"), "country"
+    )
+    return scored.unionByName(skipped.select("country", "reason"), allowMissingColumns=True)
+
+
+def _all_values(piece: Piece) -> np.ndarray:
     return piece.excerpt(0, piece.length)
 
 

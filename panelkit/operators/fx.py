@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.calendar import month_start
-from panelkit.functions.documents import with_computed
+from panelkit.functions.evaluation import with_computed
 from panelkit.functions.text import is_set, normalized_code, to_iso_date, to_number, trimmed
 from panelkit.operators.joins import SALT, salt_crowded_keys
 from panelkit.operators.schema import select_variant
@@ -85,22 +86,51 @@ def chosen_datasets(tickers: DataFrame) -> DataFrame:
 
 def dated_quotes(quotes: DataFrame) -> DataFrame:
     """The quotes with a readable ``day``."""
-    return with_computed(quotes, "day", to_iso_date("quote_date")).where(F.col("day").isNotNull())
+    return with_computed(quotes, day=to_iso_date("quote_date")).where(F.col("day").isNotNull())
+
+
+def _in_history_span(quotes: DataFrame) -> DataFrame:
+    start, end = HISTORY_SPAN
+    return dated_quotes(quotes).where((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(end)))
 
 
 def histories(quotes: DataFrame, datasets: DataFrame) -> DataFrame:
     """Each dataset's quotes as delivered, under the headers of a price file."""
-    start, end = HISTORY_SPAN
-    in_span = dated_quotes(quotes).where((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(end)))
-    return in_span.join(datasets.select("ticker", "dataset_name"), "ticker").select(
-        F.col("day").alias("Date"), F.col("adj_close").alias("Adj Close"), F.col("volume").alias("Volume"), "dataset_name"
+    named = _in_history_span(quotes).join(datasets.select("ticker", "dataset_name"), "ticker")
+    return named.selectExpr("day AS Date", "adj_close AS `Adj Close`", "volume AS Volume", "dataset_name")
+
+
+def _count_days(rows: DataFrame, key: str, day: Column, counts: Mapping[str, Column]) -> DataFrame:
+    """Per key, the rows that pass each test of ``counts``, and the number, first and last of its days.
+
+    A month's days fit in the bits of one integer, so only a row per key and month is shuffled.
+    """
+    monthly = (
+        rows.withColumn("day", day)
+        .groupBy(key, month_start("day"))
+        .agg(
+            *(F.count_if(test).alias(name) for name, test in counts.items()),
+            F.expr("bit_count(bit_or(shiftleft(1L, dayofmonth(day)))) AS n_days"),
+            F.min("day").alias("first_date"),
+            F.max("day").alias("last_date"),
+        )
+    )
+    return monthly.groupBy(key).agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in [*counts, "n_days"]),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     )
 
 
+def describe_histories(quotes: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Per code and dataset_name, the rows and the span of days of its ``histories``."""
+    spans = _count_days(_in_history_span(quotes), "ticker", F.col("day"), {"n_rows": F.lit(True)})
+    return datasets.select("ticker", "code", "dataset_name").join(spans, "ticker").drop("ticker")
+
+
 def typed_quotes(quotes: DataFrame) -> DataFrame:
     """The quotes with quote_date as a date and adj_close as a number, null where unreadable."""
-    typed = F.struct(to_iso_date("quote_date").alias("quote_date"), to_number("adj_close").alias("adj_close"))
-    return quotes.select(*quotes.drop("quote_date", "adj_close").columns, F.inline(F.array(typed)))
+    return with_computed(quotes, quote_date=to_iso_date("quote_date"), adj_close=to_number("adj_close"))
 
 
 def is_usable() -> Column:
@@ -160,6 +190,23 @@ def feeds_without_prices(metadata: DataFrame, sums: DataFrame, key: str) -> Data
     return metadata.join(priced, trimmed(key) == F.col("priced"), "left_anti")
 
 
+def metadata_drift(metadata: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Where the metadata and ``choose_tickers`` disagree about a code, with the first ``finding`` that applies."""
+    listed = feeds(metadata, "ticker").distinct().toDF("listed_ticker", "code", "listed_inversion")
+    finding = (
+        F.when(F.col("availability_status").isNull(), "not_traded")
+        .when(F.col("listed_inversion").isNull(), F.when(F.col("selected_ticker").isNotNull(), "not_listed"))
+        .when(F.col("selected_ticker").isNull(), "unavailable")
+        .when(~F.col("listed_ticker").eqNullSafe(F.col("selected_ticker")), "other_ticker")
+        .when(F.col("listed_inversion") != F.col("needs_inversion"), "wrong_inversion")
+    )
+    return (
+        listed.join(tickers, "code", "full")
+        .select("code", finding.alias("finding"), "listed_ticker", "listed_inversion", "selected_ticker")
+        .where(F.col("finding").isNotNull())
+    )
+
+
 def latest_per_day(prices: DataFrame) -> DataFrame:
     """One price per ticker and day: the last fetched, and of those the highest."""
     latest = F.max(F.struct("fetched_at", "adj_close")).alias("latest")
@@ -180,23 +227,8 @@ def quote_quality(quotes: DataFrame) -> DataFrame:
         "n_zero_price": day.isNotNull() & (price == 0),
         "n_usable": is_usable(),
     }
-    # A month's usable days fit in the bits of one integer, so only a row per month is shuffled.
-    day_bit = F.when(is_usable(), F.expr("shiftleft(1L, dayofmonth(quote_date))"))
-    monthly = (
-        typed_quotes(quotes.select("ticker", "quote_date", "adj_close"))
-        .groupBy("ticker", month_start(day))
-        .agg(
-            *(F.count_if(test).alias(name) for name, test in counts.items()),
-            F.bit_count(F.bit_or(day_bit)).alias("n_days"),
-            F.min(F.when(is_usable(), day)).alias("first_date"),
-            F.max(F.when(is_usable(), day)).alias("last_date"),
-        )
-    )
-    return monthly.groupBy("ticker").agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in [*counts, "n_days"]),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-    )
+    typed = typed_quotes(quotes.select("ticker", "quote_date", "adj_close"))
+    return _count_days(typed, "ticker", F.when(is_usable(), day), counts)
 
 
 def estimate_coverage(quotes: DataFrame, log2_entries: int = 14) -> DataFrame:

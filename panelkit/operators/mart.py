@@ -29,7 +29,7 @@ MONTH_TABLES = ("aircraft_monthly", "traffic_monthly", "hotel_monthly")
 
 def alias_pairs(aliases: DataFrame) -> DataFrame:
     """The distinct pairs of a source's spelling and a standard name."""
-    pairs = aliases.select(trimmed("country").alias("raw_country"), trimmed("country_mapping").alias("standard_country"))
+    pairs = aliases.select(trimmed("country"), trimmed("country_mapping")).toDF("raw_country", "standard_country")
     return pairs.where(F.col("raw_country").isNotNull() & (F.col("standard_country") != "")).distinct()
 
 
@@ -44,25 +44,20 @@ def build_mart(staged: Mapping[str, DataFrame], aliases: DataFrame) -> DataFrame
 
     Spellings that share a name add up their arrivals and holidays, and average their GDP and
     exchange rates. The four tables are stacked and aggregated together rather than joined to
-    each other. They are reduced to a row per spelling and month before names are looked up, so
-    that no spelling brings more rows to that join than there are months.
+    each other. That takes one shuffle, by country and month, which spreads even a country that
+    has most of the rows.
     """
     stacked = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
         (staged[table].select("country", "month", measure) for table, measure in COUNTRY_TABLES.items()),
     )
-    spelled = stacked.groupBy("country", "month").agg(
-        *(F.sum(measure).alias(measure) for measure in COUNTRY_TABLES.values()),
-        F.count("gdp").alias("n_gdp"),
-        F.count("exchange_rate").alias("n_rates"),
-    )
     panel = (
-        standardize(spelled, aliases)
+        standardize(stacked, aliases)
         .groupBy("country", "month")
         .agg(
             F.sum("visitor_arrivals").alias("visitor_arrivals"),
-            F.try_divide(F.sum("gdp"), F.sum("n_gdp")).alias("gdp"),
-            F.try_divide(F.sum("exchange_rate"), F.sum("n_rates")).alias("exchange_rate"),
+            F.avg("gdp").alias("gdp"),
+            F.avg("exchange_rate").alias("exchange_rate"),
             F.coalesce(F.sum("public_holiday_count"), F.lit(0)).alias("public_holiday_count"),
         )
         .where(F.col("visitor_arrivals").isNotNull())
@@ -90,7 +85,7 @@ def unmapped(sources: Mapping[str, DataFrame], aliases: DataFrame) -> DataFrame:
     return spans.join(alias_pairs(aliases), F.col("country") == F.col("raw_country"), "left_anti")
 
 
-def fanout(arrivals: DataFrame, aliases: DataFrame, traffic: DataFrame, hotel: DataFrame) -> DataFrame:
+def fanout(arrivals: DataFrame, traffic: DataFrame, hotel: DataFrame, aliases: DataFrame) -> DataFrame:
     """The months in which repeated traffic or hotel rows repeat every country in the mart."""
     marks = traffic.select("month", F.lit(True).alias("is_traffic")).union(hotel.select("month", F.lit(False)))
     repeated = (

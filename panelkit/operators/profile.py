@@ -12,7 +12,7 @@ from panelkit.functions.numeric import finite, percent_of, relative_change
 from panelkit.functions.text import quoted
 from panelkit.operators import distribution
 from panelkit.operators.panel import ARRIVALS, EXPLANATORY, MEASURES, TOTAL, clean, fully_reported, monthly_totals
-from panelkit.operators.reshape import name_at
+from panelkit.operators.reshape import item_at
 
 TOP_COUNTRIES = 15
 TREND_COUNTRIES = 5
@@ -32,7 +32,7 @@ def null_profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         .selectExpr("count(*) AS n_rows", f"array({counts}) AS counts")
         .selectExpr("n_rows", "posexplode(counts) AS (index, null_count)")
         .select(
-            name_at("index", columns).alias("column_name"),
+            item_at("index", columns).alias("column_name"),
             "null_count",
             percent_of(F.col("null_count"), F.col("n_rows")).alias("null_pct"),
         )

@@ -14,18 +14,19 @@ from pyspark.sql.types import StructType
 
 from panelkit.functions.text import quoted
 from panelkit.models.linear import LinearFit, fit_linear
-from panelkit.operators.reshape import name_at
+from panelkit.operators.reshape import item_at, wide_to_long
+from panelkit.operators.schema import keyed_schema
 from panelkit.operators.tasks import map_rows
 from panelkit.session import group_limit, small_frame
 
 
-def _moments(frame: DataFrame, variables: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def _moments(frame: DataFrame, variables: Sequence[str], key: str) -> DataFrame:
     """The arguments of ``fit_linear`` per group, over the rows that have every variable."""
     names = [quoted(name) for name in variables]
     covariances = (f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(names, 2))
     return (
         frame.dropna(subset=names)
-        .groupBy(*keys)
+        .groupBy(key)
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr(f"array({', '.join(f'avg({name})' for name in names)}) AS means"),
@@ -36,19 +37,33 @@ def _moments(frame: DataFrame, variables: Sequence[str], keys: Sequence[str]) ->
 
 
 def fit_pooled(frame: DataFrame, features: Sequence[str], target: str) -> LinearFit | None:
-    """One fit to all complete rows, or None if there are none."""
-    row = _moments(frame, [*features, target], ()).first()
-    if row.n_rows == 0:
+    """One fit to all complete rows, or None if there are none.
+
+    Each row of the covariance matrix is a group of its own. That keeps the aggregate narrow
+    enough for code generation, which the whole matrix exceeds from six variables on.
+    """
+    variables = [*features, target]
+    names = [quoted(name) for name in variables]
+    rows = sorted(
+        wide_to_long(frame.dropna(subset=names), names, variables, "double")
+        .groupBy("index")
+        .agg(
+            *map(F.expr, ["count(*)", "avg(value)", "min(value) < max(value)"]),
+            F.expr(f"array({', '.join(f'covar_pop(value, {name})' for name in names)})"),
+        )
+        .collect()
+    )
+    if not rows:
         return None
-    return fit_linear(row.n_rows, np.array(row.means), np.array(row.covariances), np.array(row.varies))
+    _, counts, means, varies, covariances = map(np.array, zip(*rows))
+    return fit_linear(int(counts[0]), means, covariances[np.triu_indices(len(rows))], varies)
 
 
 def fit_per_group(frame: DataFrame, key: str, features: Sequence[str], target: str, min_rows: int) -> DataFrame:
     """Per group, n_rows, r2 and the ``coef_`` of each feature standardized within the group."""
     coefficients = [f"coef_{name}" for name in features]
-    schema = StructType([frame.schema[key]]).add("n_rows", "long")
-    for name in ["r2", *coefficients]:
-        schema.add(name, "double")
+    figures = ", ".join(f"{quoted(name)} double" for name in ["r2", *coefficients])
+    schema = keyed_schema(frame, [key], f"n_rows bigint, {figures}")
 
     def solve(rows: list[dict]) -> Iterable[dict]:
         for row in rows:
@@ -56,7 +71,7 @@ def fit_per_group(frame: DataFrame, key: str, features: Sequence[str], target: s
             fit = fit_linear(**row)
             yield {key: group, "n_rows": fit.n_rows, "r2": fit.r2, **dict(zip(coefficients, fit.weights))}
 
-    return map_rows(_moments(frame, [*features, target], [key]).where(F.col("n_rows") >= min_rows), solve, schema)
+    return map_rows(_moments(frame, [*features, target], key).where(F.col("n_rows") >= min_rows), solve, schema)
 
 
 def coefficient_table(spark: SparkSession, fit: LinearFit | None, features: Sequence[str]) -> DataFrame:
@@ -119,7 +134,7 @@ def permutation_importance(
         .groupBy("index")
         .agg((F.sum("added") / (repeats * fit.n_rows * fit.target_variance)).alias("importance"))
         .select(
-            name_at("index", features).alias("feature"),
+            item_at("index", features).alias("feature"),
             "importance",
             F.expr(f"array({expected})[index] AS expected_importance"),
             F.lit(fit.n_rows).cast("bigint").alias("n_rows"),

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,30 +15,37 @@ from panelkit.functions.text import quoted, to_number
 _POSITIONAL_FIELD = re.compile(r"[a-z0-9]+_field_([0-9]+)")
 
 
+def item_at(index: Column | str, items: Iterable[object], sql_type: str = "string") -> Column:
+    """The item that a zero-based index stands for. Spark folds the list into a single constant."""
+    texts = F.from_json(F.lit(json.dumps([str(item) for item in items])), "array<string>")
+    return F.get(texts.cast(f"array<{sql_type}>"), index)
+
+
+def column_array(frame: DataFrame, columns: Iterable[str], sql_type: str) -> Column:
+    """The named columns as one array of ``sql_type``."""
+    types = dict(frame.dtypes)
+    cells = [quoted(name) if types[name] == sql_type else f"CAST({quoted(name)} AS {sql_type})" for name in columns]
+    return F.expr(f"CAST(array({', '.join(cells)}) AS array<{sql_type}>)")
+
+
 def wide_to_long(frame: DataFrame, keep: Sequence[str | Column], columns: Sequence[str], sql_type: str) -> DataFrame:
     """One row per cell: ``keep``, the ``index`` of its column in ``columns``, and its ``value``.
 
     One array is exploded because ``unpivot`` plans a projection per column, which takes longer
-    than the job itself on a sheet with hundreds of months.
+    than the job itself on a sheet with hundreds of months. ``keep`` is computed before that,
+    once per row rather than once per cell.
     """
-    cells = ", ".join(f"CAST({quoted(name)} AS {sql_type})" for name in columns)
-    return frame.select(*keep, F.posexplode(F.expr(f"CAST(array({cells}) AS array<{sql_type}>)")).alias("index", "value"))
-
-
-def name_at(index: Column | str, names: Sequence[str]) -> Column:
-    """The name that a zero-based index stands for."""
-    texts = ", ".join("'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'" for name in names)
-    return F.get(F.expr(f"CAST(array({texts}) AS array<string>)"), index)
+    packed = frame.select(*keep, column_array(frame, columns, sql_type).alias("cells"))
+    # Before a plain explode, Spark would build the array a second time to test it for being empty.
+    return packed.selectExpr("* EXCEPT (cells)", f"posexplode{'_outer' if columns else ''}(cells) AS (index, value)")
 
 
 def month_cells(sheet: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
-    """One row per cell under a month header: ``keep``, column_no, column_name, month and ``cell``."""
+    """One row per cell under a month header: ``keep``, column_no, ``cell``, column_name and month."""
     headers = {name: month for name in sheet.columns if (month := month_of_header(name))}
-    months = ", ".join(f"DATE'{month.isoformat()}'" for month in headers.values())
     return (
         wide_to_long(sheet, keep, list(headers), "string")
-        .withColumn("column_name", name_at("index", list(headers)))
-        .withColumn("month", F.get(F.expr(f"CAST(array({months}) AS array<date>)"), "index"))
+        .withColumns({"column_name": item_at("index", headers), "month": item_at("index", headers.values(), "date")})
         .withColumnsRenamed({"index": "column_no", "value": "cell"})
     )
 
@@ -52,7 +60,7 @@ def positional_years(sheet: DataFrame, keep: Sequence[str | Column], first_year:
     years = {name: first_year + i - 1 for name, i in fields.items() if 1 <= i <= last_year - first_year + 1}
     as_text = {name: to_number(name) for name, kind in sheet.dtypes if name in years and kind == "string"}
     numbers = sheet.withColumns(as_text) if as_text else sheet
-    year = F.get(F.expr(f"CAST(array({', '.join(map(str, years.values()))}) AS array<int>)"), "index")
+    year = item_at("index", years.values(), "int")
     return wide_to_long(numbers, keep, list(years), "double").withColumn("year", year).drop("index")
 
 

@@ -56,6 +56,11 @@ def numeric_columns(frame: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     return [f.name for f in frame.schema if isinstance(f.dataType, NumericType) and f.name not in excluded]
 
 
+def keyed_schema(frame: DataFrame, keys: Sequence[str], rest: str) -> StructType:
+    """The schema of a result per group: the frame's ``keys``, then the columns that ``rest`` declares."""
+    return StructType([*(frame.schema[key] for key in keys), *StructType.fromDDL(rest)]).toNullable()
+
+
 def conform(frame: DataFrame, schema: str) -> DataFrame:
     """Exactly the declared columns, in the declared order and types."""
     declared = StructType.fromDDL(schema)

@@ -14,9 +14,9 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from panelkit.models.piece import Piece
+from panelkit.operators.schema import keyed_schema
 from panelkit.operators.tasks import map_rows
 from panelkit.session import group_limit, materialize, task_count
 
@@ -43,13 +43,15 @@ def _number_by_ranges(frame: DataFrame, key: str, order: Sequence[str], n_ranges
     The range sort draws its boundaries from a sample, so it is stored before it is read twice.
     """
     ordered = frame.repartitionByRange(n_ranges, key, *order).sortWithinPartitions(key, *order)
-    slotted = materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}))
+    slots = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
+    slotted = materialize(ordered.withColumns(slots))
     series = Window.partitionBy("_key")
     earlier = F.sum("count").over(series.orderBy("_in_range")) - F.col("count")
     runs = (
         slotted.groupBy(F.col(key).alias("_key"), F.col("_range").alias("_in_range"))
         .agg(F.count(F.lit(1)).alias("count"), F.min("_slot").alias("first"))
-        .select("_key", "_in_range", (earlier + 1 - F.col("first")).alias("_shift"), F.sum("count").over(series).alias(LENGTH))
+        .withColumns({"_shift": earlier + 1 - F.col("first"), LENGTH: F.sum("count").over(series)})
+        .drop("count", "first")
     )
     # There are at most as many runs as ranges and keys together.
     same_run = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_in_range"))
@@ -61,12 +63,13 @@ def _number_by_ranges(frame: DataFrame, key: str, order: Sequence[str], n_ranges
 class Series:
     """Rows that form one series per ``key`` when sorted by ``order``.
 
-    ``short`` holds the series that one task may take whole; ``long``, if any, the others,
-    already numbered.
+    Of all ``rows``, ``short`` holds the series that one task may take whole; ``long``, if any,
+    the others, already numbered.
     """
 
     key: str
     order: Sequence[str]
+    rows: DataFrame
     short: DataFrame
     long: DataFrame | None = None
 
@@ -78,7 +81,7 @@ class Series:
         too_long = frame.groupBy(key).count().where(F.col("count") > limit)
         listed = too_long.orderBy(F.desc("count")).limit(MAX_LISTED_KEYS + 1).collect()
         if not listed:
-            return cls(key, order, frame)
+            return cls(key, order, frame, frame)
         few_keys = len(listed) <= MAX_LISTED_KEYS
         if few_keys:
             keys = [row[key] for row in listed]
@@ -88,12 +91,12 @@ class Series:
             is_long, n_rows = F.lit(True), frame.count()
         n_ranges = max(task_count(spark), n_rows // (limit * PIECES_PER_RANGE))
         long = _number_by_ranges(frame.where(is_long), key, order, n_ranges, few_keys)
-        return cls(key, order, frame.where(~is_long), long)
+        return cls(key, order, frame, frame.where(~is_long), long)
 
     @classmethod
     def monthly(cls, frame: DataFrame, key: str) -> Series:
         """Series with at most one row per month, whose length the calendar bounds."""
-        return cls(key, ["month"], frame)
+        return cls(key, ["month"], frame, frame)
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(self.key).orderBy(*self.order)
@@ -112,11 +115,8 @@ class Series:
         spread = long.withColumn("_piece", F.explode(F.sequence(own, F.floor((furthest - 1) / size))))
         return spread.withColumn("_borrowed", F.col("_piece") != own)
 
-    def rows(self) -> DataFrame:
-        return self.short if self.long is None else self.short.unionByName(self.long.drop(POSITION, LENGTH))
-
     def last_rows(self, count: int) -> DataFrame:
-        return last_rows(self.rows(), self.key, self.order, count).drop("from_end")
+        return last_rows(self.rows, self.key, self.order, count).drop("from_end")
 
     def numbered(self) -> DataFrame:
         """The rows with their ``position``, from 1, and the ``length`` of their series."""
@@ -152,8 +152,7 @@ class Series:
         ``min_length`` give none. The last ``hold_out`` values never reach either function.
         """
         key = self.key
-        key_field = self.short.schema[key]
-        result = StructType([StructField(key, key_field.dataType), *StructType.fromDDL(schema)])
+        result = keyed_schema(self.rows, [key], schema)
         tasks = task_count(self.short.sparkSession)
 
         def concluded(series: object, sums: np.ndarray, length: int) -> Iterable[dict]:
@@ -210,9 +209,8 @@ class Series:
                 totals[series] = totals.get(series, 0) + summarize(Piece(**row))
             return ({key: series, LENGTH: length, "sums": sums} for (series, length), sums in totals.items())
 
-        partial = StructType().add(key, long.schema[key].dataType).add(LENGTH, LongType()).add("sums", ArrayType(DoubleType()))
         return (
-            map_rows(pieces, add_up, partial)
+            map_rows(pieces, add_up, keyed_schema(long, [key], f"{LENGTH} bigint, sums array<double>"))
             .select(key, LENGTH, F.posexplode("sums").alias("index", "sum"))
             .groupBy(key, LENGTH, "index")
             .agg(F.sum("sum").alias("sum"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from panelkit.errors import DataError
 from panelkit.functions.calendar import header_to_month, month_start
-from panelkit.functions.documents import json_scalar, with_computed
+from panelkit.functions.documents import json_scalar
+from panelkit.functions.evaluation import with_computed
 from panelkit.functions.numeric import finite
 from panelkit.functions.text import is_valid_label, quoted, to_number, trimmed
 from panelkit.operators.reshape import annual_to_monthly, month_cells, positional_years
@@ -75,14 +76,14 @@ def sheet_cells(sheet: DataFrame) -> DataFrame:
 
 def with_record_label(records: DataFrame) -> DataFrame:
     """Add to API records their ``members`` as texts, and their ``label`` if that is a string."""
-    members = with_computed(records, "members", F.try_variant_get("record", "$", "map<string,string>"))
+    members = with_computed(records, members=F.try_variant_get("record", "$", "map<string,string>"))
 
     def written_as(header: str) -> Column:
         return F.get(F.filter(F.map_keys("members"), lambda name: trimmed(name) == header), 0)
 
-    named = with_computed(members, "label_name", F.coalesce(*map(written_as, LABEL_HEADERS)))
+    named = with_computed(members, label_name=F.coalesce(*map(written_as, LABEL_HEADERS)))
     member = F.try_variant_get("record", F.concat(F.lit('$["'), "label_name", F.lit('"]')), "variant")
-    return with_computed(named, "label", trimmed(json_scalar(member, "string")))
+    return with_computed(named, label=trimmed(json_scalar(member, "string")))
 
 
 def record_cells(records: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def record_cells(records: DataFrame) -> DataFrame:
         F.lit(0).alias("column_no"),
         F.explode("members").alias("column_name", "cell"),
     )
-    return with_computed(cells, "month", header_to_month("column_name")).where(F.col("month").isNotNull())
+    return with_computed(cells, month=header_to_month("column_name")).where(F.col("month").isNotNull())
 
 
 def field_cells(fields: DataFrame) -> DataFrame:
@@ -141,7 +142,7 @@ def is_country(label: Column) -> Column:
 
 def _numbers(cells: DataFrame, wanted: Column, name: str) -> DataFrame:
     """The cells of the wanted series that are numbers, with the number in the column ``name``."""
-    return with_computed(cells.where(wanted), name, to_number("cell")).where(F.col(name).isNotNull())
+    return with_computed(cells.where(wanted), **{name: to_number("cell")}).where(F.col(name).isNotNull())
 
 
 def _series(cells: DataFrame, label: str, name: str) -> DataFrame:
@@ -159,6 +160,12 @@ def total_arrivals(cells: DataFrame) -> DataFrame:
     return _series(cells, TOTAL_LABEL, "total_visitor_arrivals").select("month", "total_visitor_arrivals")
 
 
+def current_totals(cells: DataFrame) -> DataFrame:
+    """One published total per month: a later record restates an earlier one, and its leftmost column counts."""
+    latest = F.max(F.struct("record_id", -F.col("column_no"), "value"))["value"]
+    return _series(cells, TOTAL_LABEL, "value").groupBy("month").agg(latest.alias("total_visitor_arrivals"))
+
+
 def aircraft_passengers(cells: DataFrame) -> DataFrame:
     """One passenger total per month: that of the leftmost column, and in it of the first record."""
     first = F.min(F.struct("column_no", "record_id", "value"))["value"]
@@ -193,7 +200,8 @@ def total_against_markets(cells: DataFrame) -> DataFrame:
 
 def unreadable_cells(cells: DataFrame) -> DataFrame:
     """The cells that hold something other than a number or the publisher's 'na'."""
-    lost = (trimmed("cell") != NOT_AVAILABLE) & to_number("cell").isNull()
+    # Trimming is the costliest of these tests, and comes last so that few cells reach it.
+    lost = (F.col("cell") != NOT_AVAILABLE) & to_number("cell").isNull() & (trimmed("cell") != NOT_AVAILABLE)
     return cells.where(lost).select("record_id", "column_name", "label", "month", "cell")
 
 

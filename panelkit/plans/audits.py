@@ -54,6 +54,12 @@ def fx_quote_quality(spark: SparkSession, source: str) -> DataFrame:
     return fx.quote_quality(read_table(spark, source, "fx_quotes"))
 
 
+def fx_metadata_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Find the currencies whose hand-edited metadata is absent, stale or inverted the wrong way."""
+    tickers = fx.choose_tickers(read_table(spark, source, "currency_codes"), read_table(spark, source, "fx_quotes"))
+    return fx.metadata_drift(read_table(spark, source, "fx_metadata"), tickers)
+
+
 def approx_fx_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Estimate per year how many tickers and ticker-days the quotes cover, shuffling only sketches."""
     return fx.estimate_coverage(read_table(spark, source, "fx_quotes"))
@@ -68,11 +74,11 @@ def unmapped_countries(spark: SparkSession, source: str) -> DataFrame:
     """Find the staged countries that the mart drops for lack of a standard name."""
     tables = RawTables(spark, source)
     staged = tables.all_staged(*COUNTRY_SOURCES.values())
-    return mart.unmapped({name: staged[table] for name, table in COUNTRY_SOURCES.items()}, tables.read("country_aliases"))
+    return mart.unmapped(dict(zip(COUNTRY_SOURCES, staged.values())), tables.read("country_aliases"))
 
 
 def mart_fanout_audit(spark: SparkSession, source: str) -> DataFrame:
     """Find the months in which repeated traffic or hotel rows multiply the mart's rows."""
     tables = RawTables(spark, source)
-    arrivals, traffic, hotel = tables.all_staged("visitor_arrivals_monthly", "traffic_monthly", "hotel_monthly").values()
-    return mart.fanout(arrivals, tables.read("country_aliases"), traffic, hotel)
+    staged = tables.all_staged("visitor_arrivals_monthly", "traffic_monthly", "hotel_monthly")
+    return mart.fanout(*staged.values(), tables.read("country_aliases"))

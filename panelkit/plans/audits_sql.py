@@ -2,8 +2,9 @@
 
 from panelkit.operators.staging import TOTAL_LABEL
 from panelkit.plans.audits import COUNTRY_SOURCES, SHEETS
+from panelkit.plans.landing_sql import CHOSEN_TICKERS
 from panelkit.plans.mart_layer_sql import ALIAS_PAIRS, FEATURE_MART
-from panelkit.plans.sql_terms import iso_date, number, trim
+from panelkit.plans.sql_terms import code, is_set, iso_date, number, trim
 from panelkit.plans.staging_layer_sql import IS_COUNTRY, MONTHLY_HOTEL, MONTHLY_TRAFFIC, STAGING_TABLES, sheet_cells
 
 REJECTED_HOLIDAY_FILES = r"""
@@ -26,7 +27,8 @@ FROM ({sheet_cells("arrivals_wide")}) WHERE value IS NULL AND {trim("cell")} <>
 """
 
 TOTAL_AGAINST_MARKETS = f"""
-SELECT month, count(*) FILTER (WHERE kind = 'total') AS n_totals, avg(value) FILTER (WHERE kind = 'total') AS published_total,
+SELECT month, count(*) FILTER (WHERE kind = 'total') AS n_totals,
+    avg(value) FILTER (WHERE kind = 'total') AS published_total,
     count(*) FILTER (WHERE kind = 'market') AS n_markets, sum(IF(kind = 'market', value, 0)) AS market_sum,
     sum(IF(kind = 'residual', value, 0)) AS residual_sum, published_total - market_sum - residual_sum AS unexplained
 FROM (
@@ -56,6 +58,27 @@ FROM (
 ) GROUP BY ticker
 """
 
+METADATA_DRIFT = f"""
+WITH chosen AS ({CHOSEN_TICKERS}), listed AS (
+    SELECT DISTINCT {code("code")} AS code, {trim("ticker")} AS listed_ticker,
+        {is_set("needs_inversion")} AS listed_inversion
+    FROM fx_metadata WHERE code IS NOT NULL
+)
+SELECT code,
+    CASE
+        WHEN code NOT IN (SELECT code FROM chosen) THEN 'not_traded'
+        WHEN availability_status = 'unavailable' THEN 'unavailable'
+        WHEN listed_ticker IS DISTINCT FROM selected_ticker THEN 'other_ticker'
+        ELSE 'wrong_inversion'
+    END AS finding,
+    listed_ticker, listed_inversion, selected_ticker
+FROM listed LEFT JOIN chosen USING (code)
+WHERE (listed_ticker = selected_ticker AND listed_inversion = needs_inversion) IS NOT TRUE
+UNION ALL
+SELECT code, 'not_listed', NULL, NULL, selected_ticker
+FROM chosen ANTI JOIN listed USING (code) WHERE selected_ticker IS NOT NULL
+"""
+
 ALIAS_CONFLICTS = f"""
 SELECT *, count(*) OVER (PARTITION BY raw_country) AS n_standards FROM ({ALIAS_PAIRS}) QUALIFY n_standards > 1
 """
@@ -70,7 +93,9 @@ UNMAPPED_COUNTRIES = " UNION ALL ".join(
 
 MART_FANOUT = f"""
 SELECT month, n_countries, coalesce(n_traffic, 0) AS n_traffic_rows, coalesce(n_hotel, 0) AS n_hotel_rows, n_mart_rows
-FROM (SELECT month, count(DISTINCT country) AS n_countries, count(*) AS n_mart_rows FROM ({FEATURE_MART}) GROUP BY month)
+FROM (
+    SELECT month, count(DISTINCT country) AS n_countries, count(*) AS n_mart_rows FROM ({FEATURE_MART}) GROUP BY month
+)
 LEFT JOIN (SELECT month, count(*) AS n_traffic FROM ({MONTHLY_TRAFFIC}) GROUP BY month) USING (month)
 LEFT JOIN (SELECT month, count(*) AS n_hotel FROM ({MONTHLY_HOTEL}) GROUP BY month) USING (month)
 WHERE n_mart_rows > n_countries

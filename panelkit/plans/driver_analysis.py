@@ -8,8 +8,8 @@ from panelkit.models.linear import LinearFit
 from panelkit.operators import correlation, drivers, panel, regression
 from panelkit.operators.panel import DRIVERS, LOG_ARRIVALS
 from panelkit.plans.workspace import layer, read_panel
-from panelkit.session import concurrently
-from panelkit.sources.tables import Draft, Output
+from panelkit.session import materialize
+from panelkit.sources.tables import Output
 
 
 def _logged_panel(spark: SparkSession, source: str) -> DataFrame:
@@ -30,33 +30,18 @@ def run_driver_analysis(spark: SparkSession, source: str, out: str | None = None
     No table is replaced until all of them are written.
     """
     rows, report = _logged_panel(spark, source), layer(spark, out, "driver_analysis")
-
-    def pooled() -> dict[str, Draft]:
-        return report.draft_all(
-            {
-                "driver_correlation_matrix": lambda: Output(drivers.matrix(rows)),
-                "interaction_correlations": lambda: Output(drivers.by_product(rows)),
-                "aircraft_lag_correlations": lambda: Output(drivers.by_aircraft_lag(rows)),
-            }
-        )
-
-    def per_country() -> dict[str, Draft]:
-        table = report.table("country_driver_correlations")
-        draft = table.draft(Output(drivers.by_country(rows)))
-        aircraft = Output(drivers.aircraft_by_country(table.read_draft(draft)))
-        return {"country_driver_correlations": draft, **report.draft_all({"country_aircraft_correlation": lambda: aircraft})}
-
-    def regressed() -> dict[str, Draft]:
-        fit = _fit(rows)
-        return report.draft_all(
-            {
-                "standardized_driver_regression": lambda: Output(regression.coefficient_table(spark, fit, DRIVERS)),
-                "driver_permutation_importance": lambda: Output(_importance(rows, fit)),
-            }
-        )
-
-    for drafts in concurrently(spark, {"pooled": pooled, "per_country": per_country, "regressed": regressed}).values():
-        report.publish_all(drafts)
+    fit, by_country = _fit(rows), materialize(drivers.by_country(rows))
+    report.replace_all(
+        {
+            "aircraft_lag_correlations": lambda: Output(drivers.by_aircraft_lag(rows)),
+            "driver_permutation_importance": lambda: Output(_importance(rows, fit)),
+            "driver_correlation_matrix": lambda: Output(drivers.matrix(rows)),
+            "interaction_correlations": lambda: Output(drivers.by_product(rows)),
+            "country_driver_correlations": lambda: Output(by_country),
+            "country_aircraft_correlation": lambda: Output(drivers.aircraft_by_country(by_country)),
+            "standardized_driver_regression": lambda: Output(regression.coefficient_table(spark, fit, DRIVERS)),
+        }
+    )
     summarized = ("driver_correlation_matrix", "country_driver_correlations", "standardized_driver_regression")
     return drivers.scorecard(*map(report.read, summarized))
 
@@ -88,8 +73,7 @@ def aircraft_lag_correlations(spark: SparkSession, source: str) -> DataFrame:
 
 def country_aircraft_correlation(spark: SparkSession, source: str) -> DataFrame:
     """Show how closely each country's log arrivals follow air passengers."""
-    rows = _logged_panel(spark, source)
-    return drivers.aircraft_by_country(correlation.correlations_with(rows, [drivers.AIRCRAFT], LOG_ARRIVALS, ["country"]))
+    return drivers.aircraft_by_country(drivers.by_country(_logged_panel(spark, source), [drivers.AIRCRAFT]))
 
 
 def standardized_driver_regression(spark: SparkSession, source: str) -> DataFrame:

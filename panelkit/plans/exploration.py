@@ -58,7 +58,7 @@ def run_eda_report(spark: SparkSession, source: str, out: str | None = None) ->
     def table(name: str) -> Output:
         return REPORT_CSV_FILES[name](rows) if name in REPORT_CSV_FILES else Output(REPORT_TABLES[name](rows))
 
-    report.publish_all(report.draft_all({name: partial(table, name) for name in [*REPORT_TABLES, *REPORT_CSV_FILES]}))
+    report.replace_all({name: partial(table, name) for name in [*REPORT_TABLES, *REPORT_CSV_FILES]})
     return report.read("panel_overview")
 
 

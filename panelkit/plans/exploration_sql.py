@@ -26,7 +26,8 @@ SELECT column_name, null_count, round_even(10000 * null_count / n_rows, 0) / 100
 
 PANEL_OVERVIEW = f"""
 WITH worst AS (
-    SELECT * FROM ({NULL_PROFILE}) WHERE column_name IN ({listed(MEASURES)}) ORDER BY null_count DESC, column_name LIMIT 1
+    SELECT * FROM ({NULL_PROFILE}) WHERE column_name IN ({listed(MEASURES)})
+    ORDER BY null_count DESC, column_name LIMIT 1
 )
 SELECT count(*) AS n_rows, count(DISTINCT country) AS n_countries, count(DISTINCT month) AS n_months,
     min(month) AS first_month, max(month) AS last_month,
@@ -81,7 +82,8 @@ ARRIVAL_CORRELATIONS = f"WITH panel AS ({_FROM_2008}) " + " UNION ALL ".join(
 )
 
 COUNTRY_COVERAGE = """
-SELECT country, count(DISTINCT month) AS n_months, count(*) AS n_rows, min(month) AS first_month, max(month) AS last_month
+SELECT country, count(DISTINCT month) AS n_months, count(*) AS n_rows,
+    min(month) AS first_month, max(month) AS last_month
 FROM panel_snapshot GROUP BY country
 """
 
@@ -145,7 +147,8 @@ WITH pairs AS ({_FEATURES_WITH_ARRIVALS}), edges AS (
         FROM (SELECT feature, list(x ORDER BY x) AS sorted FROM pairs GROUP BY feature)
     )
 ), bins AS (
-    SELECT feature, CAST(row_number() OVER upwards - 1 AS INTEGER) AS bin, lag(upper_edge) OVER upwards AS lower_edge, upper_edge
+    SELECT feature, CAST(row_number() OVER upwards - 1 AS INTEGER) AS bin,
+        lag(upper_edge) OVER upwards AS lower_edge, upper_edge
     FROM edges WINDOW upwards AS (PARTITION BY feature ORDER BY upper_edge)
 )
 SELECT feature, bin, lower_edge, upper_edge, visitor_arrivals AS x FROM pairs JOIN bins USING (feature)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.operators import correlation, features, panel
+from panelkit.operators import features, panel
 from panelkit.plans.workspace import layer, read_panel, single_csv
 from panelkit.session import materialize
 from panelkit.sources.tables import Output
@@ -15,13 +15,6 @@ def _total_features(spark: SparkSession, source: str) -> DataFrame:
     return features.total_features(panel.monthly_totals(read_panel(spark, source)))
 
 
-def _ranking(featured: DataFrame, *keys: str) -> DataFrame:
-    candidates = features.candidate_features(featured)
-    return correlation.explained_variance(
-        featured, candidates, features.TARGET, keys, dimensionless=features.is_dimensionless
-    )
-
-
 def engineer_panel_features(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Derive log, calendar, lag, trailing-window, change and interaction features for every row."""
     featured = features.panel_features(read_panel(spark, source))
@@ -45,7 +38,7 @@ def engineer_total_features(spark: SparkSession, source: str, out: str | None =
 def rank_features_by_country(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Score each feature, per country, by the share of log arrivals' variance that it explains alone."""
     # A global sort samples its input first, which would compute the scores twice.
-    scores = materialize(_ranking(features.panel_features(read_panel(spark, source)), "country"))
+    scores = materialize(features.score_features(features.panel_features(read_panel(spark, source)), "country"))
     ordered = scores.orderBy("country", F.desc("r2"), "feature")
     layer(spark, out, "features").table("important_features").replace(Output(ordered, "csv"))
     return scores
@@ -53,7 +46,7 @@ def rank_features_by_country(spark: SparkSession, source: str, out: str | None =
 
 def rank_total_features(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Score each feature of the monthly total by the share of variance that it explains alone."""
-    ordered = single_csv(_ranking(_total_features(spark, source)), F.desc("r2"), "feature")
+    ordered = single_csv(features.score_features(_total_features(spark, source)), F.desc("r2"), "feature")
     return layer(spark, out, "features").replace("total_important_features", ordered)
 
 

@@ -85,7 +85,9 @@ def add_to_monthly_means(staging: Layer, quotes: DataFrame, batch: Batch) -> Dat
     return changes.read([part])
 
 
-def refresh_fx_monthly(spark: SparkSession, source: str, out: str | None = None, cutoff: datetime = CUTOFF) -> DataFrame:
+def refresh_fx_monthly(
+    spark: SparkSession, source: str, out: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Store the monthly means of the earlier fetches, add the later ones, and return the changes."""
     staging = layer(spark, out, "staging")
     earlier, later = _fetches(spark, source, cutoff)
@@ -95,13 +97,30 @@ def refresh_fx_monthly(spark: SparkSession, source: str, out: str | None = None,
 
 
 def append_features(table: Table, rows: DataFrame) -> None:
-    """Add the features of the rows that the table lacks, as a new part; stored rows stay as they are."""
-    if not table.exists():
-        table.publish_part(0, table.draft(Output(features.panel_features(rows))))
-        return
-    draft = table.draft(Output(features.extend_features(table.read(), rows)))
-    if draft.measures["n_rows"]:
-        table.publish_part(len(table.version().parts), draft)
+    """Add the features of the rows that the table lacks, as a new part; stored rows stay as they are.
+
+    With each part, the last rows of every country are kept, so the next batch needn't search the
+    table for them. They are published first, and count only once the part of their number exists.
+    """
+    histories = Table(table.spark, f"{table.path}/_history")
+    part = len(table.version().parts) if table.exists() else 0
+    if part == 0:
+        featured, known = features.panel_features(rows), rows
+    else:
+        history = histories.read([part - 1])
+        joined = materialize(features.after_history(history, features.unstored_rows(rows, table.read())))
+        featured = features.panel_features(joined).where("is_new").drop("is_new")
+        known = history.unionByName(joined.where("is_new").drop("is_new"))
+    drafts = concurrently(
+        table.spark,
+        {
+            "features": lambda: table.draft(Output(featured)),
+            "history": lambda: histories.draft(Output(features.history_rows(known))),
+        },
+    )
+    if part == 0 or drafts["features"].measures["n_rows"]:
+        histories.publish_part(part, drafts["history"])
+        table.publish_part(part, drafts["features"])
 
 
 def append_panel_features(

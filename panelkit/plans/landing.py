@@ -39,7 +39,7 @@ def select_fx_tickers(spark: SparkSession, source: str, out: str | None = None)
 
 
 def export_fx_histories(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Land each currency's quotes as CSV with a manifest, and describe the files as read back.
+    """Land each currency's quotes as CSV with a manifest, and describe each history.
 
     The manifest is published last and names the folders of this export, so whoever follows it
     finds complete histories even while another export is running.
@@ -52,13 +52,7 @@ def export_fx_histories(spark: SparkSession, source: str, out: str | None = None
     manifest = datasets.withColumn("bucket_path", table.split_folder("dataset_name"))
     columns = ["dataset_name", "code", "currency", "ticker", "bucket_path", "needs_inversion"]
     landing.table("exchange_rate_metadata").replace(Output(manifest.select(columns), "csv"))
-    written = table.read().groupBy("dataset_name").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("Date").alias("n_days"),
-        F.min("Date").alias("first_date"),
-        F.max("Date").alias("last_date"),
-    )
-    return written.join(datasets, "dataset_name").select("code", *written.columns)
+    return fx.describe_histories(quotes, datasets)
 
 
 def plan_holiday_downloads(spark: SparkSession, source: str, last_year: int = LAST_CALENDAR_YEAR) -> DataFrame:

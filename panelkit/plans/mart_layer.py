@@ -42,10 +42,20 @@ def _replace_mart(staged: Mapping[str, DataFrame], aliases: DataFrame, target: L
     log.info("The mart has %d rows", written["n_rows"])
 
 
-def build_feature_mart(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Join arrivals with GDP, exchange rates, holidays, air, road and hotel figures by country and month."""
+def _read_staged(staging: Layer) -> dict[str, DataFrame]:
+    return {name: staging.read(name) for name in MART_INPUTS}
+
+
+def build_feature_mart(
+    spark: SparkSession, source: str, out: str | None = None, staging: str | None = None
+) -> DataFrame:
+    """Join arrivals with GDP, exchange rates, holidays, air, road and hotel figures by country and month.
+
+    The figures come from the folder ``staging`` if one is named, and else straight from the raw tables.
+    """
     tables, target = RawTables(spark, source), layer(spark, out, "mart")
-    _replace_mart(tables.all_staged(*MART_INPUTS), tables.read("country_aliases"), target)
+    staged = _read_staged(Layer(spark, staging)) if staging else tables.all_staged(*MART_INPUTS)
+    _replace_mart(staged, tables.read("country_aliases"), target)
     return target.read(MART)
 
 
@@ -53,7 +63,7 @@ def stage_and_build_mart(tables: RawTables, staging: Layer, target: Layer, run:
     """Publish whatever ``run`` still owes of the staging layer and the mart; return the mart."""
     stage_all(tables, staging, run)
     if not target.table(MART).has_batch(run):
-        _replace_mart({name: staging.read(name) for name in MART_INPUTS}, tables.read("country_aliases"), target, run)
+        _replace_mart(_read_staged(staging), tables.read("country_aliases"), target, run)
     return target.read(MART)
 
 
@@ -97,19 +107,18 @@ def export_panel_snapshot(spark: SparkSession, source: str, out: str | None = No
         span = {"first_month": F.min("month"), "last_month": F.max("month")}
         return Output(panel.clean(rows).orderBy("country", *panel.ORDER).drop("row_id"), "csv", measures=span)
 
-    drafts = exports.draft_all(
+    measures = exports.replace_all(
         {
             snapshot: sorted_rows,
             totals: lambda: single_csv(panel.monthly_totals(rows).drop("n_rows"), "month"),
             "countries": lambda: Output(rows.select("country").distinct(), "csv"),
         }
     )
-    exports.publish_all(drafts)
-    written, exported = drafts[snapshot].measures, exports.read(snapshot)
+    written, exported = measures[snapshot], exports.read(snapshot)
     log.info(
         "Exported %d rows of %d countries from %s to %s, with the columns %s",
         written["n_rows"],
-        drafts["countries"].measures["n_rows"],
+        measures["countries"]["n_rows"],
         written["first_month"],
         written["last_month"],
         exported.columns,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelkit.errors import EmptyResultError
 from panelkit.operators.schema import conform
 from panelkit.plans.workspace import layer
-from panelkit.session import concurrently
+from panelkit.session import concurrently, materialize
 from panelkit.sources import csv_files, envelopes, holidays
 from panelkit.sources.inputs import read_table
 from panelkit.sources.runs import resumable_run
@@ -40,9 +40,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def _file_outcomes(files: DataFrame, rows: DataFrame, reason: Column) -> DataFrame:
     """Per file its n_rows among the loaded ``rows``, and ``reason`` if it has none."""
     counted = files.select("path", reason.alias("reason")).join(rows.groupBy("path").count(), "path", "left")
-    return counted.select(
-        "path", F.coalesce("count", F.lit(0)).alias("n_rows"), F.when(F.col("count").isNull(), F.col("reason")).alias("reason")
-    )
+    return counted.selectExpr("path", "coalesce(count, 0) AS n_rows", "IF(count IS NULL, reason, NULL) AS reason")
 
 
 def _report(outcomes: DataFrame) -> Output:
@@ -62,17 +60,17 @@ def _publish_report(raw: Layer, load: str, outcomes: DataFrame, run: Batch | Non
 
 
 def _load_envelopes(read: Callable[[str], DataFrame], raw: Layer, run: Batch | None = None) -> DataFrame:
-    lake = read("lake_files")
+    # The responses are a small share of the lake, which would else be scanned for each dataset.
+    files = materialize(envelopes.response_files(read("lake_files"), *envelopes.DATASETS).select("path", "body"))
 
     def fields(dataset: str) -> Output:
-        return Output(envelopes.record_fields(lake, dataset))
+        return Output(envelopes.record_fields(files, dataset))
 
     drafts = raw.draft_all({dataset: partial(fields, dataset) for dataset in envelopes.DATASETS})
     if not any(draft.measures["n_rows"] for draft in drafts.values()):
         raise EmptyResultError("No landed API response has a record")
     raw.publish_all(drafts)
     rows = _union([raw.read(dataset) for dataset in envelopes.DATASETS])
-    files = envelopes.response_files(lake, *envelopes.DATASETS)
     _publish_report(raw, "load_api_envelopes", _file_outcomes(files, rows, F.lit("no_records")), run)
     return rows
 
@@ -110,15 +108,15 @@ def _load_holidays(read: Callable[[str], DataFrame], raw: Layer, run: Batch | No
         reason = F.coalesce("reason", F.when(F.col("n_holidays") == 0, "no_holidays")).alias("reason")
         return _report(holidays.inspect_files(lake).select("path", F.col("n_holidays").alias("n_rows"), reason))
 
-    drafts = raw.draft_all(
-        {
-            PUBLIC_HOLIDAYS: lambda: Output(conform(holidays.public_holidays(lake, codes), HOLIDAY_SCHEMA), required=True),
-            "country_name_to_code": lambda: Output(holidays.code_list(codes)),
-            f"{load}_files": outcomes,
-        }
-    )
-    raw.publish_all(drafts, run)
-    _log_report(load, drafts[f"{load}_files"].measures)
+    def rows() -> Output:
+        return Output(conform(holidays.public_holidays(lake, codes), HOLIDAY_SCHEMA), required=True)
+
+    def code_list() -> Output:
+        return Output(holidays.code_list(codes))
+
+    report = f"{load}_files"
+    written = raw.replace_all({PUBLIC_HOLIDAYS: rows, "country_name_to_code": code_list, report: outcomes}, run)
+    _log_report(load, written[report])
     return raw.read(PUBLIC_HOLIDAYS)
 
 

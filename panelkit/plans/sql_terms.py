@@ -66,7 +66,8 @@ def pearson(x: str, y: str) -> str:
 def stack(table: str, columns: Iterable[str], keep: str = "") -> str:
     """A query with a row per row of ``table`` and column: ``feature``, ``x`` and ``keep``."""
     kept = f", {keep}" if keep else ""
-    return " UNION ALL ".join(f"SELECT '{name}' AS feature, CAST({name} AS DOUBLE) AS x{kept} FROM {table}" for name in columns)
+    layers = (f"SELECT '{name}' AS feature, CAST({name} AS DOUBLE) AS x{kept} FROM {table}" for name in columns)
+    return " UNION ALL ".join(layers)
 
 
 def correlation_matrix(rows: str, columns: Iterable[str]) -> str:

@@ -6,7 +6,6 @@ A staging table is never replaced by an empty one: the job fails and the last ve
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,14 +91,14 @@ class RawTables:
 class LoadedTables(RawTables):
     """Stages the figures that ``run_raw_load`` put in the layer ``raw``; lookups still come from the source."""
 
-    DATASETS = {"arrivals_wide": envelopes.ARRIVALS, "aircraft_wide": envelopes.AIRCRAFT, "hotel_wide": envelopes.HOTELS}
+    SHEETS = {"arrivals_wide": envelopes.ARRIVALS, "aircraft_wide": envelopes.AIRCRAFT, "hotel_wide": envelopes.HOTELS}
 
     def __init__(self, raw: Layer, source: str, report: Layer | None = None):
         super().__init__(raw.spark, source, report)
         self.raw = raw
 
     def cells(self, sheet: str, *required_labels: str) -> DataFrame:
-        return staging.field_cells(self.raw.read(self.DATASETS[sheet]))
+        return staging.field_cells(self.raw.read(self.SHEETS[sheet]))
 
     def price_sums(self) -> tuple[DataFrame, str]:
         return fx.monthly_sums(self.raw.read(FX_PRICES).where(fx.is_usable()), "dataset_name"), "dataset_name"
@@ -199,15 +198,14 @@ def arrivals_from_envelopes(spark: SparkSession, source: str, out: str | None =
     """Stage arrivals per market and month straight from the landed API pages."""
     target = layer(spark, out, "staging")
     files = envelopes.response_files(read_table(spark, source, "lake_files"), envelopes.ARRIVALS)
-    table, report = "visitor_arrivals_from_pages", "pages_without_arrivals"
-    drafts = target.draft_all(
+    records, table, report = envelopes.records(files), "visitor_arrivals_from_pages", "pages_without_arrivals"
+    written = target.replace_all(
         {
-            table: lambda: Output(staging.visitor_arrivals(staging.record_cells(envelopes.records(files))), required=True),
-            report: lambda: Output(staging.unlabelled_files(files, envelopes.records(files))),
+            table: lambda: Output(staging.visitor_arrivals(staging.record_cells(records)), required=True),
+            report: lambda: Output(staging.unlabelled_files(files, records)),
         }
     )
-    target.publish_all(drafts)
-    log.info("%d pages have no record or no label; see %s", drafts[report].measures["n_rows"], report)
+    log.info("%d pages have no record or no label; see %s", written[report]["n_rows"], report)
     return target.read(table)
 
 

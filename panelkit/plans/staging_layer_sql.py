@@ -32,6 +32,11 @@ SELECT month, value AS total_visitor_arrivals
 FROM ({sheet_cells("arrivals_wide")}) WHERE value IS NOT NULL AND label = '{TOTAL_LABEL}'
 """
 
+CURRENT_TOTALS = f"""
+SELECT month, first(value ORDER BY _id DESC, column_no) AS total_visitor_arrivals
+FROM ({sheet_cells("arrivals_wide")}) WHERE value IS NOT NULL AND label = '{TOTAL_LABEL}' GROUP BY month
+"""
+
 MONTHLY_GDP = f"""
 SELECT country, make_date(year, unnest(range(1, 13)), 1) AS month, gdp
 FROM (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators import autocorrelation, forecasting, panel
-from panelkit.operators.forecasting import SCORE_COLUMNS
+from panelkit.operators.forecasting import BEST_MODEL_COLUMNS, SCORE_COLUMNS
 from panelkit.operators.panel import LOG_ARRIVALS, TOTAL_KEY
 from panelkit.operators.series import POSITION, Series
 from panelkit.plans.workspace import layer, read_panel
@@ -73,22 +73,12 @@ def sarima_total_grid_search(spark: SparkSession, source: str, out: str | None =
 
 def sarima_total_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """Compare the four short-listed models on the total's last 24 months, in logs and in visitors."""
-    scores = forecasting.named_backtest(_total(spark, source))
-    return scores.select("model_name", "n_train", "aic", "bic", "rmse_log", "rmse_original")
+    return forecasting.named_scores(_total(spark, source))
 
 
 def sarima_total_model_forecasts(spark: SparkSession, source: str) -> DataFrame:
     """Put the four short-listed models' forecasts beside the total's last 24 months."""
-    forecasts = forecasting.held_out_forecasts(forecasting.named_backtest(_total(spark, source)), "model_name")
-    return forecasts.selectExpr(
-        "model_name",
-        "month",
-        "step",
-        "actual_log",
-        "actual AS actual_original",
-        "predicted_log",
-        "predicted AS predicted_original",
-    )
+    return forecasting.named_forecasts(_total(spark, source))
 
 
 def holdout_split(spark: SparkSession, source: str) -> DataFrame:
@@ -117,16 +107,10 @@ def sarima_country_best_models(spark: SparkSession, source: str, out: str | None
 
     The months that choose a model also score it, so its error flatters it.
     """
-    columns = ["country", "n_train", *forecasting.ORDER_COLUMNS, "aic", "bic", "rmse_log", "baseline_rmse_log"]
-    forecasts = layer(spark, out, "forecasts")
-    drafts = forecasts.draft_all(
-        {
-            "best_models": lambda: Output(_best_models(spark, source).select(columns)),
-            "skipped_countries": lambda: Output(forecast_failure_ledger(spark, source)),
-        }
-    )
-    forecasts.publish_all(drafts)
-    log.info("%d countries have a model and %d have none", *(draft.measures["n_rows"] for draft in drafts.values()))
+    best = _best_models(spark, source).select("country", *BEST_MODEL_COLUMNS)
+    skipped, forecasts = forecast_failure_ledger(spark, source), layer(spark, out, "forecasts")
+    written = forecasts.replace_all({"best_models": lambda: Output(best), "skipped_countries": lambda: Output(skipped)})
+    log.info("%d countries have a model and %d have none", *(measures["n_rows"] for measures in written.values()))
     return forecasts.read("best_models")
 
 
@@ -137,10 +121,17 @@ def sarima_validated_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def sarima_country_forecasts(spark: SparkSession, source: str) -> DataFrame:
     """Put each country's best model's forecasts beside its last 24 values, in logs and in visitors."""
-    forecasts = forecasting.held_out_forecasts(_best_models(spark, source), "country")
-    return forecasts.select("row_id", "country", "month", "step", "actual_log", "actual", "predicted_log", "predicted")
+    return forecasting.country_forecasts(_best_models(spark, source))
 
 
 def sarima_future_forecast(spark: SparkSession, source: str) -> DataFrame:
     """Forecast each country's arrivals for the 24 months after its data ends."""
-    return forecasting.future_forecasts(_countries(spark, source))
+    return forecasting.future_forecasts(_countries(spark, source)).drop("std_error_log")
+
+
+def sarima_forecast_intervals(spark: SparkSession, source: str, coverage: float = 0.95) -> DataFrame:
+    """Give those forecasts with their standard errors and the range in which arrivals should fall.
+
+    The range takes the fitted model for true, so it can't foresee a break like a border closure.
+    """
+    return forecasting.with_intervals(forecasting.future_forecasts(_countries(spark, source)), coverage)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelkit.sources.filesystem import Folder
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -27,7 +29,6 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -73,11 +74,15 @@ def fresh_folder(spark: SparkSession) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it survives the loss of executors."""
+    """Compute ``frame`` once into the shared folder, where it survives the loss of executors.
+
+    Unlike a checkpoint, Parquet is read back by column and tells the planner its size. The
+    folder is made here and goes when the application ends.
+    """
     spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return frame.checkpoint()
+    scratch = Folder.temporary(spark, shared_folder(spark))
+    frame.write.parquet(f"{scratch.path}/rows")
+    return spark.read.schema(frame.schema).parquet(f"{scratch.path}/rows")
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -10,20 +10,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.errors import DataError
-from panelkit.functions.documents import csv_fields, csv_first_record, csv_records, csv_unquoted, with_computed
+from panelkit.functions.documents import csv_fields, csv_first_record, csv_records, csv_unquoted
+from panelkit.functions.evaluation import with_computed
 from panelkit.functions.text import DAY_PATTERN, file_stem, to_iso_date, to_number, trimmed
 
 GDP_FOLDER = "raw/gdp_1975_2025/"
 DISTANCE_FOLDER = "raw/distance/"
 FX_FOLDER = "raw/exchange_rates/"
-COUNTRY_CODE_FILE = "raw/public_holidays/country_name_to_code.csv"
-# Lookup tables that share the folder of the price files.
-FX_LOOKUP_FILES = ("currency_code.csv", "fx_ticker_availability.csv", "exchange_rate_metadata.csv")
+# Where the lookup tables land. Three of them share the folder of the price files.
+LOOKUP_FILES = {
+    "country_codes": "raw/public_holidays/country_name_to_code.csv",
+    "currency_codes": FX_FOLDER + "currency_code.csv",
+    "fx_ticker_availability": FX_FOLDER + "fx_ticker_availability.csv",
+    "fx_metadata": FX_FOLDER + "exchange_rate_metadata.csv",
+}
+FX_LOOKUP_FILES = tuple(path.removeprefix(FX_FOLDER) for path in LOOKUP_FILES.values() if path.startswith(FX_FOLDER))
 
 # Headers that price files use, in order of preference.
 DATE_HEADERS = ("Date", "date")
 PRICE_HEADERS = ("Adj Close", "Adj_Close", "adj_close", "adj close")
 
+# A double's bits include a bigint's, so these two mix to a double and any others to no type at all.
+TYPE_BITS = {"bigint": 0b00001, "double": 0b00011, "boolean": 0b00100, "date": 0b01000, "string": 0b10000}
 MAX_COLUMNS = 2000
 
 
@@ -33,8 +41,7 @@ def csv_files(lake: DataFrame, folder: str = "") -> DataFrame:
 
 def table_files(lake: DataFrame) -> DataFrame:
     """The GDP, distance and lookup files, which become raw tables named after them."""
-    path = F.col("path")
-    lookups = [COUNTRY_CODE_FILE, *(FX_FOLDER + name for name in FX_LOOKUP_FILES)]
+    path, lookups = F.col("path"), list(LOOKUP_FILES.values())
     return csv_files(lake).where(path.startswith(GDP_FOLDER) | path.startswith(DISTANCE_FOLDER) | path.isin(lookups))
 
 
@@ -45,7 +52,7 @@ def price_files(lake: DataFrame) -> DataFrame:
 
 def _with_header(files: DataFrame) -> DataFrame:
     names = F.transform(csv_fields(csv_first_record("body")), lambda name: trimmed(csv_unquoted(name)))
-    return with_computed(files, "header", names)
+    return with_computed(files, header=names)
 
 
 def _rows(files: DataFrame, *carried: str, first_row: int = 1) -> DataFrame:
@@ -57,7 +64,7 @@ def _rows(files: DataFrame, *carried: str, first_row: int = 1) -> DataFrame:
     )
 
 
-def _field(index: Column) -> Column:
+def _field(index: str) -> Column:
     return csv_unquoted(F.get("fields", index))
 
 
@@ -73,7 +80,7 @@ def cells(files: DataFrame, first_row: int = 1) -> DataFrame:
             (F.col("index") + 1).alias("column_no"),
             "table_name",
             "column_name",
-            F.nullif(_field(F.col("index")), F.lit("")).alias("value"),
+            F.nullif(_field("index"), F.lit("")).alias("value"),
         )
     )
 
@@ -94,30 +101,26 @@ def price_rows(files: DataFrame) -> DataFrame:
     """The typed date and price of every record of the files that have both columns."""
     usable = with_price_columns(files).dropna(subset=["date_index", "price_index"])
     named = usable.withColumn("dataset_name", file_stem("path", ".csv"))
-    return _rows(named, "dataset_name", "date_index", "price_index").select(
-        "path",
-        "row_no",
-        "dataset_name",
-        to_iso_date(_field(F.col("date_index"))).alias("quote_date"),
-        to_number(_field(F.col("price_index"))).alias("adj_close"),
-    )
+    rows = _rows(named, "dataset_name", "date_index", "price_index")
+    texts = with_computed(rows, quote_date=_field("date_index"), adj_close=_field("price_index"))
+    typed = with_computed(texts, quote_date=to_iso_date("quote_date"), adj_close=to_number("adj_close"))
+    return typed.select("path", "row_no", "dataset_name", "quote_date", "adj_close")
 
 
 def detect_types(cells: DataFrame, *keys: str) -> DataFrame:
     """Per group of cells, the narrowest ``data_type`` that fits all its ``n_values`` non-blank values."""
     value = F.col("text")
-    present = value != ""
     fits = {
         "bigint": value.rlike(r"\A[+-]?[0-9]{1,18}\z"),
         "double": to_number(value).isNotNull(),
         "boolean": value.rlike(r"(?i)\A(?:true|false)\z"),
         "date": value.rlike(rf"\A{DAY_PATTERN}\z") & to_iso_date(value).isNotNull(),
+        "string": value != "",
     }
-    narrowest = F.coalesce(
-        *(F.when(F.bool_and(F.when(present, test)), name) for name, test in fits.items()), F.lit("string")
-    )
-    texts = with_computed(cells, "text", trimmed("value"))
-    return texts.groupBy(*keys).agg(narrowest.alias("data_type"), F.count_if(present).alias("n_values"))
+    bits = F.coalesce(*(F.when(test, TYPE_BITS[name]) for name, test in fits.items()))
+    shared = F.coalesce(*(F.when(F.bit_or("bits") == own, name) for name, own in TYPE_BITS.items()), F.lit("string"))
+    typed = with_computed(with_computed(cells, text=trimmed("value")), bits=bits)
+    return typed.groupBy(*keys).agg(shared.alias("data_type"), F.count("bits").alias("n_values"))
 
 
 def column_types(files: DataFrame) -> DataFrame:

@@ -15,6 +15,14 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    def temporary(cls, spark: SparkSession, parent: str) -> Folder:
+        """Make a new folder in ``parent``, which is removed when the application ends."""
+        folder = cls(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        folder.create()
+        folder._files.deleteOnExit(folder._at(""))
+        return folder
+
     def _at(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.documents import json_scalar, json_text, with_computed, with_json
+from panelkit.functions.documents import json_scalar, json_text, with_json, with_json_list
+from panelkit.functions.evaluation import with_computed
 from panelkit.functions.text import is_valid_label, normalized_code, to_iso_date, to_whole_number, trimmed
 from panelkit.operators.schema import select_variant
 
@@ -24,7 +25,9 @@ CODE_LIST_HEADERS = (("country_name", "country_code"), ("Country", "Code"), ("na
 def code_list(country_codes: DataFrame) -> DataFrame:
     """The list of calendar codes under standard headers, with names and codes cleaned."""
     listed = select_variant(country_codes, CODE_LIST_HEADERS, keep=["line_no"])
-    return listed.withColumns({"country_name": trimmed("country_name"), "country_code": normalized_code("country_code")})
+    return listed.withColumns(
+        {"country_name": trimmed("country_name"), "country_code": normalized_code("country_code")}
+    )
 
 
 def names_by_code(country_codes: DataFrame) -> DataFrame:
@@ -50,16 +53,11 @@ def calendar_files(lake: DataFrame) -> DataFrame:
     )
 
 
-def _elements(element_type: str) -> Column:
-    """The parsed ``calendar`` as a list in which non-objects are null; null if it is no list."""
-    return F.try_variant_get("calendar", "$", f"array<{element_type}>")
-
-
 def holiday_dates(lake: DataFrame) -> DataFrame:
     """The folder_code and date of each holiday with a readable date, without its other members."""
-    files = with_json(calendar_files(lake), "body", "calendar")
-    listed = files.select("folder_code", F.explode(_elements("struct<date:string>")).alias("holiday"))
-    dated = with_computed(listed, "date", to_iso_date("holiday.date"))
+    files = with_json_list(calendar_files(lake), "body", "date", "holidays")
+    listed = files.select("folder_code", F.explode("holidays").alias("holiday"))
+    dated = with_computed(listed, date=to_iso_date("holiday.date"))
     return dated.where(F.col("date").isNotNull()).select("folder_code", "date")
 
 
@@ -70,7 +68,7 @@ def holiday_rows(files: DataFrame) -> DataFrame:
     )
     holiday = F.col("holiday")
     return (
-        listed.withColumn("holiday", F.explode(_elements(_HOLIDAY)))
+        listed.withColumn("holiday", F.explode(F.try_variant_get("calendar", "$", f"array<{_HOLIDAY}>")))
         .where(holiday.isNotNull())
         .select(
             "path",
@@ -99,17 +97,17 @@ def public_holidays(lake: DataFrame, country_codes: DataFrame) -> DataFrame:
 
 def inspect_files(lake: DataFrame) -> DataFrame:
     """Add to each JSON file in the holiday folder its ``n_holidays`` and why it is skipped, if it is."""
-    path = F.col("path")
-    files = with_json(lake.where(path.startswith(FOLDER) & path.endswith(".json")), "body", "calendar")
-    counted = with_computed(files, "n_objects", F.array_size(F.array_compact(_elements("struct<date:string>"))))
+    path, no_list = F.col("path"), F.col("holidays").isNull()
+    files = with_json_list(lake.where(path.startswith(FOLDER) & path.endswith(".json")), "body", "date", "holidays")
+    examined = with_json(files.withColumn("suspect", F.when(no_list, F.col("body"))), "suspect", "document")
     reason = (
         F.when(F.size(F.split(path, "/", -1)) != 4, "unexpected_path")
         .when(~path.rlike(_PATH), "non_year")
-        .when(F.col("calendar").isNull(), "unparsable")
-        .when(F.col("n_objects").isNull(), "not_a_list")
+        .when(F.col("document").isNotNull(), "not_a_list")
+        .when(no_list, "unparsable")
     )
-    n_holidays = F.when(reason.isNull(), F.col("n_objects")).otherwise(0).cast("bigint")
-    return counted.select(*lake.columns, reason.alias("reason"), n_holidays.alias("n_holidays"))
+    n_holidays = F.when(reason.isNull(), F.array_size(F.array_compact("holidays"))).otherwise(0).cast("bigint")
+    return examined.select(*lake.columns, reason.alias("reason"), n_holidays.alias("n_holidays"))
 
 
 def missing_files(lake: DataFrame, country_codes: DataFrame, last_year: int) -> DataFrame:

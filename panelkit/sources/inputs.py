@@ -1,19 +1,22 @@
-"""The input tables of the jobs, and files that analysts bring."""
+"""The input tables of the jobs, in whichever form a source folder holds them."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.errors import DataError
+from panelkit.functions.evaluation import with_computed
 from panelkit.functions.text import quoted, to_iso_date, to_number
+from panelkit.operators.schema import conform, strip_column_names
+from panelkit.sources.csv_files import LOOKUP_FILES
 from panelkit.sources.filesystem import Folder
 from panelkit.sources.tables import READ_OPTIONS, Table
 
+LAKE_FOLDER = "raw"
+
 # Inputs whose layout is fixed. The others are sheets and lists whose headers the jobs inspect.
 SCHEMAS = {
     "fx_quotes": "ticker string, quote_date string, adj_close string, volume bigint, fetched_at timestamp_ntz",
@@ -27,12 +30,23 @@ SCHEMAS = {
 
 
 def read_optional(spark: SparkSession, source: str, name: str) -> DataFrame | None:
-    """The table ``name`` of the folder ``source``: ``name.parquet``, a published table, or None."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    if Folder(spark, source).has(f"{name}.parquet"):
+    """The table ``name`` of the folder ``source``, or None if it has none.
+
+    The first of these forms counts: ``name.parquet``, a table that a job published, ``name.csv``,
+    and, for ``lake_files`` and the lookups, the landed files in the subfolder ``raw``.
+    """
+    folder, published = Folder(spark, source), Table(spark, f"{source}/{name}")
+    if folder.has(f"{name}.parquet"):
+        reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
         return reader.parquet(f"{source}/{name}.parquet")
-    table = Table(spark, f"{source}/{name}")
-    return table.read() if table.exists() else None
+    if published.exists():
+        return published.read()
+    if name == "lake_files":
+        return read_lake(spark, source) if folder.has(LAKE_FOLDER) else None
+    for file in filter(None, (f"{name}.csv", LOOKUP_FILES.get(name))):
+        if folder.has(file):
+            return (read_snapshot if name == "panel_snapshot" else read_csv)(spark, f"{source}/{file}")
+    return None
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -52,34 +66,37 @@ def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: i
     return reader.parquet(f"{source}/{{{name}.parquet}}")
 
 
-def read_lake_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Real files under ``root`` in the layout of ``lake_files``, with paths relative to it."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    prefix = re.sub(r"^[^/]*/+", "", Folder(spark, root).absolute_path())
-    relative = F.substr(F.regexp_replace("path", r"^[^/]*/+", ""), F.lit(len(prefix) + 2))
+def read_lake(spark: SparkSession, source: str) -> DataFrame:
+    """The files under ``source/raw`` in the layout of ``lake_files``.
+
+    Paths come from the file listing, so Spark opens only the files that a job's filter keeps.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{source}/{LAKE_FOLDER}")
+    scheme = r"^[^/]*/+"
+    root = re.sub(scheme, "", Folder(spark, source).absolute_path()).rstrip("/") + "/"
+    decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return files.select(
-        relative.alias("path"),
+        F.substr(F.regexp_replace(decoded, scheme, ""), F.lit(len(root) + 1)).alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, optional: bool = False) -> DataFrame | None:
-    """CSV files that share a header, with declared or else detected types.
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files that share a header, as text, with a ``line_no`` that rises through each file.
 
     Spark assigns columns by position, so a file whose header differs is refused, not misread.
     """
-    reader = spark.read.options(header=True, escape='"', multiLine=True, enforceSchema=False)
-    try:
-        return (reader.schema(schema) if schema else reader.option("inferSchema", True)).csv(path)
-    except AnalysisException as error:
-        if optional and error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
-def read_snapshot(spark: SparkSession, path: str, keys: Sequence[str] = ("country",)) -> DataFrame:
-    """A CSV snapshot with ``month`` as a date and every column but the keys as a number."""
-    text = spark.read.options(**READ_OPTIONS["csv"]).csv(path)
-    measures = {name: to_number(quoted(name)) for name in text.columns if name not in (*keys, "month")}
-    return text.withColumns({"month": to_iso_date("month"), **measures})
+    options = {**READ_OPTIONS["csv"], "enforceSchema": "false"}
+    del options["lineSep"]
+    return strip_column_names(spark.read.options(**options).csv(path)).withColumn(
+        "line_no", F.monotonically_increasing_id()
+    )
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """An analyst's CSV extract as a panel. Unreadable measures are null; rows without a key are left out."""
+    text = read_csv(spark, path).withColumn("row_id", F.col("line_no"))
+    measures = {name: to_number(quoted(name)) for name in text.drop("line_no", "row_id", "country", "month").columns}
+    typed = with_computed(text, month=to_iso_date("month"), **measures)
+    return conform(typed, SCHEMAS["panel_snapshot"]).dropna(subset=["country", "month"])

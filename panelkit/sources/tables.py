@@ -233,6 +233,12 @@ class Layer:
         for name, draft in drafts.items():
             self.table(name).publish(draft, batch)
 
+    def replace_all(self, outputs: Mapping[str, Callable[[], Output]], batch: Batch | None = None) -> dict[str, dict]:
+        """Replace several tables, none before all are written, and return the measures of each."""
+        drafts = self.draft_all(outputs)
+        self.publish_all(drafts, batch)
+        return {name: draft.measures for name, draft in drafts.items()}
+
     def register(self, database: str) -> None:
         """Offer the Parquet tables' current rows to SQL as ``database.table``."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION '{self.folder.absolute_path()}'")

@@ -23,6 +23,7 @@ COUNTRY_PARTS = 8
 
 
 def holiday_count_upkeep(lake: DataFrame, country_codes: DataFrame) -> Upkeep:
+    """Counts add up, so a calendar that lands late only raises those of its months."""
     return Upkeep(
         holidays.holiday_dates(lake),
         partial(staging.holiday_counts, countries=holidays.known_countries(country_codes)),
@@ -32,6 +33,7 @@ def holiday_count_upkeep(lake: DataFrame, country_codes: DataFrame) -> Upkeep:
 
 
 def monthly_rate_upkeep(quotes: DataFrame, metadata: DataFrame) -> Upkeep:
+    """A month's state is the sum and the number of its rates, from which the mean follows."""
     feeds = fx.feeds(metadata, "ticker").distinct()
 
     def reduce(prices: DataFrame) -> DataFrame:
@@ -42,7 +44,8 @@ def monthly_rate_upkeep(quotes: DataFrame, metadata: DataFrame) -> Upkeep:
         added = adding(["code", "month"], ["rate_sum", "n_quotes"])(sums)
         return added.withColumn("exchange_rate", F.col("rate_sum") / F.col("n_quotes"))
 
-    return Upkeep(fx.usable_quotes(quotes.select("ticker", "quote_date", "adj_close")), reduce, combine, F.year("month"))
+    usable = fx.usable_quotes(quotes.select("ticker", "quote_date", "adj_close"))
+    return Upkeep(usable, reduce, combine, F.year("month"))
 
 
 def next_month_upkeep(panel: DataFrame, parts: int = COUNTRY_PARTS) -> Upkeep:

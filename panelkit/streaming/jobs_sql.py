@@ -24,6 +24,7 @@ SELECT country, count(*) AS n_rows, max(month) AS last_month,
     {", ".join(f"{_over_last('avg', k)} AS log_arrivals_rollmean_{k}" for k in (3, 6, 12))},
     {", ".join(f"{_over_last('stddev_samp', k)} AS log_arrivals_rollstd_{k}" for k in (3, 6))}
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY country ORDER BY month DESC, row_id DESC) AS from_end FROM ({LOGGED_PANEL})
+    SELECT *, row_number() OVER (PARTITION BY country ORDER BY month DESC, row_id DESC) AS from_end
+    FROM ({LOGGED_PANEL})
 ) GROUP BY country
 """

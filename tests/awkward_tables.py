@@ -76,7 +76,9 @@ def panel(series: dict[str, list[tuple[int, float | None]]], seed: int = 0) -> p
             gdp, rate, air, road, room, occupancy = np.round(random.lognormal([9, 0, 14, 12, 5, 4], 0.3), 2).tolist()
             if country == "Twin figures":
                 road, room = air * 3, 120.0
-            rows.append([country, month(index), arrivals, gdp, rate, int(random.poisson(0.8)), air, road, room, occupancy])
+            rows.append(
+                [country, month(index), arrivals, gdp, rate, int(random.poisson(0.8)), air, road, room, occupancy]
+            )
     for row in rows[::17]:
         row[int(random.choice([3, 4, 6, 7, 8, 9]))] = [None, NAN, INF, -INF][int(random.integers(4))]
     ids = random.permutation(len(rows)) * 1_000_003 - 5_000_000
@@ -150,7 +152,14 @@ def _envelope(records: object) -> str:
 
 
 def _lake() -> pa.Table:
-    day = {"date": "2024-01-01", "localName": "Néw", "name": " New ", "global": True, "launchYear": 1990, "types": ["A"]}
+    day = {
+        "date": "2024-01-01",
+        "localName": "Néw",
+        "name": " New ",
+        "global": True,
+        "launchYear": 1990,
+        "types": ["A"],
+    }
     odd_members = [
         day,
         day,
@@ -159,7 +168,13 @@ def _lake() -> pa.Table:
         json.dumps(day),
         [day],
         {},
-        {"date": "2023-12-31T10:00", "localName": 5, "global": "true", "launchYear": " 1991 ", "counties": ["X-1", "X-2"]},
+        {
+            "date": "2023-12-31T10:00",
+            "localName": 5,
+            "global": "true",
+            "launchYear": " 1991 ",
+            "counties": ["X-1", "X-2"],
+        },
         {"date": "2024-02-30", "name": None, "launchYear": 1992.5, "counties": None, "types": "Public"},
         {"Date": "2024-03-01", "date": 20240301, "launchYear": 1993.0, "global": False},
     ]
@@ -187,7 +202,14 @@ def _lake() -> pa.Table:
             "raw/public_holidays/country_name_to_code.csv": "name,code\nAlpha,NA\n",
             pages + "1.json": _envelope(
                 [
-                    {"_id": 1, "DataSeries": " Alpha ", "2024Jan": "10", "2024 Feb": "na", " 2024  Mar ": 30, "2019 Sept": "1"},
+                    {
+                        "_id": 1,
+                        "DataSeries": " Alpha ",
+                        "2024Jan": "10",
+                        "2024 Feb": "na",
+                        " 2024  Mar ": 30,
+                        "2019 Sept": "1",
+                    },
                     None,
                     {"_id": 2, "DataSeries": "Europe", "2024Jan": "99"},
                     {"_id": 3, "Data Series ": "Beta", "data_series": "Ignored", "2024Jan": 2.5, "2024Feb": None},
@@ -212,8 +234,12 @@ def _lake() -> pa.Table:
             "raw/average_traffic_volume_entering/a.json": _envelope(
                 [{"_id": 1, "year": "2024", "ave_daily_traffic_volume_entering_city": "300"}, {"_id": 2, "year": "x"}]
             ),
-            "raw/exchange_rates/aaa_sgd.csv": "Close,Adj Close,date,Date\r\n1,1.5,x,2024-01-01\r\n\r\n1,0,x,2024-01-02\r\n1\r\n",
-            "raw/exchange_rates/bbb_sgd.csv": '\n"adj close", date \n"2",2024-01-01\n4," 2024-01-02 "\n4,2024-01-02\nx,y',
+            "raw/exchange_rates/aaa_sgd.csv": (
+                "Close,Adj Close,date,Date\r\n1,1.5,x,2024-01-01\r\n\r\n1,0,x,2024-01-02\r\n1\r\n"
+            ),
+            "raw/exchange_rates/bbb_sgd.csv": (
+                '\n"adj close", date \n"2",2024-01-01\n4," 2024-01-02 "\n4,2024-01-02\nx,y'
+            ),
             "raw/exchange_rates/ccc_sgd.csv": "Date,Close\n2024-01-01,1\n",
             "raw/exchange_rates/ddd_sgd.csv": "Date,Adj_Close\n",
             "raw/exchange_rates/eee_sgd.csv": None,
@@ -221,7 +247,9 @@ def _lake() -> pa.Table:
             "raw/exchange_rates/currency_code.csv": "Date,Adj Close\n2024-01-01,1\n",
             "raw/gdp_1975_2025/gdp.csv": 'Country,2023, 2024 ,2026,note\n" Alpha",10,11.5,1,x\nBeta,,n/a\n,5,5\n',
             "raw/distance/far.csv": 'a,"b,""c""",,a\n"x\r\ny","",  ,1,surplus\n""\n \n-1,"""",TRUE,+2\n',
-            "raw/distance/kinds.csv": "i,d,b,t,s,e\n1,1,true,2024-02-29,2023-02-29,\n-22,1234567890123456789,FALSE, 2024-01-01,1,",
+            "raw/distance/kinds.csv": (
+                "i,d,b,t,s,e\n1,1,true,2024-02-29,2023-02-29,\n-22,1234567890123456789,FALSE, 2024-01-01,1,"
+            ),
             "raw/distance/empty.csv": "",
         }
     )
@@ -229,7 +257,11 @@ def _lake() -> pa.Table:
 
 def write(folder: Path) -> str:
     gdp = [(" Alpha\t", 1.0, None, 3.0, 4.0, 9.0), ("Alpha", NAN, INF, 5.0, 6.0, 9.0), (None, 1.0, 1.0, 1.0, 1.0, 1.0)]
-    gdp += [("ALPHA isles", None, 2.0, 8.0, 0.0, None), ("Unknown", 1.0, None, None, None, None), ("", None, None, 1.0, None, None)]
+    gdp += [
+        ("ALPHA isles", None, 2.0, 8.0, 0.0, None),
+        ("Unknown", 1.0, None, None, None, None),
+        ("", None, None, 1.0, None, None),
+    ]
     return save(
         folder,
         panel_snapshot=_panel(),
@@ -321,7 +353,14 @@ def write(folder: Path) -> str:
         ),
         traffic_annual=table(
             "_id year ave_daily_traffic_volume_entering_city",
-            [(1, " 2024 ", "300"), (2, "2024.9", "301"), (3, "FY2019", "5"), (4, "2021", "na"), (5, "999.9", "1"), (6, "1e30", "1")],
+            [
+                (1, " 2024 ", "300"),
+                (2, "2024.9", "301"),
+                (3, "FY2019", "5"),
+                (4, "2021", "na"),
+                (5, "999.9", "1"),
+                (6, "1e30", "1"),
+            ],
         ),
         gdp_wide=table(["string_field_0", *(f"double_field_{i}" for i in (1, 2, 49, 50, 52))], gdp),
     )

@@ -99,6 +99,12 @@ def arma_filter(x: np.ndarray, numerator: np.ndarray, denominator: np.ndarray) -
     return result
 
 
+def simulate(n: int, ar: np.ndarray, ma: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Log arrivals whose differences follow the two lag polynomials."""
+    changes = arma_filter(np.random.default_rng(seed).normal(0, 0.01, n), ma, ar)
+    return 10 + arma_filter(changes, np.ones(1), polynomial(-1, 0, -1))
+
+
 def exact_forecast(train: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[float, np.ndarray]:
     """The exact Gaussian log-likelihood of the differences, less a constant, and the 24 best predictions."""
     w = np.diff(train[12:] - train[:-12])

@@ -28,6 +28,17 @@ def test_result_of_a_job_without_tables_is_kept(spark, awkward, out, capsys):
     assert layer(spark, out, "results").read("top_countries_by_arrivals").count() == 12
 
 
+def test_parameters_are_read_by_the_type_of_their_default(spark, awkward, out):
+    common = ["--source", awkward, "--out", out, "--show", "0", "--set"]
+    assert cli.main(["plan_holiday_downloads", *common, "last_year=1976"]) == 0
+    assert {row.year for row in layer(spark, out, "results").read("plan_holiday_downloads").collect()} == {1975, 1976}
+    assert cli.main(["ingest_new_holiday_files", *common, "first_before=2030-01-01"]) == 0
+    assert {row.run_no for row in layer(spark, out, "raw").read("holiday_manifest").collect()} == {1}
+    for wrong in ("last_year=soon", "first_year=1976"):
+        with pytest.raises(SystemExit):
+            cli.main(["plan_holiday_downloads", *common, wrong])
+
+
 def test_unfit_data_is_a_message_and_a_status(spark, tmp_path, capsys):
     assert cli.main(["stage_gdp_monthly", "--source", str(tmp_path)]) == 1
     assert "has no table gdp_wide" in capsys.readouterr().err

@@ -42,8 +42,13 @@ def test_monthly_means_count_a_batch_once(spark, source, out, stop_at):
     with pytest.raises(InterruptedError):
         increments.refresh_fx_monthly(spark, source, out)
     for _ in range(2):
-        assert_matches_sql(increments.refresh_fx_monthly(spark, source, out), source, increments_sql.MONTHLY_MEAN_CHANGES)
-    rebuilt = f"SELECT ticker, {month_of('day')} AS month, count(*) AS n_quotes, avg(price) AS mean FROM ({USABLE_QUOTES}) GROUP BY ALL"
+        assert_matches_sql(
+            increments.refresh_fx_monthly(spark, source, out), source, increments_sql.MONTHLY_MEAN_CHANGES
+        )
+    rebuilt = f"""
+        SELECT ticker, {month_of("day")} AS month, count(*) AS n_quotes, avg(price) AS mean
+        FROM ({USABLE_QUOTES}) GROUP BY ALL
+    """
     assert_matches_sql(layer(spark, out, "staging").read("fx_monthly_means").drop("price_sum"), source, rebuilt)
 
 

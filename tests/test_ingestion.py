@@ -32,7 +32,9 @@ def reasons(raw, load):
 
 def test_ticker_choice(spark, awkward, out, caplog):
     caplog.set_level("INFO", "panelkit")
-    chosen = landing.select_fx_tickers(spark, awkward, out).select("code", "currency", "selected_ticker", "needs_inversion")
+    chosen = landing.select_fx_tickers(spark, awkward, out).select(
+        "code", "currency", "selected_ticker", "needs_inversion"
+    )
     expected = [("AAA", None, "AAASGD=X", False), ("BBB", "Bit", "SGDBBB=X", True), ("DDD", "", None, False)]
     assert_rows(chosen.where("length(code) = 3"), expected)
     assert "{'primary': 2, 'inverse': 1, 'unavailable': 1}" in caplog.text
@@ -41,7 +43,9 @@ def test_ticker_choice(spark, awkward, out, caplog):
 def test_currency_list_needs_its_columns(spark, awkward, tmp_path):
     shutil.copy(f"{awkward}/fx_quotes.parquet", tmp_path)
     with pytest.raises(MissingColumnError):
-        landing.select_fx_tickers(spark, save(tmp_path, currency_codes=table("line_no country code", [(1, "A", "AAA")])))
+        landing.select_fx_tickers(
+            spark, save(tmp_path, currency_codes=table("line_no country code", [(1, "A", "AAA")]))
+        )
 
 
 def test_manifest_leads_to_each_history_as_delivered(spark, awkward, out):
@@ -77,13 +81,18 @@ def test_ingest_neither_loses_nor_repeats_files(spark, awkward, out, stop_at, st
     second, third = (landing.ingest_holiday_files(files, raw) for _ in range(2))
     assert (first, second, third) == (1, 13, 0)
     assert_rows(raw.read("holiday_manifest").groupBy("run_no").count(), [(1, 1), (2, 13)])
-    assert_rows(raw.read("ingested_holidays"), tuples(holidays.holiday_rows(holidays.calendar_files(files)).drop("folder_code")))
+    assert_rows(
+        raw.read("ingested_holidays"), tuples(holidays.holiday_rows(holidays.calendar_files(files)).drop("folder_code"))
+    )
 
 
 def test_envelope_values(spark, tmp_path):
-    body = '{"result":{"records":[7,{"a":"x","a":" y","big":123456789012345678901234,"no":null,"more":{"k":[1.5,true]}}]}}'
+    record = '{"a":"x","a":" y","big":123456789012345678901234,"no":null,"more":{"k":[1.5,true]}}'
+    body = '{"result":{"records":[7,' + record + "]}}"
     source = save(tmp_path, lake_files=lake({"raw/monthly_aircraft_passengers/a.json": body}))
-    fields = {row.field: row.value for row in raw_layer.load_api_envelopes(spark, source).where("record_no = 2").collect()}
+    fields = {
+        row.field: row.value for row in raw_layer.load_api_envelopes(spark, source).where("record_no = 2").collect()
+    }
     assert json.loads(fields.pop("more")) == {"k": [1.5, True]}
     assert fields == {"a": " y", "big": "123456789012345678901234", "no": None}
 
@@ -97,8 +106,18 @@ def test_loads_report_the_files_that_gave_nothing(spark, awkward, out):
         "fx_ticker_availability.csv": "absent",
         "exchange_rate_metadata.csv": "absent",
     }
-    assert reasons(raw, "load_fx_csv_files") == {"ccc_sgd.csv": "no_price_column", "ddd_sgd.csv": "no_rows", "eee_sgd.csv": "empty"}
-    assert set(reasons(raw, "load_public_holidays").values()) == {"unexpected_path", "non_year", "unparsable", "not_a_list", "no_holidays"}
+    assert reasons(raw, "load_fx_csv_files") == {
+        "ccc_sgd.csv": "no_price_column",
+        "ddd_sgd.csv": "no_rows",
+        "eee_sgd.csv": "empty",
+    }
+    assert set(reasons(raw, "load_public_holidays").values()) == {
+        "unexpected_path",
+        "non_year",
+        "unparsable",
+        "not_a_list",
+        "no_holidays",
+    }
 
 
 def test_loads_without_any_record_fail_and_publish_nothing(spark, tmp_path, out):
@@ -131,14 +150,22 @@ def test_stored_csv_table_gets_its_columns_and_types_back(spark, awkward, out):
     raw_layer.load_csv_tables(spark, awkward, out)
     kinds = raw_layer.read_csv_table(layer(spark, out, "raw"), "kinds").drop("path", "row_no")
     assert [kind for _, kind in kinds.dtypes] == ["bigint", "double", "boolean", "date", "string", "string"]
-    expected = [(1, 1.0, True, date(2024, 2, 29), "2023-02-29", None), (-22, 1234567890123456789.0, False, date(2024, 1, 1), "1", None)]
+    expected = [
+        (1, 1.0, True, date(2024, 2, 29), "2023-02-29", None),
+        (-22, 1234567890123456789.0, False, date(2024, 1, 1), "1", None),
+    ]
     assert_rows(kinds, expected)
 
 
 def test_distance_files_are_matched_by_header(spark, tmp_path):
-    files = {"raw/distance/1.csv": 'country, km\n"A, B",10\nC\n', "raw/distance/2.csv": "km,direct,country\n2.5,TRUE,D\n"}
+    files = {
+        "raw/distance/1.csv": 'country, km\n"A, B",10\nC\n',
+        "raw/distance/2.csv": "km,direct,country\n2.5,TRUE,D\n",
+    }
     distances = raw_layer.load_distance_table(spark, save(tmp_path, lake_files=lake(files)))
-    assert_rows(distances.select("country", "km", "direct"), [("A, B", 10.0, None), ("C", None, None), ("D", 2.5, True)])
+    assert_rows(
+        distances.select("country", "km", "direct"), [("A, B", 10.0, None), ("C", None, None), ("D", 2.5, True)]
+    )
 
 
 def test_quarantine_keeps_the_bodies(spark, awkward, out):

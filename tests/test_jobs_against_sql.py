@@ -90,6 +90,7 @@ STATEMENTS = {
     audits.reconcile_total_arrivals: audits_sql.TOTAL_AGAINST_MARKETS,
     audits.series_label_counts: audits_sql.LABEL_COUNTS,
     audits.fx_quote_quality: audits_sql.QUOTE_QUALITY,
+    audits.fx_metadata_drift: audits_sql.METADATA_DRIFT,
     audits.country_alias_conflicts: audits_sql.ALIAS_CONFLICTS,
     audits.unmapped_countries: audits_sql.UNMAPPED_COUNTRIES,
     audits.mart_fanout_audit: audits_sql.MART_FANOUT,

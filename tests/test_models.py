@@ -6,13 +6,7 @@ import pytest
 from panelkit.models import arima, sarima, unit_root
 from panelkit.models.piece import Piece
 from panelkit.models.sarima import Order
-from tests.brute_force import arma_filter, polynomial
-
-
-def simulate(n, ar, ma, seed=0):
-    """Log arrivals whose differences follow the two lag polynomials."""
-    changes = arma_filter(np.random.default_rng(seed).normal(0, 0.01, n), ma, ar)
-    return 10 + arma_filter(changes, np.ones(1), polynomial(-1, 0, -1))
+from tests.brute_force import arma_filter, polynomial, simulate
 
 
 def polynomials(parameters):
@@ -57,9 +51,18 @@ def test_forecast_continues_the_series_without_further_errors():
     np.testing.assert_allclose(arma_filter(sarima.difference(continued), *polynomials(parameters))[-24:], 0, atol=1e-10)
 
 
+def test_standard_errors_add_up_the_responses_to_future_errors():
+    parameters = np.array([0.5, -0.2, 0.4, 0.3, 0.3, -0.7])
+    ar, ma = polynomials(parameters)
+    response = arma_filter(np.eye(1, 24)[0], ma, np.convolve(ar, polynomial(-1, 0, -1)))
+    fits = sarima.Fits(parameters[None], np.array([4.0]), np.array([7]), 100)
+    np.testing.assert_allclose(sarima.standard_errors(fits, 24)[0], 2 * np.sqrt(np.cumsum(response**2)))
+
+
 def test_long_series_are_fitted_to_all_their_values():
     # The early part follows another model than the end, so a fit to the end alone would differ.
-    early, late = simulate(9000, polynomial(-0.6, 0, 0), polynomial(0, 0, -0.6)), simulate(3000, np.ones(1), np.ones(1), 1)
+    early = simulate(9000, polynomial(-0.6, 0, 0), polynomial(0, 0, -0.6))
+    late = simulate(3000, np.ones(1), np.ones(1), 1)
     changes = np.concatenate([sarima.difference(early), sarima.difference(late)])
     y = arma_filter(np.pad(changes, (13, 0)), np.ones(1), polynomial(-1, 0, -1)) / 1000
     orders = [Order(1, 0, 0, 1), Order(0, 0)]

@@ -45,7 +45,9 @@ def test_sheet_is_filtered_by_label_before_its_cells_are_unfolded(spark, sample,
 
 def test_filters_and_columns_reach_the_scan(spark, sample, plan):
     assert "GreaterThanOrEqual(month,2008-01-01)" in plan(exploration.target_correlations(spark, sample))
-    assert "ReadSchema: struct<country:string,visitor_arrivals:double>" in plan(exploration.top_countries_by_arrivals(spark, sample))
+    assert "ReadSchema: struct<country:string,visitor_arrivals:double>" in plan(
+        exploration.top_countries_by_arrivals(spark, sample)
+    )
 
 
 def test_each_document_and_quote_is_parsed_once(spark, sample, plan):
@@ -73,5 +75,7 @@ def test_only_crowded_keys_are_salted(spark):
     many = spark.range(1003).selectExpr("id", "IF(id < 1000, 'crowded', 'plain') AS key")
     dealt, repeated = joins.salt_crowded_keys(many, many.select("key").distinct(), "key", 100)
     assert dict(repeated.groupBy("key").count().collect()) == {"crowded": 10, "plain": 1}
-    sizes = [row["count"] for row in dealt.join(repeated, ["key", joins.SALT]).groupBy("key", joins.SALT).count().collect()]
+    sizes = [
+        row["count"] for row in dealt.join(repeated, ["key", joins.SALT]).groupBy("key", joins.SALT).count().collect()
+    ]
     assert sum(sizes) == 1003 and max(sizes) < 150

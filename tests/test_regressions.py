@@ -35,7 +35,9 @@ def test_regression_per_country_with_constant_and_collinear_columns(spark, sourc
 
 
 def test_units_do_not_matter(spark, awkward, tmp_path):
-    rows = brute_force.read_panel(awkward).assign(hotel_rate=lambda r: r.hotel_rate * 1e-20, traffic_volume=lambda r: r.traffic_volume * 1e20)
+    rows = brute_force.read_panel(awkward).assign(
+        hotel_rate=lambda r: r.hotel_rate * 1e-20, traffic_volume=lambda r: r.traffic_volume * 1e20
+    )
     rescaled = awkward_tables.save(tmp_path, panel_snapshot=pa.Table.from_pandas(rows, awkward_tables.PANEL_SCHEMA))
     job = driver_analysis.standardized_driver_regression
     assert_rows(job(spark, rescaled), tuples(job(spark, awkward)))
@@ -67,7 +69,8 @@ def test_pooled_lag_regression(spark, source, either_way):
 
 def test_constant_arrivals(spark, tmp_path):
     source = awkward_tables.save(tmp_path, panel_snapshot=awkward_tables.panel({"A": [(i, 9.0) for i in range(60)]}))
-    assert {(row.coefficient, row.r2) for row in driver_analysis.standardized_driver_regression(spark, source).collect()} == {(0, 1)}
+    coefficients = driver_analysis.standardized_driver_regression(spark, source).collect()
+    assert {(row.coefficient, row.r2) for row in coefficients} == {(0, 1)}
     assert driver_analysis.driver_permutation_importance(spark, source).isEmpty()
     assert [row.predicted_log for row in driver_analysis.pooled_lag_regression(spark, source).collect()] == [None] * 24
 
@@ -76,12 +79,16 @@ def test_scorecard_and_its_tables(spark, source, out):
     scorecard = driver_analysis.run_driver_analysis(spark, source, out)
     matrix = tuples(sql_result(source, driver_analysis_sql.DRIVER_CORRELATIONS))
     pooled = {a: correlation for a, b, _, correlation in matrix if b == "log_arrivals"}
-    means = {name: (mean, n) for level, name, n, mean in tuples(sql_result(source, driver_analysis_sql.MEAN_CORRELATIONS))}
+    means = {
+        name: (mean, n) for level, name, n, mean in tuples(sql_result(source, driver_analysis_sql.MEAN_CORRELATIONS))
+    }
     weights = fit(complete_rows(source))[0]
     assert_rows(scorecard, [(name, pooled[name], *means[name], weight) for name, weight in zip(DRIVERS, weights)])
 
     report = layer(spark, out, "driver_analysis")
-    assert_matches_sql(report.read("country_aircraft_correlation"), source, driver_analysis_sql.COUNTRY_AIRCRAFT_CORRELATIONS)
+    assert_matches_sql(
+        report.read("country_aircraft_correlation"), source, driver_analysis_sql.COUNTRY_AIRCRAFT_CORRELATIONS
+    )
     assert len(report.table_names()) == 7
     for name in report.table_names():
         assert_rows(report.read(name), tuples(getattr(driver_analysis, name)(spark, source)))

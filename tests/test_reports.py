@@ -30,13 +30,29 @@ def written(spark, out, name, table):
 
 def test_features_of_a_doubling_series(spark, tmp_path):
     values = [1.0, 3.0, 7.0, 15.0, 31.0]
-    rows = {"A": list(enumerate(values)), "Null": list(enumerate([1.0, 3.0, None, 15.0, 31.0])), "Gap": [(0, 1.0), (2, 3.0)]}
+    rows = {
+        "A": list(enumerate(values)),
+        "Null": list(enumerate([1.0, 3.0, None, 15.0, 31.0])),
+        "Gap": [(0, 1.0), (2, 3.0)],
+    }
     source, step = save(tmp_path, panel_snapshot=panel(rows)), math.log(2)
-    columns = ["country", "log_arrivals_lag_1", "log_arrivals_rollmean_3", "log_arrivals_rollstd_3", "arrivals_pct_change_1"]
-    last = feature_tables.engineer_panel_features(spark, source).where("month_num = 5 OR (country = 'Gap' AND month_num = 3)")
+    columns = [
+        "country",
+        "log_arrivals_lag_1",
+        "log_arrivals_rollmean_3",
+        "log_arrivals_rollstd_3",
+        "arrivals_pct_change_1",
+    ]
+    last = feature_tables.engineer_panel_features(spark, source).where(
+        "month_num = 5 OR (country = 'Gap' AND month_num = 3)"
+    )
     assert_rows(
         last.select(columns),
-        [("A", 4 * step, 3 * step, step, 16 / 15), ("Null", 4 * step, None, None, 16 / 15), ("Gap", step, None, None, 2.0)],
+        [
+            ("A", 4 * step, 3 * step, step, 16 / 15),
+            ("Null", 4 * step, None, None, 16 / 15),
+            ("Gap", step, None, None, 2.0),
+        ],
     )
     by_calendar = feature_tables.calendar_lag_features(spark, source).where("country = 'Gap' AND month(month) = 3")
     assert_rows(by_calendar.select("log_arrivals_lag_1", "log_arrivals_lag_2"), [(None, step)])
@@ -59,7 +75,9 @@ def test_sorted_csv_files(spark, awkward, out):
     feature_tables.rank_features_by_country(spark, awkward, out)
     ranking = [(row["country"], -float(row["r2"])) for row in written(spark, out, "features", "important_features")]
     mart_layer.export_panel_snapshot(spark, awkward, out)
-    snapshot = [(row["country"], row["month"]) for row in written(spark, out, "exports", "visitor_prediction_features_snapshot")]
+    snapshot = [
+        (row["country"], row["month"]) for row in written(spark, out, "exports", "visitor_prediction_features_snapshot")
+    ]
     totals = written(spark, out, "exports", "total_visitor_arrivals_monthly")
     for rows in (ranking, snapshot, [row["month"] for row in totals]):
         assert rows and rows == sorted(rows)
@@ -90,7 +108,9 @@ def test_exact_percentiles_of_hostile_distributions(spark, either_way):
     percents = [0, 1, 25, 50, 60, 99, 100]
     for name, n_values, found in distribution.exact_percentiles(frame, ["name"], percents).collect():
         assert n_values == len(groups[name])
-        np.testing.assert_allclose(found, np.percentile(groups.pop(name), percents), rtol=1e-9 if name == "vast" else 1e-15)
+        np.testing.assert_allclose(
+            found, np.percentile(groups.pop(name), percents), rtol=1e-9 if name == "vast" else 1e-15
+        )
     assert not groups
 
 
@@ -102,7 +122,12 @@ def test_equal_edges_merge_and_constant_groups_get_no_bins(spark):
 
 def test_histogram_puts_the_maximum_in_the_last_bin_and_widens_a_constant(spark):
     frame = spark.createDataFrame([("a", 0.0), ("a", 10.0), ("constant", 2.0)], "name string, value double")
-    expected = [("a", 1, 0.0, 5.0, 1), ("a", 2, 5.0, 10.0, 1), ("constant", 1, 1.5, 2.0, 0), ("constant", 2, 2.0, 2.5, 1)]
+    expected = [
+        ("a", 1, 0.0, 5.0, 1),
+        ("a", 2, 5.0, 10.0, 1),
+        ("constant", 1, 1.5, 2.0, 0),
+        ("constant", 2, 2.0, 2.5, 1),
+    ]
     assert_rows(distribution.histogram(frame, "name", 2), expected)
 
 
@@ -125,7 +150,9 @@ def test_estimated_coverage(spark, source):
 
 
 def test_estimated_coverage_beyond_the_sketch_ignores_order_and_repeats(spark):
-    quotes = spark.range(200_000).selectExpr("string(id DIV 4) AS ticker", "concat('2024-01-0', id % 4 + 1) AS quote_date")
+    quotes = spark.range(200_000).selectExpr(
+        "string(id DIV 4) AS ticker", "concat('2024-01-0', id % 4 + 1) AS quote_date"
+    )
     once, twice = (audits.fx.estimate_coverage(rows).first() for rows in (quotes, quotes.union(quotes).repartition(3)))
     assert once[2:] == twice[2:] == pytest.approx((50_000, 200_000), rel=0.05)
 
@@ -134,6 +161,8 @@ def test_estimated_coverage_beyond_the_sketch_ignores_order_and_repeats(spark):
 def test_numbering_long_series_with_null_keys_and_ties(spark, tiny_groups, monkeypatch, listed_keys):
     monkeypatch.setattr(series, "MAX_LISTED_KEYS", listed_keys)
     lengths = {None: 150, "long": 400, "short": 5}
-    frame = spark.createDataFrame([(key, i // 3) for key, n in lengths.items() for i in range(n)], "key string, time int")
+    frame = spark.createDataFrame(
+        [(key, i // 3) for key, n in lengths.items() for i in range(n)], "key string, time int"
+    )
     expected = [(key, i // 3, i + 1, n) for key, n in lengths.items() for i in range(n)]
     assert_rows(series.Series.of(frame.repartition(5), "key", ["time"]).numbered(), expected)

@@ -30,14 +30,20 @@ def paths(spark, out, name):
 @pytest.mark.parametrize("label", ["Data Series", " DataSeries ", "data_series"])
 def test_any_label_header_and_month_spelling(spark, tmp_path, label):
     sheet = table(["2024Jan", label, "2024 Feb", "it's.`odd`"], [(10, " Alpha ", "na", "1"), (99, "Europe", "99", "1")])
-    assert_rows(staging_layer.stage_visitor_arrivals(spark, save(tmp_path, arrivals_wide=sheet)), [("Alpha", JANUARY, 10.0)])
+    assert_rows(
+        staging_layer.stage_visitor_arrivals(spark, save(tmp_path, arrivals_wide=sheet)), [("Alpha", JANUARY, 10.0)]
+    )
 
 
 def test_sheet_without_label_or_without_months(spark, tmp_path):
     with pytest.raises(MissingColumnError):
-        staging_layer.stage_total_arrivals(spark, save(tmp_path / "a", arrivals_wide=table("Series 2024Jan", [("A", "1")])))
+        staging_layer.stage_total_arrivals(
+            spark, save(tmp_path / "a", arrivals_wide=table("Series 2024Jan", [("A", "1")]))
+        )
     with pytest.raises(EmptyResultError):
-        staging_layer.stage_visitor_arrivals(spark, save(tmp_path / "b", arrivals_wide=table("DataSeries note", [("A", "1")])))
+        staging_layer.stage_visitor_arrivals(
+            spark, save(tmp_path / "b", arrivals_wide=table("DataSeries note", [("A", "1")]))
+        )
 
 
 def test_absent_metric_is_reported_with_twenty_labels(spark, tmp_path):
@@ -54,7 +60,9 @@ def test_leftmost_column_then_first_record_wins(spark, awkward):
 
 
 def test_gdp_years_count_whatever_type_was_detected(spark, tmp_path):
-    sheet = table("string_field_0 int64_field_1 string_field_2 double_field_3", [("A", 1, " 2.5", 3.0), ("B", None, "n/a", None)])
+    sheet = table(
+        "string_field_0 int64_field_1 string_field_2 double_field_3", [("A", 1, " 2.5", 3.0), ("B", None, "n/a", None)]
+    )
     yearly = staging_layer.stage_gdp_monthly(spark, save(tmp_path, gdp_wide=sheet)).where("month(month) = 12")
     assert_rows(yearly, [("A", date(year, 12, 1), gdp) for year, gdp in [(1975, 1.0), (1976, 2.5), (1977, 3.0)]])
 
@@ -77,7 +85,9 @@ def test_loaded_holidays_stage_like_the_files(spark, awkward, out):
 
 def test_pages_without_arrivals_are_reported(spark, awkward, out):
     staging_layer.arrivals_from_envelopes(spark, awkward, out)
-    reported = {Path(path).stem: reason for path, reason in tuples(layer(spark, out, "staging").read("pages_without_arrivals"))}
+    reported = {
+        Path(path).stem: reason for path, reason in tuples(layer(spark, out, "staging").read("pages_without_arrivals"))
+    }
     assert reported == {"2": "no_label", "3": "no_records", "4": "no_records", "5": "no_records"}
 
 
@@ -85,7 +95,10 @@ def test_mart_sums_counts_and_averages_levels(spark, awkward):
     rows = mart_layer.build_feature_mart(spark, awkward).where("country = 'Alphaland'")
     rate = (2 * (1 + 1 + 3 + 2.5 + 2.75 + 5) / 6 + 2 + 2 * 0.375) / 5
     january = rows.where("month = '2024-01-01'")
-    assert_rows(january.select("visitor_arrivals", "gdp", "exchange_rate", "public_holiday_count").distinct(), [(26.0, 10 / 3, rate, 3)])
+    assert_rows(
+        january.select("visitor_arrivals", "gdp", "exchange_rate", "public_holiday_count").distinct(),
+        [(26.0, 10 / 3, rate, 3)],
+    )
     assert january.count() == 2 * 4
     february = rows.where("month = '2024-02-01'").drop("country", "month", "gdp")
     assert_rows(february, [(20.0, None, 0, None, traffic, None, None) for traffic in (300.0, 301.0)])
@@ -112,14 +125,18 @@ def test_restart_after_the_mart_builds_only_the_features(spark, awkward, out, st
     with pytest.raises(InterruptedError):
         mart_layer.run_raw_to_features(spark, awkward, out)
     finished = [paths(spark, out, name) for name in ("staging", "mart")]
-    assert_matches_sql(mart_layer.run_raw_to_features(spark, awkward, out), awkward, mart_layer_sql.MART_HEADLINE_FEATURES)
+    assert_matches_sql(
+        mart_layer.run_raw_to_features(spark, awkward, out), awkward, mart_layer_sql.MART_HEADLINE_FEATURES
+    )
     assert [paths(spark, out, name) for name in ("staging", "mart")] == finished
 
 
-def test_staging_layer_holds_the_eight_tables(spark, awkward, out):
+def test_staging_layer_holds_the_eight_tables_that_the_mart_needs(spark, awkward, out):
     staging_layer.run_staging_layer(spark, awkward, out)
     for name, sql in staging_layer_sql.STAGING_TABLES.items():
         assert_matches_sql(layer(spark, out, "staging").read(name), awkward, sql)
+    mart = mart_layer.build_feature_mart(spark, awkward, out, staging=f"{out}/staging")
+    assert_matches_sql(mart, awkward, mart_layer_sql.FEATURE_MART)
 
 
 def test_landed_files_become_a_panel_for_the_analyses(spark, source, out):

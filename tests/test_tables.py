@@ -1,14 +1,13 @@
-"""Publishing tables, and reading inputs."""
+"""Publishing tables, resuming runs, and the shared folder."""
 
-import math
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelkit import session
-from panelkit.errors import DataError, EmptyResultError
-from panelkit.sources import inputs
+from panelkit.errors import EmptyResultError
 from panelkit.sources.merging import adding, merge
 from panelkit.sources.runs import resumable_run
 from panelkit.sources.tables import Batch, Layer, Output, Table
@@ -45,7 +44,8 @@ def test_a_version_is_never_overwritten(spark, table):
 
 
 def test_csv_returns_any_text_unchanged(spark, table):
-    texts = ["", " ", None, "NA", "null", " padded\t", 'a,"b"', "a\nb", "a\r\nb", "a\rb", "back\\", "#", "text", "灯", '""']
+    texts = ["", " ", None, "NA", "null", " padded\t", 'a,"b"', "a\nb", "a\r\nb", "a\rb"]
+    texts += ["back\\", "#", "text", "灯", '""']
     rows = [(text, 0.1 + i / 3) for i, text in enumerate(texts)]
     table.replace(Output(spark.createDataFrame(rows, "text string, value double"), "csv"))
     assert_rows(table.read(), rows, tolerance=0)
@@ -53,7 +53,9 @@ def test_csv_returns_any_text_unchanged(spark, table):
 
 def test_split_folders_are_where_spark_put_the_rows(spark, table):
     names = ["plain", "007", *(f"a{chr(code)}b" for code in range(1, 128)), "é 灯"]
-    table.replace(Output(spark.createDataFrame([(name, 1) for name in names], "name string, n int"), "csv", split_by="name"))
+    table.replace(
+        Output(spark.createDataFrame([(name, 1) for name in names], "name string, n int"), "csv", split_by="name")
+    )
     located = table.read().select("name", table.split_folder("name")).collect()
     assert sorted(name for name, _ in located) == sorted(names)
     assert all(Path(folder).is_dir() for _, folder in located)
@@ -93,35 +95,16 @@ def test_only_an_unfinished_run_is_resumed(spark, out):
 
 def test_scratch_lies_in_the_shared_folder(spark):
     assert session.fresh_folder(spark).startswith(session.shared_folder(spark))
-    assert session.materialize(spark.range(3)).count() == 3
-    assert session.shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()
+    stored = session.materialize(spark.range(3))
+    assert stored.count() == 3
+    assert all(session.shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
-def test_absent_inputs(spark, tmp_path):
-    assert inputs.read_optional(spark, str(tmp_path), "country_codes") is None
-    assert inputs.read_csv(spark, str(tmp_path / "absent.csv"), optional=True) is None
-    with pytest.raises(DataError, match="country_codes"):
-        inputs.read_table(spark, str(tmp_path), "country_codes")
+def test_a_cluster_must_name_its_shared_folder():
+    def cluster(setting):
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(sparkContext=context, conf={session.SHARED_FOLDER_SETTING: setting})
 
-
-def test_lake_of_real_files(spark, tmp_path):
-    root = tmp_path / "my lake"
-    (root / "raw/distance").mkdir(parents=True)
-    (root / "raw/distance/far é.csv").write_text("a\n1\n")
-    (root / "raw/unreadable.json").write_bytes(b"\xff\xfe")
-    files = inputs.read_lake_folder(spark, str(root))
-    assert_rows(files.select("path", "body"), [("raw/distance/far é.csv", "a\n1\n"), ("raw/unreadable.json", None)])
-
-
-def test_csv_files_with_other_headers_are_refused(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b\n1,x\n")
-    assert inputs.read_csv(spark, str(tmp_path)).dtypes == [("a", "int"), ("b", "string")]
-    (tmp_path / "2.csv").write_text("b,a\ny,2\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        inputs.read_csv(spark, str(tmp_path), "a string, b string").collect()
-
-
-def test_snapshot_coerces_measures(spark, tmp_path):
-    (tmp_path / "snapshot.csv").write_text(f"country,month,gdp\nNA,2024-01-01,1.5\nB,soon,{math.inf}\n")
-    rows = inputs.read_snapshot(spark, str(tmp_path / "snapshot.csv"))
-    assert_rows(rows.withColumn("month", F.year("month")), [("NA", 2024, 1.5), ("B", None, None)])
+    assert session.shared_folder(cluster("hdfs://shared/")) == "hdfs://shared"
+    with pytest.raises(RuntimeError, match=session.SHARED_FOLDER_SETTING):
+        session.shared_folder(cluster(None))

@@ -32,8 +32,9 @@ def test_white_space_is_unicodes(check):
 
 def test_numbers(check):
     numbers = {"12": 12, " -.5\t": -0.5, "1e3": 1000, "+7.": 7, "1.2E-2\n": 0.012, "1e-999": 0}
-    others = ["na", "-", ".", "", "1,234", "12 (p)", "inf", "NaN", "1e999", "-1e999", "1d", "0x1A", "1 2", "e3", "٣", None]
-    check(text.to_number, numbers | dict.fromkeys(others))
+    others = ["na", "-", ".", "", "1,234", "12 (p)", "inf", "NaN", "1e999", "-1e999"]
+    others += ["1d", "0x1A", "1 2", "e3", "٣", None]
+    check(text.to_number, numbers | {"9" * 305: 1e305, "9" * 400: None} | dict.fromkeys(others))
 
 
 def test_whole_numbers(check):
@@ -42,7 +43,9 @@ def test_whole_numbers(check):
 
 
 def test_iso_dates(check):
-    days = dict.fromkeys(["2024-02-29", " 2024-02-29\n", "2024-02-29 x", "2024-02-29T23:00:00-11:00"], date(2024, 2, 29))
+    days = dict.fromkeys(
+        ["2024-02-29", " 2024-02-29\n", "2024-02-29 x", "2024-02-29T23:00:00-11:00"], date(2024, 2, 29)
+    )
     others = ["2023-02-29", "2024-2-29", "29/02/2024", "2024-02-291", "2024-02", "0000-01-01", "x2024-02-29", "", None]
     check(text.to_iso_date, days | {"1582-10-10": date(1582, 10, 10)} | dict.fromkeys(others))
 
@@ -65,13 +68,36 @@ def test_exact_half_percents_go_to_the_even_digit(spark):
 
 def test_json_is_strict_and_the_last_member_counts(spark):
     valid = ['{"a":1,"a":2}', " [1, {}]\n", '"text"', "null", '["\\u00e9"]']
-    invalid = ["", "[1] x", "[1]]", "[1],[2]", "[1,]", "[01]", "[NaN]", "{'a':1}", "{a:1}", '["\t"]', '"open', "[1] // note", None]
+    invalid = ["", "[1] x", "[1]]", "[1],[2]", "[1,]", "[01]", "[NaN]", "{'a':1}", "{a:1}"]
+    invalid += ['["\t"]', '"open', "[1] // note", None]
     frame = spark.createDataFrame(pa.table({"body": valid + invalid}))
     parsed = dict(tuples(documents.with_json(frame, "body", "value").select("body", F.to_json("value"))))
     assert [json.loads(parsed[body]) for body in valid] == [json.loads(body) for body in valid]
     assert [parsed[body] for body in invalid] == [None] * len(invalid)
 
 
+def test_lists_of_randomly_damaged_documents_are_read_like_pythons(spark):
+    whole = '[{"date": "a", "Date": "b", "more": [1.5, {"date": "c"}]},\n null, {"date": "d", "date": "e"\n}, {}]'
+    generator = random.Random(0)
+    bodies = {whole, '[{"date": "a", "date": null}]', '[3, "", [], {"date": "a"}]', '[{"date": "a\n}]'}
+    bodies |= {"{}", "null", ""}
+    while len(bodies) < 3000:
+        place, inserted = generator.randrange(len(whole) + 1), generator.choice(["", *"[]{},:\"'\\\n 0x"])
+        bodies.add(whole[:place] + inserted + whole[place + generator.choice([0, 1, 2, 999]) :])
+
+    def dates(body):
+        try:
+            document = json.loads(body)
+        except ValueError:
+            return None
+        if isinstance(document, list):
+            return [{"date": item.get("date")} if isinstance(item, dict) else None for item in document]
+        return None
+
+    parsed = documents.with_json_list(spark.createDataFrame(pa.table({"body": list(bodies)})), "body", "date", "list")
+    assert dict(tuples(parsed)) == {body: dates(body) for body in bodies}
+
+
 def parse_csv(body):
     records = documents.csv_records(body)
     return F.transform(records, lambda record: F.transform(documents.csv_fields(record), documents.csv_unquoted))
@@ -81,7 +107,10 @@ def test_csv_round_trip_of_random_tables(check):
     generator, expected = random.Random(0), {}
     for _ in range(400):
         rows = [
-            ["".join(generator.choices(['"', ",", "\n", "\r\n", " ", "é", "\\"], k=generator.randrange(4))) for _ in range(width)]
+            [
+                "".join(generator.choices(['"', ",", "\n", "\r\n", " ", "é", "\\"], k=generator.randrange(4)))
+                for _ in range(width)
+            ]
             for width in generator.choices(range(1, 5), k=generator.randrange(5))
         ]
         body = io.StringIO()

@@ -33,7 +33,9 @@ def test_total_autocorrelations(spark, source):
 
 
 def test_country_autocorrelations(spark, source, either_way):
-    expected = [(country, *row) for country, y in country_logs(source).items() for row in brute_force.autocorrelations(y)]
+    expected = [
+        (country, *row) for country, y in country_logs(source).items() for row in brute_force.autocorrelations(y)
+    ]
     assert_rows(time_series.country_autocorrelation(spark, source), expected)
 
 
@@ -77,7 +79,11 @@ def test_held_out_values_change_no_forecast(spark, tmp_path):
     for name, last in {"as is": values[-24:], "collapsed": [1.0] * 24}.items():
         panel = awkward_tables.panel({"A": list(enumerate(values[:-24] + last))})
         source = awkward_tables.save(tmp_path / name, panel_snapshot=panel)
-        forecasts.append(tuples(time_series.sarima_total_model_forecasts(spark, source).select("model_name", "step", "predicted_log")))
+        forecasts.append(
+            tuples(
+                time_series.sarima_total_model_forecasts(spark, source).select("model_name", "step", "predicted_log")
+            )
+        )
     assert_rows(*forecasts, tolerance=0)
 
 
@@ -106,7 +112,11 @@ def test_perfect_fits_choose_the_simplest_model(spark, awkward):
 
 
 def test_series_in_pieces_get_the_same_models(spark, awkward, request):
-    jobs = [time_series.sarima_country_grid_scores, time_series.sarima_country_forecasts, time_series.sarima_future_forecast]
+    jobs = [
+        time_series.sarima_country_grid_scores,
+        time_series.sarima_country_forecasts,
+        time_series.sarima_future_forecast,
+    ]
     whole = [tuples(job(spark, awkward)) for job in jobs]
     request.getfixturevalue("tiny_groups")
     for job, expected in zip(jobs, whole):
@@ -115,7 +125,9 @@ def test_series_in_pieces_get_the_same_models(spark, awkward, request):
 
 def test_very_long_series_in_pieces(spark, tmp_path):
     values = awkward_tables.seasonal_arrivals(6000, 3)
-    panel = awkward_tables.panel({"A": [(i // 10, value) for i, value in enumerate(values)], "B": list(enumerate(values[:60]))})
+    panel = awkward_tables.panel(
+        {"A": [(i // 10, value) for i, value in enumerate(values)], "B": list(enumerate(values[:60]))}
+    )
     source = awkward_tables.save(tmp_path, panel_snapshot=panel)
     whole = tuples(time_series.sarima_future_forecast(spark, source))
     spark.conf.set("spark.panelkit.maxGroupRows", "700")
@@ -128,7 +140,8 @@ def test_very_long_series_in_pieces(spark, tmp_path):
 def test_future_forecast_beats_the_baseline_on_withheld_months(spark, sample, tmp_path):
     logs = country_logs(sample, min_length=72)
     panel = awkward_tables.panel({country: list(enumerate(np.expm1(y[:-24]))) for country, y in logs.items()})
-    forecasts = time_series.sarima_future_forecast(spark, awkward_tables.save(tmp_path, panel_snapshot=panel)).toPandas()
+    shortened = awkward_tables.save(tmp_path, panel_snapshot=panel)
+    forecasts = time_series.sarima_future_forecast(spark, shortened).toPandas()
     wins = 0
     for country, y in logs.items():
         rows = forecasts[forecasts.country == country].sort_values("step")
@@ -144,9 +157,12 @@ def test_constant_series_forecasts_its_constant(spark, awkward):
 
 def test_validated_choice_is_the_best_model_of_the_shortened_series(spark, source, tmp_path):
     logs = country_logs(source, min_length=72)
-    panel = awkward_tables.panel({country: list(enumerate(np.round(np.expm1(y[:-24]), 6))) for country, y in logs.items()})
+    panel = awkward_tables.panel(
+        {country: list(enumerate(np.round(np.expm1(y[:-24]), 6))) for country, y in logs.items()}
+    )
     earlier = time_series.sarima_country_best_models(spark, awkward_tables.save(tmp_path, panel_snapshot=panel))
-    grid = time_series.sarima_country_grid_scores(spark, source).toPandas().set_index(["country", *ORDERS]).sort_index().rmse_log
+    scores = time_series.sarima_country_grid_scores(spark, source).toPandas()
+    grid = scores.set_index(["country", *ORDERS]).sort_index().rmse_log
     expected = [
         (*model, error, grid[tuple(model)], grid[model[0]].min(), grid[model[0], 0, 0, 0, 0])
         for *model, error in tuples(earlier.select("country", *ORDERS, "rmse_log"))
@@ -162,7 +178,9 @@ def test_arima_is_a_minimum_of_the_squared_errors(spark, source):
 
     fit = time_series.arima_total_fit(spark, source).first()
     assert fit.n_values == len(changes) + 1 and fit.sigma2 == pytest.approx(mean_square(fit.ar1, fit.ma1))
-    nearby = np.clip(np.array([fit.ar1, fit.ma1]) + list(itertools.product(np.linspace(-0.05, 0.05, 5), repeat=2)), -1, 1)
+    nearby = np.clip(
+        np.array([fit.ar1, fit.ma1]) + list(itertools.product(np.linspace(-0.05, 0.05, 5), repeat=2)), -1, 1
+    )
     assert fit.sigma2 <= 1.0001 * min(mean_square(*pair) for pair in nearby)
 
     figures = {row.name: row for row in time_series.arima_total_diagnostics(spark, source).collect()}
