@@ -8,13 +8,14 @@ from statistics import NormalDist
 import numpy as np
 
 from panelkit.models import sarima
+from panelkit.models.lags import side_by_side
 
 _AR, _MA = 0, 2
 _Z_95 = NormalDist().inv_cdf(0.975)
 
 
 def _fit(y: np.ndarray) -> sarima.Fits:
-    return sarima.fit(np.diff(y), [sarima.Order(1, 1)], ar_bound=1.0)
+    return sarima.fit([sarima.Changes(np.diff(y))], [sarima.Order(1, 1)], ar_bound=1.0)
 
 
 def estimates(y: np.ndarray, length: int) -> list[dict]:
@@ -96,12 +97,13 @@ def diagnostics(y: np.ndarray, length: int) -> list[dict]:
         "log_likelihood": log_likelihood,
         "aic": fits.aic()[0],
         "bic": fits.bic()[0],
-        "hqic": 2 * fits.n_parameters[0] * math.log(math.log(fits.n_differences)) - 2 * log_likelihood,
+        "hqic": 2 * fits.n_parameters[0] * math.log(math.log(fits.n_differences[0])) - 2 * log_likelihood,
     }
     rows += [{"kind": "fit", "name": name, "value": value} for name, value in criteria.items()]
-    slopes = sarima.errors_and_slopes(np.diff(y), fits.parameters)[0]
+    changes = np.diff(y)
+    slopes = np.array(sarima.slopes_and_errors(side_by_side([changes]), fits.parameters))[:, -len(changes) :, 0]
     errors = slopes[-1]
-    scores = np.vstack([-errors * slopes[[_AR, _MA]], (errors**2 / variance - 1) / 2]) / variance
+    scores = np.vstack([errors * slopes[[_AR, _MA]], (errors**2 / variance - 1) / 2]) / variance
     values = {"ar1": fits.parameters[0, _AR], "ma1": fits.parameters[0, _MA], "sigma2": variance}
     with np.errstate(all="ignore"):
         return rows + _parameter_rows(values, scores) + _test_rows(errors)

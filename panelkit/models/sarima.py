@@ -5,22 +5,22 @@ With w the differenced series and B the lag, the model is
     (1 - φ1·B - φ2·B²)(1 - Φ·B¹²) w = (1 + θ1·B + θ2·B²)(1 + Θ·B¹²) e
 
 with w and e zero before the series starts (Box and Jenkins, Time Series Analysis, chapter 7).
-The sum of e² is minimized by damped Gauss-Newton steps, for all models of a series at once.
+The sum of e² is minimized by damped Gauss-Newton steps, for all models of several series at once.
 Autoregressive terms are unconstrained. Moving-average terms stay invertible, which costs no
 likelihood, as every other choice has an invertible twin.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 
+from panelkit.models.lags import PERIOD, Factor, impulses, side_by_side
 from panelkit.models.piece import Piece
 
-PERIOD = 12
 # The last RECENT differences are filtered as they are. Any before them enter through their
 # lagged products up to MEMORY, which pieces of a series can compute apart.
 RECENT = 2400
@@ -33,6 +33,8 @@ MAX_STEPS = 60
 LIKELIHOOD_TOLERANCE = 1e-3
 # Errors of this mean square are rounding noise; the likelihood of such a fit is unbounded.
 PERFECT_FIT = 1e-24
+# The least share added to the curvature's diagonal, so that no model can make a step unsolvable.
+RIDGE = 1e-12
 
 
 class Order(NamedTuple):
@@ -42,13 +44,21 @@ class Order(NamedTuple):
     seasonal_q: int = 0
 
 
+class Changes(NamedTuple):
+    """The ``recent`` differences of a series, and the lagged ``products`` of the ``n_early`` before them."""
+
+    recent: np.ndarray
+    n_early: int = 0
+    products: np.ndarray | None = None
+
+
 class Fits(NamedTuple):
-    """One row per model. The six parameters are φ1, φ2, θ1 / (1 + θ2), θ2, Φ and Θ."""
+    """One row per series and model. The six parameters are φ1, φ2, θ1 / (1 + θ2), θ2, Φ and Θ."""
 
     parameters: np.ndarray
     variances: np.ndarray
     n_parameters: np.ndarray
-    n_differences: int
+    n_differences: np.ndarray
 
     def log_likelihoods(self) -> np.ndarray:
         variances = np.where(self.variances > PERFECT_FIT, self.variances, np.nan)
@@ -58,7 +68,7 @@ class Fits(NamedTuple):
         return 2 * self.n_parameters - 2 * self.log_likelihoods()
 
     def bic(self) -> np.ndarray:
-        return math.log(self.n_differences) * self.n_parameters - 2 * self.log_likelihoods()
+        return np.log(self.n_differences) * self.n_parameters - 2 * self.log_likelihoods()
 
 
 def difference(y: np.ndarray) -> np.ndarray:
@@ -80,137 +90,127 @@ def summarize(piece: Piece) -> np.ndarray:
     return np.concatenate([products[: MEMORY + 1], last])
 
 
-def _multiply(x: np.ndarray, first: np.ndarray, second: np.ndarray | None, step: int) -> np.ndarray:
-    """Apply 1 + first·B^step + second·B^(2·step) to each row."""
-    result = x.copy()
-    result[:, step:] += first * x[:, :-step]
-    if second is not None:
-        result[:, 2 * step :] += second * x[:, : -2 * step]
-    return result
+def _factors(parameters: np.ndarray) -> tuple[Factor, Factor, Factor, Factor]:
+    """The models' autoregressive polynomials, plain and seasonal, and then their moving averages."""
+    ar1, ar2, ratio, ma2, seasonal_ar, seasonal_ma = parameters.T.copy()
+    ma1 = ratio * (1 + ma2)
+    return Factor(1, -ar1, -ar2), Factor(PERIOD, -seasonal_ar), Factor(1, ma1, ma2), Factor(PERIOD, seasonal_ma)
 
 
-def _divide(x: np.ndarray, first: np.ndarray, second: np.ndarray | None, step: int) -> np.ndarray:
-    """Undo ``_multiply`` without a loop over time.
+def slopes_and_errors(w: np.ndarray, parameters: np.ndarray) -> list[np.ndarray]:
+    """The derivatives of the one-step predictions by each parameter, and then their errors.
 
-    Multiplying a polynomial by itself at -B leaves only even powers, so each pass doubles the
-    lag of what remains to be divided out, until that is beyond the series or negligible.
+    ``w`` has a column per row of ``parameters``, and starts with a year of zeros that the results lack.
     """
-    while step < x.shape[1] and max(abs(first).max(), 0 if second is None else abs(second).max()) > 1e-16:
-        x = _multiply(x, -first, second, step)
-        first, second = (-first * first, None) if second is None else (2 * second - first * first, second * second)
-        step *= 2
-    return x
+    ar, seasonal_ar, ma, seasonal_ma = _factors(parameters)
+    filtered = seasonal_ma.undo(ma.undo(w))
+    by_ar = seasonal_ar.apply(filtered)
+    errors = ar.apply(by_ar)
+    by_ma = ma.undo(errors)
 
+    def lagged(x: np.ndarray, lag: int) -> np.ndarray:
+        return x[PERIOD - lag : len(x) - lag]
 
-def errors_and_slopes(w: np.ndarray, parameters: np.ndarray) -> np.ndarray:
-    """For each model, seven rows over time: the errors' derivative by each parameter, then the errors."""
-    ar1, ar2, ratio, ma2, seasonal_ar, seasonal_ma = parameters.T[:, :, None]
-    ma1 = ratio * (1 + ma2)
-    repeated = np.broadcast_to(w, (len(parameters), len(w)))
-    filtered = _divide(_divide(repeated, ma1, ma2, 1), seasonal_ma, None, PERIOD)
-    without_ar = _multiply(filtered, -seasonal_ar, None, PERIOD)
-    errors = _multiply(without_ar, -ar1, -ar2, 1)
-    by_ma = _divide(errors, ma1, ma2, 1)
-    rows = np.zeros((len(parameters), 7, len(w)))
-    rows[:, 0, 1:] = -without_ar[:, :-1]
-    rows[:, 1, 2:] = -without_ar[:, :-2]
-    rows[:, 2, 1:] = -(1 + ma2) * by_ma[:, :-1]
-    rows[:, 3, 1:] = -ratio * by_ma[:, :-1]
-    rows[:, 3, 2:] -= by_ma[:, :-2]
-    rows[:, 4, PERIOD:] = -_multiply(filtered, -ar1, -ar2, 1)[:, :-PERIOD]
-    rows[:, 5, PERIOD:] = -_divide(errors, seasonal_ma, None, PERIOD)[:, :-PERIOD]
-    rows[:, 6] = errors
-    return rows
-
-
-def _products(w: np.ndarray, early: np.ndarray | None, parameters: np.ndarray) -> np.ndarray:
-    """The 7 by 7 inner products of ``errors_and_slopes``, over the whole series."""
-    rows = errors_and_slopes(w, parameters)
-    products = rows @ rows.transpose(0, 2, 1)
-    if early is not None:
-        responses = errors_and_slopes(np.eye(1, len(early))[0], parameters)
-        products += responses @ early @ responses.transpose(0, 2, 1)
+    return [
+        lagged(by_ar, 1),
+        lagged(by_ar, 2),
+        (1 + ma.second) * lagged(by_ma, 1),
+        parameters[:, 2] * lagged(by_ma, 1) + lagged(by_ma, 2),
+        lagged(ar.apply(filtered), PERIOD),
+        lagged(seasonal_ma.undo(errors), PERIOD),
+        lagged(errors, 0),
+    ]
+
+
+def _early_products(lagged_products: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+    """What a series' early differences add to ``_products``, by the models' responses to a single one."""
+    lags = np.arange(len(lagged_products))
+    rows = slopes_and_errors(impulses(len(lags), len(parameters)), parameters)
+    responses = np.stack([row[-len(lags) :].T for row in rows], axis=1).copy()
+    return responses @ lagged_products[abs(lags[:, None] - lags)] @ responses.transpose(0, 2, 1)
+
+
+def _products(series: Sequence[Changes], w: np.ndarray, owners: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+    """The 7 by 7 inner products of each model's ``slopes_and_errors`` over the whole series that owns it."""
+    rows = slopes_and_errors(w.take(owners, axis=1), parameters)
+    products = np.empty((len(owners), len(rows), len(rows)))
+    for i, j in combinations_with_replacement(range(len(rows)), 2):
+        products[:, i, j] = products[:, j, i] = np.einsum("tm,tm->m", rows[i], rows[j])
+    for owner, changes in enumerate(series):
+        if changes.n_early and (own := owners == owner).any():
+            products[own] += _early_products(changes.products, parameters[own])
     return products
 
 
-def fit(
-    w: np.ndarray,
-    orders: Sequence[Order],
-    early_products: np.ndarray | None = None,
-    n_differences: int | None = None,
-    ar_bound: float = np.inf,
-) -> Fits:
-    """Fit every order to the differences ``w``, and to earlier ones if their products are given."""
-    n = n_differences or len(w)
-    lags = np.arange(MEMORY + 1)
-    early = None if early_products is None else early_products[abs(lags[:, None] - lags)]
-    used = np.array([[p > 0, p > 1, q > 0, q > 1, sp > 0, sq > 0] for p, q, sp, sq in orders])
+def fit(series: Sequence[Changes], orders: Sequence[Order], ar_bound: float = np.inf) -> Fits:
+    """Fit every order to every series. Each fit takes its own steps and stops by itself."""
+    w = side_by_side([changes.recent for changes in series])
+    owners = np.arange(len(series)).repeat(len(orders))
+    sizes = np.array([len(changes.recent) + changes.n_early for changes in series])[owners]
+    used = np.tile([[p > 0, p > 1, q > 0, q > 1, sp > 0, sq > 0] for p, q, sp, sq in orders], (len(series), 1))
     bound = np.array([ar_bound, ar_bound, 1, 1, ar_bound, 1])
     parameters = np.zeros(used.shape)
-    products = np.repeat(_products(w, early, parameters[:1]), len(orders), axis=0)
-    damping = np.full(len(orders), 1e-2)
-    running = np.flatnonzero(used.any(axis=1) & (products[:, 6, 6] > n * PERFECT_FIT))
+    products = _products(series, w, np.arange(len(series)), parameters[: len(series)])[owners]
+    damping = np.full(len(owners), 1e-2)
+    running = np.flatnonzero(used.any(axis=1))
     for _ in range(MAX_STEPS):
-        current, squares, gradient = parameters[running], products[running, 6, 6], products[running, :6, 6]
-        free = used[running] & ~((abs(current) >= bound) & (current * gradient < 0))
+        running = running[products[running, 6, 6] > sizes[running] * PERFECT_FIT]
+        current, squares, descent = parameters[running], products[running, 6, 6], products[running, :6, 6]
+        free = used[running] & ~((abs(current) >= bound) & (current * descent > 0))
         curvature = products[running, :6, :6] * (free[:, :, None] & free[:, None, :])
-        damped = curvature + np.eye(6) * (damping[running] * squares)[:, None, None]
-        steps = -np.linalg.solve(damped, (gradient * free)[:, :, None])[:, :, 0]
-        promising = -n / 2 * (steps * gradient).sum(axis=1) > LIKELIHOOD_TOLERANCE * squares
-        promising &= squares > n * PERFECT_FIT
+        damped = curvature + np.eye(6) * np.maximum((damping[running] * squares)[:, None, None], RIDGE * curvature)
+        steps = np.linalg.solve(damped, (descent * free)[:, :, None])[:, :, 0]
+        promising = sizes[running] / 2 * (steps * descent).sum(axis=1) > LIKELIHOOD_TOLERANCE * squares
         running = running[promising]
         if len(running) == 0:
             break
         tried = np.clip((current + steps)[promising], -bound, bound)
-        outcome = _products(w, early, tried)
+        outcome = _products(series, w, owners[running], tried)
         sound = (outcome[:, 6, 6] >= 0) & np.isfinite(outcome).all(axis=(1, 2))
         better = sound & (outcome[:, 6, 6] < squares[promising])
         parameters[running[better]], products[running[better]] = tried[better], outcome[better]
         damping[running] = np.maximum(damping[running] * np.where(better, 0.2, 8), 1e-6)
-    return Fits(parameters, products[:, 6, 6] / n, used.sum(axis=1) + 1, n)
-
-
-def forecast(y: np.ndarray, parameters: np.ndarray, horizon: int) -> np.ndarray:
-    """Each model's expectation of the ``horizon`` values after ``y``."""
-    ar1, ar2, ratio, ma2, seasonal_ar, seasonal_ma = parameters.T[:, :, None]
-    reach = PERIOD + 2
-    impulse = np.repeat(np.eye(1, reach + 1), len(parameters), axis=0)
-    ar = _multiply(_multiply(impulse, -ar1, -ar2, 1), -seasonal_ar, None, PERIOD)[:, :0:-1]
-    ma = _multiply(_multiply(impulse, ratio * (1 + ma2), ma2, 1), seasonal_ma, None, PERIOD)[:, :0:-1]
-
-    def continued(past: np.ndarray) -> np.ndarray:
-        rows = np.zeros((len(parameters), reach + horizon))
-        rows[:, reach - min(reach, past.shape[-1]) : reach] = past[..., -reach:]
-        return rows
-
-    past = difference(y)
-    level, w, e = continued(y), continued(past), continued(errors_and_slopes(past, parameters)[:, 6])
+    return Fits(parameters, products[:, 6, 6] / sizes, used.sum(axis=1) + 1, sizes)
+
+
+def forecast(series: Sequence[np.ndarray], parameters: np.ndarray, horizon: int) -> np.ndarray:
+    """A row per series and model, like the ``parameters``: its expectation of the next ``horizon`` values."""
+    ar, seasonal_ar, ma, seasonal_ma = _factors(parameters)
+    reach, n_models = PERIOD + 2, len(parameters) // len(series)
+    ar_weights, ma_weights = (
+        plain.apply(seasonal.apply(impulses(reach + 1, len(parameters))))[-reach:][::-1]
+        for plain, seasonal in [(ar, seasonal_ar), (ma, seasonal_ma)]
+    )
+    levels, changes = (side_by_side(x).repeat(n_models, axis=1) for x in (series, list(map(difference, series))))
+    errors = slopes_and_errors(changes, parameters)[-1]
+    y, w, e = (np.pad(x[-reach:], [(max(reach - len(x), 0), horizon), (0, 0)]) for x in (levels, changes, errors))
     for t in range(reach, reach + horizon):
-        w[:, t] = (ma * e[:, t - reach : t] - ar * w[:, t - reach : t]).sum(axis=1)
-        level[:, t] = w[:, t] + level[:, t - 1] + (level[:, t - PERIOD] - level[:, t - PERIOD - 1])
-    return level[:, reach:]
+        w[t] = (ma_weights * e[t - reach : t] - ar_weights * w[t - reach : t]).sum(axis=0)
+        y[t] = w[t] + y[t - 1] + (y[t - PERIOD] - y[t - PERIOD - 1])
+    return y[reach:].T
 
 
 def standard_errors(fits: Fits, horizon: int) -> np.ndarray:
-    """The standard error of each step of each model's ``forecast``, from the series' response to one error."""
-    ar1, ar2, ratio, ma2, seasonal_ar, seasonal_ma = fits.parameters.T[:, :, None]
-    one = np.ones_like(ar1)
-    response = _multiply(_multiply(one * np.eye(1, horizon), ratio * (1 + ma2), ma2, 1), seasonal_ma, None, PERIOD)
-    for factor in [(-ar1, -ar2, 1), (-seasonal_ar, None, PERIOD), (-one, None, 1), (-one, None, PERIOD)]:
-        response = _divide(response, *factor)
-    return np.sqrt(fits.variances[:, None] * np.cumsum(response**2, axis=1))
-
-
-def fit_and_forecast(sums: np.ndarray, length: int, orders: Sequence[Order], horizon: int) -> list[dict]:
-    """A row per order from a series' summed ``summarize``. A failed fit has no scores or forecast."""
-    n_recent = min(length, RECENT + LOST_TO_DIFFERENCING)
-    y, early = sums[-n_recent:], sums[:-n_recent]
+    """The standard error of each value of ``forecast``, from the series' response to one error."""
+    ar, seasonal_ar, ma, seasonal_ma = _factors(fits.parameters)
+    minus_one = -np.ones(len(fits.parameters))
+    response = ma.apply(seasonal_ma.apply(impulses(horizon, len(minus_one))))
+    for factor in (ar, seasonal_ar, Factor(1, minus_one), Factor(PERIOD, minus_one)):
+        response = factor.undo(response)
+    return np.sqrt(fits.variances * np.cumsum(response[-horizon:] ** 2, axis=0)).T
+
+
+def fit_and_forecast(
+    sums: Sequence[np.ndarray], lengths: Sequence[int], orders: Sequence[Order], horizon: int
+) -> Iterator[list[dict]]:
+    """For each series' summed ``summarize``, a row per order. A failed fit has no scores or forecast."""
+    recent = [total[-min(length, RECENT + LOST_TO_DIFFERENCING) :] for total, length in zip(sums, lengths)]
+    series = [Changes(difference(y), n - len(y), total[: -len(y)]) for y, total, n in zip(recent, sums, lengths)]
     with np.errstate(all="ignore"):
-        fits = fit(difference(y), orders, early if len(early) else None, length - LOST_TO_DIFFERENCING)
-        forecasts = forecast(y, fits.parameters, horizon)
+        fits = fit(series, orders)
+        forecasts = forecast(recent, fits.parameters, horizon)
         failed = ~np.isfinite(np.expm1(forecasts) + forecasts**2).all(axis=1) & (fits.n_parameters > 1)
         results = dict(aic=fits.aic(), bic=fits.bic(), forecast=forecasts, std_errors=standard_errors(fits, horizon))
-    return [
-        {**order._asdict(), "n_train": length, **{name: values[i] for name, values in results.items() if not failed[i]}}
-        for i, order in enumerate(orders)
-    ]
+    scores = ({} if lost else dict(zip(results, values)) for lost, *values in zip(failed, *results.values()))
+    for length in lengths:
+        yield [{**order._asdict(), "n_train": length, **next(scores)} for order in orders]

@@ -2,71 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from functools import partial
 
-import numpy as np
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.models import unit_root
-from panelkit.models.sarima import PERIOD
-from panelkit.operators.correlation import ROUNDING
-from panelkit.operators.schema import keyed_schema
+from panelkit.models import correlogram, unit_root
 from panelkit.operators.series import LENGTH, Series
-from panelkit.operators.tasks import map_rows
 
-MAX_LAG = 40
 MIN_TESTED_VALUES = 48
 
 
-def partial_autocorrelations(acf: np.ndarray) -> np.ndarray:
-    """The last Yule-Walker coefficient of each order, by the Durbin-Levinson recursion."""
-    partial, weights, variance = [1.0], np.zeros(0), 1.0
-    for lag in range(1, len(acf)):
-        last = (acf[lag] - weights @ acf[lag - 1 : 0 : -1]) / variance
-        weights = np.append(weights - last * weights[::-1], last)
-        variance *= 1 - last * last
-        partial.append(last)
-    return np.clip(partial, -1, 1)
+def seasonal_autocorrelations(series: Series, value: str) -> DataFrame:
+    """Per series and ``lag`` up to 40, the acf and pacf of the value's change over twelve rows.
 
-
-def seasonal_autocorrelations(series: Series, value: str, max_lag: int = MAX_LAG) -> DataFrame:
-    """Per series and ``lag``, the acf and pacf of the value's change over twelve rows.
-
-    Series with under twice ``max_lag`` changes give no rows; constant changes give nulls.
+    Series with fewer changes than twice the largest lag give no rows; constant changes give nulls.
     """
-    key = series.key
-
-    def derive(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        changed = rows.withColumn("x", F.col(value) - F.lag(value, PERIOD).over(window))
-        return changed.withColumn("recent", F.array(*(F.lag("x", lag).over(window) for lag in range(max_lag + 1))))
-
-    pair_moments = ["count(*) AS n", "avg(x) AS x", "avg(earlier) AS earlier", "covar_pop(x, earlier) AS covariance"]
-    moments = (
-        series.windowed(derive, PERIOD + max_lag)
-        .selectExpr(key, "x", "posexplode_outer(recent) AS (lag, earlier)")
-        .where(F.col("earlier").isNotNull())
-        .groupBy(key, "lag")
-        .agg(*map(F.expr, pair_moments))
+    return series.modelled(
+        value,
+        correlogram.summarize,
+        partial(map, correlogram.conclude),
+        "lag int, n_values bigint, acf double, pacf double",
+        look_back=correlogram.LOOK_BACK,
+        min_length=correlogram.LOOK_BACK + correlogram.MAX_LAG,
     )
-    by_lag = F.sort_array(F.collect_list(F.struct("lag", "n", "x", "earlier", "covariance")))
-    lagged = moments.groupBy(key).agg(by_lag.alias("by_lag")).where(F.expr(f"by_lag[0].n >= {2 * max_lag}"))
-
-    def correlate(rows: list[dict]) -> Iterable[dict]:
-        for row in rows:
-            mean = row["x"][0]
-            # Each lag's covariance is about its own two means; this moves it to the series' mean.
-            sums = row["n"] * (row["covariance"] + (row["x"] - mean) * (row["earlier"] - mean))
-            if row["covariance"][0] > ROUNDING**2:
-                acf = np.clip(sums / sums[0], -1, 1)
-                pacf = partial_autocorrelations(acf)
-            else:
-                acf = pacf = [None] * len(sums)
-            for lag, (plain, partial) in enumerate(zip(acf, pacf)):
-                yield {key: row[key], "lag": lag, "n_values": int(row["n"][0]), "acf": plain, "pacf": partial}
-
-    arrays = lagged.select(key, "by_lag.n", "by_lag.x", "by_lag.earlier", "by_lag.covariance")
-    return map_rows(arrays, correlate, keyed_schema(lagged, [key], "lag int, n_values bigint, acf double, pacf double"))
 
 
 def unit_root_tests(series: Series, value: str) -> DataFrame:
@@ -74,7 +33,7 @@ def unit_root_tests(series: Series, value: str) -> DataFrame:
     return series.modelled(
         value,
         unit_root.summarize,
-        unit_root.conclude,
+        partial(map, unit_root.conclude),
         "series string, used_lag int, n_obs bigint, adf_statistic double, p_value double",
         look_back=F.ceil(12 * F.pow(F.col(LENGTH) / 100, 0.25)) + 3,
         min_length=MIN_TESTED_VALUES,

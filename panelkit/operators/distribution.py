@@ -27,9 +27,9 @@ MAX_SUMMARY_ROWS = 20_000
 
 
 def stacked(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The non-null values of ``columns`` as ``feature`` and ``value``."""
+    """The non-null values of ``columns``, with the column's number as ``feature``: names are slower to group by."""
     cells = wide_to_long(frame, keep, columns, "double").where(F.col("value").isNotNull())
-    return cells.select(item_at("index", columns).alias("feature"), "value", *keep)
+    return cells.select(F.col("index").alias("feature"), "value", *keep)
 
 
 def _fetch(summary: DataFrame, order: str) -> list[Row]:
@@ -128,19 +128,21 @@ def box_stats(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def quantile_bins(values: DataFrame, keys: Sequence[str], percents: Sequence[int] = QUINTILES) -> DataFrame:
-    """Add each value's ``bin``, from 1, and its lower_edge and upper_edge.
+def boxes_by_quantile(
+    values: DataFrame, keys: Sequence[str], described: str, percents: Sequence[int] = QUINTILES
+) -> DataFrame:
+    """Per group and quantile ``bin`` of its values, from 1: the bin's edges and the ``box_stats`` of ``described``.
 
     A bin includes its upper edge, and the first its lower one too. Equal edges are merged,
     which leaves a constant group without bins and so without rows.
     """
-    edges = exact_percentiles(values, keys, percents).selectExpr(*keys, "array_distinct(percentiles) AS edges")
+    merged = exact_percentiles(values, keys, percents).selectExpr(*keys, "array_distinct(percentiles) AS edges")
+    edges = F.broadcast(merged.where("size(edges) > 1"))
     passed = " + ".join(f"IF(value > get(edges, {i}), 1, 0)" for i in range(1, len(percents)))
-    return (
-        values.join(F.broadcast(edges.where("size(edges) > 1")), list(keys))
-        .selectExpr("*", f"1 + {passed} AS bin")
-        .selectExpr(*values.columns, "bin", "get(edges, bin - 1) AS lower_edge", "get(edges, bin) AS upper_edge")
-    )
+    binned = values.join(edges, list(keys)).selectExpr(*keys, f"1 + {passed} AS bin", f"{described} AS value")
+    boxes = box_stats(binned, [*keys, "bin"])
+    bounds = ["get(edges, bin - 1) AS lower_edge", "get(edges, bin) AS upper_edge"]
+    return boxes.join(edges, list(keys)).selectExpr(*keys, "bin", *bounds, *boxes.drop(*keys, "bin").columns)
 
 
 def _equal_bin(value: str, low: str, high: str, bins: int) -> str:

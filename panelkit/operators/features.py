@@ -115,7 +115,7 @@ def panel_features(
 def total_features(totals: DataFrame) -> DataFrame:
     """The features of a series of monthly totals."""
     logged = totals.select(F.lit("all").alias(TOTAL_KEY), "month", TOTAL, log_count(TOTAL).alias(TARGET))
-    return _history_features(Series.monthly(logged, TOTAL_KEY), TOTAL, []).drop(TOTAL_KEY)
+    return _history_features(Series.single(logged, TOTAL_KEY), TOTAL, []).drop(TOTAL_KEY)
 
 
 def _is_dimensionless(feature: str) -> bool:

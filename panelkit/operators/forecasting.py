@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from panelkit.functions.calendar import month_start
 from panelkit.functions.numeric import finite, log_count, root_mean_square
 from panelkit.models import arima, sarima
+from panelkit.models.lags import PERIOD
 from panelkit.models.piece import Piece
-from panelkit.models.sarima import PERIOD, Order
+from panelkit.models.sarima import Order
 from panelkit.operators.panel import ARRIVALS, LOG_ARRIVALS
 from panelkit.operators.series import LENGTH, POSITION, Series
 
@@ -247,16 +248,16 @@ def _all_values(piece: Piece) -> np.ndarray:
     return piece.excerpt(0, piece.length)
 
 
-def arima_estimates(monthly: Series) -> DataFrame:
-    """The ARIMA(1,1,1) fit of each ``Series.monthly``."""
+def arima_estimates(total: Series) -> DataFrame:
+    """The ARIMA(1,1,1) fit of a ``Series.single``."""
     schema = "n_values bigint, ar1 double, ma1 double, sigma2 double, aic double, bic double"
-    return monthly.modelled(LOG_ARRIVALS, _all_values, arima.estimates, schema, min_length=MIN_VALUES)
+    return total.modelled(LOG_ARRIVALS, _all_values, partial(map, arima.estimates), schema, min_length=MIN_VALUES)
 
 
-def arima_diagnostics(monthly: Series) -> DataFrame:
+def arima_diagnostics(total: Series) -> DataFrame:
     """The criteria, parameter uncertainty and residual tests of ``arima_estimates``."""
     schema = (
         "kind string, name string, value double, std_error double, z double, p_value double, "
         "ci_lower double, ci_upper double"
     )
-    return monthly.modelled(LOG_ARRIVALS, _all_values, arima.diagnostics, schema, min_length=MIN_VALUES)
+    return total.modelled(LOG_ARRIVALS, _all_values, partial(map, arima.diagnostics), schema, min_length=MIN_VALUES)

@@ -178,7 +178,7 @@ def rates_by_code(sums: DataFrame, metadata: DataFrame, key: str) -> DataFrame:
 
 def rates_by_country(sums: DataFrame, metadata: DataFrame, currency_codes: DataFrame, key: str = "ticker") -> DataFrame:
     """The monthly mean rate for every country that uses a currency; one may serve very many."""
-    users = currency_list(currency_codes, by_position=True).select("country", "code").dropna()
+    users = currency_list(currency_codes, by_position=True).drop("currency").dropna(subset=["country", "code"])
     countries_per_task = max(1, group_limit(sums.sparkSession) // MONTHS_PER_COUNTRY)
     users, sources = salt_crowded_keys(users, feeds(metadata, key), "code", countries_per_task)
     return sums.join(sources, key).join(users, ["code", SALT]).select("country", "code", "month", _mean_rate())

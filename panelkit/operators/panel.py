@@ -62,4 +62,4 @@ def total_series(totals: DataFrame) -> Series:
     logged = totals.select(
         F.lit("all").alias(TOTAL_KEY), "month", F.col(TOTAL).alias(ARRIVALS), log_count(TOTAL).alias(LOG_ARRIVALS)
     )
-    return Series.monthly(logged.where(F.col(LOG_ARRIVALS).isNotNull()), TOTAL_KEY)
+    return Series.single(logged.where(F.col(LOG_ARRIVALS).isNotNull()), TOTAL_KEY)

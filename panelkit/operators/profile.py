@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.calendar import month_index, month_start
-from panelkit.functions.numeric import finite, percent_of, relative_change
+from panelkit.functions.numeric import finite, log_count, percent_of, relative_change
 from panelkit.functions.text import quoted
 from panelkit.operators import distribution
 from panelkit.operators.panel import ARRIVALS, EXPLANATORY, MEASURES, TOTAL, clean, fully_reported, monthly_totals
@@ -60,13 +60,20 @@ def overview(panel: DataFrame) -> DataFrame:
 
 
 def coverage(panel: DataFrame) -> DataFrame:
-    """Per country, its distinct months, its rows, and its first and last month."""
-    return panel.groupBy("country").agg(
-        F.count_distinct("month").alias("n_months"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.min("month").alias("first_month"),
-        F.max("month").alias("last_month"),
+    """Per country, its distinct months, its rows, and its first and last month.
+
+    Five years of months fit in the bits of one integer, so only a row for each such span is shuffled.
+    """
+    spans = (
+        panel.withColumn("index", month_index("month"))
+        .groupBy("country", F.expr("index DIV 60"), F.dayofmonth("month"))
+        .agg(
+            F.expr("bit_count(bit_or(shiftleft(1L, index % 60))) AS n_months"),
+            *map(F.expr, ["count(*) AS n_rows", "min(month) AS first_month", "max(month) AS last_month"]),
+        )
     )
+    totals = {"n_months": F.sum, "n_rows": F.sum, "first_month": F.min, "last_month": F.max}
+    return spans.groupBy("country").agg(*(total(name).alias(name) for name, total in totals.items()))
 
 
 def coverage_summary(panel: DataFrame) -> DataFrame:
@@ -126,17 +133,23 @@ def seasonal_means(panel: DataFrame) -> DataFrame:
 
 def arrival_histograms(panel: DataFrame) -> DataFrame:
     """Histograms of the monthly totals and of single rows, raw and logged, told apart by ``series``."""
+    names = ("total", "total_log", "panel", "panel_log")
 
     def raw_and_logged(frame: DataFrame, column: str, name: str) -> DataFrame:
-        both = frame.select(finite(column).alias(name)).withColumn(f"{name}_log", F.log1p(name))
-        return distribution.stacked(both, both.columns).withColumnRenamed("feature", "series")
+        both = distribution.stacked(frame.select(finite(column), log_count(column)).toDF("raw", "log"), ["raw", "log"])
+        return both.select((F.col("feature") + names.index(name)).alias("series"), "value")
 
     values = raw_and_logged(monthly_totals(panel), TOTAL, "total").union(raw_and_logged(panel, ARRIVALS, "panel"))
-    return distribution.histogram(values, "series", HISTOGRAM_BINS)
+    return distribution.histogram(values, "series", HISTOGRAM_BINS).withColumn("series", item_at("series", names))
+
+
+def _named(by_feature: DataFrame) -> DataFrame:
+    return by_feature.withColumn("feature", item_at("feature", EXPLANATORY))
 
 
 def feature_boxes(panel: DataFrame) -> DataFrame:
-    return distribution.box_stats(distribution.stacked(fully_reported(panel), EXPLANATORY), ["feature"])
+    """Box-plot statistics of each explanatory measure."""
+    return _named(distribution.box_stats(distribution.stacked(fully_reported(panel), EXPLANATORY), ["feature"]))
 
 
 def _features_with_arrivals(panel: DataFrame) -> DataFrame:
@@ -146,17 +159,17 @@ def _features_with_arrivals(panel: DataFrame) -> DataFrame:
 
 def arrival_scatter(panel: DataFrame) -> DataFrame:
     """Arrivals (y) against each explanatory measure (x), as counts on a grid instead of single points."""
-    return distribution.density_grid(_features_with_arrivals(panel), "feature", "value", ARRIVALS, HISTOGRAM_BINS)
+    points = _features_with_arrivals(panel)
+    return _named(distribution.density_grid(points, "feature", "value", ARRIVALS, HISTOGRAM_BINS))
 
 
 def arrival_boxes_by_quintile(panel: DataFrame) -> DataFrame:
     """Box-plot statistics of arrivals within each quintile of each explanatory measure."""
-    binned = distribution.quantile_bins(_features_with_arrivals(panel), ["feature"])
-    arrivals = binned.withColumn("value", F.col(ARRIVALS)).drop(ARRIVALS)
-    return distribution.box_stats(arrivals, ["feature", "bin", "lower_edge", "upper_edge"])
+    return _named(distribution.boxes_by_quantile(_features_with_arrivals(panel), ["feature"], ARRIVALS))
 
 
 def arrival_boxes_by_month(panel: DataFrame) -> DataFrame:
+    """Box-plot statistics of single rows' arrivals in each calendar month."""
     values = panel.select(F.month("month").alias("month_num"), F.col(ARRIVALS).alias("value"))
     return distribution.box_stats(values, ["month_num"])
 
@@ -170,10 +183,12 @@ def _with_yearly_change(yearly: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def yearly_means(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per year, each column's mean over all rows, and its change in percent."""
     means = panel.groupBy(F.year("month").alias("year")).agg(*(F.avg(finite(name)).alias(name) for name in columns))
     return _with_yearly_change(means, columns)
 
 
 def yearly_totals(panel: DataFrame) -> DataFrame:
+    """Per year that has any, the sum of arrivals and its change in percent."""
     sums = panel.groupBy(F.year("month").alias("year")).agg(F.sum(finite(ARRIVALS)).alias(TOTAL))
     return _with_yearly_change(sums.where(F.col(TOTAL).isNotNull()), [TOTAL])

@@ -72,6 +72,7 @@ class Series:
     rows: DataFrame
     short: DataFrame
     long: DataFrame | None = None
+    is_single: bool = False
 
     @classmethod
     def of(cls, frame: DataFrame, key: str, order: Sequence[str]) -> Series:
@@ -94,9 +95,9 @@ class Series:
         return cls(key, order, frame, frame.where(~is_long), long)
 
     @classmethod
-    def monthly(cls, frame: DataFrame, key: str) -> Series:
-        """Series with at most one row per month, whose length the calendar bounds."""
-        return cls(key, ["month"], frame, frame)
+    def single(cls, frame: DataFrame, key: str) -> Series:
+        """One series with at most one row per month, whose length the calendar bounds."""
+        return cls(key, ["month"], frame, frame, is_single=True)
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(self.key).orderBy(*self.order)
@@ -138,7 +139,7 @@ class Series:
         self,
         value: str,
         summarize: Callable[[Piece], np.ndarray],
-        conclude: Callable[[np.ndarray, int], Iterable[dict]],
+        conclude: Callable[[list[np.ndarray], list[int]], Iterable[list[dict]]],
         schema: str,
         *,
         look_back: int | Column = 0,
@@ -148,19 +149,21 @@ class Series:
         """Fit something to the non-null ``value`` of each series; return the key and ``schema``.
 
         ``summarize`` turns a piece into a vector of sums. Spark adds up the vectors of a series,
-        and ``conclude`` turns the total and the length into result rows. Series under
-        ``min_length`` give none. The last ``hold_out`` values never reach either function.
+        and ``conclude`` turns the totals and lengths of a few series, about equally long, into the
+        result rows of each. Series under ``min_length`` give none. The last ``hold_out`` values
+        never reach either function.
         """
         key = self.key
         result = keyed_schema(self.rows, [key], schema)
-        tasks = task_count(self.short.sparkSession)
+        tasks = 1 if self.is_single else task_count(self.rows.sparkSession)
 
-        def concluded(series: object, sums: np.ndarray, length: int) -> Iterable[dict]:
-            return ({key: series, **row} for row in conclude(sums, length))
+        def concluded(rows: list[dict], sums: list[np.ndarray], lengths: list[int]) -> Iterable[dict]:
+            for row, results in zip(rows, conclude(sums, lengths)):
+                yield from ({key: row[key], **figures} for figures in results)
 
         def fit_whole(rows: list[dict]) -> Iterable[dict]:
-            for row in rows:
-                yield from concluded(row[key], summarize(Piece.whole(row["values"])), len(row["values"]))
+            pieces = [Piece.whole(row["values"]) for row in rows]
+            return concluded(rows, list(map(summarize, pieces)), [piece.length for piece in pieces])
 
         ordered = F.sort_array(F.collect_list(F.struct(*self.order, value)))[value]
         whole = (
@@ -170,14 +173,14 @@ class Series:
             .agg(ordered.alias("values"))
             .where(F.size("values") >= max(min_length, hold_out + 1))
             .withColumn("values", F.slice("values", 1, F.size("values") - hold_out))
+            .sortWithinPartitions(F.size("values"), key)
         )
         fitted = map_rows(whole, fit_whole, result)
         if self.long is None:
             return fitted
 
         def fit_summed(rows: list[dict]) -> Iterable[dict]:
-            for row in rows:
-                yield from concluded(row[key], row["sums"], row[LENGTH])
+            return concluded(rows, [row["sums"] for row in rows], [row[LENGTH] for row in rows])
 
         kept = self.long.where((F.col(LENGTH) >= min_length) & (F.col(POSITION) <= F.col(LENGTH) - hold_out))
         summed = self._summed(kept.withColumn(LENGTH, F.col(LENGTH) - hold_out), value, summarize, look_back)

@@ -21,6 +21,7 @@ from panelkit.functions.numeric import finite
 from panelkit.functions.text import is_valid_label, quoted, to_number, trimmed
 from panelkit.operators.reshape import annual_to_monthly, month_cells, positional_years
 from panelkit.operators.schema import first_present, require_columns, strip_column_names
+from panelkit.session import spread
 
 # Names of the label column, in order of preference.
 LABEL_HEADERS = ("Data Series", "DataSeries", "data_series")
@@ -64,14 +65,26 @@ SCHEMAS = {
 }
 
 
+def _written_label(sheet: DataFrame) -> Column:
+    return F.col(quoted(first_present(sheet, LABEL_HEADERS))).cast("string")
+
+
 def sheet_label(sheet: DataFrame) -> Column:
-    return trimmed(F.col(quoted(first_present(sheet, LABEL_HEADERS))).cast("string")).alias("label")
+    """The trimmed ``label`` of a sheet's rows, from whichever label column it has."""
+    return trimmed(_written_label(sheet)).alias("label")
+
+
+def _labelled(sheet: DataFrame, labels: Sequence[str]) -> DataFrame:
+    # Unlike the comparison after trimming, the search lets Parquet skip row groups.
+    found = reduce(or_, (_written_label(sheet).contains(label) for label in labels))
+    return sheet.where(found & sheet_label(sheet).isin(*labels))
 
 
-def sheet_cells(sheet: DataFrame) -> DataFrame:
-    """A wide sheet as record_id, label, column_no, column_name, month and the text ``cell``."""
+def sheet_cells(sheet: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+    """A wide sheet, or its rows with the ``labels``, as record_id, label, column_no, column_name, month and cell."""
     record_id = F.col("_id") if "_id" in sheet.columns else F.lit(0)
-    return month_cells(sheet, [record_id.cast("bigint").alias("record_id"), sheet_label(sheet)])
+    rows = _labelled(sheet, labels) if labels else spread(sheet)
+    return month_cells(rows, [record_id.cast("bigint").alias("record_id"), sheet_label(sheet)])
 
 
 def with_record_label(records: DataFrame) -> DataFrame:
@@ -124,15 +137,12 @@ def unlabelled_files(files: DataFrame, records: DataFrame) -> DataFrame:
     return files.select("path").join(labelled, "path", "left").select("path", reason.alias("reason")).dropna()
 
 
-def require_labels(sheet: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """Return the sheet, or fail naming some of its labels if a wanted series isn't there."""
-    labels = sheet.select(sheet_label(sheet))
-    found = labels.agg(*(F.bool_or(F.col("label") == label) for label in wanted)).first()
-    missing = [label for label, present in zip(wanted, found) if not present]
+def require_labels(labels: DataFrame, wanted: Sequence[str]) -> None:
+    """Fail, naming some of a sheet's ``labels``, if a wanted series isn't among them."""
+    missing = [label for label in wanted if labels.where(F.col("label") == label).isEmpty()]
     if missing:
         seen = [row.label for row in labels.distinct().orderBy("label").limit(LABELS_IN_ERROR).collect()]
         raise DataError(f"The sheet has no series {missing}; its labels include {seen}")
-    return sheet
 
 
 def is_country(label: Column) -> Column:
@@ -218,7 +228,7 @@ def traffic_volumes(annual: DataFrame) -> DataFrame:
 
 def annual_gdp(sheet: DataFrame) -> DataFrame:
     """The finite figures of the headerless GDP sheet as country, year and gdp."""
-    named = require_columns(sheet, ["string_field_0"]).where(F.col("string_field_0").isNotNull())
+    named = require_columns(spread(sheet), ["string_field_0"]).where(F.col("string_field_0").isNotNull())
     cells = positional_years(named, [trimmed("string_field_0").alias("country")], *GDP_YEARS)
     return cells.select("country", "year", finite("value").alias("gdp")).where(F.col("gdp").isNotNull())
 

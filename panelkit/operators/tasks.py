@@ -15,6 +15,9 @@ import panelkit
 # Tasks carry the code they run, so executors need numpy and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(panelkit)
 
+# Enough series for numpy to work on at once, and few enough to bound a task's memory.
+ROWS_PER_CALL = 48
+
 
 def _values(column: pa.Array) -> list:
     if pa.types.is_list(column.type):
@@ -23,14 +26,14 @@ def _values(column: pa.Array) -> list:
 
 
 def map_rows(frame: DataFrame, work: Callable[[list[dict]], Iterable[dict]], schema: StructType) -> DataFrame:
-    """Pass each Arrow batch of rows to ``work``, with lists as numpy arrays, and emit its rows.
+    """Pass the rows to ``work``, a few at a time and with lists as numpy arrays, and emit its rows.
 
     This is for rows that Spark has already reduced, such as one per series. NaN becomes null.
     """
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, ROWS_PER_CALL) for whole in batches for i in range(0, len(whole), ROWS_PER_CALL)):
             rows = [dict(zip(batch.schema.names, values)) for values in zip(*map(_values, batch.columns))]
             results = list(work(rows))
             columns = [pa.array([row.get(f.name) for row in results], f.type, from_pandas=True) for f in arrow_schema]

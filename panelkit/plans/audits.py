@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators import fx, mart, profile, staging
-from panelkit.plans.staging_layer import RawTables
+from panelkit.plans.staging_inputs import RawTables
 from panelkit.plans.workspace import layer
 from panelkit.sources import holidays
 from panelkit.sources.inputs import read_table
@@ -25,20 +25,29 @@ COUNTRY_SOURCES = {
 
 
 def rejected_holiday_files(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Quarantine the holiday files that the load skips, with their bodies; return paths and reasons."""
+    """Quarantine the holiday files that the load skips, with their bodies; return paths and reasons.
+
+    The reason is the first that applies of unexpected_path, non_year, unparsable and not_a_list.
+    """
     rejected = holidays.inspect_files(read_table(spark, source, "lake_files")).where(F.col("reason").isNotNull())
     quarantined = Output(rejected.select("path", "reason", "landed_at", "body"))
     return layer(spark, out, "quarantine").replace("holiday_files", quarantined).drop("body")
 
 
 def arrivals_cell_rejects(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Quarantine the cells of the arrivals sheet that staging loses because they are no numbers."""
+    """Quarantine the cells of the arrivals sheet that staging loses because they are no numbers.
+
+    Null cells and the publisher's 'na' are expected, and aren't listed.
+    """
     cells = staging.sheet_cells(read_table(spark, source, "arrivals_wide"))
     return layer(spark, out, "quarantine").replace("arrivals_cells", Output(staging.unreadable_cells(cells)))
 
 
 def reconcile_total_arrivals(spark: SparkSession, source: str) -> DataFrame:
-    """Show per month how much of the published total neither markets nor residual groups explain."""
+    """Show per month how much of the published total neither markets nor residual groups explain.
+
+    A large remainder points to lost cells or to markets that are listed twice.
+    """
     return staging.total_against_markets(staging.sheet_cells(read_table(spark, source, "arrivals_wide")))
 
 
@@ -50,12 +59,18 @@ def series_label_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def fx_quote_quality(spark: SparkSession, source: str) -> DataFrame:
-    """Account per ticker for the quotes that staging drops, and for the days that remain."""
+    """Account per ticker for the quotes that staging drops, and for the days that remain.
+
+    Each quote counts once, under the first that applies of bad date, bad price, zero price and usable.
+    """
     return fx.quote_quality(read_table(spark, source, "fx_quotes"))
 
 
 def fx_metadata_drift(spark: SparkSession, source: str) -> DataFrame:
-    """Find the currencies whose hand-edited metadata is absent, stale or inverted the wrong way."""
+    """Find the currencies whose hand-edited metadata is absent, stale or inverted the wrong way.
+
+    Staging follows the metadata, so each finding is a rate that is missing or wrong in the mart.
+    """
     tickers = fx.choose_tickers(read_table(spark, source, "currency_codes"), read_table(spark, source, "fx_quotes"))
     return fx.metadata_drift(read_table(spark, source, "fx_metadata"), tickers)
 
@@ -71,14 +86,20 @@ def country_alias_conflicts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def unmapped_countries(spark: SparkSession, source: str) -> DataFrame:
-    """Find the staged countries that the mart drops for lack of a standard name."""
+    """Find the staged countries that the mart drops for lack of a standard name.
+
+    A row per source and country, with the number and the span of the rows that are lost.
+    """
     tables = RawTables(spark, source)
     staged = tables.all_staged(*COUNTRY_SOURCES.values())
     return mart.unmapped(dict(zip(COUNTRY_SOURCES, staged.values())), tables.read("country_aliases"))
 
 
 def mart_fanout_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Find the months in which repeated traffic or hotel rows multiply the mart's rows."""
+    """Find the months in which repeated traffic or hotel rows multiply the mart's rows.
+
+    In all other months, country and month identify a row of the mart.
+    """
     tables = RawTables(spark, source)
     staged = tables.all_staged("visitor_arrivals_monthly", "traffic_monthly", "hotel_monthly")
     return mart.fanout(*staged.values(), tables.read("country_aliases"))

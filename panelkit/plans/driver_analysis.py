@@ -47,52 +47,83 @@ def run_driver_analysis(spark: SparkSession, source: str, out: str | None = None
 
 
 def driver_correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
-    """Correlate the four figures and log arrivals with each other over the whole panel."""
+    """Correlate the four figures and log arrivals with each other over the whole panel.
+
+    A row per ordered pair, over the rows that have both; a constant side gives null.
+    """
     return drivers.matrix(_logged_panel(spark, source))
 
 
 def country_driver_correlations(spark: SparkSession, source: str) -> DataFrame:
-    """Correlate each figure with log arrivals within each country."""
+    """Correlate each figure with log arrivals within each country.
+
+    Pooled correlations mostly reflect how countries differ in size; these don't. A pair needs ten rows.
+    """
     return drivers.by_country(_logged_panel(spark, source))
 
 
 def mean_driver_correlations(spark: SparkSession, source: str) -> DataFrame:
-    """Average the correlations within countries, per figure and per country."""
+    """Average the correlations within countries, per figure and per country.
+
+    ``level`` says which of the two ``name`` is. Every correlation weighs the same, whatever its number of rows.
+    """
     return correlation.mean_correlations(country_driver_correlations(spark, source), ["feature", "country"])
 
 
 def interaction_correlations(spark: SparkSession, source: str) -> DataFrame:
-    """Correlate three products of figures with log arrivals."""
+    """Correlate three products of figures with log arrivals.
+
+    They are road by air traffic, room rate by road traffic, and occupancy by air traffic.
+    """
     return drivers.by_product(_logged_panel(spark, source))
 
 
 def aircraft_lag_correlations(spark: SparkSession, source: str) -> DataFrame:
-    """Correlate log arrivals with air passengers up to three rows earlier, to see whether these lead."""
+    """Correlate log arrivals with air passengers up to three rows earlier, to see whether these lead.
+
+    A row per lag. Lags stay within a country, and the pairs of all countries count together.
+    """
     return drivers.by_aircraft_lag(_logged_panel(spark, source))
 
 
 def country_aircraft_correlation(spark: SparkSession, source: str) -> DataFrame:
-    """Show how closely each country's log arrivals follow air passengers."""
+    """Show how closely each country's log arrivals follow air passengers.
+
+    A row per country with twenty rows that have both.
+    """
     return drivers.aircraft_by_country(drivers.by_country(_logged_panel(spark, source), [drivers.AIRCRAFT]))
 
 
 def standardized_driver_regression(spark: SparkSession, source: str) -> DataFrame:
-    """Regress log arrivals on the four figures, standardized so that their coefficients compare."""
+    """Regress log arrivals on the four figures, standardized so that their coefficients compare.
+
+    Only rows with all five values count. A row per figure, each with the fit's intercept, r2 and size.
+    """
     return regression.coefficient_table(spark, _fit(_logged_panel(spark, source)), DRIVERS)
 
 
 def driver_permutation_importance(spark: SparkSession, source: str) -> DataFrame:
-    """Measure how much of that regression's fit is lost when one figure is shuffled."""
+    """Measure how much of that regression's fit is lost when one figure is shuffled.
+
+    ``importance`` is the mean drop in r2 over ten seeded shuffles, and ``expected_importance`` that
+    over all possible ones.
+    """
     rows = _logged_panel(spark, source)
     return _importance(rows, _fit(rows))
 
 
 def country_driver_regressions(spark: SparkSession, source: str) -> DataFrame:
-    """Fit the standardized regression separately for every country."""
+    """Fit the standardized regression separately for every country.
+
+    A row per country with twenty complete rows. A figure that is constant there gets no weight.
+    """
     rows = _logged_panel(spark, source)
     return regression.fit_per_group(rows, "country", DRIVERS, LOG_ARRIVALS, drivers.MIN_REGRESSION_ROWS)
 
 
 def pooled_lag_regression(spark: SparkSession, source: str) -> DataFrame:
-    """Predict each country's last 24 rows one step ahead, by one lag and season model for all."""
+    """Predict each country's last 24 rows one step ahead, by one lag and season model for all.
+
+    The model is trained on all earlier rows. Predictions are null if its weights aren't unique.
+    """
     return drivers.pooled_lag_predictions(_logged_panel(spark, source))

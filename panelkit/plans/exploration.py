@@ -63,86 +63,139 @@ def run_eda_report(spark: SparkSession, source: str, out: str | None = None) ->
 
 
 def panel_null_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Count the null, NaN and infinite values of every column."""
+    """Count the null, NaN and infinite values of every column.
+
+    A row per column, with the count and its percentage of all rows, to show which measures a model can use.
+    """
     return _null_profile(read_panel(spark, source))
 
 
 def top_countries_by_arrivals(spark: SparkSession, source: str) -> DataFrame:
-    """Find the fifteen countries that sent the most visitors."""
+    """Find the fifteen countries that sent the most visitors.
+
+    Arrivals are summed over the whole period, and ties go to the name that sorts first.
+    """
     return profile.top_countries(read_panel(spark, source))
 
 
 def top_country_trends(spark: SparkSession, source: str) -> DataFrame:
-    """Return the whole series of the five countries that sent the most visitors."""
+    """Return the whole series of the five countries that sent the most visitors.
+
+    Every row of theirs comes with the country's position, for a chart of their trends.
+    """
     return profile.top_country_rows(read_panel(spark, source))
 
 
 def seasonal_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Average arrivals by calendar month, for the total and for single countries."""
+    """Average arrivals by calendar month, for the total and for single countries.
+
+    A row per calendar month, with the number of totals and of single rows behind the two means.
+    """
     return profile.seasonal_means(read_panel(spark, source))
 
 
 def arrivals_histograms(spark: SparkSession, source: str) -> DataFrame:
-    """Count arrivals in forty equal bins, raw and logged, for the total and for single countries."""
+    """Count arrivals in forty equal bins, raw and logged, for the total and for single countries.
+
+    Empty bins have rows too. Set side by side, the four series show why the models work on logs.
+    """
     return profile.arrival_histograms(read_panel(spark, source))
 
 
 def mart_correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
-    """Correlate all measures with each other, from 2008 on."""
+    """Correlate all measures with each other, from 2008 on.
+
+    That is when the last of them begins. A row per ordered pair, over the rows that have both; a
+    constant side gives null.
+    """
     return correlation.correlation_matrix(panel.fully_reported(read_panel(spark, source)), panel.MEASURES)
 
 
 def target_correlations(spark: SparkSession, source: str) -> DataFrame:
-    """Correlate every measure with arrivals, from 2008 on."""
+    """Correlate every measure with arrivals, from 2008 on.
+
+    A row per measure, over the rows that have both. The arrivals are raw, not logged.
+    """
     return _target_correlations(read_panel(spark, source))
 
 
 def country_month_coverage(spark: SparkSession, source: str) -> DataFrame:
-    """Show how many months of data each country has."""
+    """Show how many months of data each country has.
+
+    A repeated month counts once in n_months and each time in n_rows.
+    """
     return profile.coverage(read_panel(spark, source))
 
 
 def coverage_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Describe the distribution of the months covered per country."""
+    """Describe the distribution of the months covered per country.
+
+    One row, with the mean, the sample deviation, the extremes and the exact quartiles.
+    """
     return profile.coverage_summary(read_panel(spark, source))
 
 
 def panel_month_gaps(spark: SparkSession, source: str) -> DataFrame:
-    """Find the holes in each country's series, after which lags by row are no lags by month."""
+    """Find the holes in each country's series, after which lags by row are no lags by month.
+
+    A row per hole, with the months on either side of it and the number missing between them.
+    """
     return profile.month_gaps(read_panel(spark, source))
 
 
 def feature_box_stats(spark: SparkSession, source: str) -> DataFrame:
-    """Give exact box-plot statistics of each explanatory measure, from 2008 on."""
+    """Give exact box-plot statistics of each explanatory measure, from 2008 on.
+
+    Quartiles are interpolated. Values over 1.5 box lengths beyond them are outliers, and the
+    whiskers end at the last values that aren't.
+    """
     return profile.feature_boxes(read_panel(spark, source))
 
 
 def arrivals_by_feature_quintile(spark: SparkSession, source: str) -> DataFrame:
-    """Give box-plot statistics of arrivals in each quintile of each explanatory measure, from 2008 on."""
+    """Give box-plot statistics of arrivals in each quintile of each explanatory measure, from 2008 on.
+
+    This shows relations that aren't linear. Equal edges are merged, so a measure with few values has fewer bins.
+    """
     return profile.arrival_boxes_by_quintile(read_panel(spark, source))
 
 
 def arrivals_scatter_density(spark: SparkSession, source: str) -> DataFrame:
-    """Count rows on a grid of arrivals against each explanatory measure, from 2008 on, for scatter plots."""
+    """Count rows on a grid of arrivals against each explanatory measure, from 2008 on, for scatter plots.
+
+    A row per non-empty cell of 40 by 40, with its centre, as a large panel has too many points to draw.
+    """
     return profile.arrival_scatter(read_panel(spark, source))
 
 
 def arrivals_box_by_calendar_month(spark: SparkSession, source: str) -> DataFrame:
-    """Give box-plot statistics of single countries' arrivals in each calendar month."""
+    """Give box-plot statistics of single countries' arrivals in each calendar month.
+
+    All countries and years count together, by the rules of ``feature_box_stats``.
+    """
     return profile.arrival_boxes_by_month(read_panel(spark, source))
 
 
 def yearly_feature_change(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Average the air, road and hotel figures per year, with their change from the year before."""
+    """Average the air, road and hotel figures per year, with their change from the year before.
+
+    The means are over rows, so months with more countries weigh more. Changes are in percent; published as CSV.
+    """
     return layer(spark, out, "eda_report").replace("yearly_feature_change", _yearly_means(read_panel(spark, source)))
 
 
 def yearly_total_change(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Sum arrivals per year, with their change from the year before."""
+    """Sum arrivals per year, with their change from the year before.
+
+    An incomplete year isn't scaled up. Changes are in percent; published as CSV.
+    """
     return layer(spark, out, "eda_report").replace("yearly_total_change", _yearly_totals(read_panel(spark, source)))
 
 
 def approx_feature_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate every measure's quartiles and quintile edges in one scan, to 0.05% of their rank."""
+    """Estimate every measure's quartiles and quintile edges in one scan, to 0.05% of their rank.
+
+    Each estimate is one of the measure's values. Exact percentiles take several scans.
+    """
     rows = panel.clean(read_panel(spark, source))
     return distribution.estimate_percentiles(rows, panel.MEASURES, ESTIMATED_PERCENTS, ESTIMATE_ACCURACY)

@@ -16,14 +16,22 @@ def _total_features(spark: SparkSession, source: str) -> DataFrame:
 
 
 def engineer_panel_features(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Derive log, calendar, lag, trailing-window, change and interaction features for every row."""
+    """Derive log, calendar, lag, trailing-window, change and interaction features for every row.
+
+    A country's rows follow each other by month, then row_id, and offsets count rows. Trailing
+    windows end before the current row, so that they can't leak it. The table is also published as
+    CSV.
+    """
     featured = features.panel_features(read_panel(spark, source))
     layer(spark, out, "features").table("panel_features").replace(Output(featured, "csv"))
     return featured
 
 
 def engineer_holiday_features(spark: SparkSession, source: str) -> DataFrame:
-    """Derive the lags and trailing means of the holiday count, and its product with the room rate."""
+    """Derive the lags and trailing means of the holiday count, and its product with the room rate.
+
+    These aren't among the standard features; ``row_id`` joins them to those.
+    """
     featured = features.panel_features(
         read_panel(spark, source), externals=[features.HOLIDAYS], products=features.HOLIDAY_INTERACTIONS
     )
@@ -31,12 +39,19 @@ def engineer_holiday_features(spark: SparkSession, source: str) -> DataFrame:
 
 
 def engineer_total_features(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Derive log, calendar, lag, trailing-window and change features for the monthly total."""
+    """Derive log, calendar, lag, trailing-window and change features for the monthly total.
+
+    A row per month with any arrivals, by the rules of ``engineer_panel_features``; published as CSV.
+    """
     return layer(spark, out, "features").replace("total_features", single_csv(_total_features(spark, source), "month"))
 
 
 def rank_features_by_country(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Score each feature, per country, by the share of log arrivals' variance that it explains alone."""
+    """Score each feature, per country, by the share of log arrivals' variance that it explains alone.
+
+    A pair needs ten rows that have both values. Features made from the target itself stay in, and
+    so come near the top. The ranking is published as CSV, each country's best first.
+    """
     # A global sort samples its input first, which would compute the scores twice.
     scores = materialize(features.score_features(features.panel_features(read_panel(spark, source)), "country"))
     ordered = scores.orderBy("country", F.desc("r2"), "feature")
@@ -45,11 +60,17 @@ def rank_features_by_country(spark: SparkSession, source: str, out: str | None =
 
 
 def rank_total_features(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Score each feature of the monthly total by the share of variance that it explains alone."""
+    """Score each feature of the monthly total by the share of variance that it explains alone.
+
+    A feature needs ten months that have both values. The ranking is published as CSV, the best first.
+    """
     ordered = single_csv(features.score_features(_total_features(spark, source)), F.desc("r2"), "feature")
     return layer(spark, out, "features").replace("total_important_features", ordered)
 
 
 def calendar_lag_features(spark: SparkSession, source: str) -> DataFrame:
-    """Derive lags and the yearly change by calendar distance, so that missing months don't shift them."""
+    """Derive lags and the yearly change by calendar distance, so that missing months don't shift them.
+
+    A row per country and month; of a repeated month the row extracted last counts.
+    """
     return features.calendar_lags(read_panel(spark, source))

@@ -38,7 +38,10 @@ def merge_quotes(table: Table, quotes: DataFrame) -> None:
 
 
 def upsert_fx_quotes(spark: SparkSession, source: str, out: str | None = None, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Keep one current price per ticker and day: load the earlier fetches, then merge in the later."""
+    """Keep one current price per ticker and day: load the earlier fetches, then merge in the later.
+
+    Of a day's usable quotes the last fetched counts, and of those the highest. Returns the whole table.
+    """
     table = layer(spark, out, "raw").table("current_fx_quotes")
     for quotes in _fetches(spark, source, cutoff):
         merge_quotes(table, quotes)
@@ -88,7 +91,10 @@ def add_to_monthly_means(staging: Layer, quotes: DataFrame, batch: Batch) -> Dat
 def refresh_fx_monthly(
     spark: SparkSession, source: str, out: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Store the monthly means of the earlier fetches, add the later ones, and return the changes."""
+    """Store the monthly means of the earlier fetches, add the later ones, and return the changes.
+
+    A row per ticker and month that the later fetches touch, with its mean before and after.
+    """
     staging = layer(spark, out, "staging")
     earlier, later = _fetches(spark, source, cutoff)
     first_load = Batch(f"fetched-before-{cutoff:%Y%m%dT%H%M%S}")
@@ -126,7 +132,10 @@ def append_features(table: Table, rows: DataFrame) -> None:
 def append_panel_features(
     spark: SparkSession, source: str, out: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Store the features of the earlier months, extend them by the later ones, and return those."""
+    """Store the features of the earlier months, extend them by the later ones, and return those.
+
+    Afterwards the table equals one that ``engineer_panel_features`` builds from the whole panel.
+    """
     rows, table = read_panel(spark, source), layer(spark, out, "features").table("growing_panel_features")
     later = F.col("month") >= F.lit(cutoff.date())
     append_features(table, rows.where(~later))

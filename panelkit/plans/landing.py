@@ -18,6 +18,8 @@ from panelkit.sources.tables import Layer, Output
 
 log = logging.getLogger(__name__)
 
+FX_HISTORIES = "exchange_rates"
+FX_MANIFEST = "exchange_rate_metadata"
 STATUSES = ("primary", "inverse", "unavailable")
 # The last year for which calendars are wanted, unless the caller names another.
 LAST_CALENDAR_YEAR = 2026
@@ -30,7 +32,12 @@ def _tickers(spark: SparkSession, source: str) -> DataFrame:
 
 
 def select_fx_tickers(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Choose for each foreign currency the direct or inverse ticker that the market quotes."""
+    """Choose for each foreign currency the direct or inverse ticker that the market quotes.
+
+    A row per code, without funds, placeholders and SGD itself. A ticker is available if it was
+    quoted in January 2024; the inverse one is taken only if the direct one is not, and then needs
+    inversion.
+    """
     per_status = {status: F.count_if(F.col("availability_status") == status) for status in STATUSES}
     table = layer(spark, out, "landing").table("fx_ticker_availability")
     counts = table.replace(Output(_tickers(spark, source), "csv", measures=per_status))
@@ -46,22 +53,31 @@ def export_fx_histories(spark: SparkSession, source: str, out: str | None = None
     """
     landing = layer(spark, out, "landing")
     datasets = materialize(fx.chosen_datasets(_tickers(spark, source)))
-    table = landing.table("exchange_rates")
+    table = landing.table(FX_HISTORIES)
     quotes = read_table(spark, source, "fx_quotes")
     table.replace(Output(fx.histories(quotes, datasets), "csv", split_by="dataset_name"))
     manifest = datasets.withColumn("bucket_path", table.split_folder("dataset_name"))
     columns = ["dataset_name", "code", "currency", "ticker", "bucket_path", "needs_inversion"]
-    landing.table("exchange_rate_metadata").replace(Output(manifest.select(columns), "csv"))
+    landing.table(FX_MANIFEST).replace(Output(manifest.select(columns), "csv"))
     return fx.describe_histories(quotes, datasets)
 
 
 def plan_holiday_downloads(spark: SparkSession, source: str, last_year: int = LAST_CALENDAR_YEAR) -> DataFrame:
-    """List the holiday calendars that have not landed, so that a download fetches only those."""
+    """List the holiday calendars that have not landed, so that a download fetches only those.
+
+    A row per listed code and year from 1975 to ``last_year``. A file that is there has landed, even a broken one.
+    """
     return holidays.missing_files(
         read_table(spark, source, "lake_files"), read_table(spark, source, "country_codes"), last_year
     )
 
 
+def _unlisted_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The files that the manifest lacks. Paths are compared first, so that a few new ones move no bodies."""
+    unlisted = materialize(files.select("path").join(manifest, "path", "left_anti"))
+    return files.join(unlisted, "path", "left_semi")
+
+
 def ingest_holiday_files(lake: DataFrame, raw: Layer) -> int:
     """Take the calendars that the manifest lacks, and return their number.
 
@@ -73,7 +89,7 @@ def ingest_holiday_files(lake: DataFrame, raw: Layer) -> int:
     run_no, new = 1, holidays.calendar_files(lake)
     if manifest.exists():
         run_no += len(manifest.version().parts)
-        new = new.join(manifest.read().select("path"), "path", "left_anti")
+        new = _unlisted_files(new, manifest.read())
     entries = holidays.inspect_files(new).select(
         "path", F.lit(run_no).alias("run_no"), F.col("reason").isNull().alias("loaded"), "n_holidays"
     )
@@ -94,7 +110,11 @@ def ingest_holiday_files(lake: DataFrame, raw: Layer) -> int:
 def ingest_new_holiday_files(
     spark: SparkSession, source: str, out: str | None = None, first_before: datetime = FIRST_INGEST_BEFORE
 ) -> DataFrame:
-    """Ingest the calendars landed before ``first_before``, then the rest; return the manifest."""
+    """Ingest the calendars landed before ``first_before``, then the rest; return the manifest.
+
+    A row per file, with the run that took it and its number of holidays. Broken files are recorded
+    too, so that no run reads a file twice.
+    """
     lake, raw = read_table(spark, source, "lake_files"), layer(spark, out, "raw")
     ingest_holiday_files(lake.where(F.col("landed_at") < local_time(first_before)), raw)
     ingest_holiday_files(lake, raw)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from panelkit.operators import features, mart, panel
 from panelkit.operators.schema import conform
 from panelkit.plans.raw_layer import load_lake
-from panelkit.plans.staging_layer import LoadedTables, RawTables, stage_all
+from panelkit.plans.staging_inputs import LoadedTables, RawTables
+from panelkit.plans.staging_layer import stage_all
 from panelkit.plans.workspace import layer, read_panel, single_csv
 from panelkit.session import fresh_folder
 from panelkit.sources.runs import resumable_run
@@ -99,7 +100,10 @@ def run_lake_to_panel(spark: SparkSession, source: str, out: str | None = None)
 
 
 def export_panel_snapshot(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Export the panel and its monthly totals as sorted CSV, and return the panel as read back."""
+    """Export the panel and its monthly totals as sorted CSV, and return the panel as read back.
+
+    Names come back exactly and numbers unchanged, except that NaN and infinities become null.
+    """
     rows, exports = read_panel(spark, source), layer(spark, out, "exports")
     snapshot, totals = "visitor_prediction_features_snapshot", "total_visitor_arrivals_monthly"
 

@@ -129,22 +129,36 @@ LOADS = {
 
 
 def load_api_envelopes(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Load the records of landed API responses, a row per field, into a raw table per dataset."""
+    """Load the records of landed API responses, a row per field, into a raw table per dataset.
+
+    Responses needn't agree on their fields, and values stay text. The load fails if no file has a record.
+    """
     return _load_envelopes(partial(read_table, spark, source), layer(spark, out, "raw"))
 
 
 def load_csv_tables(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Load the GDP, distance and lookup CSV files, a row per cell, under their file names."""
+    """Load the GDP, distance and lookup CSV files, a row per cell, under their file names.
+
+    A missing lookup file is reported and stops nothing. ``read_csv_table`` gives a file its columns back.
+    """
     return _load_csv_tables(partial(read_table, spark, source), layer(spark, out, "raw"))
 
 
 def load_fx_csv_files(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Load the price files of all currencies, whatever their headers, into one typed table."""
+    """Load the price files of all currencies, whatever their headers, into one typed table.
+
+    A row per record, with null for a date or price that can't be read. A file without a date or a
+    price column gives none.
+    """
     return _load_fx_prices(partial(read_table, spark, source), layer(spark, out, "raw"))
 
 
 def load_public_holidays(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Load the holiday calendars into one typed table, with code and year from each file's path."""
+    """Load the holiday calendars into one typed table, with code and year from each file's path.
+
+    A row per holiday, named by the last line of the code list that has its code. The load fails if
+    it finds no holiday.
+    """
     return _load_holidays(partial(read_table, spark, source), layer(spark, out, "raw"))
 
 
@@ -172,11 +186,18 @@ def read_csv_table(raw: Layer, table_name: str) -> DataFrame:
 
 
 def load_distance_table(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Load all distance files into one raw table, with columns matched by header and types detected."""
+    """Load all distance files into one raw table, with columns matched by header and types detected.
+
+    A row per record, with its file's path and its number there.
+    """
     files = csv_files.csv_files(read_table(spark, source, "lake_files"), csv_files.DISTANCE_FOLDER)
     return layer(spark, out, "raw").replace("distances", Output(csv_files.as_table(csv_files.cells(files))))
 
 
 def infer_csv_schemas(spark: SparkSession, source: str) -> DataFrame:
-    """Detect the type of every column of every landed CSV file from all of its values."""
+    """Detect the type of every column of every landed CSV file from all of its values.
+
+    The type is the first of bigint, double, boolean and date that fits every non-blank value. One
+    stray text makes it string, as it would break a typed load.
+    """
     return csv_files.column_types(csv_files.csv_files(read_table(spark, source, "lake_files")))

@@ -11,117 +11,27 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.errors import EmptyResultError
 from panelkit.operators import fx, staging
-from panelkit.operators.schema import conform
-from panelkit.plans.raw_layer import CSV_TABLES, FX_PRICES, PUBLIC_HOLIDAYS
+from panelkit.plans.staging_inputs import SHEET_TABLES, ExportedTables, LoadedTables, RawTables, report_unpriced
 from panelkit.plans.workspace import layer
 from panelkit.session import concurrently, materialize
-from panelkit.sources import csv_files, envelopes, holidays
-from panelkit.sources.inputs import read_optional, read_table
+from panelkit.sources import csv_files, envelopes
+from panelkit.sources.inputs import read_table
 from panelkit.sources.runs import resumable_run
 from panelkit.sources.tables import Batch, Layer, Output
 
 log = logging.getLogger(__name__)
 
 
-class RawTables:
-    """The raw tables of a source folder, with a method for each staging table that they yield.
-
-    With a layer to ``report`` to, the methods also check that the expected series are there and
-    list the currencies without prices; without one they only describe rows and run no job.
-    """
-
-    def __init__(self, spark: SparkSession, source: str, report: Layer | None = None):
-        self.spark, self.source, self.report = spark, source, report
-
-    def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source, name)
-
-    def cells(self, sheet: str, *required_labels: str) -> DataFrame:
-        wide = self.read(sheet)
-        if self.report and required_labels:
-            staging.require_labels(wide, required_labels)
-        return staging.sheet_cells(wide)
-
-    def price_sums(self) -> tuple[DataFrame, str]:
-        """Monthly sums of prices, and the column by which the metadata names their series."""
-        return fx.monthly_sums(fx.usable_quotes(self.read("fx_quotes")), "ticker"), "ticker"
-
-    def visitor_arrivals_monthly(self) -> DataFrame:
-        return staging.visitor_arrivals(self.cells("arrivals_wide"))
-
-    def total_visitor_arrivals_monthly(self) -> DataFrame:
-        return staging.total_arrivals(self.cells("arrivals_wide"))
-
-    def gdp_monthly(self) -> DataFrame:
-        return staging.monthly_gdp(staging.annual_gdp(self.read("gdp_wide")))
-
-    def exchange_rates_monthly(self) -> DataFrame:
-        (sums, key), metadata = self.price_sums(), self.read("fx_metadata")
-        if self.report:
-            sums = materialize(sums)
-            _report_unpriced(self.report, metadata, sums, key)
-        return fx.rates_by_country(sums, metadata, self.read("currency_codes"), key)
-
-    def aircraft_monthly(self) -> DataFrame:
-        return staging.aircraft_passengers(self.cells("aircraft_wide", staging.PASSENGERS_LABEL))
-
-    def traffic_monthly(self) -> DataFrame:
-        return staging.traffic_volumes(self.read("traffic_annual"))
-
-    def hotel_monthly(self) -> DataFrame:
-        return staging.hotel_figures(self.cells("hotel_wide", staging.ROOM_RATE_LABEL, staging.OCCUPANCY_LABEL))
-
-    def public_holidays_monthly(self) -> DataFrame:
-        """Counted from the loaded holidays if the source has them, and else from the landed files."""
-        loaded = read_optional(self.spark, self.source, PUBLIC_HOLIDAYS)
-        if loaded is not None:
-            return staging.count_loaded_holidays(loaded)
-        dates = holidays.holiday_dates(self.read("lake_files"))
-        return staging.holiday_counts(dates, holidays.known_countries(self.read("country_codes")))
-
-    def staged(self, table: str) -> DataFrame:
-        """The rows of the staging table of that name, in its declared schema."""
-        return conform(getattr(self, table)(), staging.SCHEMAS[table])
-
-    def all_staged(self, *tables: str) -> dict[str, DataFrame]:
-        return concurrently(self.spark, {table: partial(self.staged, table) for table in tables})
-
-
-class LoadedTables(RawTables):
-    """Stages the figures that ``run_raw_load`` put in the layer ``raw``; lookups still come from the source."""
-
-    SHEETS = {"arrivals_wide": envelopes.ARRIVALS, "aircraft_wide": envelopes.AIRCRAFT, "hotel_wide": envelopes.HOTELS}
-
-    def __init__(self, raw: Layer, source: str, report: Layer | None = None):
-        super().__init__(raw.spark, source, report)
-        self.raw = raw
-
-    def cells(self, sheet: str, *required_labels: str) -> DataFrame:
-        return staging.field_cells(self.raw.read(self.SHEETS[sheet]))
-
-    def price_sums(self) -> tuple[DataFrame, str]:
-        return fx.monthly_sums(self.raw.read(FX_PRICES).where(fx.is_usable()), "dataset_name"), "dataset_name"
-
-    def gdp_monthly(self) -> DataFrame:
-        cells = self.raw.read(CSV_TABLES).where(F.col("path").startswith(csv_files.GDP_FOLDER))
-        return staging.monthly_gdp(staging.annual_gdp_of_cells(cells))
-
-    def traffic_monthly(self) -> DataFrame:
-        fields = self.raw.read(envelopes.TRAFFIC)
-        return staging.traffic_volumes(staging.field_columns(fields, ["year", staging.TRAFFIC_COLUMN]))
-
-    def public_holidays_monthly(self) -> DataFrame:
-        return staging.count_loaded_holidays(self.raw.read(PUBLIC_HOLIDAYS))
-
-
-def _report_unpriced(report: Layer, metadata: DataFrame, sums: DataFrame, key: str) -> None:
-    skipped = report.table("datasets_without_prices").replace(Output(fx.feeds_without_prices(metadata, sums, key)))
-    log.info("%d currency datasets have no usable price; see datasets_without_prices", skipped["n_rows"])
-
-
 def _replace(tables: RawTables, target: Layer, name: str, run: Batch | None = None) -> None:
-    written = target.table(name).replace(Output(tables.staged(name), required=True), run)
+    try:
+        written = target.table(name).replace(Output(tables.staged(name), required=True), run)
+    except EmptyResultError:
+        # A renamed series is the likeliest cause, and gives the more helpful message.
+        if name in SHEET_TABLES:
+            staging.require_labels(tables.labels(name), SHEET_TABLES[name].labels)
+        raise
     log.info("Staged %d rows as %s", written["n_rows"], name)
 
 
@@ -131,60 +41,93 @@ def stage_all(tables: RawTables, target: Layer, run: Batch) -> None:
     concurrently(target.spark, {name: partial(_replace, tables, target, name, run) for name in pending})
 
 
-def _stage(spark: SparkSession, source: str, out: str | None, name: str) -> DataFrame:
+def _stage(spark: SparkSession, source: str, out: str | None, name: str, landing: str | None = None) -> DataFrame:
     target = layer(spark, out, "staging")
-    _replace(RawTables(spark, source, target), target, name)
+    tables = ExportedTables(Layer(spark, landing), source, target) if landing else RawTables(spark, source, target)
+    _replace(tables, target, name)
     return target.read(name)
 
 
 def stage_visitor_arrivals(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Turn the wide arrivals sheet into a row per market and month, without sums of markets."""
+    """Turn the wide arrivals sheet into a row per market and month, without sums of markets.
+
+    The total, the regions and the residual groups would count visitors twice. Cells that aren't
+    numbers give no row; repeated markets and months give rows of their own.
+    """
     return _stage(spark, source, out, "visitor_arrivals_monthly")
 
 
 def stage_total_arrivals(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Take the published monthly total from the wide arrivals sheet."""
+    """Take the published monthly total from the wide arrivals sheet.
+
+    It is never computed from the markets, and a restated month appears once for each of its figures.
+    """
     return _stage(spark, source, out, "total_visitor_arrivals_monthly")
 
 
 def stage_gdp_monthly(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Name the GDP sheet's columns by year, and repeat each figure for the months of its year."""
+    """Name the GDP sheet's columns by year, and repeat each figure for the months of its year.
+
+    The years run from 1975 to 2025. GDP is used as a level, so it isn't divided by twelve.
+    """
     return _stage(spark, source, out, "gdp_monthly")
 
 
-def stage_exchange_rates_monthly(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Average daily quotes to monthly SGD per unit, for every country that uses the currency."""
-    return _stage(spark, source, out, "exchange_rates_monthly")
+def stage_exchange_rates_monthly(
+    spark: SparkSession, source: str, out: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Average daily quotes to monthly SGD per unit, for every country that uses the currency.
+
+    Every quote with a date and a non-zero price counts, corrections too. Where the metadata says
+    so, prices are inverted before they are averaged. ``landing`` names the layer of an
+    ``export_fx_histories``, whose manifest and files then replace the source's metadata and quotes.
+    """
+    return _stage(spark, source, out, "exchange_rates_monthly", landing)
 
 
 def stage_aircraft_monthly(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Take one total of air passengers per month from the air-traffic sheet."""
+    """Take one total of air passengers per month from the air-traffic sheet.
+
+    Of several figures for a month, that of the leftmost column counts, and in it that of the first record.
+    """
     return _stage(spark, source, out, "aircraft_monthly")
 
 
 def stage_traffic_monthly(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Repeat the annual road-traffic figure for the months of its year."""
+    """Repeat the annual road-traffic figure for the months of its year.
+
+    The figure is a daily average, so it isn't divided. A year that is listed twice gives its months twice.
+    """
     return _stage(spark, source, out, "traffic_monthly")
 
 
 def stage_hotel_monthly(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Pair each month's room rate with its occupancy."""
+    """Pair each month's room rate with its occupancy.
+
+    A month needs both. Restated figures aren't merged: two rates and two occupancies give four rows.
+    """
     return _stage(spark, source, out, "hotel_monthly")
 
 
 def stage_public_holidays_monthly(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Count the public holidays of each country and month."""
+    """Count the public holidays of each country and month.
+
+    Every listed holiday counts, also a regional one or a second on the same day. Its date decides
+    the month, not its file's year. Months without a holiday have no row.
+    """
     return _stage(spark, source, out, "public_holidays_monthly")
 
 
-def run_staging_layer(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+def run_staging_layer(spark: SparkSession, source: str, out: str | None = None, raw: str | None = None) -> DataFrame:
     """Rebuild all eight staging tables, and give the size and span of each as written.
 
-    A restart after a stop builds only the tables that the stopped run hadn't published.
+    ``raw`` names the layer of a ``run_raw_load``, whose figures then replace the source's. A
+    restart after a stop builds only the tables that the stopped run hadn't published.
     """
     target = layer(spark, out, "staging")
+    tables = LoadedTables(Layer(spark, raw), source, target) if raw else RawTables(spark, source, target)
     with resumable_run(spark, target.folder.path, "staging") as run:
-        stage_all(RawTables(spark, source, target), target, run)
+        stage_all(tables, target, run)
     months = (target.read(name).selectExpr(f"'{name}' AS table_name", "month") for name in staging.SCHEMAS)
     return reduce(DataFrame.union, months).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -195,7 +138,10 @@ def run_staging_layer(spark: SparkSession, source: str, out: str | None = None)
 
 
 def arrivals_from_envelopes(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Stage arrivals per market and month straight from the landed API pages."""
+    """Stage arrivals per market and month straight from the landed API pages.
+
+    The rules are those of ``stage_visitor_arrivals``. Pages without records or labels are reported.
+    """
     target = layer(spark, out, "staging")
     files = envelopes.response_files(read_table(spark, source, "lake_files"), envelopes.ARRIVALS)
     records, table, report = envelopes.records(files), "visitor_arrivals_from_pages", "pages_without_arrivals"
@@ -210,9 +156,12 @@ def arrivals_from_envelopes(spark: SparkSession, source: str, out: str | None =
 
 
 def fx_monthly_from_files(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Average the landed price files to monthly SGD per unit, for each dataset of the metadata."""
+    """Average the landed price files to monthly SGD per unit, for each dataset of the metadata.
+
+    A row per metadata row and month, with the number of prices. Datasets without a usable price are reported.
+    """
     metadata = read_table(spark, source, "fx_metadata")
     prices = csv_files.price_rows(csv_files.price_files(read_table(spark, source, "lake_files")))
     sums = materialize(fx.monthly_sums(prices.where(fx.is_usable()), "dataset_name"))
-    _report_unpriced(layer(spark, out, "staging"), metadata, sums, "dataset_name")
+    report_unpriced(layer(spark, out, "staging"), metadata, sums, "dataset_name")
     return fx.rates_by_code(sums, metadata, "dataset_name")

@@ -32,37 +32,61 @@ def _best_models(spark: SparkSession, source: str) -> DataFrame:
 
 
 def total_stationarity_test(spark: SparkSession, source: str) -> DataFrame:
-    """Test the log total and its first differences for a unit root."""
+    """Test the log total and its first differences for a unit root.
+
+    This is the augmented Dickey-Fuller test, with the lag chosen by AIC. A small p-value says that
+    the series needs no further differencing.
+    """
     return autocorrelation.unit_root_tests(_total(spark, source), LOG_ARRIVALS).drop(TOTAL_KEY)
 
 
 def country_stationarity_tests(spark: SparkSession, source: str) -> DataFrame:
-    """Test each country's log arrivals and their first differences for a unit root."""
+    """Test each country's log arrivals and their first differences for a unit root.
+
+    Two rows per country with 48 values; their results are null if the series is too regular to test.
+    """
     return autocorrelation.unit_root_tests(_countries(spark, source), LOG_ARRIVALS)
 
 
 def total_autocorrelation(spark: SparkSession, source: str) -> DataFrame:
-    """Give the plain and partial autocorrelations of the log total's yearly change, up to lag 40."""
+    """Give the plain and partial autocorrelations of the log total's yearly change, up to lag 40.
+
+    Where they cut off suggests the orders of a seasonal model.
+    """
     return autocorrelation.seasonal_autocorrelations(_total(spark, source), LOG_ARRIVALS).drop(TOTAL_KEY)
 
 
 def country_autocorrelation(spark: SparkSession, source: str) -> DataFrame:
-    """Give the plain and partial autocorrelations of each country's yearly change, up to lag 40."""
+    """Give the plain and partial autocorrelations of each country's yearly change, up to lag 40.
+
+    A country needs 80 such changes.
+    """
     return autocorrelation.seasonal_autocorrelations(_countries(spark, source), LOG_ARRIVALS)
 
 
 def arima_total_fit(spark: SparkSession, source: str) -> DataFrame:
-    """Fit ARIMA(1,1,1), which knows no seasons, to the whole log total."""
+    """Fit ARIMA(1,1,1), which knows no seasons, to the whole log total.
+
+    One row, with both coefficients, the error variance and the criteria; none under 48 months.
+    """
     return forecasting.arima_estimates(_total(spark, source)).drop(TOTAL_KEY)
 
 
 def arima_total_diagnostics(spark: SparkSession, source: str) -> DataFrame:
-    """Give that fit's criteria, standard errors and 95% intervals, and tests of its residuals."""
+    """Give that fit's criteria, standard errors and 95% intervals, and tests of its residuals.
+
+    A row per figure. The tests are for autocorrelation, normality and constant variance; a small
+    p-value speaks against the model.
+    """
     return forecasting.arima_diagnostics(_total(spark, source)).drop(TOTAL_KEY)
 
 
 def sarima_total_grid_search(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Fit 36 seasonal models to the log total, score them on its last 24 months, and log the best ten."""
+    """Fit 36 seasonal models to the log total, score them on its last 24 months, and log the best ten.
+
+    The models are (p,1,q)(P,1,Q) with period 12, p and q up to 2, and P and Q up to 1. A failed fit
+    keeps its row, with null scores.
+    """
     scores = forecasting.backtest(_total(spark, source)).select(*SCORE_COLUMNS)
     written = layer(spark, out, "forecasts").replace("total_grid_scores", Output(scores))
     best = written.orderBy(F.asc_nulls_last("rmse_log"), "aic").limit(REPORTED_MODELS).collect()
@@ -77,12 +101,18 @@ def sarima_total_model_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sarima_total_model_forecasts(spark: SparkSession, source: str) -> DataFrame:
-    """Put the four short-listed models' forecasts beside the total's last 24 months."""
+    """Put the four short-listed models' forecasts beside the total's last 24 months.
+
+    A row per model and month. All steps are forecast from the end of the training months.
+    """
     return forecasting.named_forecasts(_total(spark, source))
 
 
 def holdout_split(spark: SparkSession, source: str) -> DataFrame:
-    """Label each country's usable rows as training or test, the last 24 being the test."""
+    """Label each country's usable rows as training or test, the last 24 being the test.
+
+    A row is usable if its arrivals have a logarithm, and a country needs 48 of them.
+    """
     rows = forecasting.split_rows(_countries(spark, source))
     return rows.select("row_id", "country", "month", F.col(POSITION).cast("int"), "split", LOG_ARRIVALS)
 
@@ -93,12 +123,18 @@ def seasonal_naive_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def forecast_failure_ledger(spark: SparkSession, source: str) -> DataFrame:
-    """List the countries that have too little data for a model, with the reason."""
+    """List the countries that have too little data for a model, with the reason.
+
+    A country needs 36 rows, and then 48 usable ones. Every other country gets a model.
+    """
     return forecasting.skipped_countries(read_panel(spark, source))
 
 
 def sarima_country_grid_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Score all 36 seasonal models for every country, to show how much the choice matters."""
+    """Score all 36 seasonal models for every country, to show how much the choice matters.
+
+    The models are those of ``sarima_total_grid_search``, scored on each country's last 24 values.
+    """
     return forecasting.backtest(_countries(spark, source)).select("country", *SCORE_COLUMNS)
 
 
@@ -115,17 +151,26 @@ def sarima_country_best_models(spark: SparkSession, source: str, out: str | None
 
 
 def sarima_validated_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Choose each country's model on earlier months and score it on the last 24, to see its true error."""
+    """Choose each country's model on earlier months and score it on the last 24, to see its true error.
+
+    The 24 months before those make the choice, so a country needs 72 values.
+    """
     return forecasting.validated_models(_countries(spark, source))
 
 
 def sarima_country_forecasts(spark: SparkSession, source: str) -> DataFrame:
-    """Put each country's best model's forecasts beside its last 24 values, in logs and in visitors."""
+    """Put each country's best model's forecasts beside its last 24 values, in logs and in visitors.
+
+    All steps are forecast from the end of the training values.
+    """
     return forecasting.country_forecasts(_best_models(spark, source))
 
 
 def sarima_future_forecast(spark: SparkSession, source: str) -> DataFrame:
-    """Forecast each country's arrivals for the 24 months after its data ends."""
+    """Forecast each country's arrivals for the 24 months after its data ends.
+
+    The model is (2,1,0)(0,1,1), fitted to all values. Where that fails, last year's monthly changes are repeated.
+    """
     return forecasting.future_forecasts(_countries(spark, source)).drop("std_error_log")
 
 

@@ -22,6 +22,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 GROUP_LIMIT_SETTING = "spark.panelkit.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 50_000
 MAX_CONCURRENT_JOBS = 8
+# Parquet's usual row group, which is the least that a task can read.
+ROW_GROUP_BYTES = 128 * 2**20
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -53,6 +55,16 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(table: DataFrame, bytes_per_task: int = ROW_GROUP_BYTES) -> DataFrame:
+    """Deal out the rows of a table that is too small for its scan to use every core.
+
+    This pays for rows that each cause much work. Larger tables are not shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    size = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return table.repartition(cores) if size < cores * bytes_per_task else table
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

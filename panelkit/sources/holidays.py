@@ -9,9 +9,12 @@ from panelkit.functions.documents import json_scalar, json_text, with_json, with
 from panelkit.functions.evaluation import with_computed
 from panelkit.functions.text import is_valid_label, normalized_code, to_iso_date, to_whole_number, trimmed
 from panelkit.operators.schema import select_variant
+from panelkit.session import spread
 
 FOLDER = "raw/public_holidays/"
 FIRST_YEAR = 1975
+# Compressed calendars of this size keep a core busy for about a second.
+PARSED_BYTES_PER_TASK = 2 * 2**20
 
 _PATH = rf"\A{FOLDER}([^/]*)/([0-9]{{1,4}})\.json\z"
 _HOLIDAY = (
@@ -63,7 +66,7 @@ def holiday_dates(lake: DataFrame) -> DataFrame:
 
 def holiday_rows(files: DataFrame) -> DataFrame:
     """One typed row per object in the ``calendar_files``, with its file's path and folder_code."""
-    listed = with_json(files, "body", "calendar").select(
+    listed = with_json(spread(files, PARSED_BYTES_PER_TASK), "body", "calendar").select(
         "path", "folder_code", normalized_code("folder_code").alias("country_code"), "year", "calendar"
     )
     holiday = F.col("holiday")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from panelkit.errors import DataError
 from panelkit.functions.evaluation import with_computed
@@ -42,7 +43,7 @@ def read_optional(spark: SparkSession, source: str, name: str) -> DataFrame | No
     if published.exists():
         return published.read()
     if name == "lake_files":
-        return read_lake(spark, source) if folder.has(LAKE_FOLDER) else None
+        return _read_lake(spark.read, folder) if folder.has(LAKE_FOLDER) else None
     for file in filter(None, (f"{name}.csv", LOOKUP_FILES.get(name))):
         if folder.has(file):
             return (read_snapshot if name == "panel_snapshot" else read_csv)(spark, f"{source}/{file}")
@@ -58,22 +59,27 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """The table as a stream that delivers each of its files once, whenever it appears."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    """``name.parquet``, or a lake of real files, as a stream that delivers each file once, whenever it appears."""
     # By default Spark ignores files that are a week older than the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    # As a pattern, the path may name a single file as well as a folder.
-    return reader.parquet(f"{source}/{{{name}.parquet}}")
+    reader, folder = spark.readStream.option("maxFileAge", "36500d"), Folder(spark, source)
+    if folder.has(f"{name}.parquet"):
+        reader = reader.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+        # As a pattern, the path may name a single file as well as a folder.
+        return reader.parquet(f"{source}/{{{name}.parquet}}")
+    if name == "lake_files" and folder.has(LAKE_FOLDER):
+        return _read_lake(reader, folder)
+    raise DataError(f"{source} has no table {name} that can be streamed")
 
 
-def read_lake(spark: SparkSession, source: str) -> DataFrame:
+def _read_lake(reader: DataFrameReader | DataStreamReader, source: Folder) -> DataFrame:
     """The files under ``source/raw`` in the layout of ``lake_files``.
 
     Paths come from the file listing, so Spark opens only the files that a job's filter keeps.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{source}/{LAKE_FOLDER}")
+    reader = reader.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    files = reader.option("recursiveFileLookup", "true").load(f"{source.path}/{LAKE_FOLDER}")
     scheme = r"^[^/]*/+"
-    root = re.sub(scheme, "", Folder(spark, source).absolute_path()).rstrip("/") + "/"
+    root = re.sub(scheme, "", source.absolute_path()).rstrip("/") + "/"
     decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return files.select(
         F.substr(F.regexp_replace(decoded, scheme, ""), F.lit(len(root) + 1)).alias("path"),
@@ -87,11 +93,9 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Spark assigns columns by position, so a file whose header differs is refused, not misread.
     """
-    options = {**READ_OPTIONS["csv"], "enforceSchema": "false"}
-    del options["lineSep"]
-    return strip_column_names(spark.read.options(**options).csv(path)).withColumn(
-        "line_no", F.monotonically_increasing_id()
-    )
+    any_line_ending = {name: value for name, value in READ_OPTIONS["csv"].items() if name != "lineSep"}
+    text = spark.read.options(**any_line_ending, enforceSchema=False).csv(path)
+    return strip_column_names(text).withColumn("line_no", F.monotonically_increasing_id())
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:

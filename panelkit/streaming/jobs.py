@@ -59,19 +59,28 @@ def next_month_upkeep(panel: DataFrame, parts: int = COUNTRY_PARTS) -> Upkeep:
 
 
 def stream_holiday_counts(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Keep the holidays per country and month current as calendars land, reading each once."""
+    """Keep the holidays per country and month current as calendars land, reading each once.
+
+    However the files are batched, the table ends like that of ``stage_public_holidays_monthly``.
+    """
     upkeep = holiday_count_upkeep(stream_table(spark, source, "lake_files"), read_table(spark, source, "country_codes"))
     return upkeep.catch_up(layer(spark, out, "live").table("public_holidays_monthly"))
 
 
 def stream_fx_monthly_rates(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Keep each currency's monthly mean rate current as quotes arrive, however late."""
+    """Keep each currency's monthly mean rate current as quotes arrive, however late.
+
+    A row per code and month, in SGD per unit. Repeated metadata rows count once.
+    """
     upkeep = monthly_rate_upkeep(stream_table(spark, source, "fx_quotes"), read_table(spark, source, "fx_metadata"))
     rates = upkeep.catch_up(layer(spark, out, "live").table("exchange_rates_monthly"))
     return rates.select("code", "month", "exchange_rate", "n_quotes")
 
 
 def stream_next_month_features(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Keep, per country, the lags and trailing windows for predicting its next month."""
+    """Keep, per country, the lags and trailing windows for predicting its next month.
+
+    They are the features that a next row would get, in whatever order the rows have arrived.
+    """
     upkeep = next_month_upkeep(stream_table(spark, source, "panel_snapshot"))
     return upkeep.catch_up(layer(spark, out, "live").table("next_month_features")).drop("recent")

@@ -14,6 +14,7 @@ from panelkit.plans import exploration, exploration_sql, mart_layer, mart_layer_
 from panelkit.plans.workspace import layer
 from panelkit.sources import inputs
 from panelkit.sources.csv_files import LOOKUP_FILES
+from panelkit.streaming import jobs
 from tests.compare import assert_matches_sql, assert_rows, tuples
 
 
@@ -28,8 +29,9 @@ def land(root, files):
 def test_absent_inputs(spark, tmp_path):
     for name in ("country_codes", "lake_files"):
         assert inputs.read_optional(spark, str(tmp_path), name) is None
-        with pytest.raises(DataError, match=name):
-            inputs.read_table(spark, str(tmp_path), name)
+        for read in (inputs.read_table, inputs.stream_table):
+            with pytest.raises(DataError, match=name):
+                read(spark, str(tmp_path), name)
 
 
 def test_lake_of_real_files(spark, tmp_path):
@@ -39,11 +41,21 @@ def test_lake_of_real_files(spark, tmp_path):
 
 
 def test_only_the_wanted_files_of_a_lake_are_opened(spark, tmp_path):
-    lake = inputs.read_lake(spark, land(tmp_path, {"raw/distance/far.csv": "a", "raw/other/gone.csv": "b"}))
+    source = land(tmp_path, {"raw/distance/far.csv": "a", "raw/other/gone.csv": "b"})
+    lake = inputs.read_table(spark, source, "lake_files")
     (tmp_path / "raw/other/gone.csv").unlink()
     assert_rows(lake.where(F.col("path").startswith("raw/distance/")).select("body"), [("a",)])
 
 
+def test_calendars_are_streamed_as_they_land(spark, tmp_path, out):
+    calendar = '[{"date": "2024-01-01"}, {"date": "2024-01-02"}]'
+    source = land(tmp_path / "bucket", {LOOKUP_FILES["country_codes"]: "name,code\nAlpha,NA\n"})
+    for landed, year in enumerate((2024, 2025), 1):
+        land(source, {f"raw/public_holidays/NA/{year}.json": calendar})
+        counts = jobs.stream_holiday_counts(spark, source, out)
+        assert_rows(counts.drop("month"), [("Alpha", 2 * landed)])
+
+
 def test_csv_files_with_other_headers_are_refused(spark, tmp_path):
     folder = land(tmp_path, {"1.csv": 'a, b\r\n1,NA\r\n"2\n",\r\n'})
     assert tuples(inputs.read_csv(spark, folder).orderBy("line_no").select("a", "b")) == [("1", "NA"), ("2\n", None)]

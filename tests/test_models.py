@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from panelkit.models import arima, sarima, unit_root
+from panelkit.models.lags import side_by_side
 from panelkit.models.piece import Piece
-from panelkit.models.sarima import Order
+from panelkit.models.sarima import Changes, Order
 from tests.brute_force import arma_filter, polynomial, simulate
 
 
@@ -24,11 +25,11 @@ def pieces(y, size, look_back):
 @pytest.mark.parametrize("parameters", [(0.5, -0.2, 0.4, 0.3, 0.3, -0.7), (1.2, 0, -1, 1, 0, -1)])
 def test_errors_and_slopes_match_the_recursion(n, parameters):
     w, parameters = np.random.default_rng(1).normal(size=n), np.array(parameters, dtype=float)
-    rows = sarima.errors_and_slopes(w, parameters[None])[0]
+    rows = np.array(sarima.slopes_and_errors(side_by_side([w]), parameters[None]))[:, -n:, 0]
     np.testing.assert_allclose(rows[6], arma_filter(w, *polynomials(parameters)), rtol=1e-8, atol=1e-8)
     # An imaginary step gives a derivative without the rounding of a difference.
     for slope, step in zip(rows, np.eye(6) * 1e-30j):
-        exact = arma_filter(w, *polynomials(parameters + step)).imag / 1e-30
+        exact = (w - arma_filter(w, *polynomials(parameters + step))).imag / 1e-30
         np.testing.assert_allclose(slope, exact, atol=1e-10 * (1 + abs(exact).max()))
 
 
@@ -37,7 +38,7 @@ def test_fit_recovers_the_parameters():
     estimates = []
     for seed in range(20):
         w = sarima.difference(simulate(2400, *polynomials(truth), seed))
-        fits = sarima.fit(w, [Order(1, 1, 1, 1), Order(0, 0)])
+        fits = sarima.fit([Changes(w)], [Order(1, 1, 1, 1), Order(0, 0)])
         assert 0.9e-4 < fits.variances[0] <= np.mean(arma_filter(w, *polynomials(truth)) ** 2)
         assert fits.aic()[0] < fits.aic()[1] and fits.n_parameters.tolist() == [5, 1]
         estimates.append(fits.parameters[0])
@@ -47,7 +48,7 @@ def test_fit_recovers_the_parameters():
 def test_forecast_continues_the_series_without_further_errors():
     parameters = np.array([0.5, -0.2, 0.4, 0.3, 0.3, -0.7])
     y = simulate(100, *polynomials(parameters))
-    continued = np.concatenate([y, sarima.forecast(y, parameters[None], 24)[0]])
+    continued = np.concatenate([y, sarima.forecast([y], parameters[None], 24)[0]])
     np.testing.assert_allclose(arma_filter(sarima.difference(continued), *polynomials(parameters))[-24:], 0, atol=1e-10)
 
 
@@ -68,13 +69,25 @@ def test_long_series_are_fitted_to_all_their_values():
     orders = [Order(1, 0, 0, 1), Order(0, 0)]
     sums = sum(map(sarima.summarize, pieces(y, 1000, sarima.LOOK_BACK)))
     np.testing.assert_allclose(sums, sarima.summarize(Piece.whole(y)), atol=1e-15)
-    summed = [row["aic"] for row in sarima.fit_and_forecast(sums, len(y), orders, 24)]
-    np.testing.assert_allclose(summed, sarima.fit(sarima.difference(y), orders).aic(), atol=0.01)
+    summed = [row["aic"] for row in next(sarima.fit_and_forecast([sums], [len(y)], orders, 24))]
+    np.testing.assert_allclose(summed, sarima.fit([Changes(sarima.difference(y))], orders).aic(), atol=0.01)
+
+
+def test_series_that_are_fitted_together_do_not_affect_each_other():
+    ar, ma = polynomial(-0.5, 0, 0), polynomial(0.3, 0, -0.7)
+    series = [simulate(n, ar, ma, seed=n) for n in (24, 61, 400, 3000)] + [np.ones(50), 1.5 ** np.arange(-20, 10)]
+    sums, lengths = [sarima.summarize(Piece.whole(y)) for y in series], list(map(len, series))
+    orders = [Order(2, 2, 1, 1), Order(0, 1, 0, 1), Order(0, 0)]
+    for total, length, together in zip(sums, lengths, sarima.fit_and_forecast(sums, lengths, orders, 24), strict=True):
+        for row, alone in zip(together, next(sarima.fit_and_forecast([total], [length], orders, 24)), strict=True):
+            assert row.keys() == alone.keys()
+            for name in row:
+                np.testing.assert_allclose(row[name], alone[name], rtol=1e-9)
 
 
 def test_overflowing_forecast_fails_only_its_own_model():
     y = np.concatenate([np.zeros(40), 3.0 ** np.arange(-4, 4) / 10])
-    failed, baseline = sarima.fit_and_forecast(y, len(y), [Order(1, 0), Order(0, 0)], 24)
+    failed, baseline = next(sarima.fit_and_forecast([y], [len(y)], [Order(1, 0), Order(0, 0)], 24))
     assert "forecast" not in failed and "aic" not in failed and np.isfinite(baseline["forecast"]).all()
 
 

@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from panelkit import session
 from panelkit.operators import features, fx, joins, mart, panel
 from panelkit.operators.series import Series
 from panelkit.plans import exploration, mart_layer, time_series
-from panelkit.plans.staging_layer import RawTables
+from panelkit.plans.staging_inputs import RawTables
 from panelkit.plans.workspace import read_panel
 from panelkit.sources import holidays
 from panelkit.sources.inputs import read_table
@@ -41,6 +42,19 @@ def test_mart_needs_no_python_and_no_cross_join(spark, sample, plan):
 def test_sheet_is_filtered_by_label_before_its_cells_are_unfolded(spark, sample, plan):
     text = plan(RawTables(spark, sample).staged("total_visitor_arrivals_monthly"))
     assert text.index("Total International") < text.index("posexplode")
+    assert "StringContains(data_series,Total International" in text and count("Exchange", text) == 0
+
+
+def test_only_small_tables_are_dealt_out(spark, sample, plan):
+    sheet = read_table(spark, sample, "arrivals_wide")
+    assert count("Exchange", plan(session.spread(sheet))) == 1
+    assert count("Exchange", plan(session.spread(sheet, bytes_per_task=100))) == 0
+
+
+def test_correlations_shuffle_only_their_moments(spark, sample, plan):
+    text = plan(exploration.mart_correlation_matrix(spark, sample))
+    assert count("Exchange", text) == 1 and "partial_covar_pop" in text
+    assert not re.search(r"Condition : .*array_distinct", text)
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample, plan):

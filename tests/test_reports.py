@@ -116,8 +116,9 @@ def test_exact_percentiles_of_hostile_distributions(spark, either_way):
 
 def test_equal_edges_merge_and_constant_groups_get_no_bins(spark):
     rows = [("a", float(value)) for value in (1, 1, 1, 2, 3, 4, 5)] + [("constant", 2.0)] * 3
-    binned = distribution.quantile_bins(spark.createDataFrame(rows, "name string, value double"), ["name"])
-    assert_rows(binned.groupBy("bin", "upper_edge").count(), [(1, 1.4, 3), (2, 2.6, 1), (3, 3.8, 1), (4, 5.0, 2)])
+    binned = distribution.boxes_by_quantile(spark.createDataFrame(rows, "name string, value double"), ["name"], "value")
+    expected = [(1, 1.4, 3), (2, 2.6, 1), (3, 3.8, 1), (4, 5.0, 2)]
+    assert_rows(binned.select("bin", "upper_edge", "n_values"), expected)
 
 
 def test_histogram_puts_the_maximum_in_the_last_bin_and_widens_a_constant(spark):

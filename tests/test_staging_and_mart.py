@@ -9,7 +9,7 @@ import pytest
 
 from panelkit.errors import DataError, EmptyResultError, MissingColumnError
 from panelkit.operators import staging
-from panelkit.plans import exploration, mart_layer, mart_layer_sql, raw_layer, staging_layer, staging_layer_sql
+from panelkit.plans import exploration, landing, mart_layer, mart_layer_sql, raw_layer, staging_layer, staging_layer_sql
 from panelkit.plans.workspace import layer
 from tests.awkward_tables import save, table
 from tests.compare import assert_matches_sql, assert_rows, tuples
@@ -139,6 +139,22 @@ def test_staging_layer_holds_the_eight_tables_that_the_mart_needs(spark, awkward
     assert_matches_sql(mart, awkward, mart_layer_sql.FEATURE_MART)
 
 
+def test_layers_can_be_built_one_by_one(spark, awkward, out):
+    raw_layer.run_raw_load(spark, awkward, out)
+    staging_layer.run_staging_layer(spark, awkward, out, raw=f"{out}/raw")
+    mart = mart_layer.build_feature_mart(spark, awkward, out, staging=f"{out}/staging")
+    assert_matches_sql(mart, awkward, mart_layer_sql.MART_FROM_LAKE)
+
+
+def test_staging_can_follow_the_manifest_of_an_export(spark, editable, out):
+    landing.export_fx_histories(spark, editable, out)
+    rates = staging_layer.stage_exchange_rates_monthly(spark, editable, out, landing=f"{out}/landing")
+    chosen = [("AAA", "AAASGD=X", "False"), ("BBB", "SGDBBB=X", "True")]
+    save(editable, fx_metadata=table("code ticker needs_inversion", chosen))
+    exported = f"FROM ({staging_layer_sql.MONTHLY_EXCHANGE_RATES}) WHERE year(month) BETWEEN 1975 AND 2025"
+    assert_matches_sql(rates, editable, exported)
+
+
 def test_landed_files_become_a_panel_for_the_analyses(spark, source, out):
     panel = mart_layer.run_lake_to_panel(spark, source, out)
     assert_matches_sql(panel.drop("row_id"), source, mart_layer_sql.MART_FROM_LAKE)
