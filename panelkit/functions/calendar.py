@@ -32,6 +32,7 @@ def header_to_month(header: Column | str) -> Column:
 
 
 def month_start(day: Column | str) -> Column:
+    """The first day of the day's month."""
     return F.trunc(day, "month")
 
 

@@ -22,6 +22,7 @@ TRUE_WORDS = ("true", "1", "yes")
 
 
 def as_column(column: Column | str) -> Column:
+    """A column, given as such or by its name."""
     return F.col(column) if isinstance(column, str) else column
 
 

@@ -1 +1 @@
-"""The numerics that tasks run on one series or one matrix of sums, after Spark has built it."""
+"""The numerics that tasks run on series or on matrices of sums, after Spark has built them."""

@@ -19,6 +19,7 @@ def _fit(y: np.ndarray) -> sarima.Fits:
 
 
 def estimates(y: np.ndarray, length: int) -> list[dict]:
+    """One row with the coefficients, the error variance and the criteria of the fit to ``y``."""
     fits = _fit(y)
     return [
         {

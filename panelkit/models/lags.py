@@ -40,6 +40,7 @@ class Factor(NamedTuple):
         return [self.first] if self.second is None else [self.first, self.second]
 
     def apply(self, x: np.ndarray) -> np.ndarray:
+        """Each column of ``x`` times its polynomial, with zeros before the first row."""
         result = x.copy()
         for power, weight in enumerate(self._weights(), 1):
             result[power * self.step :] += weight * x[: -power * self.step]

@@ -22,6 +22,7 @@ class Piece(NamedTuple):
 
     @classmethod
     def whole(cls, values: np.ndarray) -> Piece:
+        """A series as its own only piece."""
         return cls(values, 0, 0, len(values), float(values.min()))
 
     def excerpt(self, start: int, stop: int) -> np.ndarray:

@@ -38,6 +38,8 @@ RIDGE = 1e-12
 
 
 class Order(NamedTuple):
+    """The numbers of autoregressive (p) and moving-average (q) terms."""
+
     p: int
     q: int
     seasonal_p: int = 0
@@ -61,6 +63,7 @@ class Fits(NamedTuple):
     n_differences: np.ndarray
 
     def log_likelihoods(self) -> np.ndarray:
+        """NaN for a perfect fit, as are the criteria that follow from it."""
         variances = np.where(self.variances > PERFECT_FIT, self.variances, np.nan)
         return -self.n_differences / 2 * (np.log(2 * np.pi * variances) + 1)
 
@@ -72,6 +75,7 @@ class Fits(NamedTuple):
 
 
 def difference(y: np.ndarray) -> np.ndarray:
+    """The change from one month to the next in the change over a year."""
     return np.diff(y[PERIOD:] - y[:-PERIOD])
 
 

@@ -33,6 +33,7 @@ def max_lag(n: int) -> int:
 
 
 def p_value(statistic: float) -> float:
+    """How likely a statistic this low is if the series has a unit root."""
     if not LOWEST <= statistic <= HIGHEST:
         return float(statistic > HIGHEST)
     z = np.polynomial.polynomial.polyval(statistic, SMALL_P if statistic <= SPLIT else LARGE_P)

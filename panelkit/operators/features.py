@@ -43,6 +43,7 @@ HOLIDAY_INTERACTIONS = {"holiday_x_hotel": (HOLIDAYS, "hotel_rate")}
 
 
 def lags(column: str, prefix: str, offsets: Iterable[int], window: WindowSpec) -> dict[str, Column]:
+    """The column ``k`` rows earlier, as ``prefix_lag_k``, for each of the offsets."""
     return {f"{prefix}_lag_{k}": F.lag(column, k).over(window) for k in offsets}
 
 

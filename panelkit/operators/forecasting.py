@@ -53,6 +53,7 @@ _FITTED = (
 
 
 def has_order(order: Order) -> Column:
+    """Whether a row of scores belongs to the model of that order."""
     return F.expr(" AND ".join(f"{name} = {value}" for name, value in order._asdict().items()))
 
 

@@ -139,6 +139,7 @@ def is_usable() -> Column:
 
 
 def usable_quotes(quotes: DataFrame) -> DataFrame:
+    """The ``typed_quotes`` that have a day and a non-zero price."""
     return typed_quotes(quotes).where(is_usable())
 
 

@@ -25,6 +25,8 @@ COUNTRY_TABLES = {
 }
 # The staging tables that describe the destination, and so attach by month alone.
 MONTH_TABLES = ("aircraft_monthly", "traffic_monthly", "hotel_monthly")
+# A spelling that is listed more often than this is crowded.
+MAX_PLAIN_ALIASES = 8
 
 
 def alias_pairs(aliases: DataFrame) -> DataFrame:
@@ -39,6 +41,16 @@ def standardize(frame: DataFrame, aliases: DataFrame) -> DataFrame:
     return joined.withColumn("country", F.col("standard_country")).drop("raw_country", "standard_country")
 
 
+def _has_crowded_spelling(aliases: DataFrame) -> bool:
+    listed = aliases.where(F.col("country").isNotNull()).groupBy(trimmed("country")).count()
+    return not listed.where(F.col("count") > MAX_PLAIN_ALIASES).isEmpty()
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    measures = rows.drop("country", "month").columns
+    return rows.groupBy("country", "month").agg(*(F.sum(name).alias(name) for name in measures))
+
+
 def build_mart(staged: Mapping[str, DataFrame], aliases: DataFrame) -> DataFrame:
     """Join the staging tables into a row per standard country and month with arrivals.
 
@@ -50,17 +62,20 @@ def build_mart(staged: Mapping[str, DataFrame], aliases: DataFrame) -> DataFrame
     stacked = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
         (staged[table].select("country", "month", measure) for table, measure in COUNTRY_TABLES.items()),
-    )
+    ).selectExpr("*", "int(gdp IS NOT NULL) AS n_gdp", "int(exchange_rate IS NOT NULL) AS n_rates")
+    # A spelling with many names would multiply all its rows, so then they are summed first.
+    spelled = _summed(stacked) if _has_crowded_spelling(aliases) else stacked
     panel = (
-        standardize(stacked, aliases)
-        .groupBy("country", "month")
-        .agg(
-            F.sum("visitor_arrivals").alias("visitor_arrivals"),
-            F.avg("gdp").alias("gdp"),
-            F.avg("exchange_rate").alias("exchange_rate"),
-            F.coalesce(F.sum("public_holiday_count"), F.lit(0)).alias("public_holiday_count"),
-        )
+        _summed(standardize(spelled, aliases))
         .where(F.col("visitor_arrivals").isNotNull())
+        .selectExpr(
+            "country",
+            "month",
+            "visitor_arrivals",
+            "try_divide(gdp, n_gdp) AS gdp",
+            "try_divide(exchange_rate, n_rates) AS exchange_rate",
+            "coalesce(public_holiday_count, 0) AS public_holiday_count",
+        )
     )
     mart = reduce(lambda rows, table: rows.join(staged[table], "month", "left"), MONTH_TABLES, panel)
     return mart.select("country", *mart.drop("country").columns)

@@ -33,6 +33,7 @@ def clean(panel: DataFrame) -> DataFrame:
 
 
 def with_log_arrivals(panel: DataFrame) -> DataFrame:
+    """The cleaned panel with ln(1 + arrivals), which is null unless they exceed -1."""
     return clean(panel).withColumn(LOG_ARRIVALS, F.log1p(ARRIVALS))
 
 
@@ -54,6 +55,7 @@ def usable_rows(panel: DataFrame) -> DataFrame:
 
 
 def country_series(frame: DataFrame) -> Series:
+    """Panel rows as one series per country."""
     return Series.of(frame, "country", ORDER)
 
 

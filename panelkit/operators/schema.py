@@ -13,6 +13,7 @@ from panelkit.functions.text import WHITE_SPACE, quoted
 
 
 def strip_column_names(frame: DataFrame) -> DataFrame:
+    """The frame without white space around its headers."""
     names = [name.strip(WHITE_SPACE) for name in frame.columns]
     return frame if names == frame.columns else frame.toDF(*names)
 
@@ -27,6 +28,7 @@ def first_present(frame: DataFrame, candidates: Sequence[str]) -> str:
 
 
 def require_columns(frame: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Return the frame, or fail naming the columns that it lacks."""
     missing = [name for name in names if name not in frame.columns]
     if missing:
         raise MissingColumnError(f"The columns {missing} are not among {frame.columns[:20]}")
@@ -52,6 +54,7 @@ def select_variant(
 
 
 def numeric_columns(frame: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
+    """The names of the columns that hold numbers, in their order."""
     excluded = set(exclude)
     return [f.name for f in frame.schema if isinstance(f.dataType, NumericType) and f.name not in excluded]
 

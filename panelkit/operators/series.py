@@ -26,6 +26,9 @@ LENGTH = "length"
 # With more long series than this, all series are treated as long instead of being told apart.
 MAX_LISTED_KEYS = 1000
 PIECES_PER_RANGE = 20
+# Pieces reach tasks by their hash, which is even only if each task gets several.
+PIECES_PER_TASK = 8
+MAX_BROADCAST_RANGES = 100_000
 
 
 def last_rows(frame: DataFrame, key: str, order: Sequence[str], count: int) -> DataFrame:
@@ -40,7 +43,9 @@ def last_rows(frame: DataFrame, key: str, order: Sequence[str], count: int) -> D
 def _number_by_ranges(frame: DataFrame, key: str, order: Sequence[str], n_ranges: int, few_keys: bool) -> DataFrame:
     """Add position and length without bringing a series together.
 
-    The range sort draws its boundaries from a sample, so it is stored before it is read twice.
+    A range sort leaves each series as a few runs of consecutive slots. Counting the runs tells how
+    far to shift each one's slots. The sort draws its boundaries from a sample, so it is stored
+    before it is read twice.
     """
     ordered = frame.repartitionByRange(n_ranges, key, *order).sortWithinPartitions(key, *order)
     slots = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
@@ -53,9 +58,9 @@ def _number_by_ranges(frame: DataFrame, key: str, order: Sequence[str], n_ranges
         .withColumns({"_shift": earlier + 1 - F.col("first"), LENGTH: F.sum("count").over(series)})
         .drop("count", "first")
     )
-    # There are at most as many runs as ranges and keys together.
     same_run = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_in_range"))
-    joined = slotted.join(F.broadcast(runs) if few_keys else runs, same_run)
+    # There are at most as many runs as ranges and keys together.
+    joined = slotted.join(F.broadcast(runs) if few_keys and n_ranges <= MAX_BROADCAST_RANGES else runs, same_run)
     return joined.select(*frame.columns, (F.col("_slot") + F.col("_shift")).alias(POSITION), LENGTH)
 
 
@@ -64,25 +69,26 @@ class Series:
     """Rows that form one series per ``key`` when sorted by ``order``.
 
     Of all ``rows``, ``short`` holds the series that one task may take whole; ``long``, if any,
-    the others, already numbered.
+    the others, already numbered and to be cut into pieces of ``piece_rows``. Work on either is
+    divided among ``tasks``.
     """
 
     key: str
     order: Sequence[str]
     rows: DataFrame
     short: DataFrame
+    tasks: int
     long: DataFrame | None = None
-    is_single: bool = False
+    piece_rows: int = 0
 
     @classmethod
     def of(cls, frame: DataFrame, key: str, order: Sequence[str]) -> Series:
         """Series of any length. This runs a job that counts the rows per key."""
-        spark = frame.sparkSession
-        limit = group_limit(spark)
+        limit, tasks = group_limit(frame.sparkSession), task_count(frame)
         too_long = frame.groupBy(key).count().where(F.col("count") > limit)
         listed = too_long.orderBy(F.desc("count")).limit(MAX_LISTED_KEYS + 1).collect()
         if not listed:
-            return cls(key, order, frame, frame)
+            return cls(key, order, frame, frame, tasks)
         few_keys = len(listed) <= MAX_LISTED_KEYS
         if few_keys:
             keys = [row[key] for row in listed]
@@ -90,33 +96,37 @@ class Series:
             n_rows = sum(row["count"] for row in listed)
         else:
             is_long, n_rows = F.lit(True), frame.count()
-        n_ranges = max(task_count(spark), n_rows // (limit * PIECES_PER_RANGE))
+        n_ranges = max(tasks, n_rows // (limit * PIECES_PER_RANGE))
         long = _number_by_ranges(frame.where(is_long), key, order, n_ranges, few_keys)
-        return cls(key, order, frame, frame.where(~is_long), long)
+        piece_rows = min(limit, max(limit, n_rows // tasks) // PIECES_PER_TASK + 1)
+        return cls(key, order, frame, frame.where(~is_long), tasks, long, piece_rows)
 
     @classmethod
     def single(cls, frame: DataFrame, key: str) -> Series:
         """One series with at most one row per month, whose length the calendar bounds."""
-        return cls(key, ["month"], frame, frame, is_single=True)
+        return cls(key, ["month"], frame, frame, tasks=1)
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(self.key).orderBy(*self.order)
 
+    def _short_by_key(self) -> DataFrame:
+        return self.short.repartition(self.tasks, self.key)
+
     def _short_numbered(self) -> DataFrame:
         whole = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return self.short.withColumns(
+        return self._short_by_key().withColumns(
             {POSITION: F.row_number().over(self._window()).cast("bigint"), LENGTH: F.count(F.lit(1)).over(whole)}
         )
 
     def _pieces(self, long: DataFrame, look_back: int | Column) -> DataFrame:
         """Put each row in its own ``_piece``, and as ``_borrowed`` in the later ones that need it."""
-        size = group_limit(long.sparkSession)
-        own = F.expr(f"({POSITION} - 1) DIV {size}")
+        own = F.expr(f"({POSITION} - 1) DIV {self.piece_rows}")
         furthest = F.least(F.col(POSITION) + look_back, F.col(LENGTH))
-        spread = long.withColumn("_piece", F.explode(F.sequence(own, F.floor((furthest - 1) / size))))
-        return spread.withColumn("_borrowed", F.col("_piece") != own)
+        spread = long.withColumn("_piece", F.explode(F.sequence(own, F.floor((furthest - 1) / self.piece_rows))))
+        return spread.withColumn("_borrowed", F.col("_piece") != own).repartition(self.tasks, self.key, "_piece")
 
     def last_rows(self, count: int) -> DataFrame:
+        """The last ``count`` rows of each series."""
         return last_rows(self.rows, self.key, self.order, count).drop("from_end")
 
     def numbered(self) -> DataFrame:
@@ -128,7 +138,7 @@ class Series:
         self, derive: Callable[[DataFrame, WindowSpec], DataFrame], look_back: int, numbered: bool = False
     ) -> DataFrame:
         """Let ``derive`` add columns over each series' window, reaching at most ``look_back`` rows back."""
-        short = derive(self._short_numbered() if numbered else self.short, self._window())
+        short = derive(self._short_numbered() if numbered else self._short_by_key(), self._window())
         if self.long is None:
             return short
         window = Window.partitionBy(self.key, "_piece").orderBy(POSITION)
@@ -155,7 +165,6 @@ class Series:
         """
         key = self.key
         result = keyed_schema(self.rows, [key], schema)
-        tasks = 1 if self.is_single else task_count(self.rows.sparkSession)
 
         def concluded(rows: list[dict], sums: list[np.ndarray], lengths: list[int]) -> Iterable[dict]:
             for row, results in zip(rows, conclude(sums, lengths)):
@@ -167,8 +176,7 @@ class Series:
 
         ordered = F.sort_array(F.collect_list(F.struct(*self.order, value)))[value]
         whole = (
-            self.short.select(key, *self.order, value)
-            .repartition(tasks, key)
+            self._short_by_key()
             .groupBy(key)
             .agg(ordered.alias("values"))
             .where(F.size("values") >= max(min_length, hold_out + 1))
@@ -184,7 +192,7 @@ class Series:
 
         kept = self.long.where((F.col(LENGTH) >= min_length) & (F.col(POSITION) <= F.col(LENGTH) - hold_out))
         summed = self._summed(kept.withColumn(LENGTH, F.col(LENGTH) - hold_out), value, summarize, look_back)
-        return fitted.unionByName(map_rows(summed.repartition(tasks, key), fit_summed, result))
+        return fitted.unionByName(map_rows(summed.repartition(self.tasks, key), fit_summed, result))
 
     def _summed(
         self, long: DataFrame, value: str, summarize: Callable[[Piece], np.ndarray], look_back: int | Column
@@ -194,7 +202,6 @@ class Series:
         least = long.groupBy(F.col(key).alias("_key")).agg(F.min(value).alias("least"))
         pieces = (
             self._pieces(long.select(key, POSITION, LENGTH, value), look_back)
-            .repartition(task_count(long.sparkSession), key, "_piece")
             .groupBy(key, "_piece", LENGTH)
             .agg(
                 F.sort_array(F.collect_list(F.struct(POSITION, value)))[value].alias("values"),

@@ -6,7 +6,7 @@ be repeated safely. The jobs use them to load a source in two batches, split at
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,10 @@ from panelkit.sources.merging import adding, merge, touched_rows
 from panelkit.sources.tables import Batch, Layer, Output, Table
 
 CUTOFF = datetime(2025, 1, 1)
+MONTHLY_MEANS = "fx_monthly_means"
 MONTH_KEY = ["ticker", "month"]
+# The name of the batches that are numbered by the microsecond of their last fetch.
+FETCHES = "fetches"
 
 
 def _fetches(spark: SparkSession, source: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
@@ -56,36 +59,49 @@ def _with_means(sums: DataFrame) -> DataFrame:
     return adding(MONTH_KEY, ["price_sum", "n_quotes"])(sums).withColumn("mean", F.col("price_sum") / F.col("n_quotes"))
 
 
-def add_to_monthly_means(staging: Layer, quotes: DataFrame, batch: Batch) -> DataFrame:
-    """Add a batch to the stored monthly means, and return what it changed.
+def _unseen(means: Table, quotes: DataFrame) -> tuple[DataFrame, Batch | None]:
+    """The quotes fetched after all that went into the means, and, if any, a batch numbered by their last fetch."""
+    if (seen := means.last_batch(FETCHES)) is not None:
+        quotes = quotes.where(F.col("fetched_at") > local_time(datetime.min + seen * timedelta.resolution))
+    (last,) = quotes.agg(F.max("fetched_at")).first()
+    return quotes, Batch(FETCHES, (last - datetime.min) // timedelta.resolution) if last else None
 
-    Sums aren't safe to add twice, so the table remembers its batches. The changes are stored
-    before the means are, and a repeated batch returns them as they were.
+
+def _mean_changes(sums: DataFrame, stored: DataFrame) -> DataFrame:
+    old = stored.selectExpr(*MONTH_KEY, "price_sum AS old_sum", "n_quotes AS old_count", "mean AS old_mean")
+    n_quotes = "n_quotes + coalesce(old_count, 0)"
+    return sums.join(old, MONTH_KEY, "left").selectExpr(
+        *MONTH_KEY,
+        "IF(old_count IS NULL, 'insert', 'update') AS action",
+        "old_mean",
+        f"(price_sum + coalesce(old_sum, 0)) / ({n_quotes}) AS new_mean",
+        f"{n_quotes} AS n_quotes",
+    )
+
+
+def add_to_monthly_means(staging: Layer, quotes: DataFrame) -> DataFrame:
+    """Add the newly fetched of the quotes to the stored monthly means, and return what the last batch changed.
+
+    Sums aren't safe to add twice, so the table remembers the time of its last fetch. The changes
+    are stored before the means are, and a repeated batch returns them as they were.
     """
-    means, changes = staging.table("fx_monthly_means"), staging.table("fx_monthly_mean_changes")
-    part, year = f"{batch.name}-{batch.number}", F.year("month")
-    if not means.has_batch(batch):
-        sums = materialize(_monthly_sums(quotes))
-        stored = touched_rows(means, sums, year) if means.exists() else _with_means(sums.limit(0))
-        old = stored.selectExpr(*MONTH_KEY, "price_sum AS old_sum", "n_quotes AS old_count", "mean AS old_mean")
-        n_quotes = "n_quotes + coalesce(old_count, 0)"
-        changed = sums.join(old, MONTH_KEY, "left").selectExpr(
-            *MONTH_KEY,
-            "IF(old_count IS NULL, 'insert', 'update') AS action",
-            "old_mean",
-            f"(price_sum + coalesce(old_sum, 0)) / ({n_quotes}) AS new_mean",
-            f"{n_quotes} AS n_quotes",
-        )
+    means, changes, year = staging.table(MONTHLY_MEANS), staging.table("fx_monthly_mean_changes"), F.year("month")
+    quotes, batch = _unseen(means, quotes)
+    sums = _monthly_sums(quotes)
+    nothing = _with_means(sums.limit(0))
+    if batch:
+        sums = materialize(sums)
+        stored = touched_rows(means, sums, year) if means.exists() else nothing
         drafts = concurrently(
             staging.spark,
             {
-                "changes": lambda: changes.draft(Output(changed)),
+                "changes": lambda: changes.draft(Output(_mean_changes(sums, stored))),
                 "means": lambda: means.draft_parts(_with_means(sums.unionByName(stored.drop("mean"))), year),
             },
         )
-        changes.publish_part(part, drafts["changes"])
+        changes.publish_part(batch.number, drafts["changes"])
         means.publish_parts(drafts["means"], batch)
-    return changes.read([part])
+    return changes.read([means.last_batch(FETCHES)]) if changes.exists() else _mean_changes(sums, nothing)
 
 
 def refresh_fx_monthly(
@@ -94,26 +110,30 @@ def refresh_fx_monthly(
     """Store the monthly means of the earlier fetches, add the later ones, and return the changes.
 
     A row per ticker and month that the later fetches touch, with its mean before and after.
+    Run again with the same ``out``, it adds only what has been fetched since.
     """
     staging = layer(spark, out, "staging")
     earlier, later = _fetches(spark, source, cutoff)
-    first_load = Batch(f"fetched-before-{cutoff:%Y%m%dT%H%M%S}")
-    merge(staging.table("fx_monthly_means"), _monthly_sums(earlier), F.year("month"), _with_means, first_load)
-    return add_to_monthly_means(staging, later, Batch(f"fetched-from-{cutoff:%Y%m%dT%H%M%S}"))
+    means = staging.table(MONTHLY_MEANS)
+    earlier, first_load = _unseen(means, earlier)
+    if first_load:
+        merge(means, _monthly_sums(earlier), F.year("month"), _with_means, first_load)
+    return add_to_monthly_means(staging, later)
 
 
 def append_features(table: Table, rows: DataFrame) -> None:
     """Add the features of the rows that the table lacks, as a new part; stored rows stay as they are.
 
     With each part, the last rows of every country are kept, so the next batch needn't search the
-    table for them. They are published first, and count only once the part of their number exists.
+    table for them. They are published first, in two places by turns, so that after a stop
+    those of the table's last part are still there.
     """
     histories = Table(table.spark, f"{table.path}/_history")
     part = len(table.version().parts) if table.exists() else 0
     if part == 0:
         featured, known = features.panel_features(rows), rows
     else:
-        history = histories.read([part - 1])
+        history = histories.read([(part - 1) % 2])
         joined = materialize(features.after_history(history, features.unstored_rows(rows, table.read())))
         featured = features.panel_features(joined).where("is_new").drop("is_new")
         known = history.unionByName(joined.where("is_new").drop("is_new"))
@@ -125,7 +145,7 @@ def append_features(table: Table, rows: DataFrame) -> None:
         },
     )
     if part == 0 or drafts["features"].measures["n_rows"]:
-        histories.publish_part(part, drafts["history"])
+        histories.publish_part(part % 2, drafts["history"])
         table.publish_part(part, drafts["features"])
 
 

@@ -8,6 +8,10 @@ SELECT ticker, day AS quote_date, price AS adj_close, fetched_at FROM ({USABLE_Q
 QUALIFY row_number() OVER (PARTITION BY ticker, day ORDER BY fetched_at DESC, price DESC) = 1
 """
 
+MONTHLY_MEANS = f"""
+SELECT ticker, {month_of("day")} AS month, count(*) AS n_quotes, avg(price) AS mean FROM ({USABLE_QUOTES}) GROUP BY ALL
+"""
+
 MONTHLY_MEAN_CHANGES = f"""
 SELECT ticker, {month_of("day")} AS month, CASE WHEN bool_or(earlier) THEN 'update' ELSE 'insert' END AS action,
     avg(price) FILTER (WHERE earlier) AS old_mean, avg(price) AS new_mean, count(*) AS n_quotes

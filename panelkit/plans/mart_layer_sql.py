@@ -12,6 +12,7 @@ FROM country_aliases WHERE country IS NOT NULL AND {trim("country_mapping")} <>
 
 
 def mart_of(staged: Mapping[str, str]) -> str:
+    """The mart, from a query for each staging table."""
     def per_country(table: str, aggregate: str) -> str:
         return f"""(
             SELECT standard_country AS country, month, {aggregate} AS figure

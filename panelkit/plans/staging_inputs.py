@@ -105,6 +105,7 @@ class RawTables:
         return conform(getattr(self, table)(), staging.SCHEMAS[table])
 
     def all_staged(self, *tables: str) -> dict[str, DataFrame]:
+        """Several tables as ``staged``, planned side by side since each first reads its inputs' headers."""
         return concurrently(self.spark, {table: partial(self.staged, table) for table in tables})
 
 

@@ -15,6 +15,7 @@ def layer(spark: SparkSession, out: str | None, name: str) -> Layer:
 
 
 def read_panel(spark: SparkSession, source: str) -> DataFrame:
+    """The input of all analyses: row_id, country, month and the eight measures."""
     return read_table(spark, source, "panel_snapshot")
 
 

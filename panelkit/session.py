@@ -24,6 +24,8 @@ DEFAULT_GROUP_LIMIT = 50_000
 MAX_CONCURRENT_JOBS = 8
 # Parquet's usual row group, which is the least that a task can read.
 ROW_GROUP_BYTES = 128 * 2**20
+# With less input than this, starting a Python task takes longer than its work.
+LEAST_BYTES_PER_TASK = 2**19
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -47,12 +49,19 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of partitions for work that is heavy in computation but light in bytes.
+def _estimated_bytes(frame: DataFrame) -> int:
+    return frame._jdf.queryExecution().analyzed().stats().sizeInBytes()
+
+
+def task_count(frame: DataFrame) -> int:
+    """The number of partitions for work on ``frame`` that is heavy in computation but light in bytes.
 
     Adaptive execution sizes partitions by bytes and would merge such work into a few tasks.
     """
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spark = frame.sparkSession
+    worthwhile = _estimated_bytes(frame) // LEAST_BYTES_PER_TASK
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(configured, worthwhile))
 
 
 def spread(table: DataFrame, bytes_per_task: int = ROW_GROUP_BYTES) -> DataFrame:
@@ -61,8 +70,7 @@ def spread(table: DataFrame, bytes_per_task: int = ROW_GROUP_BYTES) -> DataFrame
     This pays for rows that each cause much work. Larger tables are not shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    size = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return table.repartition(cores) if size < cores * bytes_per_task else table
+    return table.repartition(cores) if _estimated_bytes(table) < cores * bytes_per_task else table
 
 
 def shared_folder(spark: SparkSession) -> str:

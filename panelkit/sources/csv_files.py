@@ -36,6 +36,7 @@ MAX_COLUMNS = 2000
 
 
 def csv_files(lake: DataFrame, folder: str = "") -> DataFrame:
+    """The lake's CSV files at any depth under ``folder``."""
     return lake.where(F.col("path").startswith(folder) & F.col("path").endswith(".csv"))
 
 

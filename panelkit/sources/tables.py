@@ -9,8 +9,8 @@ DataFrame read earlier stays valid; ``Table.unused_folders`` says what may be ex
 from __future__ import annotations
 
 import json
-import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -37,7 +37,7 @@ WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 # A null marker that no text equals keeps a quoted empty text apart from an absent value.
 READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "nullValue": "\0"}}
 
-_VERSION_FILE = re.compile(r"version-(\d+)\.json")
+_VERSION_FILE = "version-{}.json"
 # The characters that Spark writes as %XX in the name of a partition's folder.
 _ESCAPED = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
 _PART = "part"
@@ -95,20 +95,35 @@ class Table:
         self.path = self.folder.path
 
     def _latest(self) -> tuple[int, Version | None]:
-        number = max((int(m[1]) for m in map(_VERSION_FILE.fullmatch, self.folder.names()) if m), default=0)
+        """Versions are numbered without gaps, so the last of a stream's thousands is found without listing them."""
+
+        def absent(number: int) -> bool:
+            return not self.folder.has(_VERSION_FILE.format(number))
+
+        beyond = 1
+        while not absent(beyond):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, lo=beyond // 2, key=absent)
         if number == 0:
             return 0, None
-        return number, Version(**json.loads(self.folder.read_text(f"version-{number}.json")))
+        return number, Version(**json.loads(self.folder.read_text(_VERSION_FILE.format(number))))
 
     def version(self) -> Version | None:
+        """The latest version, or None if nothing has been published."""
         return self._latest()[1]
 
     def exists(self) -> bool:
         return self.version() is not None
 
-    def has_batch(self, batch: Batch) -> bool:
+    def last_batch(self, name: str) -> int | None:
+        """The number of the last batch of that name that went into the table."""
         version = self.version()
-        return version is not None and version.batches.get(batch.name, -1) >= batch.number
+        return version.batches.get(name) if version else None
+
+    def has_batch(self, batch: Batch) -> bool:
+        """Whether the batch, or a later one of its name, has gone into the table."""
+        last = self.last_batch(batch.name)
+        return last is not None and last >= batch.number
 
     def data_paths(self) -> list[str]:
         """Where the current rows lie, for tools that read the files directly."""
@@ -134,23 +149,18 @@ class Table:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         return version
 
-    def _scan(self, folders: list[str], file_format: str, schema: dict, nested: bool = False) -> DataFrame:
-        declared = StructType.fromJson(schema).toNullable()
-        if not folders:
-            return small_frame(self.spark, [], declared)
-        reader = self.spark.read.format(file_format).schema(declared).options(**READ_OPTIONS[file_format])
-        rows = reader.option("recursiveFileLookup", nested).load([f"{self.path}/{name}" for name in folders])
-        return rows if rows.columns == declared.names else rows.select(*map(quoted, declared.names))
-
     def read(self, parts: Iterable[object] | None = None) -> DataFrame:
         """The current rows, or only those of the named parts."""
         version = self._current()
+        declared = StructType.fromJson(version.schema).toNullable()
         names = version.parts if parts is None else {str(part) for part in parts} & set(version.parts)
-        folders = sorted(version.parts[name] for name in names)
-        return self._scan(folders, version.format, version.schema, nested=_WHOLE not in version.parts)
-
-    def read_draft(self, draft: Draft) -> DataFrame:
-        return self._scan([draft.folder], draft.format, draft.schema)
+        if not names:
+            return small_frame(self.spark, [], declared)
+        reader = self.spark.read.format(version.format).schema(declared).options(**READ_OPTIONS[version.format])
+        # Only in a table that was written whole do the names of subfolders stand for a column.
+        reader = reader.option("recursiveFileLookup", _WHOLE not in version.parts)
+        rows = reader.load(sorted(f"{self.path}/{version.parts[name]}" for name in names))
+        return rows if rows.columns == declared.names else rows.select(*map(quoted, declared.names))
 
     def draft(self, output: Output) -> Draft:
         """Write the rows beside the table without changing it."""
@@ -171,7 +181,7 @@ class Table:
         kept = last if keep and last else Version(draft.format, draft.schema, {})
         applied = {batch.name: batch.number} if batch else {}
         version = replace(kept, parts=kept.parts | parts, batches=kept.batches | applied)
-        self.folder.write_new(f"version-{number + 1}.json", json.dumps(asdict(version)))
+        self.folder.write_new(_VERSION_FILE.format(number + 1), json.dumps(asdict(version)))
 
     def publish(self, draft: Draft, batch: Batch | None = None) -> None:
         """Make the draft the table's only content."""
@@ -210,6 +220,7 @@ class Layer:
         return Table(self.spark, f"{self.folder.path}/{name}")
 
     def table_names(self) -> list[str]:
+        """The tables that have been published here."""
         return [name for name in self.folder.names() if self.table(name).exists()]
 
     def read(self, name: str) -> DataFrame:
@@ -230,6 +241,7 @@ class Layer:
         return concurrently(self.spark, {name: partial(draft, name) for name in outputs})
 
     def publish_all(self, drafts: Mapping[str, Draft], batch: Batch | None = None) -> None:
+        """Make each draft the content of its table, in the order given."""
         for name, draft in drafts.items():
             self.table(name).publish(draft, batch)
 

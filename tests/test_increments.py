@@ -1,18 +1,20 @@
 """Batches and streams: any split, any order, repeated or stopped, must end like one full run."""
 
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelkit.plans import feature_tables_sql, increments, increments_sql, staging_layer_sql
-from panelkit.plans.sql_terms import USABLE_QUOTES, month_of
 from panelkit.plans.workspace import layer, read_panel
 from panelkit.sources.inputs import read_table
 from panelkit.streaming import jobs, jobs_sql
+from tests.awkward_tables import EARLY, LATE, save
 from tests.compare import assert_matches_sql
 
 STREAMS = {
@@ -45,11 +47,19 @@ def test_monthly_means_count_a_batch_once(spark, source, out, stop_at):
         assert_matches_sql(
             increments.refresh_fx_monthly(spark, source, out), source, increments_sql.MONTHLY_MEAN_CHANGES
         )
-    rebuilt = f"""
-        SELECT ticker, {month_of("day")} AS month, count(*) AS n_quotes, avg(price) AS mean
-        FROM ({USABLE_QUOTES}) GROUP BY ALL
-    """
-    assert_matches_sql(layer(spark, out, "staging").read("fx_monthly_means").drop("price_sum"), source, rebuilt)
+    means = layer(spark, out, "staging").read("fx_monthly_means")
+    assert_matches_sql(means.drop("price_sum"), source, increments_sql.MONTHLY_MEANS)
+
+
+def test_monthly_means_follow_a_growing_source_whatever_the_cutoff(spark, awkward, tmp_path, out):
+    quotes = pq.read_table(f"{awkward}/fx_quotes.parquet")
+    for arrived in (quotes.slice(0, 0), quotes.filter(pc.field("fetched_at") == EARLY)):
+        changes = increments.refresh_fx_monthly(spark, save(tmp_path, fx_quotes=arrived), out)
+        assert_matches_sql(changes, str(tmp_path), increments_sql.MONTHLY_MEAN_CHANGES)
+    for cutoff in (LATE, EARLY, datetime(2030, 1, 1)):
+        increments.refresh_fx_monthly(spark, awkward, out, cutoff)
+        means = layer(spark, out, "staging").read("fx_monthly_means")
+        assert_matches_sql(means.drop("price_sum"), awkward, increments_sql.MONTHLY_MEANS)
 
 
 def test_appended_features_equal_a_rebuild(spark, awkward, out, stop_at):

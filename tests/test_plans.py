@@ -39,6 +39,14 @@ def test_mart_needs_no_python_and_no_cross_join(spark, sample, plan):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", text)
 
 
+@pytest.mark.parametrize(("n_names", "shuffles"), [(2, 1), (100, 2)])
+def test_mart_sums_a_crowded_spelling_before_multiplying_it(spark, awkward, plan, n_names, shuffles):
+    aliases = spark.range(n_names).selectExpr("'Alpha' AS country", "string(id) AS country_mapping")
+    text = plan(mart.build_mart(RawTables(spark, awkward).all_staged(*mart_layer.MART_INPUTS), aliases))
+    # One more shuffle by these keys counts the holidays.
+    assert len(re.findall(r"hashpartitioning\(country#\d+, month#\d+", text)) == shuffles + 1
+
+
 def test_sheet_is_filtered_by_label_before_its_cells_are_unfolded(spark, sample, plan):
     text = plan(RawTables(spark, sample).staged("total_visitor_arrivals_monthly"))
     assert text.index("Total International") < text.index("posexplode")

@@ -104,6 +104,12 @@ def test_mart_sums_counts_and_averages_levels(spark, awkward):
     assert_rows(february, [(20.0, None, 0, None, traffic, None, None) for traffic in (300.0, 301.0)])
 
 
+def test_spelling_with_many_names_gives_each_its_figures(spark, editable):
+    names = [("Alpha", f"Name {i}") for i in range(20)]
+    save(editable, country_aliases=table("country country_mapping", [*names, ("ALPHA isles", "Name 0")]))
+    assert_matches_sql(mart_layer.build_feature_mart(spark, editable), editable, mart_layer_sql.FEATURE_MART)
+
+
 def test_empty_input_keeps_the_last_table_and_stops_later_layers(spark, editable, out):
     expected = tuples(mart_layer.run_raw_to_features(spark, editable, out))
     before = {name: paths(spark, out, name) for name in ("staging", "mart", "features")}

@@ -43,6 +43,14 @@ def test_a_version_is_never_overwritten(spark, table):
         table.folder.write_new("version-1.json", "{}")
 
 
+def test_the_last_of_many_versions_counts(spark, table):
+    draft = table.draft(Output(spark.range(1)))
+    assert table.last_batch("feed") is None
+    for number in range(20):
+        table.publish(draft, Batch("feed", number))
+        assert table.last_batch("feed") == number
+
+
 def test_csv_returns_any_text_unchanged(spark, table):
     texts = ["", " ", None, "NA", "null", " padded\t", 'a,"b"', "a\nb", "a\r\nb", "a\rb"]
     texts += ["back\\", "#", "text", "灯", '""']
