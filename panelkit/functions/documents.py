@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,18 +43,19 @@ def with_json(frame: DataFrame, text: str, name: str) -> DataFrame:
     return parsed.withColumn(name, F.when(whole, F.try_variant_get("marked", "$.items[0]", "variant"))).drop("marked")
 
 
-def with_json_list(frame: DataFrame, text: str, member: str, name: str) -> DataFrame:
-    """Add the elements of a strict JSON list as structs with the one text ``member``.
+def with_json_list(frame: DataFrame, text: str, members: Mapping[str, str], name: str) -> DataFrame:
+    """Add the elements of a strict JSON list as structs of the ``members`` by type, of which the first is text.
 
     An element that is no object is null, and so is the whole where the text is no valid list.
-    ``from_json`` skips the other members and is thrice as fast as building a variant, but it
+    ``from_json`` skips the other members and is about twice as fast as building a variant, but it
     gives up at an odd element. Only the documents that it refuses are read as variants.
     """
-    marked, lists = _with_end_mark(text, [{member: _END_MARK}]), f"array<array<struct<{quoted(member)}:string>>>"
+    first, fields = next(iter(members)), ", ".join(f"{quoted(member)}:{kind}" for member, kind in members.items())
+    marked, lists = _with_end_mark(text, [{first: _END_MARK}]), f"array<array<struct<{fields}>>>"
     tried = with_computed(frame, marked=F.from_json(marked, f"items {lists}, refused string", _STRICT_JSON))
     again = F.try_variant_get(_variant(frame, marked), "$.items", lists)
     items = F.when(F.col("marked.refused").isNull(), F.col("marked.items")).otherwise(again)
-    whole = F.get(F.get("marked", 1), 0)[member] == _END_MARK
+    whole = F.get(F.get("marked", 1), 0)[first] == _END_MARK
     return with_computed(tried, marked=items).withColumn(name, F.when(whole, F.get("marked", 0))).drop("marked")
 
 

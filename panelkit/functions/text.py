@@ -71,6 +71,12 @@ def is_set(flag: Column | str) -> Column:
     return F.coalesce(F.lower(as_column(flag).cast("string")).isin(*TRUE_WORDS), F.lit(False))
 
 
+def folder_name(column: Column | str) -> Column:
+    """The text if every file system takes it as a name, and else its SHA-256 digest."""
+    text = as_column(column)
+    return F.when(text.rlike(r"\A[a-z0-9_]{1,63}\z"), text).otherwise(F.sha2(text, 256))
+
+
 def file_stem(path: Column | str, suffix: str) -> Column:
     """The last piece of a path without ``suffix``."""
     return F.regexp_extract(path, rf"([^/]*)\Q{suffix}\E\z", 1)

@@ -20,7 +20,7 @@ def summarize(piece: Piece) -> np.ndarray:
     if len(changes) == 0:
         return np.zeros(3 * (MAX_LAG + 1))
     # Any shift gives the same result. The mean loses no digits, but only a whole series knows it.
-    if len(piece.values) - piece.borrowed == piece.length:
+    if piece.is_whole():
         changes = changes - changes.mean()
     own = 1.0 * (np.arange(len(changes)) + PERIOD >= piece.borrowed)
 

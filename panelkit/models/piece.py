@@ -11,19 +11,22 @@ class Piece(NamedTuple):
     """Consecutive ``values`` of a series of ``length`` values, starting at its index ``start``.
 
     The first ``borrowed`` values belong to the piece before and are there only to be looked
-    back at. ``least`` is the whole series' minimum. A short series is a single piece.
+    back at. A short series is a single piece.
     """
 
     values: np.ndarray
     start: int
     borrowed: int
     length: int
-    least: float
 
     @classmethod
     def whole(cls, values: np.ndarray) -> Piece:
         """A series as its own only piece."""
-        return cls(values, 0, 0, len(values), float(values.min()))
+        return cls(values, 0, 0, len(values))
+
+    def is_whole(self) -> bool:
+        """Whether no other piece owns any of the series."""
+        return len(self.values) - self.borrowed == self.length
 
     def excerpt(self, start: int, stop: int) -> np.ndarray:
         """The series from ``start`` to ``stop`` with zeros where other pieces own the values.

@@ -51,7 +51,8 @@ def _products(x: np.ndarray, lags: int) -> np.ndarray:
 
 def summarize(piece: Piece) -> np.ndarray:
     """For each tested series its inner products at the largest lag, then the first values."""
-    shifted = piece._replace(values=piece.values - piece.least)
+    # Any shift gives the same result. The mean loses no digits, but only a whole series knows it.
+    shifted = piece._replace(values=piece.values - piece.values.mean()) if piece.is_whole() else piece
     sums = []
     for differenced in range(len(SERIES)):
         lags = max_lag(piece.length - differenced)

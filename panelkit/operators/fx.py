@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.calendar import month_start
 from panelkit.functions.evaluation import with_computed
-from panelkit.functions.text import is_set, normalized_code, to_iso_date, to_number, trimmed
+from panelkit.functions.text import folder_name, is_set, normalized_code, to_iso_date, to_number, trimmed
 from panelkit.operators.joins import SALT, salt_crowded_keys
 from panelkit.operators.schema import select_variant
 from panelkit.session import group_limit
@@ -95,8 +95,9 @@ def _in_history_span(quotes: DataFrame) -> DataFrame:
 
 
 def histories(quotes: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Each dataset's quotes as delivered, under the headers of a price file."""
-    named = _in_history_span(quotes).join(datasets.select("ticker", "dataset_name"), "ticker")
+    """Each dataset's quotes as delivered, under the headers of a price file, and its name as a folder's."""
+    folders = datasets.select("ticker", folder_name("dataset_name").alias("dataset_name"))
+    named = _in_history_span(quotes).join(folders, "ticker")
     return named.selectExpr("day AS Date", "adj_close AS `Adj Close`", "volume AS Volume", "dataset_name")
 
 

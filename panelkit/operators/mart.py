@@ -100,14 +100,18 @@ def unmapped(sources: Mapping[str, DataFrame], aliases: DataFrame) -> DataFrame:
     return spans.join(alias_pairs(aliases), F.col("country") == F.col("raw_country"), "left_anti")
 
 
-def fanout(arrivals: DataFrame, traffic: DataFrame, hotel: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The months in which repeated traffic or hotel rows repeat every country in the mart."""
+def repeated_months(traffic: DataFrame, hotel: DataFrame) -> DataFrame:
+    """The months with several traffic or several hotel rows, and the numbers of both."""
     marks = traffic.select("month", F.lit(True).alias("is_traffic")).union(hotel.select("month", F.lit(False)))
-    repeated = (
+    return (
         marks.groupBy("month")
         .agg(F.count_if("is_traffic").alias("n_traffic_rows"), F.count_if(~F.col("is_traffic")).alias("n_hotel_rows"))
         .where("n_traffic_rows > 1 OR n_hotel_rows > 1")
     )
+
+
+def fanout(arrivals: DataFrame, aliases: DataFrame, repeated: DataFrame) -> DataFrame:
+    """For each of the ``repeated_months``, how many countries the mart has in it and how many rows."""
     # One row per calendar month at most, so it can be broadcast to cut the arrivals before any shuffle.
     spelled = arrivals.select("country", "month").join(F.broadcast(repeated), "month").distinct()
     return (

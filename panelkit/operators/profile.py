@@ -112,9 +112,12 @@ def top_countries(panel: DataFrame, count: int = TOP_COUNTRIES) -> DataFrame:
 
 
 def top_country_rows(panel: DataFrame, count: int = TREND_COUNTRIES) -> DataFrame:
-    """Every row of the ``count`` largest countries."""
-    top = F.broadcast(top_countries(panel, count).drop(ARRIVALS))
-    return panel.join(top, "country").select("row_id", "country", "position", "month", finite(ARRIVALS).alias(ARRIVALS))
+    """Every row of the ``count`` largest countries. Their names are fetched, so that the scan can skip the others."""
+    names = [row.country for row in top_countries(panel, count).orderBy("position").collect()]
+    position = F.array_position(F.lit(names).cast("array<string>"), F.col("country")).cast("int")
+    return panel.where(F.col("country").isin(names)).select(
+        "row_id", "country", position.alias("position"), "month", finite(ARRIVALS).alias(ARRIVALS)
+    )
 
 
 def seasonal_means(panel: DataFrame) -> DataFrame:

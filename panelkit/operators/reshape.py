@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,12 @@ def month_cells(sheet: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
     )
 
 
+def only_months(sheet: DataFrame, months: Collection[date]) -> DataFrame:
+    """The sheet without the columns of other months."""
+    kept = {None, *months}
+    return sheet.selectExpr(*(quoted(name) for name in sheet.columns if month_of_header(name) in kept))
+
+
 def positional_years(sheet: DataFrame, keep: Sequence[str | Column], first_year: int, last_year: int) -> DataFrame:
     """One row per cell of a sheet loaded without its header: ``keep``, ``year`` and ``value``.
 

@@ -8,6 +8,7 @@ it as the computation looks back. Both ways give the same rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -25,9 +26,9 @@ LENGTH = "length"
 
 # With more long series than this, all series are treated as long instead of being told apart.
 MAX_LISTED_KEYS = 1000
-PIECES_PER_RANGE = 20
-# Pieces reach tasks by their hash, which is even only if each task gets several.
-PIECES_PER_TASK = 8
+# A piece is a fraction of the largest group, as a task holds many and they are dealt out by hash.
+PIECES_PER_GROUP = 4
+PIECES_PER_RANGE = 80
 MAX_BROADCAST_RANGES = 100_000
 
 
@@ -96,9 +97,9 @@ class Series:
             n_rows = sum(row["count"] for row in listed)
         else:
             is_long, n_rows = F.lit(True), frame.count()
-        n_ranges = max(tasks, n_rows // (limit * PIECES_PER_RANGE))
+        piece_rows = math.ceil(limit / PIECES_PER_GROUP)
+        n_ranges = max(tasks, n_rows // (piece_rows * PIECES_PER_RANGE))
         long = _number_by_ranges(frame.where(is_long), key, order, n_ranges, few_keys)
-        piece_rows = min(limit, max(limit, n_rows // tasks) // PIECES_PER_TASK + 1)
         return cls(key, order, frame, frame.where(~is_long), tasks, long, piece_rows)
 
     @classmethod
@@ -199,7 +200,6 @@ class Series:
     ) -> DataFrame:
         """The key, length and ``sums`` of each long series."""
         key = self.key
-        least = long.groupBy(F.col(key).alias("_key")).agg(F.min(value).alias("least"))
         pieces = (
             self._pieces(long.select(key, POSITION, LENGTH, value), look_back)
             .groupBy(key, "_piece", LENGTH)
@@ -208,7 +208,6 @@ class Series:
                 (F.min(POSITION) - 1).alias("start"),
                 F.count_if("_borrowed").alias("borrowed"),
             )
-            .join(least, F.col(key).eqNullSafe(F.col("_key")))
             .select(key, *Piece._fields)
         )
 

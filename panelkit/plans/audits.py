@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.operators import fx, mart, profile, staging
+from panelkit.operators import fx, mart, profile, reshape, staging
 from panelkit.plans.staging_inputs import RawTables
 from panelkit.plans.workspace import layer
+from panelkit.session import small_frame
 from panelkit.sources import holidays
 from panelkit.sources.inputs import read_table
 from panelkit.sources.tables import Output
@@ -101,5 +102,9 @@ def mart_fanout_audit(spark: SparkSession, source: str) -> DataFrame:
     In all other months, country and month identify a row of the mart.
     """
     tables = RawTables(spark, source)
-    staged = tables.all_staged("visitor_arrivals_monthly", "traffic_monthly", "hotel_monthly")
-    return mart.fanout(*staged.values(), tables.read("country_aliases"))
+    repeated = mart.repeated_months(*tables.all_staged("traffic_monthly", "hotel_monthly").values())
+    # The calendar bounds these rows. Knowing them spares reading the sheet's other months.
+    months = repeated.collect()
+    sheet = reshape.only_months(tables.read("arrivals_wide"), {row.month for row in months})
+    arrivals = staging.visitor_arrivals(staging.sheet_cells(sheet))
+    return mart.fanout(arrivals, tables.read("country_aliases"), small_frame(spark, months, repeated.schema))

@@ -73,9 +73,13 @@ def plan_holiday_downloads(spark: SparkSession, source: str, last_year: int = LA
 
 
 def _unlisted_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The files that the manifest lacks. Paths are compared first, so that a few new ones move no bodies."""
-    unlisted = materialize(files.select("path").join(manifest, "path", "left_anti"))
-    return files.join(unlisted, "path", "left_semi")
+    """The files that the manifest lacks.
+
+    Paths are compared first, so that a few new files move no bodies and the scan can skip earlier ones.
+    """
+    unlisted = materialize(files.select("path", "landed_at").join(manifest, "path", "left_anti"))
+    (since,) = unlisted.agg(F.min("landed_at")).first()
+    return files.where(F.col("landed_at") >= local_time(since or datetime.max)).join(unlisted, "path", "left_semi")
 
 
 def ingest_holiday_files(lake: DataFrame, raw: Layer) -> int:

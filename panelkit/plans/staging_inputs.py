@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions.text import folder_name
 from panelkit.operators import fx, staging
 from panelkit.operators.schema import conform
 from panelkit.plans.landing import FX_HISTORIES, FX_MANIFEST
@@ -145,7 +146,7 @@ class ExportedTables(RawTables):
         self.landing = landing
 
     def fx_metadata(self) -> DataFrame:
-        return self.landing.read(FX_MANIFEST)
+        return self.landing.read(FX_MANIFEST).withColumn("dataset_name", folder_name("dataset_name"))
 
     def price_sums(self) -> tuple[DataFrame, str]:
         histories = self.landing.read(FX_HISTORIES)

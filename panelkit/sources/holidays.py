@@ -17,10 +17,13 @@ FIRST_YEAR = 1975
 PARSED_BYTES_PER_TASK = 2 * 2**20
 
 _PATH = rf"\A{FOLDER}([^/]*)/([0-9]{{1,4}})\.json\z"
-_HOLIDAY = (
-    "struct<date:string, localName:variant, name:variant, global:variant, counties:variant, "
-    "launchYear:string, types:variant>"
-)
+_DATE = {"date": "string"}
+# A variant keeps a member's JSON type, which tells the name "5" from the number 5.
+_HOLIDAY = {
+    **_DATE,
+    "launchYear": "string",
+    **dict.fromkeys(["localName", "name", "global", "counties", "types"], "variant"),
+}
 # Headers that the list of calendar codes may have: the name's, then the code's.
 CODE_LIST_HEADERS = (("country_name", "country_code"), ("Country", "Code"), ("name", "code"))
 
@@ -58,7 +61,7 @@ def calendar_files(lake: DataFrame) -> DataFrame:
 
 def holiday_dates(lake: DataFrame) -> DataFrame:
     """The folder_code and date of each holiday with a readable date, without its other members."""
-    files = with_json_list(calendar_files(lake), "body", "date", "holidays")
+    files = with_json_list(calendar_files(lake), "body", _DATE, "holidays")
     listed = files.select("folder_code", F.explode("holidays").alias("holiday"))
     dated = with_computed(listed, date=to_iso_date("holiday.date"))
     return dated.where(F.col("date").isNotNull()).select("folder_code", "date")
@@ -66,12 +69,12 @@ def holiday_dates(lake: DataFrame) -> DataFrame:
 
 def holiday_rows(files: DataFrame) -> DataFrame:
     """One typed row per object in the ``calendar_files``, with its file's path and folder_code."""
-    listed = with_json(spread(files, PARSED_BYTES_PER_TASK), "body", "calendar").select(
-        "path", "folder_code", normalized_code("folder_code").alias("country_code"), "year", "calendar"
+    listed = with_json_list(spread(files, PARSED_BYTES_PER_TASK), "body", _HOLIDAY, "holidays").select(
+        "path", "folder_code", normalized_code("folder_code").alias("country_code"), "year", "holidays"
     )
     holiday = F.col("holiday")
     return (
-        listed.withColumn("holiday", F.explode(F.try_variant_get("calendar", "$", f"array<{_HOLIDAY}>")))
+        listed.withColumn("holiday", F.explode("holidays"))
         .where(holiday.isNotNull())
         .select(
             "path",
@@ -101,7 +104,7 @@ def public_holidays(lake: DataFrame, country_codes: DataFrame) -> DataFrame:
 def inspect_files(lake: DataFrame) -> DataFrame:
     """Add to each JSON file in the holiday folder its ``n_holidays`` and why it is skipped, if it is."""
     path, no_list = F.col("path"), F.col("holidays").isNull()
-    files = with_json_list(lake.where(path.startswith(FOLDER) & path.endswith(".json")), "body", "date", "holidays")
+    files = with_json_list(lake.where(path.startswith(FOLDER) & path.endswith(".json")), "body", _DATE, "holidays")
     examined = with_json(files.withColumn("suspect", F.when(no_list, F.col("body"))), "suspect", "document")
     reason = (
         F.when(F.size(F.split(path, "/", -1)) != 4, "unexpected_path")

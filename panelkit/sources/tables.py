@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelkit.errors import EmptyResultError
-from panelkit.functions.text import quoted
+from panelkit.functions.text import folder_name, quoted
 from panelkit.session import concurrently, small_frame
 from panelkit.sources.filesystem import Folder
 
@@ -35,11 +35,9 @@ _CSV = {
 }
 WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 # A null marker that no text equals keeps a quoted empty text apart from an absent value.
-READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "nullValue": "\0"}}
+READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "nullValue": "\0panelkit:null"}}
 
 _VERSION_FILE = "version-{}.json"
-# The characters that Spark writes as %XX in the name of a partition's folder.
-_ESCAPED = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
 _PART = "part"
 _WHOLE = "whole"
 
@@ -130,12 +128,8 @@ class Table:
         return [f"{self.path}/{folder}" for folder in self._current().parts.values()]
 
     def split_folder(self, column: str) -> Column:
-        """For each value of the column that the table was split by, the folder that holds its rows."""
-        characters = F.regexp_extract_all(column, F.lit("(?s)."), 0)
-        escaped = F.transform(
-            characters, lambda c: F.when(c.rlike(_ESCAPED), F.format_string("%%%02X", F.ascii(c))).otherwise(c)
-        )
-        return F.concat(F.lit(f"{self.data_paths()[0]}/{column}="), F.array_join(escaped, ""))
+        """For each text of a column whose ``folder_name`` the table was split by, the folder with its rows."""
+        return F.concat(F.lit(f"{self.data_paths()[0]}/{column}="), folder_name(column))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped runs, for a retention policy to expire."""

@@ -86,6 +86,19 @@ def test_ingest_neither_loses_nor_repeats_files(spark, awkward, out, stop_at, st
     )
 
 
+def test_odd_members_read_the_same_without_odd_elements_beside_them(spark, awkward):
+    path = "raw/public_holidays/AA/2024.json"
+    body = dict(tuples(pq.read_table(f"{awkward}/lake_files.parquet", columns=["path", "body"])))[path]
+    only_objects = json.dumps([element for element in json.loads(body) if isinstance(element, dict)])
+    repeated = '[{"name": "x", "name": "y", "types": {"k": 1, "k": 2}, "launchYear": 1.99e3},'
+    mixed, plain = (
+        tuples(holidays.holiday_rows(holidays.calendar_files(spark.createDataFrame(lake({path: repeated + text[1:]})))))
+        for text in (body, only_objects)
+    )
+    assert_rows(plain, mixed)
+    assert ("y", None, None, 1990, '{"k":2}') in [row[-5:] for row in plain]
+
+
 def test_envelope_values(spark, tmp_path):
     record = '{"a":"x","a":" y","big":123456789012345678901234,"no":null,"more":{"k":[1.5,true]}}'
     body = '{"result":{"records":[7,' + record + "]}}"

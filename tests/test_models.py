@@ -18,7 +18,7 @@ def polynomials(parameters):
 def pieces(y, size, look_back):
     for start in range(0, len(y), size):
         first = max(start - look_back, 0)
-        yield Piece(y[first : start + size], first, start - first, len(y), y.min())
+        yield Piece(y[first : start + size], first, start - first, len(y))
 
 
 @pytest.mark.parametrize("n", [1, 11, 13, 300])

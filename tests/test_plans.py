@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelkit import session
 from panelkit.operators import features, fx, joins, mart, panel
 from panelkit.operators.series import Series
-from panelkit.plans import exploration, mart_layer, time_series
+from panelkit.plans import audits, exploration, mart_layer, time_series
 from panelkit.plans.staging_inputs import RawTables
 from panelkit.plans.workspace import read_panel
 from panelkit.sources import holidays
@@ -72,6 +72,12 @@ def test_filters_and_columns_reach_the_scan(spark, sample, plan):
     )
 
 
+def test_reports_on_a_few_countries_or_months_read_only_those(spark, sample, plan):
+    assert "In(country, " in plan(exploration.top_country_trends(spark, sample))
+    months_read = set(re.findall(r"_\d{4}\w+(?=:string)", plan(audits.mart_fanout_audit(spark, sample))))
+    assert 0 < len(months_read) < 100
+
+
 def test_each_document_and_quote_is_parsed_once(spark, sample, plan):
     text = plan(holidays.holiday_dates(read_table(spark, sample, "lake_files")))
     assert text.count("parseJson") == 1 and "StringStartsWith(path,raw/public_holidays/)" in text
@@ -89,8 +95,10 @@ def test_no_window_sees_more_than_a_piece_of_a_long_series(spark, sample, tiny_g
     def derive(frame, window):
         return frame.withColumn("seen", F.row_number().over(window))
 
-    seen = Series.of(rows, "country", panel.ORDER).windowed(derive, look_back=12)
-    assert tuple(seen.agg(F.max("seen"), F.count("seen")).first()) == (tiny_groups + 12, rows.count())
+    series = Series.of(rows, "country", panel.ORDER)
+    seen = series.windowed(derive, look_back=12)
+    assert series.piece_rows <= tiny_groups
+    assert tuple(seen.agg(F.max("seen"), F.count("seen")).first()) == (series.piece_rows + 12, rows.count())
 
 
 def test_only_crowded_keys_are_salted(spark):

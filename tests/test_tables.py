@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelkit import session
 from panelkit.errors import EmptyResultError
+from panelkit.functions.text import folder_name
 from panelkit.sources.merging import adding, merge
 from panelkit.sources.runs import resumable_run
 from panelkit.sources.tables import Batch, Layer, Output, Table
@@ -53,20 +54,20 @@ def test_the_last_of_many_versions_counts(spark, table):
 
 def test_csv_returns_any_text_unchanged(spark, table):
     texts = ["", " ", None, "NA", "null", " padded\t", 'a,"b"', "a\nb", "a\r\nb", "a\rb"]
-    texts += ["back\\", "#", "text", "灯", '""']
+    texts += ["back\\", "#", "\0", "text", "灯", '""']
     rows = [(text, 0.1 + i / 3) for i, text in enumerate(texts)]
     table.replace(Output(spark.createDataFrame(rows, "text string, value double"), "csv"))
     assert_rows(table.read(), rows, tolerance=0)
 
 
 def test_split_folders_are_where_spark_put_the_rows(spark, table):
-    names = ["plain", "007", *(f"a{chr(code)}b" for code in range(1, 128)), "é 灯"]
-    table.replace(
-        Output(spark.createDataFrame([(name, 1) for name in names], "name string, n int"), "csv", split_by="name")
-    )
-    located = table.read().select("name", table.split_folder("name")).collect()
-    assert sorted(name for name, _ in located) == sorted(names)
-    assert all(Path(folder).is_dir() for _, folder in located)
+    names = ["plain", "007", *(f"a{chr(code)}b" for code in range(128)), "é 灯", "", "..", "long" * 100]
+    rows = spark.createDataFrame([(name, name) for name in names], "name string, written string")
+    table.replace(Output(rows.withColumn("name", folder_name("name")), "csv", split_by="name"))
+    assert sorted(row.written for row in table.read().collect()) == sorted(names)
+    folders = dict(rows.select("name", table.split_folder("name")).collect())
+    assert len(set(folders.values())) == len(names) and all(Path(folder).is_dir() for folder in folders.values())
+    assert folders["plain"].endswith("/name=plain")
 
 
 def test_merge_rewrites_only_touched_parts_and_applies_a_batch_once(spark, table):

@@ -94,8 +94,10 @@ def test_lists_of_randomly_damaged_documents_are_read_like_pythons(spark):
             return [{"date": item.get("date")} if isinstance(item, dict) else None for item in document]
         return None
 
-    parsed = documents.with_json_list(spark.createDataFrame(pa.table({"body": list(bodies)})), "body", "date", "list")
-    assert dict(tuples(parsed)) == {body: dates(body) for body in bodies}
+    frame, expected = spark.createDataFrame(pa.table({"body": list(bodies)})), {body: dates(body) for body in bodies}
+    assert dict(tuples(documents.with_json_list(frame, "body", {"date": "string"}, "list"))) == expected
+    wider = documents.with_json_list(frame, "body", {"date": "string", "more": "variant"}, "list")
+    assert dict(tuples(wider.select("body", F.transform("list", lambda item: item.dropFields("more"))))) == expected
 
 
 def parse_csv(body):
