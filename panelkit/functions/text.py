@@ -43,7 +43,7 @@ def normalized_code(column: Column | str) -> Column:
 
 def is_valid_label(label: Column) -> Column:
     """False for null, empty and 'nan', which is how spreadsheets export a missing label."""
-    return label.isNotNull() & ~F.lower(label).isin("", "nan")
+    return label.isNotNull() & ~label.rlike(r"(?i)\A(?:nan)?\z")
 
 
 def to_number(column: Column | str) -> Column:

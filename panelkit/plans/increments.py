@@ -82,8 +82,9 @@ def _mean_changes(sums: DataFrame, stored: DataFrame) -> DataFrame:
 def add_to_monthly_means(staging: Layer, quotes: DataFrame) -> DataFrame:
     """Add the newly fetched of the quotes to the stored monthly means, and return what the last batch changed.
 
-    Sums aren't safe to add twice, so the table remembers the time of its last fetch. The changes
-    are stored before the means are, and a repeated batch returns them as they were.
+    Sums aren't safe to add twice, so the table remembers the time of its last fetch and takes
+    every quote fetched up to then for counted: batches must come in the order of their fetches.
+    The changes are stored before the means are, and a repeated batch returns them as they were.
     """
     means, changes, year = staging.table(MONTHLY_MEANS), staging.table("fx_monthly_mean_changes"), F.year("month")
     quotes, batch = _unseen(means, quotes)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelkit.sources.filesystem import Folder
+from panelkit.sources.filesystem import ScratchFolder
 
 T = TypeVar("T")
 
@@ -93,16 +94,31 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/panelkit-{uuid.uuid4().hex}"
 
 
+def _store(frame: DataFrame) -> tuple[DataFrame, ScratchFolder]:
+    spark = frame.sparkSession
+    scratch = ScratchFolder(spark, shared_folder(spark))
+    frame.write.parquet(f"{scratch.path}/rows")
+    return spark.read.schema(frame.schema).parquet(f"{scratch.path}/rows"), scratch
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it survives the loss of executors.
 
     Unlike a checkpoint, Parquet is read back by column and tells the planner its size. The
-    folder is made here and goes when the application ends.
+    rows are kept until the application ends.
     """
-    spark = frame.sparkSession
-    scratch = Folder.temporary(spark, shared_folder(spark))
-    frame.write.parquet(f"{scratch.path}/rows")
-    return spark.read.schema(frame.schema).parquet(f"{scratch.path}/rows")
+    stored, _ = _store(frame)
+    return stored
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a stream's batches don't pile up."""
+    stored, scratch = _store(frame)
+    try:
+        yield stored
+    finally:
+        scratch.remove()
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -15,14 +15,6 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    def temporary(cls, spark: SparkSession, parent: str) -> Folder:
-        """Make a new folder in ``parent``, which is removed when the application ends."""
-        folder = cls(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
-        folder.create()
-        folder._files.deleteOnExit(folder._at(""))
-        return folder
-
     def _at(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
@@ -58,3 +50,16 @@ class Folder:
             stream.close()
         if self.has(name) or not self._files.rename(unfinished, self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
+
+
+class ScratchFolder(Folder):
+    """A new folder of its own inside ``parent``. It goes when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._at(""))
+
+    def remove(self) -> None:
+        self._files.delete(self._at(""), True)
+        self._files.cancelDeleteOnExit(self._at(""))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.session import materialize
+from panelkit.session import materialized
 from panelkit.sources.tables import Batch, Table
 
 
@@ -30,10 +30,12 @@ def merge(
     """
     if batch is not None and table.has_batch(batch):
         return
-    if table.exists():
-        changes = materialize(changes)
-        changes = changes.unionByName(touched_rows(table, changes, part).select(changes.columns))
-    table.publish_parts(table.draft_parts(combine(changes), part), batch)
+    if not table.exists():
+        table.publish_parts(table.draft_parts(combine(changes), part), batch)
+        return
+    with materialized(changes) as new:
+        rows = new.unionByName(touched_rows(table, new, part).select(new.columns))
+        table.publish_parts(table.draft_parts(combine(rows), part), batch)
 
 
 def adding(keys: Sequence[str], sums: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelkit import session
 from panelkit.errors import EmptyResultError
 from panelkit.functions.text import folder_name
+from panelkit.sources.filesystem import Folder
 from panelkit.sources.merging import adding, merge
 from panelkit.sources.runs import resumable_run
 from panelkit.sources.tables import Batch, Layer, Output, Table
@@ -109,6 +110,14 @@ def test_scratch_lies_in_the_shared_folder(spark):
     assert all(session.shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_block_removes_only_its_own_scratch(spark):
+    shared, kept = Folder(spark, session.shared_folder(spark)), session.materialize(spark.range(2))
+    before = shared.names()
+    with session.materialized(spark.range(3)) as stored:
+        assert stored.count() == 3 and len(shared.names()) == len(before) + 1
+    assert shared.names() == before and kept.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(setting):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
