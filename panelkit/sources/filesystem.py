@@ -40,15 +40,19 @@ class Folder:
         finally:
             stream.close()
 
-    def write_new(self, name: str, text: str) -> None:
+    def write_new(self, name: str, content: str | bytes) -> None:
         """Create a file that readers see whole or not at all; fail if it is there already."""
-        unfinished = self._at(f"_unfinished-{uuid.uuid4().hex}")
-        stream = self._files.create(unfinished, False)
+        unfinished = f"_unfinished-{uuid.uuid4().hex}"
+        stream = self._files.create(self._at(unfinished), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(unfinished, self._at(name)):
+        self.rename(unfinished, name)
+
+    def rename(self, old_name: str, name: str) -> None:
+        """Give a file a name that is still free."""
+        if self.has(name) or not self._files.rename(self._at(old_name), self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
 
