@@ -101,7 +101,7 @@ class Keyed:
         if isinstance(rows.select(ids).schema[0].dataType, IntegralType):
             if rows.agg(F.count(F.lit(1)) == F.count_distinct(ids)).first()[0]:
                 return cls(rows, id_column, id_column)
-        order = ids.asc_nulls_last(), F.xxhash64(F.to_json(F.struct("*")))
+        order = ids.asc_nulls_last(), F.xxhash64(F.to_json(F.struct(*map(quoted, rows.columns))))
         key_column = f"key_{uuid.uuid4().hex}"
         ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         return cls(materialize(ordered.withColumn(key_column, F.monotonically_increasing_id())), id_column, key_column)
