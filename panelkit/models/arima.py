@@ -15,7 +15,7 @@ _Z_95 = NormalDist().inv_cdf(0.975)
 
 
 def _fit(y: np.ndarray) -> sarima.Fits:
-    return sarima.fit([sarima.Changes(np.diff(y))], [sarima.Order(1, 1)], ar_bound=1.0)
+    return sarima.fit([np.diff(y)], [sarima.Order(1, 1)], ar_bound=1.0)
 
 
 def estimates(y: np.ndarray, length: int) -> list[dict]:

@@ -16,12 +16,9 @@ NOISE = 1e-24
 
 def summarize(piece: Piece) -> np.ndarray:
     """By lag, over all pairs of changes: the sums of their products, of the later and of the earlier ones."""
-    changes = piece.values[PERIOD:] - piece.values[:-PERIOD]
+    changes = piece.values[PERIOD:] - piece.values[:-PERIOD] - piece.yearly_change
     if len(changes) == 0:
         return np.zeros(3 * (MAX_LAG + 1))
-    # Any shift gives the same result. The mean loses no digits, but only a whole series knows it.
-    if piece.is_whole():
-        changes = changes - changes.mean()
     own = 1.0 * (np.arange(len(changes)) + PERIOD >= piece.borrowed)
 
     def lagged(later: np.ndarray, earlier: np.ndarray) -> np.ndarray:

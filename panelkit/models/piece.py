@@ -6,27 +6,29 @@ from typing import NamedTuple
 
 import numpy as np
 
+from panelkit.models.lags import PERIOD
+
 
 class Piece(NamedTuple):
     """Consecutive ``values`` of a series of ``length`` values, starting at its index ``start``.
 
     The first ``borrowed`` values belong to the piece before and are there only to be looked
-    back at. A short series is a single piece.
+    back at. A short series is a single piece. ``mean`` and ``yearly_change`` are averages over the
+    whole series; sums that are taken around them lose no digits.
     """
 
     values: np.ndarray
     start: int
     borrowed: int
     length: int
+    mean: float
+    yearly_change: float
 
     @classmethod
     def whole(cls, values: np.ndarray) -> Piece:
         """A series as its own only piece."""
-        return cls(values, 0, 0, len(values))
-
-    def is_whole(self) -> bool:
-        """Whether no other piece owns any of the series."""
-        return len(self.values) - self.borrowed == self.length
+        yearly_change = (values[-PERIOD:].sum() - values[:PERIOD].sum()) / max(len(values) - PERIOD, 1)
+        return cls(values, 0, 0, len(values), values.mean(), yearly_change)
 
     def excerpt(self, start: int, stop: int) -> np.ndarray:
         """The series from ``start`` to ``stop`` with zeros where other pieces own the values.

@@ -6,35 +6,35 @@ With w the differenced series and B the lag, the model is
 
 with w and e zero before the series starts (Box and Jenkins, Time Series Analysis, chapter 7).
 The sum of e² is minimized by damped Gauss-Newton steps, for all models of several series at once.
-Autoregressive terms are unconstrained. Moving-average terms stay invertible, which costs no
-likelihood, as every other choice has an invertible twin.
+Autoregressive terms are unconstrained. Moving-average terms are kept invertible, and on request are
+released once they have converged so; free from the start, they often end at a poorer optimum.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 
 from panelkit.models.lags import PERIOD, Factor, impulses, side_by_side
-from panelkit.models.piece import Piece
 
-# The last RECENT differences are filtered as they are. Any before them enter through their
-# lagged products up to MEMORY, which pieces of a series can compute apart.
-RECENT = 2400
-MEMORY = 1200
 LOST_TO_DIFFERENCING = PERIOD + 1
-LOOK_BACK = MEMORY + LOST_TO_DIFFERENCING
+# How far the polynomials reach back, and how many past values of each of the three recursions are their state.
+REACH = PERIOD + 2
+STATE_SIZES = (REACH, 2, PERIOD)
 
-MAX_STEPS = 60
-# Fitting stops when a step would add less than this to the log-likelihood.
+# A fit that still gains after this many steps has no optimum in sight, and fails.
+MAX_STEPS = 2000
+# A fit has converged when a step would add less than this to the log-likelihood.
 LIKELIHOOD_TOLERANCE = 1e-3
 # Errors of this mean square are rounding noise; the likelihood of such a fit is unbounded.
 PERFECT_FIT = 1e-24
 # The least share added to the curvature's diagonal, so that no model can make a step unsolvable.
 RIDGE = 1e-12
+FIRST_DAMPING = 1e-2
 
 
 class Order(NamedTuple):
@@ -46,16 +46,11 @@ class Order(NamedTuple):
     seasonal_q: int = 0
 
 
-class Changes(NamedTuple):
-    """The ``recent`` differences of a series, and the lagged ``products`` of the ``n_early`` before them."""
-
-    recent: np.ndarray
-    n_early: int = 0
-    products: np.ndarray | None = None
-
-
 class Fits(NamedTuple):
-    """One row per series and model. The six parameters are φ1, φ2, θ1 / (1 + θ2), θ2, Φ and Θ."""
+    """One row per series and model. The six parameters are φ1, φ2, θ1 / (1 + θ2), θ2, Φ and Θ.
+
+    A fit that has not converged has NaN for its variance.
+    """
 
     parameters: np.ndarray
     variances: np.ndarray
@@ -79,21 +74,6 @@ def difference(y: np.ndarray) -> np.ndarray:
     return np.diff(y[PERIOD:] - y[:-PERIOD])
 
 
-def summarize(piece: Piece) -> np.ndarray:
-    """The series' last values, preceded, if there are earlier ones, by their lagged products."""
-    n_early = piece.length - LOST_TO_DIFFERENCING - RECENT
-    last = piece.excerpt(max(n_early, 0), piece.length)
-    if n_early <= 0:
-        return last
-    w = difference(piece.values)
-    index = np.arange(len(w))
-    early = np.where(piece.start + index < n_early, w, 0.0)
-    own = np.where(index + LOST_TO_DIFFERENCING >= piece.borrowed, w, 0.0)
-    size = 2 ** (len(w) + MEMORY).bit_length()
-    products = np.fft.irfft(np.fft.rfft(own, size) * np.fft.rfft(early, size).conj(), size)
-    return np.concatenate([products[: MEMORY + 1], last])
-
-
 def _factors(parameters: np.ndarray) -> tuple[Factor, Factor, Factor, Factor]:
     """The models' autoregressive polynomials, plain and seasonal, and then their moving averages."""
     ar1, ar2, ratio, ma2, seasonal_ar, seasonal_ma = parameters.T.copy()
@@ -101,97 +81,151 @@ def _factors(parameters: np.ndarray) -> tuple[Factor, Factor, Factor, Factor]:
     return Factor(1, -ar1, -ar2), Factor(PERIOD, -seasonal_ar), Factor(1, ma1, ma2), Factor(PERIOD, seasonal_ma)
 
 
-def slopes_and_errors(w: np.ndarray, parameters: np.ndarray) -> list[np.ndarray]:
-    """The derivatives of the one-step predictions by each parameter, and then their errors.
+def _undo(x: np.ndarray, factors: Sequence[Factor], past: np.ndarray | None) -> np.ndarray:
+    """Undo the factors. The first two years are replaced by those that lead to the ``past`` results, if given."""
+    if past is not None:
+        lead = np.pad(past, [(2 * PERIOD - len(past), 0), (0, 0)])
+        for factor in factors:
+            lead = factor.apply(lead)
+        x = np.concatenate([lead, x[len(lead) :]])
+    for factor in factors:
+        x = factor.undo(x)
+    return x
 
-    ``w`` has a column per row of ``parameters``, and starts with a year of zeros that the results lack.
+
+def run_filter(w: np.ndarray, parameters: np.ndarray, state: np.ndarray | None = None) -> tuple[list, np.ndarray]:
+    """``slopes_and_errors``, and the state in which the recursions end.
+
+    To go on from a ``state``, ``w`` starts with two years of zeros instead of one.
     """
     ar, seasonal_ar, ma, seasonal_ma = _factors(parameters)
-    filtered = seasonal_ma.undo(ma.undo(w))
+    pasts = [None] * 3 if state is None else np.split(state, np.cumsum(STATE_SIZES[:-1]))
+    filtered = _undo(w, [ma, seasonal_ma], pasts[0])
     by_ar = seasonal_ar.apply(filtered)
     errors = ar.apply(by_ar)
-    by_ma = ma.undo(errors)
+    by_ma, by_seasonal_ma = _undo(errors, [ma], pasts[1]), _undo(errors, [seasonal_ma], pasts[2])
 
     def lagged(x: np.ndarray, lag: int) -> np.ndarray:
-        return x[PERIOD - lag : len(x) - lag]
+        return x[(PERIOD if state is None else 2 * PERIOD) - lag : len(x) - lag]
 
-    return [
+    rows = [
         lagged(by_ar, 1),
         lagged(by_ar, 2),
         (1 + ma.second) * lagged(by_ma, 1),
         parameters[:, 2] * lagged(by_ma, 1) + lagged(by_ma, 2),
         lagged(ar.apply(filtered), PERIOD),
-        lagged(seasonal_ma.undo(errors), PERIOD),
+        lagged(by_seasonal_ma, PERIOD),
         lagged(errors, 0),
     ]
+    return rows, np.concatenate([x[-size:] for x, size in zip([filtered, by_ma, by_seasonal_ma], STATE_SIZES)])
 
 
-def _early_products(lagged_products: np.ndarray, parameters: np.ndarray) -> np.ndarray:
-    """What a series' early differences add to ``_products``, by the models' responses to a single one."""
-    lags = np.arange(len(lagged_products))
-    rows = slopes_and_errors(impulses(len(lags), len(parameters)), parameters)
-    responses = np.stack([row[-len(lags) :].T for row in rows], axis=1).copy()
-    return responses @ lagged_products[abs(lags[:, None] - lags)] @ responses.transpose(0, 2, 1)
+def slopes_and_errors(w: np.ndarray, parameters: np.ndarray) -> list[np.ndarray]:
+    """The derivatives of the one-step predictions by each parameter, and then their errors.
+
+    ``w`` has a column per row of ``parameters``, and starts with a year of zeros that the results lack.
+    """
+    return run_filter(w, parameters)[0]
+
+
+def transition(parameters: np.ndarray, years: int) -> np.ndarray:
+    """The matrix that takes one model's state through so many years in which nothing changes."""
+    size = sum(STATE_SIZES)
+    after_a_year = run_filter(np.zeros((3 * PERIOD, size)), np.tile(parameters, (size, 1)), np.eye(size))[1]
+    return np.linalg.matrix_power(after_a_year, years)
 
 
-def _products(series: Sequence[Changes], w: np.ndarray, owners: np.ndarray, parameters: np.ndarray) -> np.ndarray:
-    """The 7 by 7 inner products of each model's ``slopes_and_errors`` over the whole series that owns it."""
-    rows = slopes_and_errors(w.take(owners, axis=1), parameters)
-    products = np.empty((len(owners), len(rows), len(rows)))
+def inner_products(rows: Sequence[np.ndarray]) -> np.ndarray:
+    """The 7 by 7 inner products of each model's ``slopes_and_errors``."""
+    products = np.empty((rows[0].shape[1], len(rows), len(rows)))
     for i, j in combinations_with_replacement(range(len(rows)), 2):
         products[:, i, j] = products[:, j, i] = np.einsum("tm,tm->m", rows[i], rows[j])
-    for owner, changes in enumerate(series):
-        if changes.n_early and (own := owners == owner).any():
-            products[own] += _early_products(changes.products, parameters[own])
     return products
 
 
-def fit(series: Sequence[Changes], orders: Sequence[Order], ar_bound: float = np.inf) -> Fits:
-    """Fit every order to every series. Each fit takes its own steps and stops by itself."""
-    w = side_by_side([changes.recent for changes in series])
-    owners = np.arange(len(series)).repeat(len(orders))
-    sizes = np.array([len(changes.recent) + changes.n_early for changes in series])[owners]
-    used = np.tile([[p > 0, p > 1, q > 0, q > 1, sp > 0, sq > 0] for p, q, sp, sq in orders], (len(series), 1))
-    bound = np.array([ar_bound, ar_bound, 1, 1, ar_bound, 1])
-    parameters = np.zeros(used.shape)
-    products = _products(series, w, np.arange(len(series)), parameters[: len(series)])[owners]
-    damping = np.full(len(owners), 1e-2)
-    running = np.flatnonzero(used.any(axis=1))
-    for _ in range(MAX_STEPS):
-        running = running[products[running, 6, 6] > sizes[running] * PERFECT_FIT]
-        current, squares, descent = parameters[running], products[running, 6, 6], products[running, :6, 6]
-        free = used[running] & ~((abs(current) >= bound) & (current * descent > 0))
-        curvature = products[running, :6, :6] * (free[:, :, None] & free[:, None, :])
-        damped = curvature + np.eye(6) * np.maximum((damping[running] * squares)[:, None, None], RIDGE * curvature)
-        steps = np.linalg.solve(damped, (descent * free)[:, :, None])[:, :, 0]
-        promising = sizes[running] / 2 * (steps * descent).sum(axis=1) > LIKELIHOOD_TOLERANCE * squares
-        running = running[promising]
-        if len(running) == 0:
-            break
-        tried = np.clip((current + steps)[promising], -bound, bound)
-        outcome = _products(series, w, owners[running], tried)
-        sound = (outcome[:, 6, 6] >= 0) & np.isfinite(outcome).all(axis=(1, 2))
-        better = sound & (outcome[:, 6, 6] < squares[promising])
-        parameters[running[better]], products[running[better]] = tried[better], outcome[better]
-        damping[running] = np.maximum(damping[running] * np.where(better, 0.2, 8), 1e-6)
-    return Fits(parameters, products[:, 6, 6] / sizes, used.sum(axis=1) + 1, sizes)
-
-
-def forecast(series: Sequence[np.ndarray], parameters: np.ndarray, horizon: int) -> np.ndarray:
-    """A row per series and model, like the ``parameters``: its expectation of the next ``horizon`` values."""
+def _products(w: np.ndarray, owners: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+    return inner_products(slopes_and_errors(w.take(owners, axis=1), parameters))
+
+
+def _outdone(squares: np.ndarray, resting: np.ndarray, nested: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The resting fits that are worse than a resting one nested in them, and the best such for each."""
+    offers = np.where(nested, np.where(resting, squares, np.inf).reshape(-1, 1, len(nested)), np.inf)
+    outdone = np.flatnonzero(resting & (offers.min(axis=2).ravel() < squares))
+    return outdone, outdone - outdone % len(nested) + offers.argmin(axis=2).ravel()[outdone]
+
+
+def minimize(
+    products_of: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    n_differences: Sequence[int],
+    orders: Sequence[Order],
+    ar_bound: float = np.inf,
+    invertible: bool = True,
+) -> Fits:
+    """Fit every order to every series, given the ``inner_products`` of any series' numbers and parameters.
+
+    Each fit takes its own steps and stops by itself. One that ends worse than a model nested in it
+    starts again from that model, so none remains so.
+    """
+    each_series = np.arange(len(n_differences))
+    owners, sizes = each_series.repeat(len(orders)), np.repeat(n_differences, len(orders))
+    terms = np.array([[p > 0, p > 1, q > 0, q > 1, sp > 0, sq > 0] for p, q, sp, sq in orders])
+    used, nested = np.tile(terms, (len(each_series), 1)), (terms[:, None] >= terms).all(axis=2)
+    parameters, n_steps = np.zeros(used.shape), np.zeros(len(owners), int)
+    products = products_of(each_series, parameters[: len(each_series)])[owners]
+    for ma_bound in [1] if invertible else [1, np.inf]:
+        bound = np.array([ar_bound, ar_bound, ma_bound, ma_bound, ar_bound, ma_bound])
+        damping, resting = np.full(len(owners), FIRST_DAMPING), ~used.any(axis=1)
+        while len(running := np.flatnonzero(~resting)):
+            resting[:] = True
+            running = running[
+                (products[running, 6, 6] > sizes[running] * PERFECT_FIT) & (n_steps[running] <= MAX_STEPS)
+            ]
+            current, squares, descent = parameters[running], products[running, 6, 6], products[running, :6, 6]
+            free = used[running] & ~((abs(current) >= bound) & (current * descent > 0))
+            curvature = products[running, :6, :6] * (free[:, :, None] & free[:, None, :])
+            damped = curvature + np.eye(6) * np.maximum((damping[running] * squares)[:, None, None], RIDGE * curvature)
+            steps = np.linalg.solve(damped, (descent * free)[:, :, None])[:, :, 0]
+            promising = sizes[running] / 2 * (steps * descent).sum(axis=1) > LIKELIHOOD_TOLERANCE * squares
+            if len(running := running[promising]):
+                tried = np.clip((current + steps)[promising], -bound, bound)
+                outcome = products_of(owners[running], tried)
+                better = np.isfinite(outcome).all(axis=(1, 2)) & (outcome[:, 6, 6] < squares[promising])
+                parameters[running[better]], products[running[better]] = tried[better], outcome[better]
+                damping[running] = np.maximum(damping[running] * np.where(better, 0.2, 8), 1e-6)
+                n_steps[running] += 1
+                resting[running] = False
+            outdone, donors = _outdone(products[:, 6, 6], resting & (n_steps <= MAX_STEPS), nested)
+            parameters[outdone], products[outdone] = parameters[donors], products[donors]
+            damping[outdone], resting[outdone] = FIRST_DAMPING, False
+    variances = np.where(n_steps <= MAX_STEPS, products[:, 6, 6] / sizes, np.nan)
+    return Fits(parameters, variances, used.sum(axis=1) + 1, sizes)
+
+
+def fit(changes: Sequence[np.ndarray], orders: Sequence[Order], **bounds: float) -> Fits:
+    """``minimize`` for differenced series that are at hand."""
+    return minimize(partial(_products, side_by_side(changes)), list(map(len, changes)), orders, **bounds)
+
+
+def forecast(
+    series: Sequence[np.ndarray], parameters: np.ndarray, horizon: int, errors: np.ndarray | None = None
+) -> np.ndarray:
+    """A row per series and model, like the ``parameters``: its expectation of the next ``horizon`` values.
+
+    Given a column of last ``errors`` for each, the ends of the series suffice.
+    """
     ar, seasonal_ar, ma, seasonal_ma = _factors(parameters)
-    reach, n_models = PERIOD + 2, len(parameters) // len(series)
+    n_models = len(parameters) // len(series)
     ar_weights, ma_weights = (
-        plain.apply(seasonal.apply(impulses(reach + 1, len(parameters))))[-reach:][::-1]
+        plain.apply(seasonal.apply(impulses(REACH + 1, len(parameters))))[-REACH:][::-1]
         for plain, seasonal in [(ar, seasonal_ar), (ma, seasonal_ma)]
     )
     levels, changes = (side_by_side(x).repeat(n_models, axis=1) for x in (series, list(map(difference, series))))
-    errors = slopes_and_errors(changes, parameters)[-1]
-    y, w, e = (np.pad(x[-reach:], [(max(reach - len(x), 0), horizon), (0, 0)]) for x in (levels, changes, errors))
-    for t in range(reach, reach + horizon):
-        w[t] = (ma_weights * e[t - reach : t] - ar_weights * w[t - reach : t]).sum(axis=0)
+    errors = slopes_and_errors(changes, parameters)[-1] if errors is None else errors
+    y, w, e = (np.pad(x[-REACH:], [(max(REACH - len(x), 0), horizon), (0, 0)]) for x in (levels, changes, errors))
+    for t in range(REACH, REACH + horizon):
+        w[t] = (ma_weights * e[t - REACH : t] - ar_weights * w[t - REACH : t]).sum(axis=0)
         y[t] = w[t] + y[t - 1] + (y[t - PERIOD] - y[t - PERIOD - 1])
-    return y[reach:].T
+    return y[REACH:].T
 
 
 def standard_errors(fits: Fits, horizon: int) -> np.ndarray:
@@ -204,17 +238,30 @@ def standard_errors(fits: Fits, horizon: int) -> np.ndarray:
     return np.sqrt(fits.variances * np.cumsum(response[-horizon:] ** 2, axis=0)).T
 
 
+def report(fits: Fits, forecasts: np.ndarray, orders: Sequence[Order]) -> list[list[dict]]:
+    """For each series, a row per order. A fit that hasn't converged or overflows has no scores or forecast."""
+    sound = np.isfinite(np.expm1(forecasts) + forecasts**2).all(axis=1) & ~np.isnan(fits.variances)
+    results = dict(
+        aic=fits.aic(), bic=fits.bic(), forecast=forecasts, std_errors=standard_errors(fits, forecasts.shape[1])
+    )
+    kept = sound | (fits.n_parameters == 1)
+    scores = (dict(zip(results, values)) if keep else {} for keep, *values in zip(kept, *results.values()))
+    lengths = (fits.n_differences[:: len(orders)] + LOST_TO_DIFFERENCING).tolist()
+    return [[{**order._asdict(), "n_train": length, **next(scores)} for order in orders] for length in lengths]
+
+
 def fit_and_forecast(
-    sums: Sequence[np.ndarray], lengths: Sequence[int], orders: Sequence[Order], horizon: int
-) -> Iterator[list[dict]]:
-    """For each series' summed ``summarize``, a row per order. A failed fit has no scores or forecast."""
-    recent = [total[-min(length, RECENT + LOST_TO_DIFFERENCING) :] for total, length in zip(sums, lengths)]
-    series = [Changes(difference(y), n - len(y), total[: -len(y)]) for y, total, n in zip(recent, sums, lengths)]
-    with np.errstate(all="ignore"):
-        fits = fit(series, orders)
-        forecasts = forecast(recent, fits.parameters, horizon)
-        failed = ~np.isfinite(np.expm1(forecasts) + forecasts**2).all(axis=1) & (fits.n_parameters > 1)
-        results = dict(aic=fits.aic(), bic=fits.bic(), forecast=forecasts, std_errors=standard_errors(fits, horizon))
-    scores = ({} if lost else dict(zip(results, values)) for lost, *values in zip(failed, *results.values()))
-    for length in lengths:
-        yield [{**order._asdict(), "n_train": length, **next(scores)} for order in orders]
+    series: Sequence[np.ndarray], lengths: Sequence[int], orders: Sequence[Order], horizon: int, invertible: bool = True
+) -> list[list[dict]]:
+    """The ``report`` of whole series. If the arithmetic breaks down, just the fits that cause it fail."""
+    try:
+        with np.errstate(all="ignore"):
+            fits = fit(list(map(difference, series)), orders, invertible=invertible)
+            return report(fits, forecast(series, fits.parameters, horizon), orders)
+    except (ArithmeticError, np.linalg.LinAlgError):
+        again = partial(fit_and_forecast, horizon=horizon, invertible=invertible)
+        if len(series) > 1:
+            return [again([y], [length], orders)[0] for y, length in zip(series, lengths)]
+        if len(orders) > 1:
+            return [[again(series, lengths, [order])[0][0] for order in orders]]
+        return [[{**orders[0]._asdict(), "n_train": lengths[0]}]]

@@ -7,10 +7,12 @@ k share one matrix of inner products, whose Cholesky factor gives every residual
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from panelkit.models.lags import PERIOD
 from panelkit.models.piece import Piece
 
 # What is tested, by the number of times that the series is differenced first.
@@ -40,25 +42,26 @@ def p_value(statistic: float) -> float:
     return math.erfc(-z / math.sqrt(2)) / 2
 
 
-def _products(x: np.ndarray, lags: int) -> np.ndarray:
-    """Inner products of: 1, the previous x, ``lags`` earlier changes, the change."""
+def _products(x: np.ndarray, lags: int, centres: Sequence[float]) -> np.ndarray:
+    """Inner products of: 1, the previous x, ``lags`` earlier changes, the change.
+
+    x and its changes are taken around the two ``centres``, which the constant makes up for.
+    """
     if len(x) < lags + 2:
         return np.zeros((lags + 3, lags + 3))
-    changes = sliding_window_view(np.diff(x), lags + 1)[:, ::-1]
-    rows = np.column_stack([np.ones(len(changes)), x[lags:-1], changes[:, 1:], changes[:, 0]])
+    changes = sliding_window_view(np.diff(x) - centres[1], lags + 1)[:, ::-1]
+    rows = np.column_stack([np.ones(len(changes)), x[lags:-1] - centres[0], changes[:, 1:], changes[:, 0]])
     return rows.T @ rows
 
 
 def summarize(piece: Piece) -> np.ndarray:
-    """For each tested series its inner products at the largest lag, then the first values."""
-    # Any shift gives the same result. The mean loses no digits, but only a whole series knows it.
-    shifted = piece._replace(values=piece.values - piece.values.mean()) if piece.is_whole() else piece
-    sums = []
+    """For each tested series its inner products at the largest lag, then the centres and the first values."""
+    sums, centres = [], np.array([piece.mean, piece.yearly_change / PERIOD, 0])
     for differenced in range(len(SERIES)):
         lags = max_lag(piece.length - differenced)
-        reach = shifted.values[max(piece.borrowed - lags - 1 - differenced, 0) :]
-        sums.append(_products(np.diff(reach, differenced), lags).ravel())
-    return np.concatenate([*sums, shifted.excerpt(0, max_lag(piece.length) + 2)])
+        reach = piece.values[max(piece.borrowed - lags - 1 - differenced, 0) :]
+        sums.append(_products(np.diff(reach, differenced), lags, centres[differenced:]).ravel())
+    return np.concatenate([*sums, centres * (piece.borrowed == 0), piece.excerpt(0, max_lag(piece.length) + 2)])
 
 
 def _factor(products: np.ndarray) -> np.ndarray:
@@ -69,14 +72,14 @@ def _factor(products: np.ndarray) -> np.ndarray:
     return factor
 
 
-def _test(products: np.ndarray, first: np.ndarray, n: int) -> dict:
+def _test(products: np.ndarray, first: np.ndarray, n: int, centres: np.ndarray) -> dict:
     most = len(products) - 3
     explained = _factor(products)[-1, 2:] ** 2
     residual_sums = np.cumsum(explained[::-1])[::-1]
     lags = int(np.argmin((n - most - 1) * np.log(residual_sums) + 2 * np.arange(most + 1)))
     # The chosen lag also has the rows that the largest lag had to skip.
     kept = [*range(lags + 2), most + 2]
-    refit = products[np.ix_(kept, kept)] + _products(first[: most + 1], lags)
+    refit = products[np.ix_(kept, kept)] + _products(first[: most + 1], lags, centres)
     # With the previous x as the last regressor, its t-ratio can be read off the factor.
     order = [0, *range(2, lags + 2), 1, lags + 2]
     factor = _factor(refit[np.ix_(order, order)])
@@ -88,11 +91,13 @@ def _test(products: np.ndarray, first: np.ndarray, n: int) -> dict:
 def conclude(sums: np.ndarray, length: int) -> list[dict]:
     """A row per tested series; it has no results if a regression is singular or fits perfectly."""
     sizes = [max_lag(length - differenced) + 3 for differenced in range(len(SERIES))]
-    *matrices, first = np.split(sums, np.cumsum(np.square(sizes)))
+    *matrices, centres, first = np.split(sums, np.cumsum([*np.square(sizes), len(SERIES) + 1]))
     rows = []
     for differenced, (name, size, matrix) in enumerate(zip(SERIES, sizes, matrices)):
         try:
-            results = _test(matrix.reshape(size, size), np.diff(first, differenced), length - differenced)
+            results = _test(
+                matrix.reshape(size, size), np.diff(first, differenced), length - differenced, centres[differenced:]
+            )
         except np.linalg.LinAlgError:
             results = {}
         rows.append({"series": name, **results})

@@ -7,7 +7,7 @@ The series hold ``visitor_arrivals`` and ``log_arrivals``, as ``panel.usable_row
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import product
 from statistics import NormalDist
 
@@ -21,8 +21,10 @@ from panelkit.models import arima, sarima
 from panelkit.models.lags import PERIOD
 from panelkit.models.piece import Piece
 from panelkit.models.sarima import Order
+from panelkit.operators import long_fits
 from panelkit.operators.panel import ARRIVALS, LOG_ARRIVALS
 from panelkit.operators.series import LENGTH, POSITION, Series
+from panelkit.session import group_limit
 
 HORIZON = 24
 MIN_TRAINING_VALUES = 24
@@ -91,18 +93,22 @@ def seasonal_naive_errors(series: Series) -> DataFrame:
     )
 
 
-def _fitted(series: Series, orders: Sequence[Order], hold_out: int, min_length: int = MIN_VALUES) -> DataFrame:
+def _all_values(piece: Piece) -> np.ndarray:
+    return piece.values
+
+
+def _fitted(
+    series: Series, orders: Sequence[Order], hold_out: int, min_length: int = MIN_VALUES, invertible: bool = True
+) -> DataFrame:
     """A row per series and order, with the ``forecast`` of the values after those it was fitted to."""
-    conclude = partial(sarima.fit_and_forecast, orders=tuple(orders), horizon=HORIZON)
-    return series.modelled(
-        LOG_ARRIVALS,
-        sarima.summarize,
-        conclude,
-        _FITTED,
-        look_back=sarima.LOOK_BACK,
-        min_length=min_length,
-        hold_out=hold_out,
-    )
+    whole, long = series.divided_at(max(group_limit(series.rows.sparkSession), long_fits.LEAST_PIECE_VALUES))
+    conclude = partial(sarima.fit_and_forecast, orders=tuple(orders), horizon=HORIZON, invertible=invertible)
+    fitted = whole.modelled(LOG_ARRIVALS, _all_values, conclude, _FITTED, min_length=min_length, hold_out=hold_out)
+    if long is None:
+        return fitted
+    training = long.withColumn(LENGTH, F.col(LENGTH) - hold_out).where(F.col(POSITION) <= F.col(LENGTH))
+    pieces = long_fits.Pieces.of(training, series.key, LOG_ARRIVALS, series.piece_rows, series.tasks)
+    return reduce(DataFrame.union, pieces.fit_and_forecast(orders, HORIZON, invertible, fitted.schema), fitted)
 
 
 def _rmse(actual: str, predicted: str) -> Column:
@@ -116,15 +122,18 @@ def held_out_rows(series: Series, ignore_last: int = 0) -> DataFrame:
     return series.last_rows(HORIZON + ignore_last).groupBy(series.key).agg(F.slice(last, 1, HORIZON).alias("test"))
 
 
-def backtest(series: Series, orders: Sequence[Order] = GRID, ignore_last: int = 0) -> DataFrame:
+def backtest(
+    series: Series, orders: Sequence[Order] = GRID, ignore_last: int = 0, invertible: bool = True
+) -> DataFrame:
     """Fit each order to all but the last 24 values of each series, and score it on those.
 
     Besides the scores, a row has its ``forecast`` and the held-out rows ``test``. A failed fit
     keeps its row with null scores. ``ignore_last`` does all that as if the series ended earlier.
+    Unless ``invertible`` is set, moving-average terms are as free as autoregressive ones.
     """
     hold_out = HORIZON + ignore_last
     return (
-        _fitted(series, orders, hold_out, MIN_TRAINING_VALUES + hold_out)
+        _fitted(series, orders, hold_out, MIN_TRAINING_VALUES + hold_out, invertible)
         .join(held_out_rows(series, ignore_last), series.key)
         .withColumn("rmse_log", _rmse(f"test.{LOG_ARRIVALS}", "forecast"))
         .withColumn("rmse_original", _rmse(f"test.{ARRIVALS}", "transform(forecast, y -> expm1(y))"))
@@ -245,10 +254,6 @@ def scorecard(best: DataFrame, naive: DataFrame, skipped: DataFrame) -> DataFram
     return scored.unionByName(skipped.select("country", "reason"), allowMissingColumns=True)
 
 
-def _all_values(piece: Piece) -> np.ndarray:
-    return piece.excerpt(0, piece.length)
-
-
 def arima_estimates(total: Series) -> DataFrame:
     """The ARIMA(1,1,1) fit of a ``Series.single``."""
     schema = "n_values bigint, ar1 double, ma1 double, sigma2 double, aic double, bic double"

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from panelkit.models.lags import PERIOD
 from panelkit.models.piece import Piece
 from panelkit.operators.schema import keyed_schema
 from panelkit.operators.tasks import map_rows
@@ -41,7 +42,7 @@ def last_rows(frame: DataFrame, key: str, order: Sequence[str], count: int) -> D
     return frame.withColumn("from_end", F.row_number().over(backwards)).where(F.col("from_end") <= count)
 
 
-def _number_by_ranges(frame: DataFrame, key: str, order: Sequence[str], n_ranges: int, few_keys: bool) -> DataFrame:
+def number_by_ranges(frame: DataFrame, key: str, order: Sequence[str], n_ranges: int, few_keys: bool) -> DataFrame:
     """Add position and length without bringing a series together.
 
     A range sort leaves each series as a few runs of consecutive slots. Counting the runs tells how
@@ -99,7 +100,7 @@ class Series:
             is_long, n_rows = F.lit(True), frame.count()
         piece_rows = math.ceil(limit / PIECES_PER_GROUP)
         n_ranges = max(tasks, n_rows // (piece_rows * PIECES_PER_RANGE))
-        long = _number_by_ranges(frame.where(is_long), key, order, n_ranges, few_keys)
+        long = number_by_ranges(frame.where(is_long), key, order, n_ranges, few_keys)
         return cls(key, order, frame, frame.where(~is_long), tasks, long, piece_rows)
 
     @classmethod
@@ -126,6 +127,13 @@ class Series:
         spread = long.withColumn("_piece", F.explode(F.sequence(own, F.floor((furthest - 1) / self.piece_rows))))
         return spread.withColumn("_borrowed", F.col("_piece") != own).repartition(self.tasks, self.key, "_piece")
 
+    def divided_at(self, length: int) -> tuple[Series, DataFrame | None]:
+        """The series of up to ``length`` rows, to be taken whole, and the numbered rows of any others."""
+        if self.long is None:
+            return self, None
+        fitting = self.long.where(F.col(LENGTH) <= length).select(self.short.columns)
+        return replace(self, short=self.short.union(fitting), long=None), self.long.where(F.col(LENGTH) > length)
+
     def last_rows(self, count: int) -> DataFrame:
         """The last ``count`` rows of each series."""
         return last_rows(self.rows, self.key, self.order, count).drop("from_end")
@@ -200,6 +208,10 @@ class Series:
     ) -> DataFrame:
         """The key, length and ``sums`` of each long series."""
         key = self.key
+        ends = f"sum({value} * (int({POSITION} > {LENGTH} - {PERIOD}) - int({POSITION} <= {PERIOD})))"
+        yearly_change = F.expr(f"{ends} / greatest(count(*) - {PERIOD}, 1) AS yearly_change")
+        # Stored, because a task that is run again must get the very same centres as the others.
+        centres = materialize(long.groupBy(F.col(key).alias("_key")).agg(F.avg(value).alias("mean"), yearly_change))
         pieces = (
             self._pieces(long.select(key, POSITION, LENGTH, value), look_back)
             .groupBy(key, "_piece", LENGTH)
@@ -208,6 +220,7 @@ class Series:
                 (F.min(POSITION) - 1).alias("start"),
                 F.count_if("_borrowed").alias("borrowed"),
             )
+            .join(centres, F.col(key).eqNullSafe(F.col("_key")))
             .select(key, *Piece._fields)
         )
 

@@ -17,6 +17,7 @@ cloudpickle.register_pickle_by_value(panelkit)
 
 # Enough series for numpy to work on at once, and few enough to bound a task's memory.
 ROWS_PER_CALL = 48
+BYTES_PER_CALL = 2**18
 
 
 def _values(column: pa.Array) -> list:
@@ -25,18 +26,27 @@ def _values(column: pa.Array) -> list:
     return column.to_pylist()
 
 
-def map_rows(frame: DataFrame, work: Callable[[list[dict]], Iterable[dict]], schema: StructType) -> DataFrame:
+def to_batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    """The rows as columns, with null for NaN and for what a row lacks."""
+    columns = [pa.array([row.get(field.name) for row in rows], field.type, from_pandas=True) for field in schema]
+    return pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
+def _few_at_a_time(batches: Iterable[pa.RecordBatch], count: int = ROWS_PER_CALL) -> Iterator[pa.RecordBatch]:
+    for few in (batch.slice(start, count) for batch in batches for start in range(0, len(batch), count)):
+        yield from _few_at_a_time([few], count // 2) if count > 1 and few.nbytes > BYTES_PER_CALL else [few]
+
+
+def map_rows(frame: DataFrame, work: Callable[[list[dict]], Iterable[dict]], schema: StructType | str) -> DataFrame:
     """Pass the rows to ``work``, a few at a time and with lists as numpy arrays, and emit its rows.
 
     This is for rows that Spark has already reduced, such as one per series. NaN becomes null.
     """
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(i, ROWS_PER_CALL) for whole in batches for i in range(0, len(whole), ROWS_PER_CALL)):
+        for batch in _few_at_a_time(batches):
             rows = [dict(zip(batch.schema.names, values)) for values in zip(*map(_values, batch.columns))]
-            results = list(work(rows))
-            columns = [pa.array([row.get(f.name) for row in results], f.type, from_pandas=True) for f in arrow_schema]
-            yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
+            yield to_batch(list(work(rows)), arrow_schema)
 
     return frame.mapInArrow(run, schema)

@@ -29,7 +29,7 @@ def run_published_total_study(spark: SparkSession, source: str, out: str | None
         "total_stationarity_test": autocorrelation.unit_root_tests(series, LOG_ARRIVALS),
         "total_autocorrelation": autocorrelation.seasonal_autocorrelations(series, LOG_ARRIVALS),
         "arima_total_diagnostics": forecasting.arima_diagnostics(series),
-        "sarima_total_grid_search": forecasting.backtest(series).select(*SCORE_COLUMNS),
+        "sarima_total_grid_search": forecasting.backtest(series, invertible=False).select(*SCORE_COLUMNS),
         "sarima_total_model_scores": forecasting.named_scores(series),
         "sarima_total_model_forecasts": forecasting.named_forecasts(series),
     }

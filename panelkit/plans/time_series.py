@@ -84,10 +84,10 @@ def arima_total_diagnostics(spark: SparkSession, source: str) -> DataFrame:
 def sarima_total_grid_search(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Fit 36 seasonal models to the log total, score them on its last 24 months, and log the best ten.
 
-    The models are (p,1,q)(P,1,Q) with period 12, p and q up to 2, and P and Q up to 1. A failed fit
-    keeps its row, with null scores.
+    The models are (p,1,q)(P,1,Q) with period 12, p and q up to 2, and P and Q up to 1, and no
+    coefficient is constrained. A fit that fails or doesn't converge keeps its row, with null scores.
     """
-    scores = forecasting.backtest(_total(spark, source)).select(*SCORE_COLUMNS)
+    scores = forecasting.backtest(_total(spark, source), invertible=False).select(*SCORE_COLUMNS)
     written = layer(spark, out, "forecasts").replace("total_grid_scores", Output(scores))
     best = written.orderBy(F.asc_nulls_last("rmse_log"), "aic").limit(REPORTED_MODELS).collect()
     for rank, model in enumerate(best, 1):
@@ -134,6 +134,7 @@ def sarima_country_grid_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score all 36 seasonal models for every country, to show how much the choice matters.
 
     The models are those of ``sarima_total_grid_search``, scored on each country's last 24 values.
+    Their moving averages are kept invertible, without which short series are fitted spuriously well.
     """
     return forecasting.backtest(_countries(spark, source)).select("country", *SCORE_COLUMNS)
 

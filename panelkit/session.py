@@ -27,6 +27,8 @@ MAX_CONCURRENT_JOBS = 8
 ROW_GROUP_BYTES = 128 * 2**20
 # With less input than this, starting a Python task takes longer than its work.
 LEAST_BYTES_PER_TASK = 2**19
+# What the planner gives as the size of a table that it knows nothing about.
+UNKNOWN_BYTES = 2**63 - 1
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -68,12 +70,16 @@ def _estimated_bytes(frame: DataFrame) -> int:
 def task_count(frame: DataFrame) -> int:
     """The number of partitions for work on ``frame`` that is heavy in computation but light in bytes.
 
-    Adaptive execution sizes partitions by bytes and would merge such work into a few tasks.
+    Adaptive execution sizes partitions by bytes and would merge such work into a few tasks. However
+    few partitions are configured, a task gets no more than a row group of the tables that are read.
     """
     spark = frame.sparkSession
+    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (tables.apply(number).stats().sizeInBytes() for number in range(tables.size()))
+    needed = sum(size for size in sizes if size < UNKNOWN_BYTES) // ROW_GROUP_BYTES
     worthwhile = _estimated_bytes(frame) // LEAST_BYTES_PER_TASK
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, min(configured, worthwhile))
+    return max(spark.sparkContext.defaultParallelism, min(configured, worthwhile), needed)
 
 
 def spread(table: DataFrame, bytes_per_task: int = ROW_GROUP_BYTES) -> DataFrame:

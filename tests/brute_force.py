@@ -43,7 +43,8 @@ def dickey_fuller(x: np.ndarray) -> tuple:
     most = min(math.ceil(12 * (n / 100) ** 0.25), n // 2 - 2)
 
     def regress(lags: int, first: int) -> tuple[float, float]:
-        design = np.array([[x[t], 1, *changes[t - lags : t]] for t in range(first, n - 1)])
+        t = np.arange(first, n - 1)
+        design = np.column_stack([x[t], np.ones(len(t)), *(changes[t - lag] for lag in range(lags, 0, -1))])
         weights, _, rank, _ = np.linalg.lstsq(design, changes[first:], rcond=1e-11)
         squares = np.sum((changes[first:] - design @ weights) ** 2)
         if rank < lags + 2 or squares < 1e-20:

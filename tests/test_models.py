@@ -1,13 +1,16 @@
 """The numerics on simulated series whose parameters are known."""
 
+import itertools
+
 import numpy as np
 import pytest
 
 from panelkit.models import arima, sarima, unit_root
 from panelkit.models.lags import side_by_side
 from panelkit.models.piece import Piece
-from panelkit.models.sarima import Changes, Order
-from tests.brute_force import arma_filter, polynomial, simulate
+from panelkit.models.sarima import Order
+from panelkit.operators.forecasting import GRID
+from tests.brute_force import arma_filter, country_logs, polynomial, simulate
 
 
 def polynomials(parameters):
@@ -15,12 +18,6 @@ def polynomials(parameters):
     return polynomial(-ar1, -ar2, -seasonal_ar), polynomial(ratio * (1 + ma2), ma2, seasonal_ma)
 
 
-def pieces(y, size, look_back):
-    for start in range(0, len(y), size):
-        first = max(start - look_back, 0)
-        yield Piece(y[first : start + size], first, start - first, len(y))
-
-
 @pytest.mark.parametrize("n", [1, 11, 13, 300])
 @pytest.mark.parametrize("parameters", [(0.5, -0.2, 0.4, 0.3, 0.3, -0.7), (1.2, 0, -1, 1, 0, -1)])
 def test_errors_and_slopes_match_the_recursion(n, parameters):
@@ -38,7 +35,7 @@ def test_fit_recovers_the_parameters():
     estimates = []
     for seed in range(20):
         w = sarima.difference(simulate(2400, *polynomials(truth), seed))
-        fits = sarima.fit([Changes(w)], [Order(1, 1, 1, 1), Order(0, 0)])
+        fits = sarima.fit([w], [Order(1, 1, 1, 1), Order(0, 0)])
         assert 0.9e-4 < fits.variances[0] <= np.mean(arma_filter(w, *polynomials(truth)) ** 2)
         assert fits.aic()[0] < fits.aic()[1] and fits.n_parameters.tolist() == [5, 1]
         estimates.append(fits.parameters[0])
@@ -60,34 +57,64 @@ def test_standard_errors_add_up_the_responses_to_future_errors():
     np.testing.assert_allclose(sarima.standard_errors(fits, 24)[0], 2 * np.sqrt(np.cumsum(response**2)))
 
 
-def test_long_series_are_fitted_to_all_their_values():
-    # The early part follows another model than the end, so a fit to the end alone would differ.
-    early = simulate(9000, polynomial(-0.6, 0, 0), polynomial(0, 0, -0.6))
-    late = simulate(3000, np.ones(1), np.ones(1), 1)
-    changes = np.concatenate([sarima.difference(early), sarima.difference(late)])
-    y = arma_filter(np.pad(changes, (13, 0)), np.ones(1), polynomial(-1, 0, -1)) / 1000
-    orders = [Order(1, 0, 0, 1), Order(0, 0)]
-    sums = sum(map(sarima.summarize, pieces(y, 1000, sarima.LOOK_BACK)))
-    np.testing.assert_allclose(sums, sarima.summarize(Piece.whole(y)), atol=1e-15)
-    summed = [row["aic"] for row in next(sarima.fit_and_forecast([sums], [len(y)], orders, 24))]
-    np.testing.assert_allclose(summed, sarima.fit([Changes(sarima.difference(y))], orders).aic(), atol=0.01)
+def test_filter_goes_on_from_the_state_that_earlier_pieces_lead_to():
+    w, parameters = np.random.default_rng(5).normal(size=(360, 1)), np.array([[0.5, -0.2, 0.4, 0.3, 0.3, -0.99]])
+    state, filtered = np.zeros((28, 1)), []
+    for piece in (np.pad(piece, [(24, 0), (0, 0)]) for piece in np.split(w, 3)):
+        filtered.append(sarima.run_filter(piece, parameters, state)[0])
+        state = sarima.transition(parameters[0], 10) @ state + sarima.run_filter(piece, parameters, 0 * state)[1]
+    np.testing.assert_allclose(np.hstack(filtered), sarima.slopes_and_errors(side_by_side(w.T), parameters), atol=1e-11)
 
 
 def test_series_that_are_fitted_together_do_not_affect_each_other():
     ar, ma = polynomial(-0.5, 0, 0), polynomial(0.3, 0, -0.7)
     series = [simulate(n, ar, ma, seed=n) for n in (24, 61, 400, 3000)] + [np.ones(50), 1.5 ** np.arange(-20, 10)]
-    sums, lengths = [sarima.summarize(Piece.whole(y)) for y in series], list(map(len, series))
     orders = [Order(2, 2, 1, 1), Order(0, 1, 0, 1), Order(0, 0)]
-    for total, length, together in zip(sums, lengths, sarima.fit_and_forecast(sums, lengths, orders, 24), strict=True):
-        for row, alone in zip(together, next(sarima.fit_and_forecast([total], [length], orders, 24)), strict=True):
+    for y, together in zip(series, sarima.fit_and_forecast(series, list(map(len, series)), orders, 24), strict=True):
+        for row, alone in zip(together, sarima.fit_and_forecast([y], [len(y)], orders, 24)[0], strict=True):
             assert row.keys() == alone.keys()
             for name in row:
                 np.testing.assert_allclose(row[name], alone[name], rtol=1e-9)
 
 
+def test_all_fits_converge_and_none_is_worse_than_one_nested_in_it(sample):
+    changes = [sarima.difference(y[:-24]) for y in country_logs(sample).values()]
+    variances = sarima.fit(changes, GRID).variances.reshape(len(changes), -1)
+    for (large, of_large), (small, of_small) in itertools.product(zip(GRID, variances.T), repeat=2):
+        assert (of_large <= of_small).all() or min(np.subtract(large, small)) < 0
+
+
+def test_released_moving_average_goes_past_its_bound():
+    w = np.array([1.0, 1.5])
+    bounded, free = (sarima.fit([w], [Order(0, 1)], invertible=invertible) for invertible in (True, False))
+    assert bounded.parameters[0, 2] == 1 and free.variances[0] < bounded.variances[0]
+    assert free.parameters[0, 2] == pytest.approx(1.5, abs=0.05)
+
+
+def test_fit_that_does_not_converge_has_no_scores(monkeypatch):
+    monkeypatch.setattr(sarima, "MAX_STEPS", 1)
+    y = simulate(300, polynomial(-0.5, 0, 0), polynomial(0.3, 0, -0.7))
+    ((unfinished, baseline),) = sarima.fit_and_forecast([y], [300], [Order(1, 1, 0, 1), Order(0, 0)], 24)
+    assert "aic" not in unfinished and "forecast" not in unfinished and np.isfinite(baseline["aic"])
+
+
+def test_an_error_in_one_series_spares_the_others_and_its_baseline(monkeypatch):
+    products = sarima._products
+
+    def breaking(w, owners, parameters):
+        if (abs(w[:, owners]).max(axis=0) * abs(parameters).max(axis=1) > 1).any():
+            raise np.linalg.LinAlgError
+        return products(w, owners, parameters)
+
+    monkeypatch.setattr(sarima, "_products", breaking)
+    y = simulate(100, np.ones(1), polynomial(0, 0, -0.7)) - 10
+    reports = sarima.fit_and_forecast([y, 1000 * y], [100, 100], [Order(0, 0, 0, 1), Order(0, 0)], 24)
+    assert [["aic" in row for row in rows] for rows in reports] == [[True, True], [False, True]]
+
+
 def test_overflowing_forecast_fails_only_its_own_model():
     y = np.concatenate([np.zeros(40), 3.0 ** np.arange(-4, 4) / 10])
-    failed, baseline = next(sarima.fit_and_forecast([y], [len(y)], [Order(1, 0), Order(0, 0)], 24))
+    ((failed, baseline),) = sarima.fit_and_forecast([y], [len(y)], [Order(1, 0), Order(0, 0)], 24)
     assert "forecast" not in failed and "aic" not in failed and np.isfinite(baseline["forecast"]).all()
 
 

@@ -1,15 +1,20 @@
 """Unit-root tests, autocorrelations and forecasts against direct versions and held-out values."""
 
 import itertools
+import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelkit.models import sarima
+from panelkit.operators.forecasting import NAMED_MODELS, backtest
+from panelkit.operators.panel import country_series, usable_rows
 from panelkit.plans import time_series
-from panelkit.plans.workspace import layer
+from panelkit.plans.workspace import layer, read_panel
+from panelkit.session import GROUP_LIMIT_SETTING, setting
 from tests import awkward_tables, brute_force
-from tests.brute_force import baseline_forecast, country_logs, rmse, total_logs
+from tests.brute_force import baseline_forecast, country_logs, polynomial, rmse, total_logs
 from tests.compare import assert_rows, tuples
 
 ORDERS = ["p", "q", "seasonal_p", "seasonal_q"]
@@ -64,13 +69,20 @@ def test_named_models_agree_with_their_forecasts(spark, source):
             np.testing.assert_allclose(sarima.difference(rows.predicted_log.to_numpy()), 0, atol=1e-9)
 
 
-def test_conditional_fit_forecasts_like_exact_likelihood(spark, sample):
-    y = total_logs(sample)
-    grid = itertools.product(np.linspace(-0.6, 0.6, 13), [-0.99, -0.95, -0.9, -0.85, -0.8, -0.7, -0.6])
-    fits = [brute_force.exact_forecast(y[:-24], np.ones(1), brute_force.polynomial(a, 0, b)) for a, b in grid]
-    exact = max(fits, key=lambda fit: fit[0])[1]
-    forecasts = time_series.sarima_total_model_forecasts(spark, sample).where("model_name = 'SARIMA_011_01112'")
-    np.testing.assert_allclose(forecasts.toPandas().sort_values("step").predicted_log, exact, atol=0.1)
+@pytest.mark.parametrize("name", NAMED_MODELS)
+def test_conditional_fit_forecasts_like_exact_likelihood(spark, sample, name):
+    y, order = total_logs(sample), NAMED_MODELS[name]
+    axes = [np.linspace(-0.6, 0.6, 13) if used else [0] for used in (order.p > 0, order.p > 1, order.q > 0)]
+
+    def exact(ar1, ar2, ma, seasonal_ma):
+        return brute_force.exact_forecast(y[:-24], polynomial(-ar1, -ar2, 0), polynomial(ma, 0, seasonal_ma))
+
+    plain = max(itertools.product(*axes), key=lambda terms: exact(*terms, -0.9)[0])
+    fits = [exact(*plain, seasonal_ma) for seasonal_ma in (-0.99, -0.95, -0.9, -0.85, -0.8, -0.7, -0.6)]
+    forecasts = time_series.sarima_total_model_forecasts(spark, sample).where(f"model_name = '{name}'").toPandas()
+    np.testing.assert_allclose(
+        forecasts.sort_values("step").predicted_log, max(fits, key=lambda fit: fit[0])[1], atol=0.1
+    )
 
 
 def test_held_out_values_change_no_forecast(spark, tmp_path):
@@ -137,6 +149,42 @@ def test_very_long_series_in_pieces(spark, tmp_path):
         spark.conf.unset("spark.panelkit.maxGroupRows")
 
 
+def long_source(folder, **logs):
+    """A panel of a country per series of logs, with a hundred rows in every month."""
+    rows = [(name, awkward_tables.month(i // 100), x) for name, y in logs.items() for i, x in enumerate(np.expm1(y))]
+    columns = [range(len(rows)), *zip(*rows)]
+    return awkward_tables.save(folder, panel_snapshot=pa.table(columns, awkward_tables.PANEL_SCHEMA.names[:4]))
+
+
+@pytest.mark.parametrize("limit", [50_000, 7000])
+def test_long_memory_is_fitted_as_by_a_plain_recursion(spark, tmp_path, limit):
+    simulated = brute_force.simulate(20_000, np.ones(1), polynomial(-0.4, 0, -0.999))
+    source = long_source(tmp_path, A=np.pad(simulated, (13, 0), constant_values=10))
+    y, order = country_logs(source)["A"][:-24], sarima.Order(0, 1, 0, 1)
+    with setting(spark, GROUP_LIMIT_SETTING, str(limit)):
+        found = backtest(country_series(usable_rows(read_panel(spark, source))), [order]).first()
+    *_, ma, _, _, seasonal_ma = sarima.fit([sarima.difference(y)], [order]).parameters[0]
+    continued = sarima.difference(np.concatenate([y, found.forecast]))
+    errors, later = np.split(brute_force.arma_filter(continued, np.ones(1), polynomial(ma, 0, seasonal_ma)), [-24])
+    assert seasonal_ma < -0.99 and found.n_train == len(y)
+    assert found.aic == pytest.approx(6 + len(errors) * (np.log(2 * np.pi * np.mean(errors**2)) + 1), abs=1e-5)
+    np.testing.assert_allclose(later, 0, atol=1e-9)
+
+
+def test_nearly_constant_and_smooth_series_are_tested_alike_whole_and_in_pieces(spark, tmp_path):
+    noise = np.random.default_rng(0).uniform(-1, 1, (2, 60_000))
+    source = long_source(
+        tmp_path, Flat=np.log1p(1e6 + 5 * noise[0]), Smooth=np.linspace(5, 15, 60_000) + 1e-7 * noise[1].cumsum()
+    )
+    logs = country_logs(source)
+    unit_roots = [(name, *row) for name, y in logs.items() for row in unit_root_rows(y - y.mean())]
+    correlations = [(name, *row) for name, y in logs.items() for row in brute_force.autocorrelations(y)]
+    for limit in (100_000, 50_000):
+        with setting(spark, GROUP_LIMIT_SETTING, str(limit)):
+            assert_rows(time_series.country_stationarity_tests(spark, source), unit_roots)
+            assert_rows(time_series.country_autocorrelation(spark, source), correlations)
+
+
 def test_future_forecast_beats_the_baseline_on_withheld_months(spark, sample, tmp_path):
     logs = country_logs(sample, min_length=72)
     panel = awkward_tables.panel({country: list(enumerate(np.expm1(y[:-24]))) for country, y in logs.items()})
@@ -188,6 +236,15 @@ def test_arima_is_a_minimum_of_the_squared_errors(spark, source):
     assert (figures["ar1"].value, figures["aic"].value) == (fit.ar1, fit.aic)
     assert figures["ar1"].ci_lower < fit.ar1 < figures["ar1"].ci_upper
     assert figures["kurtosis"].value == pytest.approx(np.mean((errors - errors.mean()) ** 4) / np.var(errors) ** 2)
+    n, centred = len(errors), errors - errors.mean()
+    m2, m3, m4 = (math.fsum(centred**power) / n for power in (2, 3, 4))
+    first_autocorrelation = math.fsum(a * b for a, b in itertools.pairwise(centred)) / (n * m2)
+    ljung_box, jarque_bera = figures["ljung_box_lag_1"], figures["jarque_bera"]
+    assert ljung_box.value == pytest.approx(n * (n + 2) / (n - 1) * first_autocorrelation**2)
+    assert jarque_bera.value == pytest.approx(n * (m3**2 / m2**3 / 6 + (m4 / m2**2 - 3) ** 2 / 24))
+    for degrees, test in enumerate([ljung_box, jarque_bera], 1):
+        simulated = np.random.default_rng(0).chisquare(degrees, 10**6)
+        assert test.p_value == pytest.approx(np.mean(simulated > test.value), abs=0.002)
 
 
 @pytest.mark.parametrize(
