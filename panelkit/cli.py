@@ -21,7 +21,9 @@ from panelkit.plans import (
     increments,
     landing,
     mart_layer,
+    mart_refresh,
     raw_layer,
+    sql_names,
     staging_layer,
     time_series,
 )
@@ -35,6 +37,7 @@ JOB_MODULES = (
     raw_layer,
     staging_layer,
     mart_layer,
+    sql_names,
     feature_tables,
     exploration,
     driver_analysis,
@@ -42,6 +45,7 @@ JOB_MODULES = (
     forecast_runs,
     audits,
     increments,
+    mart_refresh,
     streams,
 )
 _READERS = {int: int, float: float, datetime: datetime.fromisoformat}

@@ -19,6 +19,8 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
+_LONG_INTEGER = r"-?[0-9]{39,}+(?![.eE])"
+_UP_TO_LONG_INTEGER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{_LONG_INTEGER})[0-9.eE+-]++)*+)({_LONG_INTEGER})'
 
 
 def _with_end_mark(text: str, mark: object) -> Column:
@@ -43,6 +45,11 @@ def with_json(frame: DataFrame, text: str, name: str) -> DataFrame:
     return parsed.withColumn(name, F.when(whole, F.try_variant_get("marked", "$.items[0]", "variant"))).drop("marked")
 
 
+def quote_long_integers(text: str) -> Column:
+    """A JSON text with quotes around the integers that a variant would round; null if it can have none."""
+    return F.when(F.col(text).rlike("[0-9]{39}"), F.regexp_replace(text, _UP_TO_LONG_INTEGER, '$1"$2"'))
+
+
 def with_json_list(frame: DataFrame, text: str, members: Mapping[str, str], name: str) -> DataFrame:
     """Add the elements of a strict JSON list as structs of the ``members`` by type, of which the first is text.
 

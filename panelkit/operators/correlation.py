@@ -8,12 +8,14 @@ group and pair to shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.operators.reshape import column_array, item_at
+from panelkit.session import materialize
 
 # A spread below this share of the values' size is taken for rounding noise.
 ROUNDING = 1e-12
@@ -21,6 +23,8 @@ ROUNDING = 1e-12
 _MOMENTS = (
     "count(x) AS n_pairs",
     "covar_pop(x, y) AS covariance",
+    "avg(x) AS x_mean",
+    "avg(y) AS y_mean",
     "stddev_pop(x) AS x_deviation",
     "stddev_pop(y) AS y_deviation",
     "min(x) AS x_min",
@@ -30,8 +34,12 @@ _MOMENTS = (
 )
 
 
-def _moments(frame: DataFrame, pairs: Sequence[tuple[str, str]], keys: Sequence[str], keep_empty: bool) -> DataFrame:
+def _moments(
+    frame: DataFrame | Moments, pairs: Sequence[tuple[str, str]], keys: Sequence[str], keep_empty: bool
+) -> DataFrame:
     """Per group and ``pair`` number, the moments of the rows in which both columns are present."""
+    if isinstance(frame, Moments):
+        return frame.per_group(pairs) if keys else frame.pooled(pairs)
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
     packed = frame.select(*keys, column_array(frame, columns, "double").alias("cells"))
     if keep_empty:
@@ -42,6 +50,39 @@ def _moments(frame: DataFrame, pairs: Sequence[tuple[str, str]], keys: Sequence[
     return complete.groupBy(*keys, "pair").agg(*map(F.expr, _MOMENTS))
 
 
+@dataclass(frozen=True)
+class Moments:
+    """Per group, the stored moments of many ``pairs``. The functions below take it in place of the rows."""
+
+    rows: DataFrame
+    pairs: Sequence[tuple[str, str]]
+
+    @classmethod
+    def of(cls, frame: DataFrame, pairs: Sequence[tuple[str, str]], keys: Sequence[str]) -> Moments:
+        return cls(materialize(_moments(frame, pairs, keys, keep_empty=False)), pairs)
+
+    def per_group(self, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+        """The rows of some of the pairs, numbered by their place among those."""
+        place = F.array_position(F.lit(list(map(self.pairs.index, pairs))), F.col("pair")) - 1
+        return self.rows.withColumn("pair", place.cast("int")).where("pair >= 0")
+
+    def pooled(self, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+        """A row for each of the pairs over all groups: the spread within groups plus that of their means."""
+
+        def mean(term: str) -> str:
+            return f"try_divide(sum(n_pairs * ({term})), sum(n_pairs))"
+
+        every_pair = self.rows.sparkSession.sql(f"SELECT explode(sequence(0, {len(pairs) - 1})) AS pair, 0L AS n_pairs")
+        groups = self.per_group(pairs).unionByName(every_pair, allowMissingColumns=True)
+        centres = groups.groupBy("pair").agg(*(F.expr(mean(f"{side}_mean")).alias(side) for side in "xy"))
+        merged = ["sum(n_pairs) AS n_pairs", f"{mean('covariance + (x_mean - x) * (y_mean - y)')} AS covariance"]
+        for side in "xy":
+            variance = mean(f"pow({side}_deviation, 2) + pow({side}_mean - {side}, 2)")
+            merged += [f"max({side}) AS {side}_mean", f"sqrt({variance}) AS {side}_deviation"]
+            merged += [f"{end}({side}_{end}) AS {side}_{end}" for end in ("min", "max")]
+        return groups.join(F.broadcast(centres), "pair").groupBy("pair").agg(*map(F.expr, merged))
+
+
 def _coefficient() -> Column:
     # Spark's corr fails on a constant column in ANSI mode, even in a branch that isn't taken.
     ratio = "try_divide(try_divide(covariance, x_deviation), y_deviation)"
@@ -50,7 +91,7 @@ def _coefficient() -> Column:
 
 
 def correlations_with(
-    frame: DataFrame, features: Sequence[str], target: str, keys: Sequence[str] = (), min_pairs: int = 0
+    frame: DataFrame | Moments, features: Sequence[str], target: str, keys: Sequence[str] = (), min_pairs: int = 0
 ) -> DataFrame:
     """Per group, each ``feature`` with its n_pairs and its correlation with ``target``.
 
@@ -62,7 +103,7 @@ def correlations_with(
     )
 
 
-def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+def correlation_matrix(frame: DataFrame | Moments, columns: Sequence[str]) -> DataFrame:
     """A row per ordered pair of columns; each unordered pair is computed once."""
     pairs = list(combinations_with_replacement(columns, 2))
     a, b = (item_at("pair", names) for names in zip(*pairs))

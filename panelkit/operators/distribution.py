@@ -128,21 +128,15 @@ def box_stats(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def boxes_by_quantile(
-    values: DataFrame, keys: Sequence[str], described: str, percents: Sequence[int] = QUINTILES
-) -> DataFrame:
-    """Per group and quantile ``bin`` of its values, from 1: the bin's edges and the ``box_stats`` of ``described``.
-
-    A bin includes its upper edge, and the first its lower one too. Equal edges are merged,
-    which leaves a constant group without bins and so without rows.
-    """
+def quantile_edges(values: DataFrame, keys: Sequence[str], percents: Sequence[int] = QUINTILES) -> DataFrame:
+    """Per group, the ``edges`` of its quantile bins. Equal edges are merged, which leaves a constant group out."""
     merged = exact_percentiles(values, keys, percents).selectExpr(*keys, "array_distinct(percentiles) AS edges")
-    edges = F.broadcast(merged.where("size(edges) > 1"))
-    passed = " + ".join(f"IF(value > get(edges, {i}), 1, 0)" for i in range(1, len(percents)))
-    binned = values.join(edges, list(keys)).selectExpr(*keys, f"1 + {passed} AS bin", f"{described} AS value")
-    boxes = box_stats(binned, [*keys, "bin"])
-    bounds = ["get(edges, bin - 1) AS lower_edge", "get(edges, bin) AS upper_edge"]
-    return boxes.join(edges, list(keys)).selectExpr(*keys, "bin", *bounds, *boxes.drop(*keys, "bin").columns)
+    return F.broadcast(merged.where("size(edges) > 1"))
+
+
+def quantile_bin(value: str, percents: Sequence[int] = QUINTILES) -> Column:
+    """A value's bin, from 1, among the ``edges``. A bin includes its upper edge, and the first its lower one too."""
+    return F.expr(" + ".join(["1", *(f"IF({value} > get(edges, {i}), 1, 0)" for i in range(1, len(percents)))]))
 
 
 def _equal_bin(value: str, low: str, high: str, bins: int) -> str:
@@ -151,9 +145,14 @@ def _equal_bin(value: str, low: str, high: str, bins: int) -> str:
     return f"CAST(least({bins}, 1 + coalesce({passed}, 0)) AS INT)"
 
 
-def histogram(values: DataFrame, key: str, bins: int) -> DataFrame:
-    """Per group, the n_values in each of ``bins`` equal bins between its extremes, empty ones included."""
-    extremes = values.groupBy(key).agg(F.min("value").alias("low"), F.max("value").alias("high"))
+def histogram(values: DataFrame, key: str, bins: int, outermost: DataFrame | None = None) -> DataFrame:
+    """Per group, the n_values in each of ``bins`` equal bins between its extremes, empty ones included.
+
+    ``outermost`` spares a scan: some of the values, among them the extremes.
+    """
+    extremes = (values if outermost is None else outermost).groupBy(key).agg(
+        F.min("value").alias("low"), F.max("value").alias("high")
+    )
     widening = "IF(low = high, 0.5d, 0d)"
     ranges = _few_rows(extremes.selectExpr(key, f"low - {widening} AS low", f"high + {widening} AS high"), key)
     place = _equal_bin("value", "low", "high", bins)

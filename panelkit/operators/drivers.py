@@ -1,22 +1,27 @@
 """How the destination's air, road and hotel figures relate to log arrivals.
 
-Every function takes the panel as ``panel.with_log_arrivals`` returns it.
+Every function takes the panel as ``panel.with_log_arrivals`` returns it, and some its ``moments`` too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from panelkit.functions.calendar import calendar_columns
+from panelkit.models.linear import LinearFit
 from panelkit.operators import correlation, features, regression
+from panelkit.operators.correlation import Moments
 from panelkit.operators.forecasting import HORIZON
 from panelkit.operators.panel import DRIVERS, LOG_ARRIVALS, ORDER, country_series
 from panelkit.operators.series import LENGTH, POSITION
 from panelkit.session import materialize
 
+VARIABLES = (*DRIVERS, LOG_ARRIVALS)
+_OF_COMPLETE_ROWS = tuple(f"complete_{name}" for name in VARIABLES)
 AIRCRAFT = "aircraft_passengers"
 AIRCRAFT_LAGS = (0, 1, 2, 3)
 PRODUCTS = {
@@ -31,12 +36,30 @@ MIN_AIRCRAFT_ROWS = 20
 MIN_REGRESSION_ROWS = 20
 
 
-def matrix(panel: DataFrame) -> DataFrame:
+def _with_products(panel: DataFrame) -> DataFrame:
+    return panel.withColumns(features.interactions(panel, PRODUCTS))
+
+
+def moments(panel: DataFrame) -> Moments:
+    """From one scan, what ``matrix``, ``by_country``, ``by_product`` and ``pooled_fit`` need of the panel."""
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in VARIABLES)
+    masked = {copy: F.expr(f"IF({complete}, {name}, NULL)") for copy, name in zip(_OF_COMPLETE_ROWS, VARIABLES)}
+    pairs = [pair for names in (VARIABLES, _OF_COMPLETE_ROWS) for pair in combinations_with_replacement(names, 2)]
+    pairs += [(name, LOG_ARRIVALS) for name in PRODUCTS]
+    return Moments.of(_with_products(panel).withColumns(masked), pairs, ["country"])
+
+
+def pooled_fit(summary: Moments) -> LinearFit | None:
+    """The regression of log arrivals on the figures, over all rows that have all five."""
+    return regression.fit_moments(summary, _OF_COMPLETE_ROWS)
+
+
+def matrix(panel: DataFrame | Moments) -> DataFrame:
     """The correlations of the figures and log arrivals with each other, over all countries."""
-    return correlation.correlation_matrix(panel, [*DRIVERS, LOG_ARRIVALS])
+    return correlation.correlation_matrix(panel, VARIABLES)
 
 
-def by_country(panel: DataFrame, figures: Sequence[str] = DRIVERS) -> DataFrame:
+def by_country(panel: DataFrame | Moments, figures: Sequence[str] = DRIVERS) -> DataFrame:
     """Each figure's correlation within each country that has enough rows with it."""
     return correlation.correlations_with(panel, figures, LOG_ARRIVALS, ["country"], MIN_CORRELATION_ROWS)
 
@@ -47,9 +70,9 @@ def aircraft_by_country(correlations: DataFrame) -> DataFrame:
     return enough.select("country", "n_pairs", F.col("correlation").alias("aircraft_corr"))
 
 
-def by_product(panel: DataFrame) -> DataFrame:
+def by_product(panel: DataFrame | Moments) -> DataFrame:
     """The correlation of each product of two figures, over all countries."""
-    multiplied = panel.withColumns(features.interactions(panel, PRODUCTS))
+    multiplied = panel if isinstance(panel, Moments) else _with_products(panel)
     return correlation.correlations_with(multiplied, list(PRODUCTS), LOG_ARRIVALS)
 
 

@@ -123,10 +123,13 @@ def _count_days(rows: DataFrame, key: str, day: Column, counts: Mapping[str, Col
     )
 
 
-def describe_histories(quotes: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Per code and dataset_name, the rows and the span of days of its ``histories``."""
-    spans = _count_days(_in_history_span(quotes), "ticker", F.col("day"), {"n_rows": F.lit(True)})
-    return datasets.select("ticker", "code", "dataset_name").join(spans, "ticker").drop("ticker")
+def describe_histories(written: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Per code and dataset_name, the rows and the span of days among the ``written`` histories."""
+    spans = _count_days(
+        written.withColumnRenamed("dataset_name", "folder"), "folder", F.col("Date"), {"n_rows": F.lit(True)}
+    )
+    named = datasets.select(folder_name("dataset_name").alias("folder"), "code", "dataset_name")
+    return named.join(spans, "folder").drop("folder")
 
 
 def typed_quotes(quotes: DataFrame) -> DataFrame:

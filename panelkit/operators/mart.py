@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.text import trimmed
@@ -81,6 +82,48 @@ def build_mart(staged: Mapping[str, DataFrame], aliases: DataFrame) -> DataFrame
     return mart.select("country", *mart.drop("country").columns)
 
 
+def updates(fed: DataFrame, rates: DataFrame, new_holidays: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The ``new_rate`` and ``added_holidays`` of each standard country and month that a batch feeds.
+
+    All three are staging rows: the rates that the batch has ``fed``, all ``rates`` of their months as
+    they are now, and the batch's holidays. ``new_rate`` is null where the batch has no quote.
+    """
+    stacked = reduce(
+        lambda left, right: left.unionByName(right, allowMissingColumns=True),
+        [fed.select("country", "month", F.lit(True).alias("fed")), rates.drop("code"), new_holidays],
+    )
+    return (
+        standardize(stacked, aliases)
+        .groupBy("country", "month")
+        .agg(
+            F.when(F.max("fed"), F.avg("exchange_rate")).alias("new_rate"),
+            F.sum("public_holiday_count").alias("added_holidays"),
+        )
+        .dropna("all", subset=["new_rate", "added_holidays"])
+    )
+
+
+def _updated_figures() -> dict[str, Column]:
+    return {
+        "exchange_rate": F.coalesce("new_rate", "exchange_rate"),
+        "public_holiday_count": F.col("public_holiday_count") + F.coalesce("added_holidays", F.lit(0)),
+    }
+
+
+def updated(rows: DataFrame, changed: DataFrame) -> DataFrame:
+    """Rows of the mart after the ``updates``."""
+    return rows.join(changed, ["country", "month"], "left").withColumns(_updated_figures()).select(rows.columns)
+
+
+def update_report(rows: DataFrame, changed: DataFrame) -> DataFrame:
+    """Per country and month of the mart that has ``updates``, its n_rows and both figures before and after."""
+    old, new = ("exchange_rate", "public_holiday_count"), _updated_figures().values()
+    names = "old_exchange_rate", "new_exchange_rate", "old_holiday_count", "new_holiday_count"
+    figures = rows.join(changed, ["country", "month"]).select("country", "month", *chain(*zip(old, new)))
+    counted = figures.toDF("country", "month", *names).groupBy("country", "month", *names).count()
+    return counted.select("country", "month", F.col("count").alias("n_rows"), *names)
+
+
 def alias_conflicts(aliases: DataFrame) -> DataFrame:
     """The pairs of the spellings that have several standard names, and so count more than once."""
     pairs = alias_pairs(aliases)

@@ -9,14 +9,25 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.calendar import month_index, month_start
 from panelkit.functions.numeric import finite, log_count, percent_of, relative_change
-from panelkit.functions.text import quoted
 from panelkit.operators import distribution
-from panelkit.operators.panel import ARRIVALS, EXPLANATORY, MEASURES, TOTAL, clean, fully_reported, monthly_totals
+from panelkit.operators.panel import (
+    ARRIVALS,
+    DRIVERS,
+    EXPLANATORY,
+    FULLY_REPORTED_FROM,
+    MEASURES,
+    TOTAL,
+    clean,
+    fully_reported,
+)
 from panelkit.operators.reshape import item_at
+from panelkit.session import materialize
 
 TOP_COUNTRIES = 15
 TREND_COUNTRIES = 5
 HISTOGRAM_BINS = 40
+HISTOGRAMS = ("total", "total_log", "panel", "panel_log")
+BOX_CHARTS = ("features", "quintiles", "months")
 
 
 def value_counts(frame: DataFrame, *columns: str) -> DataFrame:
@@ -24,12 +35,36 @@ def value_counts(frame: DataFrame, *columns: str) -> DataFrame:
     return frame.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def null_profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, the number and percentage of null, NaN and infinite values."""
-    counts = ", ".join(f"count_if({quoted(name)} IS NULL)" for name in columns)
+def by_month(panel: DataFrame) -> DataFrame:
+    """What the reports need of each month: n_rows, each column's count and sum, and the extreme arrivals.
+
+    Spark computes only the aggregates that a report uses.
+    """
+    columns, logs = ["country", "month", *MEASURES], log_count(ARRIVALS)
     return (
-        clean(frame)
-        .selectExpr("count(*) AS n_rows", f"array({counts}) AS counts")
+        clean(panel)
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            *(F.count(name).alias(f"n_{name}") for name in columns),
+            *(F.sum(name).alias(name) for name in DRIVERS),
+            F.sum(ARRIVALS).alias(TOTAL),
+            F.array(
+                F.min(ARRIVALS), F.min(F.when(logs.isNotNull(), F.col(ARRIVALS))), F.max(ARRIVALS)
+            ).alias("extremes"),
+        )
+    )
+
+
+def _n_missing(column: str) -> str:
+    return f"coalesce(sum(n_rows - n_{column}), 0)"
+
+
+def null_profile(months: DataFrame) -> DataFrame:
+    """From ``by_month``: per column, the number and percentage of null, NaN and infinite values."""
+    columns = ["country", "month", *MEASURES]
+    return (
+        months.selectExpr("sum(n_rows) AS n_rows", f"array({', '.join(map(_n_missing, columns))}) AS counts")
         .selectExpr("n_rows", "posexplode(counts) AS (index, null_count)")
         .select(
             item_at("index", columns).alias("column_name"),
@@ -39,28 +74,25 @@ def null_profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def overview(panel: DataFrame) -> DataFrame:
-    """One row with the panel's size, its span, and the measure that is missing most often."""
-    # Grouping sets count both kinds of distinct values and all the nulls in one scan.
-    missing = [F.count_if(F.col(name).isNull()).alias(name) for name in MEASURES]
-    groups = (
-        clean(panel)
-        .groupingSets([["country"], ["month"]], "country", "month")
-        .agg(F.grouping("country").alias("by_month"), F.count(F.lit(1)).alias("n"), *missing)
+def overview(months: DataFrame, countries: DataFrame) -> DataFrame:
+    """From ``by_month`` and ``by_country``: one row with the panel's size and span, and its emptiest measure."""
+    worst = ", ".join(f"struct(-{_n_missing(name)} AS gap, '{name}' AS name)" for name in MEASURES)
+    return (
+        months.unionByName(countries.select("country"), allowMissingColumns=True)
+        .selectExpr(
+            "coalesce(sum(n_rows), 0) AS n_rows",
+            "count(country) AS n_countries",
+            "count(month) AS n_months",
+            "min(month) AS first_month",
+            "max(month) AS last_month",
+            f"least({worst}) AS worst",
+        )
+        .selectExpr("* EXCEPT (worst)", "worst.name AS most_missing_column", "-worst.gap AS most_missing_count")
     )
-    worst = ", ".join(f"struct(-coalesce(sum({name} * by_month), 0) AS gap, '{name}' AS name)" for name in MEASURES)
-    return groups.selectExpr(
-        "coalesce(sum(n * by_month), 0) AS n_rows",
-        "count(country) AS n_countries",
-        "count(month) AS n_months",
-        "min(month) AS first_month",
-        "max(month) AS last_month",
-        f"least({worst}) AS worst",
-    ).selectExpr("* EXCEPT (worst)", "worst.name AS most_missing_column", "-worst.gap AS most_missing_count")
 
 
-def coverage(panel: DataFrame) -> DataFrame:
-    """Per country, its distinct months, its rows, and its first and last month.
+def by_country(panel: DataFrame) -> DataFrame:
+    """Per country, its distinct months, its rows, its first and last month, and the sum of its arrivals.
 
     Five years of months fit in the bits of one integer, so only a row for each such span is shuffled.
     """
@@ -70,19 +102,20 @@ def coverage(panel: DataFrame) -> DataFrame:
         .agg(
             F.expr("bit_count(bit_or(shiftleft(1L, index % 60))) AS n_months"),
             *map(F.expr, ["count(*) AS n_rows", "min(month) AS first_month", "max(month) AS last_month"]),
+            F.sum(finite(ARRIVALS)).alias(ARRIVALS),
         )
     )
-    totals = {"n_months": F.sum, "n_rows": F.sum, "first_month": F.min, "last_month": F.max}
+    totals = {"n_months": F.sum, "n_rows": F.sum, "first_month": F.min, "last_month": F.max, ARRIVALS: F.sum}
     return spans.groupBy("country").agg(*(total(name).alias(name) for name, total in totals.items()))
 
 
-def coverage_summary(panel: DataFrame) -> DataFrame:
-    """One row describing how many months the countries cover.
+def coverage_summary(countries: DataFrame) -> DataFrame:
+    """From ``by_country``: one row describing how many months the countries cover.
 
     Spark's exact percentile is safe here: it keeps distinct values, and these are month counts.
     """
     quartiles = "percentile(n_months, array(0.25d, 0.5d, 0.75d))"
-    return coverage(panel).selectExpr(
+    return countries.selectExpr(
         "count(*) AS n_countries",
         "avg(n_months) AS mean_months",
         "stddev_samp(n_months) AS std_months",
@@ -104,55 +137,57 @@ def month_gaps(panel: DataFrame) -> DataFrame:
 
 
 def top_countries(panel: DataFrame, count: int = TOP_COUNTRIES) -> DataFrame:
-    """The ``count`` countries with most arrivals and their ``position``; ties go by name."""
+    """The ``count`` countries with most arrivals in a panel or its ``by_country``; ties go by name."""
     totals = panel.groupBy("country").agg(F.coalesce(F.sum(finite(ARRIVALS)), F.lit(0.0)).alias(ARRIVALS))
     order = [F.desc(ARRIVALS), "country"]
     position = F.row_number().over(Window.orderBy(*order))
     return totals.orderBy(*order).limit(count).select("country", position.alias("position"), ARRIVALS)
 
 
-def top_country_rows(panel: DataFrame, count: int = TREND_COUNTRIES) -> DataFrame:
+def top_country_rows(panel: DataFrame, countries: DataFrame, count: int = TREND_COUNTRIES) -> DataFrame:
     """Every row of the ``count`` largest countries. Their names are fetched, so that the scan can skip the others."""
-    names = [row.country for row in top_countries(panel, count).orderBy("position").collect()]
+    names = [row.country for row in top_countries(countries, count).orderBy("position").collect()]
     position = F.array_position(F.lit(names).cast("array<string>"), F.col("country")).cast("int")
     return panel.where(F.col("country").isin(names)).select(
         "row_id", "country", position.alias("position"), "month", finite(ARRIVALS).alias(ARRIVALS)
     )
 
 
-def seasonal_means(panel: DataFrame) -> DataFrame:
-    """Per calendar month, the mean monthly total and the mean of single rows."""
-    return (
-        monthly_totals(panel)
-        .groupBy(F.month("month").alias("month_num"))
-        .agg(
-            F.avg(TOTAL).alias("mean_total"),
-            F.count(F.lit(1)).alias("n_totals"),
-            (F.sum(TOTAL) / F.sum("n_rows")).alias("mean_country"),
-            F.sum("n_rows").alias("n_rows"),
-        )
-    )
+def seasonal_totals(totals: DataFrame, *more: Column) -> DataFrame:
+    """Per calendar month, the mean and number of the monthly totals, and any ``more`` aggregates."""
+    seasons = totals.dropna(subset=TOTAL).groupBy(F.month("month").alias("month_num"))
+    return seasons.agg(F.avg(TOTAL).alias("mean_total"), F.count(F.lit(1)).alias("n_totals"), *more)
 
 
-def arrival_histograms(panel: DataFrame) -> DataFrame:
-    """Histograms of the monthly totals and of single rows, raw and logged, told apart by ``series``."""
-    names = ("total", "total_log", "panel", "panel_log")
+def seasonal_means(months: DataFrame) -> DataFrame:
+    """From ``by_month``: per calendar month, the mean monthly total and the mean of single rows."""
+    n_rows = F.sum(f"n_{ARRIVALS}")
+    return seasonal_totals(months, (F.sum(TOTAL) / n_rows).alias("mean_country"), n_rows.alias("n_rows"))
 
-    def raw_and_logged(frame: DataFrame, column: str, name: str) -> DataFrame:
-        both = distribution.stacked(frame.select(finite(column), log_count(column)).toDF("raw", "log"), ["raw", "log"])
-        return both.select((F.col("feature") + names.index(name)).alias("series"), "value")
 
-    values = raw_and_logged(monthly_totals(panel), TOTAL, "total").union(raw_and_logged(panel, ARRIVALS, "panel"))
-    return distribution.histogram(values, "series", HISTOGRAM_BINS).withColumn("series", item_at("series", names))
+def _raw_and_logged(frame: DataFrame, column: str, series: str) -> DataFrame:
+    both = distribution.stacked(frame.select(finite(column), log_count(column)).toDF("raw", "log"), ["raw", "log"])
+    return both.select((F.col("feature") + HISTOGRAMS.index(series)).alias("series"), "value")
 
 
-def _named(by_feature: DataFrame) -> DataFrame:
-    return by_feature.withColumn("feature", item_at("feature", EXPLANATORY))
+def _histograms(values: DataFrame, outermost: DataFrame | None = None) -> DataFrame:
+    counted = distribution.histogram(values, "series", HISTOGRAM_BINS, outermost)
+    return counted.withColumn("series", item_at("series", HISTOGRAMS))
+
+
+def total_histograms(totals: DataFrame) -> DataFrame:
+    """Histograms of monthly totals, raw and logged, told apart by ``series``."""
+    return _histograms(_raw_and_logged(totals, TOTAL, "total"))
 
 
-def feature_boxes(panel: DataFrame) -> DataFrame:
-    """Box-plot statistics of each explanatory measure."""
-    return _named(distribution.box_stats(distribution.stacked(fully_reported(panel), EXPLANATORY), ["feature"]))
+def arrival_histograms(panel: DataFrame, months: DataFrame) -> DataFrame:
+    """The ``total_histograms`` of ``by_month``, and the same of the panel's single rows."""
+    totals, extremes = _raw_and_logged(months, TOTAL, "total"), months.select(F.explode("extremes").alias(ARRIVALS))
+    return _histograms(*(totals.union(_raw_and_logged(rows, ARRIVALS, "panel")) for rows in (panel, extremes)))
+
+
+def _named(by_feature: DataFrame) -> DataFrame:
+    return by_feature.withColumn("feature", item_at("feature", EXPLANATORY))
 
 
 def _features_with_arrivals(panel: DataFrame) -> DataFrame:
@@ -166,15 +201,45 @@ def arrival_scatter(panel: DataFrame) -> DataFrame:
     return _named(distribution.density_grid(points, "feature", "value", ARRIVALS, HISTOGRAM_BINS))
 
 
-def arrival_boxes_by_quintile(panel: DataFrame) -> DataFrame:
-    """Box-plot statistics of arrivals within each quintile of each explanatory measure."""
-    return _named(distribution.boxes_by_quantile(_features_with_arrivals(panel), ["feature"], ARRIVALS))
+def box_plots(panel: DataFrame, charts: Sequence[str] = BOX_CHARTS) -> dict[str, DataFrame]:
+    """The statistics of the named charts' boxes, from one search for all their quartiles.
+
+    'features' has a box per explanatory measure, 'quintiles' one of arrivals for each quintile of each
+    measure, both from 2008 on, and 'months' one of single rows' arrivals per calendar month.
+    """
+    recent = f"month >= DATE '{FULLY_REPORTED_FROM}'"
+    measures = [f"IF({recent}, double({name}), NULL)" for name in EXPLANATORY]
+    # For each box that a row may count in: the box's item, the value that it describes, and the one that is binned.
+    entries = {
+        "features": [(number, measure, "0d") for number, measure in enumerate(measures)],
+        "quintiles": [(number, ARRIVALS, measure) for number, measure in enumerate(measures)],
+        "months": [("month(month)", ARRIVALS, "0d")],
+    }
+    listed = [
+        f"({BOX_CHARTS.index(chart)}, {', '.join(map(str, entry))})" for chart in charts for entry in entries[chart]
+    ]
+    fields = "struct<chart: int, item: int, value: double, binned: double>"
+    rows = clean(panel) if "months" in charts else fully_reported(panel)
+    values = rows.selectExpr(f"inline(array({', '.join(f'CAST({entry} AS {fields})' for entry in listed)}))").dropna()
+    keys = ["chart", "item"]
+    if "quintiles" in charts:
+        binned = BOX_CHARTS.index("quintiles")
+        edges = distribution.quantile_edges(
+            _features_with_arrivals(panel).selectExpr(f"{binned} AS chart", "feature AS item", "value"), keys
+        )
+        values = values.join(edges, keys, "left").withColumn("bin", distribution.quantile_bin("binned"))
+    boxes = materialize(distribution.box_stats(values, [*keys, "bin"] if "quintiles" in charts else keys))
 
+    def table(chart: str) -> DataFrame:
+        own, statistics = boxes.where(F.col("chart") == BOX_CHARTS.index(chart)), boxes.drop(*keys, "bin").columns
+        if chart == "months":
+            return own.selectExpr("item AS month_num", *statistics)
+        if chart == "features":
+            return _named(own.selectExpr("item AS feature", *statistics))
+        bounds = ["get(edges, bin - 1) AS lower_edge", "get(edges, bin) AS upper_edge"]
+        return _named(own.join(edges, keys).selectExpr("item AS feature", "bin", *bounds, *statistics))
 
-def arrival_boxes_by_month(panel: DataFrame) -> DataFrame:
-    """Box-plot statistics of single rows' arrivals in each calendar month."""
-    values = panel.select(F.month("month").alias("month_num"), F.col(ARRIVALS).alias("value"))
-    return distribution.box_stats(values, ["month_num"])
+    return {chart: table(chart) for chart in charts}
 
 
 def _with_yearly_change(yearly: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -185,13 +250,13 @@ def _with_yearly_change(yearly: DataFrame, columns: Sequence[str]) -> DataFrame:
     return before.select(*yearly.columns, *changes)
 
 
-def yearly_means(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per year, each column's mean over all rows, and its change in percent."""
-    means = panel.groupBy(F.year("month").alias("year")).agg(*(F.avg(finite(name)).alias(name) for name in columns))
-    return _with_yearly_change(means, columns)
+def yearly_means(months: DataFrame) -> DataFrame:
+    """From ``by_month``: per year, each driver's mean over all rows, and its change in percent."""
+    means = (F.try_divide(F.sum(name), F.sum(f"n_{name}")).alias(name) for name in DRIVERS)
+    return _with_yearly_change(months.groupBy(F.year("month").alias("year")).agg(*means), DRIVERS)
 
 
-def yearly_totals(panel: DataFrame) -> DataFrame:
-    """Per year that has any, the sum of arrivals and its change in percent."""
-    sums = panel.groupBy(F.year("month").alias("year")).agg(F.sum(finite(ARRIVALS)).alias(TOTAL))
-    return _with_yearly_change(sums.where(F.col(TOTAL).isNotNull()), [TOTAL])
+def yearly_totals(totals: DataFrame) -> DataFrame:
+    """Per year that has any monthly totals: their number, their sum and its change in percent."""
+    years = totals.dropna(subset=TOTAL).groupBy(F.year("month").alias("year"))
+    return _with_yearly_change(years.agg(F.count(F.lit(1)).alias("n_totals"), F.sum(TOTAL).alias(TOTAL)), [TOTAL])

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelkit.functions.text import quoted
 from panelkit.models.linear import LinearFit, fit_linear
+from panelkit.operators.correlation import Moments
 from panelkit.operators.reshape import item_at, wide_to_long
 from panelkit.operators.schema import keyed_schema
+from panelkit.operators.series import POSITION, number_by_ranges
 from panelkit.operators.tasks import map_rows
-from panelkit.session import group_limit, small_frame
+from panelkit.session import small_frame, task_count
+
+ROWS_PER_RANGE = 1_000_000
 
 
 def _moments(frame: DataFrame, variables: Sequence[str], key: str) -> DataFrame:
@@ -59,6 +61,17 @@ def fit_pooled(frame: DataFrame, features: Sequence[str], target: str) -> Linear
     return fit_linear(int(counts[0]), means, covariances[np.triu_indices(len(rows))], varies)
 
 
+def fit_moments(summary: Moments, variables: Sequence[str]) -> LinearFit | None:
+    """``fit_pooled`` from the moments of variables that are all present in the same rows; the last is the target."""
+    pairs = list(combinations_with_replacement(variables, 2))
+    rows = sorted(summary.pooled(pairs).collect())
+    squares = [row for row, (a, b) in zip(rows, pairs) if a == b]
+    figures = [row.x_mean for row in squares], [row.covariance for row in rows]
+    if not rows[0].n_pairs:
+        return None
+    return fit_linear(rows[0].n_pairs, *map(np.array, figures), np.array([row.x_min < row.x_max for row in squares]))
+
+
 def fit_per_group(frame: DataFrame, key: str, features: Sequence[str], target: str, min_rows: int) -> DataFrame:
     """Per group, n_rows, r2 and the ``coef_`` of each feature standardized within the group."""
     coefficients = [f"coef_{name}" for name in features]
@@ -101,42 +114,36 @@ def permutation_importance(
 ) -> DataFrame:
     """How far R² drops when one feature is shuffled: measured over ``repeats``, and in expectation.
 
-    Rows are dealt into buckets by a hash of ``row_id``, and within its bucket each row takes the
-    feature of the row before it in a random order. Any other row is thus equally likely to be
-    its donor, as in a shuffle of the whole table, but the data moves only once for all repeats.
+    All rows are numbered in several random orders, by range sorts on hashes of ``row_id``. In each
+    repeat, a row of the first order takes the feature of the row at its position in another. So every
+    permutation of the whole table is equally likely, and partitioning plays no part.
     """
-    spark = frame.sparkSession
     if fit is None or fit.target_variance == 0:
         empty = "feature string, importance double, expected_importance double, n_rows bigint"
-        return small_frame(spark, [], StructType.fromDDL(empty))
-    features = list(features)
-
-    def added_error(bucket: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(row_id)
-        effects = (np.column_stack([rows[name].to_numpy() for name in features]) - fit.means) * fit.slopes
-        residuals = rows[target].to_numpy() - fit.target_mean - effects.sum(axis=1)
-        random = np.random.default_rng([seed, bucket[0].as_py()])
-        added = np.zeros(len(features))
-        for _ in range(repeats):
-            order = random.permutation(len(rows))
-            lost = effects[order] - effects[np.roll(order, 1)]
-            added += (lost * (2 * residuals[order, None] + lost)).sum(axis=0)
-        return pa.table({"index": np.arange(len(features), dtype=np.int32), "added": added})
-
-    n_buckets = math.ceil(fit.n_rows / group_limit(spark))
-    expected = ", ".join(f"{float(2 * weight**2 / fit.target_variance)!r}d" for weight in fit.weights)
+        return small_frame(frame.sparkSession, [], StructType.fromDDL(empty))
+    effects = [(F.col(quoted(name)) - float(mean)) * float(b) for name, mean, b in zip(features, fit.means, fit.slopes)]
+    drawn = frame.select(row_id, *features, target).dropna().select(
+        row_id,
+        F.array(*effects).alias("effects"),
+        (F.col(target) - sum(effects, F.lit(fit.target_mean))).alias("residual"),
+        F.explode(F.sequence(F.lit(0), F.lit(repeats))).alias("order"),
+    )
+    drawn = drawn.withColumn("draw", F.xxhash64(row_id, F.lit(seed), "order"))
+    n_ranges = max(task_count(frame), (repeats + 1) * fit.n_rows // ROWS_PER_RANGE)
+    numbered = number_by_ranges(drawn, "order", ["draw", row_id], n_ranges, few_keys=True)
+    donors = numbered.where(F.col("order") > 0).select(POSITION, F.col("effects").alias("given"))
+    lost = F.col("effect") - F.get("given", "index")
+    expected = F.lit([float(2 * weight**2 / fit.target_variance) for weight in fit.weights])
     return (
-        frame.select(row_id, *features, target)
-        .dropna()
-        .withColumn("bucket", F.pmod(F.xxhash64(row_id, F.lit(seed)), F.lit(n_buckets)))
-        .groupBy("bucket")
-        .applyInArrow(added_error, "index int, added double")
+        numbered.where(F.col("order") == 0)
+        .join(donors, POSITION)
+        .select("residual", "given", F.posexplode("effects").alias("index", "effect"))
         .groupBy("index")
-        .agg((F.sum("added") / (repeats * fit.n_rows * fit.target_variance)).alias("importance"))
+        .agg((F.avg(lost * (2 * F.col("residual") + lost)) / fit.target_variance).alias("importance"))
         .select(
             item_at("index", features).alias("feature"),
             "importance",
-            F.expr(f"array({expected})[index] AS expected_importance"),
+            F.get(expected, "index").alias("expected_importance"),
             F.lit(fit.n_rows).cast("bigint").alias("n_rows"),
         )
     )

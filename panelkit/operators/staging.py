@@ -18,7 +18,7 @@ from panelkit.functions.calendar import header_to_month, month_start
 from panelkit.functions.documents import json_scalar
 from panelkit.functions.evaluation import with_computed
 from panelkit.functions.numeric import finite
-from panelkit.functions.text import is_valid_label, quoted, to_number, trimmed
+from panelkit.functions.text import is_valid_label, quoted, to_number, to_whole_number, trimmed
 from panelkit.operators.reshape import annual_to_monthly, month_cells, positional_years
 from panelkit.operators.schema import first_present, require_columns, strip_column_names
 from panelkit.session import spread
@@ -87,42 +87,50 @@ def sheet_cells(sheet: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     return month_cells(rows, [record_id.cast("bigint").alias("record_id"), sheet_label(sheet)])
 
 
-def with_record_label(records: DataFrame) -> DataFrame:
-    """Add to API records their ``members`` as texts, and their ``label`` if that is a string."""
-    members = with_computed(records, members=F.try_variant_get("record", "$", "map<string,string>"))
+def _with_label(records: DataFrame, is_string: Column) -> DataFrame:
+    """Add the ``label_name`` that the ``members`` use, and their ``label`` if that member ``is_string``."""
 
     def written_as(header: str) -> Column:
-        return F.get(F.filter(F.map_keys("members"), lambda name: trimmed(name) == header), 0)
+        return F.array_min(F.filter(F.map_keys("members"), lambda name: trimmed(name) == header))
 
+    members = with_computed(records, members=F.col("members"))
     named = with_computed(members, label_name=F.coalesce(*map(written_as, LABEL_HEADERS)))
+    return with_computed(named, label=F.when(is_string, trimmed(F.try_element_at("members", "label_name"))))
+
+
+def with_record_label(records: DataFrame) -> DataFrame:
+    """Add to API records their ``label_name``, and their ``label`` if that is a string."""
     member = F.try_variant_get("record", F.concat(F.lit('$["'), "label_name", F.lit('"]')), "variant")
-    return with_computed(named, label=trimmed(json_scalar(member, "string")))
+    return _with_label(records, json_scalar(member, "string").isNotNull())
 
 
-def record_cells(records: DataFrame) -> DataFrame:
-    """API records as the cells of ``sheet_cells``. Members have no order, so column_no is 0."""
-    cells = with_record_label(records).select(
-        F.col("record_no").cast("bigint").alias("record_id"),
-        "label",
-        F.lit(0).alias("column_no"),
-        F.explode("members").alias("column_name", "cell"),
+def _member_cells(labelled: DataFrame) -> DataFrame:
+    """Labelled records as the cells of ``sheet_cells``.
+
+    A record without a whole ``_id`` goes by its place in its file. Members have no order, so of two
+    headers for one month the shorter counts as further left, and then the one that sorts first.
+    """
+    record_id = F.coalesce(to_whole_number(F.try_element_at("members", F.lit("_id"))), "record_no")
+    cells = with_computed(labelled, record_id=record_id).select(
+        "record_id", "label", F.explode("members").alias("column_name", "cell")
     )
-    return with_computed(cells, month=header_to_month("column_name")).where(F.col("month").isNotNull())
+    return with_computed(
+        cells, column_no=F.length("column_name"), month=header_to_month("column_name")
+    ).dropna(subset="month")
+
+
+def record_cells(records: DataFrame) -> DataFrame:
+    """API records as the cells of ``sheet_cells``."""
+    return _member_cells(with_record_label(records))
 
 
 def field_cells(fields: DataFrame) -> DataFrame:
-    """A raw table of API fields as the cells of ``sheet_cells``. A record is as large as a sheet's row."""
-    preference = F.nullif(F.array_position(F.lit(list(LABEL_HEADERS)), trimmed("field")), F.lit(0))
-    label = trimmed(F.min_by("value", preference).over(Window.partitionBy("path", "record_no")))
-    cells = fields.select(
-        F.col("record_no").cast("bigint").alias("record_id"),
-        label.alias("label"),
-        F.lit(0).alias("column_no"),
-        F.col("field").alias("column_name"),
-        header_to_month("field").alias("month"),
-        F.col("value").alias("cell"),
+    """``record_cells`` from a raw table of API fields. A record is as large as a sheet's row."""
+    records = fields.groupBy("path", "record_no").agg(
+        F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("members"),
+        F.collect_list(F.when(F.col("is_string"), F.col("field"))).alias("strings"),
     )
-    return cells.where(F.col("month").isNotNull())
+    return _member_cells(_with_label(records, F.array_contains("strings", F.col("label_name"))))
 
 
 def field_columns(fields: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -178,7 +186,7 @@ def current_totals(cells: DataFrame) -> DataFrame:
 
 def aircraft_passengers(cells: DataFrame) -> DataFrame:
     """One passenger total per month: that of the leftmost column, and in it of the first record."""
-    first = F.min(F.struct("column_no", "record_id", "value"))["value"]
+    first = F.min(F.struct("column_no", "column_name", "record_id", "value"))["value"]
     return _series(cells, PASSENGERS_LABEL, "value").groupBy("month").agg(first.alias("aircraft_passengers"))
 
 

@@ -8,7 +8,6 @@ from panelkit.models.linear import LinearFit
 from panelkit.operators import correlation, drivers, panel, regression
 from panelkit.operators.panel import DRIVERS, LOG_ARRIVALS
 from panelkit.plans.workspace import layer, read_panel
-from panelkit.session import materialize
 from panelkit.sources.tables import Output
 
 
@@ -25,18 +24,20 @@ def _importance(rows: DataFrame, fit: LinearFit | None) -> DataFrame:
 
 
 def run_driver_analysis(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Write every table of the analysis from one reading of the panel, and return a scorecard per figure.
+    """Write every table of the analysis, and return a scorecard per figure.
 
+    One scan feeds all correlations and the regression; the lags and the shuffles take two each.
     No table is replaced until all of them are written.
     """
     rows, report = _logged_panel(spark, source), layer(spark, out, "driver_analysis")
-    fit, by_country = _fit(rows), materialize(drivers.by_country(rows))
+    moments = drivers.moments(rows)
+    fit, by_country = drivers.pooled_fit(moments), drivers.by_country(moments)
     report.replace_all(
         {
             "aircraft_lag_correlations": lambda: Output(drivers.by_aircraft_lag(rows)),
             "driver_permutation_importance": lambda: Output(_importance(rows, fit)),
-            "driver_correlation_matrix": lambda: Output(drivers.matrix(rows)),
-            "interaction_correlations": lambda: Output(drivers.by_product(rows)),
+            "driver_correlation_matrix": lambda: Output(drivers.matrix(moments)),
+            "interaction_correlations": lambda: Output(drivers.by_product(moments)),
             "country_driver_correlations": lambda: Output(by_country),
             "country_aircraft_correlation": lambda: Output(drivers.aircraft_by_country(by_country)),
             "standardized_driver_regression": lambda: Output(regression.coefficient_table(spark, fit, DRIVERS)),

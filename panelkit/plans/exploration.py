@@ -2,64 +2,99 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators import correlation, distribution, panel, profile
+from panelkit.plans.staging_inputs import RawTables
 from panelkit.plans.workspace import layer, read_panel, single_csv
+from panelkit.session import concurrently, materialize
 from panelkit.sources.tables import Output
 
+PUBLISHED_TOTAL = "total_visitor_arrivals_monthly"
 ESTIMATED_PERCENTS = (20, 25, 40, 50, 60, 75, 80)
 # An estimate's rank is off by at most one in this many values.
 ESTIMATE_ACCURACY = 2000
 
 
-def _null_profile(rows: DataFrame) -> DataFrame:
-    return profile.null_profile(rows, rows.drop("row_id").columns)
-
-
 def _target_correlations(rows: DataFrame) -> DataFrame:
     return correlation.correlations_with(panel.fully_reported(rows), panel.MEASURES, panel.ARRIVALS)
 
 
-def _yearly_means(rows: DataFrame) -> Output:
-    return single_csv(profile.yearly_means(rows, panel.DRIVERS), "year")
+def _months(spark: SparkSession, source: str) -> DataFrame:
+    return profile.by_month(read_panel(spark, source))
+
 
+def _boxes(spark: SparkSession, source: str, chart: str) -> DataFrame:
+    return profile.box_plots(read_panel(spark, source), [chart])[chart]
 
-def _yearly_totals(rows: DataFrame) -> Output:
-    return single_csv(profile.yearly_totals(rows), "year")
 
+def _yearly_means(months: DataFrame) -> Output:
+    return single_csv(profile.yearly_means(months), "year")
 
-# The slowest come first, as they start in this order.
-REPORT_TABLES = {
-    "arrivals_by_feature_quintile": profile.arrival_boxes_by_quintile,
-    "feature_box_stats": profile.feature_boxes,
-    "arrivals_box_by_calendar_month": profile.arrival_boxes_by_month,
-    "arrivals_histograms": profile.arrival_histograms,
-    "panel_overview": profile.overview,
-    "panel_null_profile": _null_profile,
-    "coverage_summary": profile.coverage_summary,
-    "top_countries_by_arrivals": profile.top_countries,
-    "top_country_trends": profile.top_country_rows,
-    "seasonal_profile": profile.seasonal_means,
-    "target_correlations": _target_correlations,
-}
-REPORT_CSV_FILES = {"yearly_feature_change": _yearly_means, "yearly_total_change": _yearly_totals}
+
+def _yearly_totals(months: DataFrame) -> Output:
+    return single_csv(profile.yearly_totals(months).drop("n_totals"), "year")
 
 
 def run_eda_report(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Write every table of the report from one reading of the panel, and return its headline figures.
+    """Write every table of the report, and return its headline figures.
 
-    No table is replaced until all of them are written.
+    The tables share one aggregate by month, one by country and one search for quartiles, which makes
+    about ten scans of the same files. No table is replaced until all of them are written.
     """
     rows, report = read_panel(spark, source), layer(spark, out, "eda_report")
+    boxes, months, countries = concurrently(
+        spark,
+        {
+            "boxes": lambda: profile.box_plots(rows),
+            "months": lambda: materialize(profile.by_month(rows)),
+            "countries": lambda: materialize(profile.by_country(rows)),
+        },
+    ).values()
+    report.replace_all(
+        {
+            "arrivals_histograms": lambda: Output(profile.arrival_histograms(rows, months)),
+            "top_country_trends": lambda: Output(profile.top_country_rows(rows, countries)),
+            "target_correlations": lambda: Output(_target_correlations(rows)),
+            "arrivals_by_feature_quintile": lambda: Output(boxes["quintiles"]),
+            "feature_box_stats": lambda: Output(boxes["features"]),
+            "arrivals_box_by_calendar_month": lambda: Output(boxes["months"]),
+            "panel_overview": lambda: Output(profile.overview(months, countries)),
+            "panel_null_profile": lambda: Output(profile.null_profile(months)),
+            "coverage_summary": lambda: Output(profile.coverage_summary(countries)),
+            "top_countries_by_arrivals": lambda: Output(profile.top_countries(countries)),
+            "seasonal_profile": lambda: Output(profile.seasonal_means(months)),
+            "yearly_feature_change": lambda: _yearly_means(months),
+            "yearly_total_change": lambda: _yearly_totals(months),
+        }
+    )
+    return report.read("panel_overview")
 
-    def table(name: str) -> Output:
-        return REPORT_CSV_FILES[name](rows) if name in REPORT_CSV_FILES else Output(REPORT_TABLES[name](rows))
 
-    report.replace_all({name: partial(table, name) for name in [*REPORT_TABLES, *REPORT_CSV_FILES]})
-    return report.read("panel_overview")
+def run_published_total_report(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """Export the total that the arrivals sheet publishes, and write its seasonality, histograms and yearly change.
+
+    Restated months count once for each of their figures. Returns the three tables as one, a row per
+    ``section`` and ``position``: a calendar month, a year or a bin. No table is replaced until all are written.
+    """
+    totals = materialize(RawTables(spark, source).staged(PUBLISHED_TOTAL))
+    report = layer(spark, out, "published_total_report")
+    report.replace_all(
+        {
+            PUBLISHED_TOTAL: lambda: single_csv(totals, *totals.columns),
+            "seasonal_profile": lambda: Output(profile.seasonal_totals(totals)),
+            "histograms": lambda: Output(profile.total_histograms(totals)),
+            "yearly_change": lambda: single_csv(profile.yearly_totals(totals), "year"),
+        }
+    )
+    seasons = report.read("seasonal_profile").selectExpr(
+        "'season' AS section", "month_num AS position", "n_totals AS n_values", "mean_total AS arrivals"
+    )
+    years = report.read("yearly_change").selectExpr("'year'", "*").toDF(*seasons.columns, "pct_change")
+    bins = report.read("histograms").selectExpr(
+        "replace(series, 'total', 'histogram') AS section", "bin AS position", "n_values", "lower_edge", "upper_edge"
+    )
+    return seasons.unionByName(years, allowMissingColumns=True).unionByName(bins, allowMissingColumns=True)
 
 
 def panel_null_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -67,7 +102,7 @@ def panel_null_profile(spark: SparkSession, source: str) -> DataFrame:
 
     A row per column, with the count and its percentage of all rows, to show which measures a model can use.
     """
-    return _null_profile(read_panel(spark, source))
+    return profile.null_profile(_months(spark, source))
 
 
 def top_countries_by_arrivals(spark: SparkSession, source: str) -> DataFrame:
@@ -83,7 +118,8 @@ def top_country_trends(spark: SparkSession, source: str) -> DataFrame:
 
     Every row of theirs comes with the country's position, for a chart of their trends.
     """
-    return profile.top_country_rows(read_panel(spark, source))
+    rows = read_panel(spark, source)
+    return profile.top_country_rows(rows, countries=rows)
 
 
 def seasonal_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -91,7 +127,7 @@ def seasonal_profile(spark: SparkSession, source: str) -> DataFrame:
 
     A row per calendar month, with the number of totals and of single rows behind the two means.
     """
-    return profile.seasonal_means(read_panel(spark, source))
+    return profile.seasonal_means(_months(spark, source))
 
 
 def arrivals_histograms(spark: SparkSession, source: str) -> DataFrame:
@@ -99,7 +135,8 @@ def arrivals_histograms(spark: SparkSession, source: str) -> DataFrame:
 
     Empty bins have rows too. Set side by side, the four series show why the models work on logs.
     """
-    return profile.arrival_histograms(read_panel(spark, source))
+    rows = read_panel(spark, source)
+    return profile.arrival_histograms(rows, materialize(profile.by_month(rows).select(panel.TOTAL, "extremes")))
 
 
 def mart_correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
@@ -124,7 +161,7 @@ def country_month_coverage(spark: SparkSession, source: str) -> DataFrame:
 
     A repeated month counts once in n_months and each time in n_rows.
     """
-    return profile.coverage(read_panel(spark, source))
+    return profile.by_country(read_panel(spark, source)).drop(panel.ARRIVALS)
 
 
 def coverage_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -132,7 +169,7 @@ def coverage_summary(spark: SparkSession, source: str) -> DataFrame:
 
     One row, with the mean, the sample deviation, the extremes and the exact quartiles.
     """
-    return profile.coverage_summary(read_panel(spark, source))
+    return profile.coverage_summary(profile.by_country(read_panel(spark, source)))
 
 
 def panel_month_gaps(spark: SparkSession, source: str) -> DataFrame:
@@ -149,7 +186,7 @@ def feature_box_stats(spark: SparkSession, source: str) -> DataFrame:
     Quartiles are interpolated. Values over 1.5 box lengths beyond them are outliers, and the
     whiskers end at the last values that aren't.
     """
-    return profile.feature_boxes(read_panel(spark, source))
+    return _boxes(spark, source, "features")
 
 
 def arrivals_by_feature_quintile(spark: SparkSession, source: str) -> DataFrame:
@@ -157,7 +194,7 @@ def arrivals_by_feature_quintile(spark: SparkSession, source: str) -> DataFrame:
 
     This shows relations that aren't linear. Equal edges are merged, so a measure with few values has fewer bins.
     """
-    return profile.arrival_boxes_by_quintile(read_panel(spark, source))
+    return _boxes(spark, source, "quintiles")
 
 
 def arrivals_scatter_density(spark: SparkSession, source: str) -> DataFrame:
@@ -173,7 +210,7 @@ def arrivals_box_by_calendar_month(spark: SparkSession, source: str) -> DataFram
 
     All countries and years count together, by the rules of ``feature_box_stats``.
     """
-    return profile.arrival_boxes_by_month(read_panel(spark, source))
+    return _boxes(spark, source, "months")
 
 
 def yearly_feature_change(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
@@ -181,7 +218,7 @@ def yearly_feature_change(spark: SparkSession, source: str, out: str | None = No
 
     The means are over rows, so months with more countries weigh more. Changes are in percent; published as CSV.
     """
-    return layer(spark, out, "eda_report").replace("yearly_feature_change", _yearly_means(read_panel(spark, source)))
+    return layer(spark, out, "eda_report").replace("yearly_feature_change", _yearly_means(_months(spark, source)))
 
 
 def yearly_total_change(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
@@ -189,7 +226,7 @@ def yearly_total_change(spark: SparkSession, source: str, out: str | None = None
 
     An incomplete year isn't scaled up. Changes are in percent; published as CSV.
     """
-    return layer(spark, out, "eda_report").replace("yearly_total_change", _yearly_totals(read_panel(spark, source)))
+    return layer(spark, out, "eda_report").replace("yearly_total_change", _yearly_totals(_months(spark, source)))
 
 
 def approx_feature_quantiles(spark: SparkSession, source: str) -> DataFrame:

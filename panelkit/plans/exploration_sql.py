@@ -11,6 +11,7 @@ from panelkit.plans.sql_terms import (
     pearson,
     stack,
 )
+from panelkit.plans.staging_layer_sql import TOTAL_ARRIVALS
 
 _FROM_2008 = f"SELECT * FROM ({CLEAN_PANEL}) WHERE month >= DATE '2008-01-01'"
 
@@ -56,23 +57,40 @@ SELECT * FROM (
 ) USING (month_num)
 """
 
-ARRIVAL_HISTOGRAMS = f"""
-WITH plain AS (
-    SELECT 'total' AS series, total_visitor_arrivals AS x FROM ({MONTHLY_TOTALS})
-    UNION ALL SELECT 'panel', visitor_arrivals FROM ({CLEAN_PANEL})
-), observed AS (
-    SELECT * FROM (FROM plain UNION ALL SELECT series || '_log', {log_count("x")} FROM plain) WHERE x IS NOT NULL
-), ranges AS (
-    SELECT series, min(x) - IF(min(x) = max(x), 0.5, 0) AS low, max(x) + IF(min(x) = max(x), 0.5, 0) AS high
-    FROM observed GROUP BY series
-)
-SELECT series, CAST(bin AS INTEGER) AS bin, low + (bin - 1) * (high - low) / 40 AS lower_edge,
-    low + bin * (high - low) / 40 AS upper_edge, coalesce(n, 0) AS n_values
-FROM (SELECT *, unnest(range(1, 41)) AS bin FROM ranges)
-LEFT JOIN (
-    SELECT series, CAST(least(40, 1 + floor(40 * (x - low) / (high - low))) AS BIGINT) AS bin, count(*) AS n
-    FROM observed JOIN ranges USING (series) GROUP BY ALL
-) USING (series, bin)
+
+def _histograms(values: str) -> str:
+    return f"""
+    WITH plain AS ({values}), observed AS (
+        SELECT * FROM (FROM plain UNION ALL SELECT series || '_log', {log_count("x")} FROM plain) WHERE x IS NOT NULL
+    ), ranges AS (
+        SELECT series, min(x) - IF(min(x) = max(x), 0.5, 0) AS low, max(x) + IF(min(x) = max(x), 0.5, 0) AS high
+        FROM observed GROUP BY series
+    )
+    SELECT series, CAST(bin AS INTEGER) AS bin, low + (bin - 1) * (high - low) / 40 AS lower_edge,
+        low + bin * (high - low) / 40 AS upper_edge, coalesce(n, 0) AS n_values
+    FROM (SELECT *, unnest(range(1, 41)) AS bin FROM ranges)
+    LEFT JOIN (
+        SELECT series, CAST(least(40, 1 + floor(40 * (x - low) / (high - low))) AS BIGINT) AS bin, count(*) AS n
+        FROM observed JOIN ranges USING (series) GROUP BY ALL
+    ) USING (series, bin)
+    """
+
+
+ARRIVAL_HISTOGRAMS = _histograms(f"""
+SELECT 'total' AS series, total_visitor_arrivals AS x FROM ({MONTHLY_TOTALS})
+UNION ALL SELECT 'panel', visitor_arrivals FROM ({CLEAN_PANEL})
+""")
+
+PUBLISHED_TOTAL_REPORT = f"""
+WITH totals AS (SELECT month, total_visitor_arrivals AS x FROM ({TOTAL_ARRIVALS}))
+SELECT 'season' AS section, CAST(month(month) AS INTEGER) AS position, count(*) AS n_values, avg(x) AS arrivals
+FROM totals GROUP BY ALL
+UNION ALL BY NAME
+SELECT 'year' AS section, *, 100 * (arrivals / nullif(lag(arrivals) OVER (ORDER BY position), 0) - 1) AS pct_change
+FROM (SELECT CAST(year(month) AS INTEGER) AS position, count(*) AS n_values, sum(x) AS arrivals FROM totals GROUP BY 1)
+UNION ALL BY NAME
+SELECT series AS section, bin AS position, n_values, lower_edge, upper_edge
+FROM ({_histograms("SELECT 'histogram' AS series, x FROM totals")})
 """
 
 MEASURE_CORRELATIONS = correlation_matrix(_FROM_2008, MEASURES)

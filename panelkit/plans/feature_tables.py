@@ -22,7 +22,7 @@ def engineer_panel_features(spark: SparkSession, source: str, out: str | None =
     windows end before the current row, so that they can't leak it. The table is also published as
     CSV.
     """
-    featured = features.panel_features(read_panel(spark, source))
+    featured = materialize(features.panel_features(read_panel(spark, source)))
     layer(spark, out, "features").table("panel_features").replace(Output(featured, "csv"))
     return featured
 

@@ -6,7 +6,8 @@ be repeated safely. The jobs use them to load a source in two batches, split at
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +15,17 @@ from pyspark.sql import functions as F
 from panelkit.functions.calendar import local_time
 from panelkit.operators import features, fx
 from panelkit.plans.workspace import layer, read_panel
-from panelkit.session import concurrently, materialize
+from panelkit.session import concurrently, materialize, materialized
 from panelkit.sources.inputs import read_table
-from panelkit.sources.merging import adding, merge, touched_rows
+from panelkit.sources.merging import Ledger, adding, batch_of, last_batch, merge, touched_rows
 from panelkit.sources.tables import Batch, Layer, Output, Table
 
 CUTOFF = datetime(2025, 1, 1)
 MONTHLY_MEANS = "fx_monthly_means"
+MEAN_CHANGES = "fx_monthly_mean_changes"
 MONTH_KEY = ["ticker", "month"]
-# The name of the batches that are numbered by the microsecond of their last fetch.
-FETCHES = "fetches"
+QUOTE = ["ticker", "quote_date", "adj_close", "fetched_at"]
+FIRST_LOAD = Batch("first_load")
 
 
 def _fetches(spark: SparkSession, source: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
@@ -59,14 +61,6 @@ def _with_means(sums: DataFrame) -> DataFrame:
     return adding(MONTH_KEY, ["price_sum", "n_quotes"])(sums).withColumn("mean", F.col("price_sum") / F.col("n_quotes"))
 
 
-def _unseen(means: Table, quotes: DataFrame) -> tuple[DataFrame, Batch | None]:
-    """The quotes fetched after all that went into the means, and, if any, a batch numbered by their last fetch."""
-    if (seen := means.last_batch(FETCHES)) is not None:
-        quotes = quotes.where(F.col("fetched_at") > local_time(datetime.min + seen * timedelta.resolution))
-    (last,) = quotes.agg(F.max("fetched_at")).first()
-    return quotes, Batch(FETCHES, (last - datetime.min) // timedelta.resolution) if last else None
-
-
 def _mean_changes(sums: DataFrame, stored: DataFrame) -> DataFrame:
     old = stored.selectExpr(*MONTH_KEY, "price_sum AS old_sum", "n_quotes AS old_count", "mean AS old_mean")
     n_quotes = "n_quotes + coalesce(old_count, 0)"
@@ -79,20 +73,17 @@ def _mean_changes(sums: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def add_to_monthly_means(staging: Layer, quotes: DataFrame) -> DataFrame:
-    """Add the newly fetched of the quotes to the stored monthly means, and return what the last batch changed.
+def add_to_monthly_means(staging: Layer, quotes: DataFrame, batch: Batch | None = None) -> DataFrame:
+    """Add all the quotes to the stored monthly means, whenever they were fetched, and return what changed.
 
-    Sums aren't safe to add twice, so the table remembers the time of its last fetch and takes
-    every quote fetched up to then for counted: batches must come in the order of their fetches.
-    The changes are stored before the means are, and a repeated batch returns them as they were.
+    Sums aren't safe to add twice, so a batch is recognized by its name, which by default follows from
+    its rows. A repeated batch changes nothing and returns what it changed the first time.
     """
-    means, changes, year = staging.table(MONTHLY_MEANS), staging.table("fx_monthly_mean_changes"), F.year("month")
-    quotes, batch = _unseen(means, quotes)
-    sums = _monthly_sums(quotes)
-    nothing = _with_means(sums.limit(0))
-    if batch:
-        sums = materialize(sums)
-        stored = touched_rows(means, sums, year) if means.exists() else nothing
+    means, changes, year = staging.table(MONTHLY_MEANS), staging.table(MEAN_CHANGES), F.year("month")
+    batch = batch or batch_of(quotes.select(QUOTE))
+    if not means.has_batch(batch):
+        sums = materialize(_monthly_sums(Ledger(means, "quotes").record(batch, quotes.select(QUOTE))))
+        stored = touched_rows(means, sums, year) if means.exists() else _with_means(sums.limit(0))
         drafts = concurrently(
             staging.spark,
             {
@@ -100,26 +91,27 @@ def add_to_monthly_means(staging: Layer, quotes: DataFrame) -> DataFrame:
                 "means": lambda: means.draft_parts(_with_means(sums.unionByName(stored.drop("mean"))), year),
             },
         )
-        changes.publish_part(batch.number, drafts["changes"])
+        changes.publish_part(batch.name, drafts["changes"])
         means.publish_parts(drafts["means"], batch)
-    return changes.read([means.last_batch(FETCHES)]) if changes.exists() else _mean_changes(sums, nothing)
+    return changes.read([batch.name])
 
 
 def refresh_fx_monthly(
     spark: SparkSession, source: str, out: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Store the monthly means of the earlier fetches, add the later ones, and return the changes.
+    """Store the monthly means of the earlier fetches, add all other quotes, and return the changes.
 
-    A row per ticker and month that the later fetches touch, with its mean before and after.
-    Run again with the same ``out``, it adds only what has been fetched since.
+    A row per ticker and month that those touch, with its mean before and after. Run again with the
+    same ``out``, it adds the quotes that it hasn't counted yet, whatever their timestamps; if there
+    are none, it returns the last refresh's changes again.
     """
-    staging = layer(spark, out, "staging")
-    earlier, later = _fetches(spark, source, cutoff)
+    staging, quotes = layer(spark, out, "staging"), read_table(spark, source, "fx_quotes").select(QUOTE)
     means = staging.table(MONTHLY_MEANS)
-    earlier, first_load = _unseen(means, earlier)
-    if first_load:
-        merge(means, _monthly_sums(earlier), F.year("month"), _with_means, first_load)
-    return add_to_monthly_means(staging, later)
+    if not (means.exists() and means.version().parts):
+        add_to_monthly_means(staging, _fetches(spark, source, cutoff)[0], Batch(FIRST_LOAD.name + uuid.uuid4().hex))
+    with materialized(quotes.exceptAll(Ledger(means, "quotes").read())) as uncounted:
+        is_new = last_batch(means).name.startswith(FIRST_LOAD.name) or not uncounted.isEmpty()
+        return add_to_monthly_means(staging, uncounted, Batch(uuid.uuid4().hex) if is_new else last_batch(means))
 
 
 def append_features(table: Table, rows: DataFrame) -> None:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from panelkit.sources.tables import Layer, Output
 
 log = logging.getLogger(__name__)
 
+FX_AVAILABILITY = "fx_ticker_availability"
 FX_HISTORIES = "exchange_rates"
 FX_MANIFEST = "exchange_rate_metadata"
 STATUSES = ("primary", "inverse", "unavailable")
@@ -27,8 +30,30 @@ LAST_CALENDAR_YEAR = 2026
 FIRST_INGEST_BEFORE = datetime(2026, 3, 15)
 
 
-def _tickers(spark: SparkSession, source: str) -> DataFrame:
-    return fx.choose_tickers(read_table(spark, source, "currency_codes"), read_table(spark, source, "fx_quotes"))
+def choose_tickers(read: Callable[[str], DataFrame], landing: Layer, run: Batch | None = None) -> DataFrame:
+    """Publish the list of each currency's tickers as CSV, unless ``run`` has done so, and return it."""
+    table = landing.table(FX_AVAILABILITY)
+    if run is None or not table.has_batch(run):
+        per_status = {status: F.count_if(F.col("availability_status") == status) for status in STATUSES}
+        tickers = fx.choose_tickers(read("currency_codes"), read("fx_quotes"))
+        counts = table.replace(Output(tickers, "csv", measures=per_status), run)
+        log.info("Currencies by status: %s", {status: counts[status] for status in STATUSES})
+    return table.read()
+
+
+def land_histories(quotes: DataFrame, datasets: DataFrame, landing: Layer, run: Batch | None = None) -> None:
+    """Publish the datasets' quotes and their manifest as CSV, unless ``run`` has done so.
+
+    The manifest is published last and names the folders of this export, so whoever follows it
+    finds complete histories even while another export is running.
+    """
+    table, manifest = landing.table(FX_HISTORIES), landing.table(FX_MANIFEST)
+    if run is None or not manifest.has_batch(run):
+        table.replace(Output(fx.histories(quotes, datasets), "csv", split_by="dataset_name"))
+        folder = table.split_folder("dataset_name").alias("bucket_path")
+        manifest.replace(
+            Output(datasets.select("dataset_name", "code", "currency", "ticker", folder, "needs_inversion"), "csv"), run
+        )
 
 
 def select_fx_tickers(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
@@ -38,28 +63,15 @@ def select_fx_tickers(spark: SparkSession, source: str, out: str | None = None)
     quoted in January 2024; the inverse one is taken only if the direct one is not, and then needs
     inversion.
     """
-    per_status = {status: F.count_if(F.col("availability_status") == status) for status in STATUSES}
-    table = layer(spark, out, "landing").table("fx_ticker_availability")
-    counts = table.replace(Output(_tickers(spark, source), "csv", measures=per_status))
-    log.info("Currencies by status: %s", {status: counts[status] for status in STATUSES})
-    return table.read()
+    return choose_tickers(partial(read_table, spark, source), layer(spark, out, "landing"))
 
 
 def export_fx_histories(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Land each currency's quotes as CSV with a manifest, and describe each history.
-
-    The manifest is published last and names the folders of this export, so whoever follows it
-    finds complete histories even while another export is running.
-    """
-    landing = layer(spark, out, "landing")
-    datasets = materialize(fx.chosen_datasets(_tickers(spark, source)))
-    table = landing.table(FX_HISTORIES)
-    quotes = read_table(spark, source, "fx_quotes")
-    table.replace(Output(fx.histories(quotes, datasets), "csv", split_by="dataset_name"))
-    manifest = datasets.withColumn("bucket_path", table.split_folder("dataset_name"))
-    columns = ["dataset_name", "code", "currency", "ticker", "bucket_path", "needs_inversion"]
-    landing.table(FX_MANIFEST).replace(Output(manifest.select(columns), "csv"))
-    return fx.describe_histories(quotes, datasets)
+    """Land each currency's quotes as CSV with a manifest, and describe each history as it was written."""
+    quotes, landing = read_table(spark, source, "fx_quotes"), layer(spark, out, "landing")
+    datasets = materialize(fx.chosen_datasets(fx.choose_tickers(read_table(spark, source, "currency_codes"), quotes)))
+    land_histories(quotes, datasets, landing)
+    return fx.describe_histories(landing.read(FX_HISTORIES), datasets)
 
 
 def plan_holiday_downloads(spark: SparkSession, source: str, last_year: int = LAST_CALENDAR_YEAR) -> DataFrame:
@@ -94,12 +106,13 @@ def ingest_holiday_files(lake: DataFrame, raw: Layer) -> int:
     if manifest.exists():
         run_no += len(manifest.version().parts)
         new = _unlisted_files(new, manifest.read())
-    entries = holidays.inspect_files(new).select(
+    parsed = materialize(holidays.parse_files(new))
+    entries = holidays.file_rows(parsed).select(
         "path", F.lit(run_no).alias("run_no"), F.col("reason").isNull().alias("loaded"), "n_holidays"
     )
     drafts = raw.draft_all(
         {
-            "ingested_holidays": lambda: Output(holidays.holiday_rows(new).drop("folder_code")),
+            "ingested_holidays": lambda: Output(holidays.holiday_rows(parsed).drop("folder_code")),
             "holiday_manifest": lambda: Output(entries),
         }
     )

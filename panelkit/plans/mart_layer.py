@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.operators import features, mart, panel
+from panelkit.operators import features, fx, mart, panel
 from panelkit.operators.schema import conform
+from panelkit.plans.landing import FX_AVAILABILITY, FX_HISTORIES, FX_MANIFEST, choose_tickers, land_histories
 from panelkit.plans.raw_layer import load_lake
-from panelkit.plans.staging_inputs import LoadedTables, RawTables
+from panelkit.plans.staging_inputs import CURRENCY_LIST, LoadedExports, LoadedTables, RawTables
 from panelkit.plans.staging_layer import stage_all
 from panelkit.plans.workspace import layer, read_panel, single_csv
 from panelkit.session import fresh_folder
@@ -38,7 +40,8 @@ HEADLINE_FEATURES = (
 )
 
 
-def _replace_mart(staged: Mapping[str, DataFrame], aliases: DataFrame, target: Layer, run: Batch | None = None) -> None:
+def replace_mart(staged: Mapping[str, DataFrame], aliases: DataFrame, target: Layer, run: Batch | None = None) -> None:
+    """Publish the mart of the ``staged`` tables."""
     written = target.table(MART).replace(Output(conform(mart.build_mart(staged, aliases), mart.SCHEMA)), run)
     log.info("The mart has %d rows", written["n_rows"])
 
@@ -56,7 +59,7 @@ def build_feature_mart(
     """
     tables, target = RawTables(spark, source), layer(spark, out, "mart")
     staged = _read_staged(Layer(spark, staging)) if staging else tables.all_staged(*MART_INPUTS)
-    _replace_mart(staged, tables.read("country_aliases"), target)
+    replace_mart(staged, tables.read("country_aliases"), target)
     return target.read(MART)
 
 
@@ -64,7 +67,7 @@ def stage_and_build_mart(tables: RawTables, staging: Layer, target: Layer, run:
     """Publish whatever ``run`` still owes of the staging layer and the mart; return the mart."""
     stage_all(tables, staging, run)
     if not target.table(MART).has_batch(run):
-        _replace_mart(_read_staged(staging), tables.read("country_aliases"), target, run)
+        replace_mart(_read_staged(staging), tables.read("country_aliases"), target, run)
     return target.read(MART)
 
 
@@ -75,7 +78,7 @@ def run_raw_to_features(spark: SparkSession, source: str, out: str | None = None
     """
     out = out or fresh_folder(spark)
     staging, featured = layer(spark, out, "staging"), layer(spark, out, "features").table(FEATURES)
-    with resumable_run(spark, out, "raw_to_features") as run:
+    with resumable_run(spark, out, "raw_to_features", source) as run:
         rows = stage_and_build_mart(RawTables(spark, source, staging), staging, layer(spark, out, "mart"), run)
         if not featured.has_batch(run):
             featured.replace(Output(features.panel_features(rows, MART_ORDER)), run)
@@ -90,7 +93,7 @@ def run_lake_to_panel(spark: SparkSession, source: str, out: str | None = None)
     out = out or fresh_folder(spark)
     raw, staging, target = (layer(spark, out, name) for name in ("raw", "staging", "mart"))
     tables, extract = LoadedTables(raw, source, staging), target.table("panel_snapshot")
-    with resumable_run(spark, out, "lake_to_panel") as run:
+    with resumable_run(spark, out, "lake_to_panel", source) as run:
         load_lake(tables.read, raw, run)
         rows = stage_and_build_mart(tables, staging, target, run)
         if not extract.has_batch(run):
@@ -99,6 +102,26 @@ def run_lake_to_panel(spark: SparkSession, source: str, out: str | None = None)
     return extract.read()
 
 
+def run_tickers_to_mart(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """Choose each currency's ticker, land, load and stage its history, and build the mart with those rates.
+
+    The hand-edited metadata and the landed price files play no part, and nothing remains of an earlier
+    run's choice. A layer that fails stops those after it, and a restart goes on from there.
+    """
+    out = out or fresh_folder(spark)
+    landing, raw, staging, target = (layer(spark, out, name) for name in ("landing", "raw", "staging", "mart"))
+    read = RawTables(spark, source).read
+    with resumable_run(spark, out, "tickers_to_mart", source) as run:
+        land_histories(read("fx_quotes"), fx.chosen_datasets(choose_tickers(read, landing, run)), landing, run)
+        landed = {name: landing.read(name) for name in (FX_AVAILABILITY, FX_HISTORIES, FX_MANIFEST)}
+        landed[CURRENCY_LIST] = read("currency_codes")
+        raw.replace_all(
+            {name: partial(Output, landed[name]) for name in landed if not raw.table(name).has_batch(run)}, run
+        )
+        rows = stage_and_build_mart(LoadedExports(raw, source, staging), staging, target, run)
+    return rows
+
+
 def export_panel_snapshot(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Export the panel and its monthly totals as sorted CSV, and return the panel as read back.
 

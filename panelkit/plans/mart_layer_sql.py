@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping
 
-from panelkit.plans.sql_terms import CLEAN_PANEL, log_count, trim
-from panelkit.plans.staging_layer_sql import STAGING_TABLES, STAGING_TABLES_FROM_LAKE
+from panelkit.plans.landing_sql import CHOSEN_TICKERS
+from panelkit.plans.sql_terms import CLEAN_PANEL, USABLE_QUOTES, log_count, trim
+from panelkit.plans.staging_layer_sql import STAGING_TABLES, STAGING_TABLES_FROM_LAKE, rates_by_country
 
 ALIAS_PAIRS = f"""
 SELECT DISTINCT {trim("country")} AS raw_country, {trim("country_mapping")} AS standard_country
@@ -38,6 +39,14 @@ FEATURE_MART = mart_of(STAGING_TABLES)
 
 MART_FROM_LAKE = mart_of(STAGING_TABLES_FROM_LAKE)
 
+_CHOSEN_RATES = rates_by_country(
+    f"FROM ({USABLE_QUOTES}) WHERE day BETWEEN DATE '1975-01-01' AND DATE '2026-12-30'",
+    "ticker",
+    f"(SELECT code, selected_ticker AS ticker, needs_inversion::VARCHAR AS needs_inversion FROM ({CHOSEN_TICKERS}))",
+)
+
+MART_FROM_CHOSEN_TICKERS = mart_of(STAGING_TABLES | {"exchange_rates_monthly": _CHOSEN_RATES})
+
 MART_HEADLINE_FEATURES = f"""
 SELECT country, month, visitor_arrivals, y AS log_visitor_arrivals,
     lag(y, 1) OVER series AS log_arrivals_lag_1, lag(y, 12) OVER series AS log_arrivals_lag_12,

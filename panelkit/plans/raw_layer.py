@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.errors import EmptyResultError
-from panelkit.operators.schema import conform
 from panelkit.plans.workspace import layer
 from panelkit.session import concurrently, materialize
-from panelkit.sources import csv_files, envelopes, holidays
+from panelkit.sources import csv_files, envelopes, holidays, typed_csv
 from panelkit.sources.inputs import read_table
 from panelkit.sources.runs import resumable_run
 from panelkit.sources.tables import Batch, Layer, Output
@@ -27,10 +26,6 @@ log = logging.getLogger(__name__)
 CSV_TABLES = "csv_tables"
 FX_PRICES = "fx_prices"
 PUBLIC_HOLIDAYS = "public_holidays"
-HOLIDAY_SCHEMA = (
-    "country_code string, country_name string, year bigint, date date, local_name string, name string, "
-    "global_holiday boolean, counties string, launch_year bigint, types string"
-)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -43,6 +38,14 @@ def _file_outcomes(files: DataFrame, rows: DataFrame, reason: Column) -> DataFra
     return counted.selectExpr("path", "coalesce(count, 0) AS n_rows", "IF(count IS NULL, reason, NULL) AS reason")
 
 
+def _csv_outcomes(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """``_file_outcomes``, with the exchange-rate lookup files that are absent."""
+    lookups = F.array(*(F.lit(csv_files.FX_FOLDER + name) for name in csv_files.FX_LOOKUP_FILES))
+    expected = files.sparkSession.range(1, numPartitions=1).select(F.explode(lookups).alias("path"))
+    present_or_expected = files.select("path", F.lit("no_rows").alias("why")).join(expected, "path", "full")
+    return _file_outcomes(present_or_expected, rows, F.coalesce("why", F.lit("absent")))
+
+
 def _report(outcomes: DataFrame) -> Output:
     absent = F.collect_list(F.when(F.col("reason") == "absent", F.col("path")))
     return Output(outcomes, measures={"n_skipped": F.count("reason"), "absent": absent})
@@ -72,18 +75,14 @@ def _load_envelopes(read: Callable[[str], DataFrame], raw: Layer, run: Batch | N
     raw.publish_all(drafts)
     rows = _union([raw.read(dataset) for dataset in envelopes.DATASETS])
     _publish_report(raw, "load_api_envelopes", _file_outcomes(files, rows, F.lit("no_records")), run)
-    return rows
+    return rows.drop("is_string")
 
 
 def _load_csv_tables(read: Callable[[str], DataFrame], raw: Layer, run: Batch | None = None) -> DataFrame:
     files = csv_files.table_files(read("lake_files"))
     # Sorting the files keeps each table's rows together, so that Parquet can skip to one table.
     rows = raw.replace(CSV_TABLES, Output(csv_files.cells(files.sortWithinPartitions("path"))))
-    lookups = F.array(*(F.lit(csv_files.FX_FOLDER + name) for name in csv_files.FX_LOOKUP_FILES))
-    expected = raw.spark.range(1, numPartitions=1).select(F.explode(lookups).alias("path"))
-    present_or_expected = files.select("path", F.lit("no_rows").alias("why")).join(expected, "path", "full")
-    outcomes = _file_outcomes(present_or_expected, rows, F.coalesce("why", F.lit("absent")))
-    _publish_report(raw, "load_csv_tables", outcomes, run)
+    _publish_report(raw, "load_csv_tables", _csv_outcomes(files, rows), run)
     return rows
 
 
@@ -101,15 +100,15 @@ def _load_fx_prices(read: Callable[[str], DataFrame], raw: Layer, run: Batch | N
 
 
 def _load_holidays(read: Callable[[str], DataFrame], raw: Layer, run: Batch | None = None) -> DataFrame:
-    lake, codes = read("lake_files"), read("country_codes")
+    codes, parsed = read("country_codes"), materialize(holidays.parse_files(read("lake_files")))
     load = "load_public_holidays"
 
     def outcomes() -> Output:
         reason = F.coalesce("reason", F.when(F.col("n_holidays") == 0, "no_holidays")).alias("reason")
-        return _report(holidays.inspect_files(lake).select("path", F.col("n_holidays").alias("n_rows"), reason))
+        return _report(holidays.file_rows(parsed).select("path", F.col("n_holidays").alias("n_rows"), reason))
 
     def rows() -> Output:
-        return Output(conform(holidays.public_holidays(lake, codes), HOLIDAY_SCHEMA), required=True)
+        return Output(holidays.public_holidays(parsed, codes), required=True)
 
     def code_list() -> Output:
         return Output(holidays.code_list(codes))
@@ -174,7 +173,7 @@ def run_raw_load(spark: SparkSession, source: str, out: str | None = None) -> Da
     A restart after a stop repeats only the loads that hadn't finished.
     """
     raw = layer(spark, out, "raw")
-    with resumable_run(spark, raw.folder.path, "raw_load") as run:
+    with resumable_run(spark, raw.folder.path, "raw_load", source) as run:
         load_lake(partial(read_table, spark, source), raw, run)
     counts = ("count_if(n_rows > 0) AS n_files", "coalesce(sum(n_rows), 0) AS n_rows")
     return _union([raw.read(f"{name}_files").selectExpr(f"'{name}' AS job", *counts) for name in LOADS])
@@ -185,6 +184,20 @@ def read_csv_table(raw: Layer, table_name: str) -> DataFrame:
     return csv_files.as_table(raw.read(CSV_TABLES).where(F.col("table_name") == table_name))
 
 
+def load_typed_csv_tables(spark: SparkSession, source: str, out: str | None = None, database: str = "raw") -> DataFrame:
+    """Load each GDP, distance, price and lookup CSV file as a table with its own columns and detected types.
+
+    SQL reads a file's table as ``database.name``, after the file's name; ``csv_catalog`` there lists
+    the names and columns. Returns what the tables hold, a row per cell, with a value column per type.
+    """
+    files, raw = csv_files.table_and_price_files(read_table(spark, source, "lake_files")), layer(spark, out, "raw")
+    records = typed_csv.publish(files, raw, database, reserved=[*raw.table_names(), PUBLIC_HOLIDAYS])
+    _publish_report(raw, "load_typed_csv_tables", _csv_outcomes(files, records), None)
+    return records.select("path", "row_no", "table_name", F.posexplode("cells")).select(
+        "path", "row_no", (F.col("pos") + 1).alias("column_no"), "table_name", "col.*"
+    )
+
+
 def load_distance_table(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Load all distance files into one raw table, with columns matched by header and types detected.
 

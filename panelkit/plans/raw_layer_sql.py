@@ -126,3 +126,16 @@ UNION ALL SELECT 'load_fx_csv_files', count(DISTINCT path), count(*) FROM ({FX_F
 UNION ALL SELECT 'load_public_holidays', count(DISTINCT path), count(*)
     FROM (SELECT path, unnest(holidays) FROM ({CALENDAR_FILES}))
 """
+
+TYPED_CSV_CELLS = f"""
+SELECT path, row_no, column_no, table_name, column_name, data_type,
+    CAST(CASE WHEN data_type = 'bigint' THEN text END AS BIGINT) AS bigint_value,
+    CAST(CASE WHEN data_type = 'double' THEN text END AS DOUBLE) AS double_value,
+    CAST(CASE WHEN data_type = 'boolean' THEN text END AS BOOLEAN) AS boolean_value,
+    CAST(CASE WHEN data_type = 'date' THEN text END AS DATE) AS date_value,
+    CASE WHEN data_type = 'string' THEN value END AS string_value
+FROM (SELECT *, nullif({trim("value")}, '') AS text FROM ({ALL_CSV_CELLS}) WHERE row_no > 0)
+JOIN ({CSV_COLUMN_TYPES}) USING (path, column_no, column_name)
+WHERE regexp_matches(path, '^raw/(gdp_1975_2025|distance|exchange_rates)/')
+    OR path = 'raw/public_holidays/country_name_to_code.csv'
+"""

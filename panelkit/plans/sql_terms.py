@@ -78,6 +78,15 @@ def correlation_matrix(rows: str, columns: Iterable[str]) -> str:
     return f"WITH measured AS ({rows}) {' UNION ALL '.join(cells)}"
 
 
+def over_earlier_inputs(query: str, comparison: str = "<") -> str:
+    """The query over the quotes fetched before 2025 and the files landed before 15 March 2026, or over the others."""
+    return f"""
+    WITH fx_quotes AS (FROM main.fx_quotes WHERE fetched_at {comparison} TIMESTAMP '2025-01-01'),
+        lake_files AS (FROM main.lake_files WHERE landed_at {comparison} TIMESTAMP '2026-03-15')
+    FROM ({query})
+    """
+
+
 USABLE_QUOTES = f"""
 SELECT * FROM (
     SELECT ticker, fetched_at, {iso_date("quote_date")} AS day, {number("adj_close")} AS price FROM fx_quotes

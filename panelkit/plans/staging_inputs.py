@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions.calendar import local_time
 from panelkit.functions.text import folder_name
 from panelkit.operators import fx, staging
 from panelkit.operators.schema import conform
-from panelkit.plans.landing import FX_HISTORIES, FX_MANIFEST
+from panelkit.plans.landing import FIRST_INGEST_BEFORE, FX_HISTORIES, FX_MANIFEST
 from panelkit.plans.raw_layer import CSV_TABLES, FX_PRICES, PUBLIC_HOLIDAYS
 from panelkit.session import concurrently, materialize
 from panelkit.sources import csv_files, envelopes, holidays
@@ -21,6 +23,10 @@ from panelkit.sources.tables import Layer, Output
 
 log = logging.getLogger(__name__)
 
+CURRENCY_LIST = "currency_code"
+# Where the jobs that load a source in two steps divide it, unless the caller names other times.
+FETCHED_BEFORE, LANDED_BEFORE = datetime(2025, 1, 1), FIRST_INGEST_BEFORE
+
 
 class Origin(NamedTuple):
     """Where a staging table's series are: in a wide ``sheet`` or an API ``dataset``, under ``labels`` or all."""
@@ -96,10 +102,12 @@ class RawTables:
     def public_holidays_monthly(self) -> DataFrame:
         """Counted from the loaded holidays if the source has them, and else from the landed files."""
         loaded = read_optional(self.spark, self.source, PUBLIC_HOLIDAYS)
-        if loaded is not None:
-            return staging.count_loaded_holidays(loaded)
-        dates = holidays.holiday_dates(self.read("lake_files"))
-        return staging.holiday_counts(dates, holidays.known_countries(self.read("country_codes")))
+        return self.holidays_of(self.read("lake_files")) if loaded is None else staging.count_loaded_holidays(loaded)
+
+    def holidays_of(self, files: DataFrame) -> DataFrame:
+        """The monthly counts that some landed files contribute."""
+        countries = holidays.known_countries(self.read("country_codes"))
+        return staging.holiday_counts(holidays.holiday_dates(files), countries)
 
     def staged(self, table: str) -> DataFrame:
         """The rows of the staging table of that name, in its declared schema."""
@@ -154,6 +162,30 @@ class ExportedTables(RawTables):
         return fx.monthly_sums(fx.usable_quotes(quotes), "dataset_name"), "dataset_name"
 
 
+class LoadedExports(ExportedTables):
+    """Stages an export, and its currency list, from the raw layer into which they have been loaded."""
+
+    def read(self, name: str) -> DataFrame:
+        return self.landing.read(CURRENCY_LIST) if name == "currency_codes" else super().read(name)
+
+
+class EarlierTables(RawTables):
+    """The source without the quotes and files that arrived from the given times on."""
+
+    def __init__(self, spark: SparkSession, source: str, fetched_before: datetime, landed_before: datetime):
+        super().__init__(spark, source)
+        self.arrived = {
+            "fx_quotes": F.col("fetched_at") < local_time(fetched_before),
+            "lake_files": F.col("landed_at") < local_time(landed_before),
+        }
+
+    def read(self, name: str) -> DataFrame:
+        return super().read(name).where(self.arrived.get(name, F.lit(True)))
+
+    def public_holidays_monthly(self) -> DataFrame:
+        return self.holidays_of(self.read("lake_files"))
+
+
 def report_unpriced(report: Layer, metadata: DataFrame, sums: DataFrame, key: str) -> None:
     """Publish the metadata rows that staging skips for lack of a usable price."""
     skipped = report.table("datasets_without_prices").replace(Output(fx.feeds_without_prices(metadata, sums, key)))

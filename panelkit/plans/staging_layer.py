@@ -126,7 +126,7 @@ def run_staging_layer(spark: SparkSession, source: str, out: str | None = None,
     """
     target = layer(spark, out, "staging")
     tables = LoadedTables(Layer(spark, raw), source, target) if raw else RawTables(spark, source, target)
-    with resumable_run(spark, target.folder.path, "staging") as run:
+    with resumable_run(spark, target.folder.path, "staging", *filter(None, [source, raw])) as run:
         stage_all(tables, target, run)
     months = (target.read(name).selectExpr(f"'{name}' AS table_name", "month") for name in staging.SCHEMAS)
     return reduce(DataFrame.union, months).groupBy("table_name").agg(

@@ -46,7 +46,7 @@ FROM (
 """
 
 
-def rates_by_country(prices: str, key: str) -> str:
+def rates_by_country(prices: str, key: str, metadata: str = "fx_metadata") -> str:
     """Monthly rates from a query with ``key``, day and price."""
     return f"""
     SELECT country, code, month, exchange_rate
@@ -56,7 +56,7 @@ def rates_by_country(prices: str, key: str) -> str:
         FROM (
             SELECT row_number() OVER () AS feed, {trim(key)} AS {key}, {code("code")} AS code,
                 {is_set("needs_inversion")} AS inverted
-            FROM fx_metadata
+            FROM {metadata}
         ) JOIN ({prices}) USING ({key})
         GROUP BY ALL
     ) JOIN (SELECT {trim("country")} AS country, {code("code")} AS code FROM currency_codes) USING (code)
@@ -125,9 +125,10 @@ STAGING_SUMMARY = " UNION ALL ".join(
 def record_cells(dataset: str) -> str:
     return f"""
     WITH members AS (
-        SELECT path, record_no, name, {trim("name")} AS header, member
+        SELECT path, record_no, record_id, name, {trim("name")} AS header, member
         FROM (
-            SELECT path, record_no, unnest(map_keys(members)) AS name, unnest(map_values(members)) AS member
+            SELECT path, record_no, unnest(map_keys(members)) AS name, unnest(map_values(members)) AS member,
+                coalesce(try_cast(record ->> '_id' AS BIGINT), record_no) AS record_id
             FROM (
                 SELECT *, json_transform(record, '"MAP(VARCHAR, JSON)"') AS members
                 FROM ({ENVELOPE_RECORDS}) WHERE dataset_name = '{dataset}'
@@ -141,7 +142,7 @@ def record_cells(dataset: str) -> str:
         ) = 1
     )
     SELECT * FROM (
-        SELECT record_no, label, {header_month("header")} AS month, {number("member ->> '$'")} AS value
+        SELECT record_id, name, label, {header_month("header")} AS month, {number("member ->> '$'")} AS value
         FROM members JOIN labels USING (path, record_no)
     ) WHERE month IS NOT NULL AND value IS NOT NULL
     """
@@ -176,7 +177,7 @@ STAGING_TABLES_FROM_LAKE = {
     """,
     "exchange_rates_monthly": rates_by_country(USABLE_FILE_PRICES, "dataset_name"),
     "aircraft_monthly": f"""
-        SELECT month, first(value ORDER BY record_no, value) AS aircraft_passengers
+        SELECT month, first(value ORDER BY length(name), name, record_id, value) AS aircraft_passengers
         FROM ({record_cells("monthly_aircraft_passengers")}) WHERE label = 'Total Passengers' GROUP BY month
     """,
     "traffic_monthly": monthly_traffic(_TRAFFIC_RECORDS),

@@ -6,6 +6,9 @@ columns when their order differs. These readers parse each file's text instead.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +49,12 @@ def table_files(lake: DataFrame) -> DataFrame:
     return csv_files(lake).where(path.startswith(GDP_FOLDER) | path.startswith(DISTANCE_FOLDER) | path.isin(lookups))
 
 
+def table_and_price_files(lake: DataFrame) -> DataFrame:
+    """The ``table_files``, and all other CSV files in the folder of the prices."""
+    in_folders = (F.col("path").startswith(folder) for folder in (GDP_FOLDER, DISTANCE_FOLDER, FX_FOLDER))
+    return csv_files(lake).where(reduce(or_, in_folders, F.col("path").isin(*LOOKUP_FILES.values())))
+
+
 def price_files(lake: DataFrame) -> DataFrame:
     """The per-currency price files."""
     return csv_files(lake, FX_FOLDER).where(~F.substring_index("path", "/", -1).isin(*FX_LOOKUP_FILES))
@@ -56,7 +65,7 @@ def _with_header(files: DataFrame) -> DataFrame:
     return with_computed(files, header=names)
 
 
-def _rows(files: DataFrame, *carried: str, first_row: int = 1) -> DataFrame:
+def record_rows(files: DataFrame, *carried: str, first_row: int = 1) -> DataFrame:
     """One row per record: path, row_no (the header's is 0), its quoted ``fields``, and ``carried``."""
     return (
         files.select("path", *carried, F.posexplode(csv_records("body")).alias("row_no", "record"))
@@ -73,7 +82,7 @@ def cells(files: DataFrame, first_row: int = 1) -> DataFrame:
     """One row per record and header column. Empty and absent fields are null; surplus ones are ignored."""
     named = _with_header(files).withColumn("table_name", file_stem("path", ".csv"))
     return (
-        _rows(named, "table_name", "header", first_row=first_row)
+        record_rows(named, "table_name", "header", first_row=first_row)
         .select("*", F.posexplode("header").alias("index", "column_name"))
         .select(
             "path",
@@ -102,7 +111,7 @@ def price_rows(files: DataFrame) -> DataFrame:
     """The typed date and price of every record of the files that have both columns."""
     usable = with_price_columns(files).dropna(subset=["date_index", "price_index"])
     named = usable.withColumn("dataset_name", file_stem("path", ".csv"))
-    rows = _rows(named, "dataset_name", "date_index", "price_index")
+    rows = record_rows(named, "dataset_name", "date_index", "price_index")
     texts = with_computed(rows, quote_date=_field("date_index"), adj_close=_field("price_index"))
     typed = with_computed(texts, quote_date=to_iso_date("quote_date"), adj_close=to_number("adj_close"))
     return typed.select("path", "row_no", "dataset_name", "quote_date", "adj_close")

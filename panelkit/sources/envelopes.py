@@ -8,7 +8,8 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.documents import with_json
+from panelkit.functions.documents import quote_long_integers, with_json
+from panelkit.functions.evaluation import with_computed
 
 ARRIVALS = "monthly_visitor_arrivals_markets"
 AIRCRAFT = "monthly_aircraft_passengers"
@@ -25,20 +26,36 @@ def response_files(lake: DataFrame, *datasets: str) -> DataFrame:
 
 
 def records(files: DataFrame) -> DataFrame:
-    """One row per element of a response's records: path, record_no and the variant ``record``."""
-    elements = F.try_variant_get("response", "$.result.records", "array<variant>")
+    """One row per record of a response: path, record_no, the variant ``record``, and its ``members`` as texts."""
+    parsed = with_json(
+        with_computed(with_json(files, "body", "response"), quoted=quote_long_integers("body")), "quoted", "exact"
+    )
+    elements = (F.try_variant_get(name, "$.result.records", "array<variant>") for name in ("response", "exact"))
     return (
-        with_json(files, "body", "response")
-        .select("path", F.posexplode(elements).alias("index", "record"))
-        .select("path", (F.col("index") + 1).alias("record_no"), "record")
+        parsed.select("path", *elements)
+        .toDF("path", "elements", "exact")
+        .select("path", "exact", F.posexplode("elements").alias("index", "record"))
+        .select(
+            "path",
+            (F.col("index") + 1).alias("record_no"),
+            "record",
+            F.try_variant_get(
+                F.coalesce(F.get("exact", "index"), "record"), "$", "map<string,string>"
+            ).alias("members"),
+        )
     )
 
 
 def record_fields(lake: DataFrame, dataset: str) -> DataFrame:
-    """One row per member of each record, so that files needn't agree on their fields."""
-    members = F.try_variant_get("record", "$", "map<string,string>")
+    """One row per member of each record, so that files needn't agree on their fields.
+
+    ``is_string`` tells the value "5" from the value 5.
+    """
+    typed = F.map_values(F.try_variant_get("record", "$", "map<string,variant>"))
+    members = F.arrays_zip(F.map_keys("members"), F.map_values("members"), typed)
+    is_string = (F.schema_of_variant("member") == "STRING").eqNullSafe(True).alias("is_string")
     return (
         records(response_files(lake, dataset))
-        .select("path", "record_no", F.explode(members).alias("field", "value"))
-        .select("path", "record_no", "field", F.lit(dataset).alias("dataset_name"), "value")
+        .select("path", "record_no", F.inline(members).alias("field", "value", "member"))
+        .select("path", "record_no", "field", F.lit(dataset).alias("dataset_name"), "value", is_string)
     )

@@ -33,6 +33,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(inside)))
 
+    def extent(self, name: str) -> tuple[int, int, int]:
+        """When a file or folder was last changed, and how many files and bytes it holds."""
+        changed, held = self._files.getFileStatus(self._at(name)), self._files.getContentSummary(self._at(name))
+        return changed.getModificationTime(), held.getFileCount(), held.getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

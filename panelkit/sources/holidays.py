@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.documents import json_scalar, json_text, with_json, with_json_list
 from panelkit.functions.evaluation import with_computed
 from panelkit.functions.text import is_valid_label, normalized_code, to_iso_date, to_whole_number, trimmed
-from panelkit.operators.schema import select_variant
+from panelkit.operators.schema import conform, select_variant
 from panelkit.session import spread
 
 FOLDER = "raw/public_holidays/"
 FIRST_YEAR = 1975
+SCHEMA = (
+    "country_code string, country_name string, year bigint, date date, local_name string, name string, "
+    "global_holiday boolean, counties string, launch_year bigint, types string"
+)
 # Compressed calendars of this size keep a core busy for about a second.
 PARSED_BYTES_PER_TASK = 2 * 2**20
 
@@ -51,12 +57,15 @@ def known_countries(country_codes: DataFrame) -> DataFrame:
     return named.where(is_valid_label(F.col("country")))
 
 
+def _named_by_path() -> dict[str, Column]:
+    return {
+        "folder_code": F.regexp_extract("path", _PATH, 1), "year": F.regexp_extract("path", _PATH, 2).try_cast("bigint")
+    }
+
+
 def calendar_files(lake: DataFrame) -> DataFrame:
     """The files at a calendar's path, with the ``folder_code`` and ``year`` that it names."""
-    path = F.col("path")
-    return lake.where(path.startswith(FOLDER) & path.rlike(_PATH)).withColumns(
-        {"folder_code": F.regexp_extract(path, _PATH, 1), "year": F.regexp_extract(path, _PATH, 2).try_cast("bigint")}
-    )
+    return lake.where(F.col("path").startswith(FOLDER) & F.col("path").rlike(_PATH)).withColumns(_named_by_path())
 
 
 def holiday_dates(lake: DataFrame) -> DataFrame:
@@ -67,20 +76,39 @@ def holiday_dates(lake: DataFrame) -> DataFrame:
     return dated.where(F.col("date").isNotNull()).select("folder_code", "date")
 
 
-def holiday_rows(files: DataFrame) -> DataFrame:
-    """One typed row per object in the ``calendar_files``, with its file's path and folder_code."""
-    listed = with_json_list(spread(files, PARSED_BYTES_PER_TASK), "body", _HOLIDAY, "holidays").select(
-        "path", "folder_code", normalized_code("folder_code").alias("country_code"), "year", "holidays"
+def _json_files(lake: DataFrame) -> DataFrame:
+    return lake.where(F.col("path").startswith(FOLDER) & F.col("path").endswith(".json"))
+
+
+def _inspected(files: DataFrame, members: Mapping[str, str]) -> DataFrame:
+    path, no_list = F.col("path"), F.col("holidays").isNull()
+    listed = with_json_list(files, "body", members, "holidays")
+    examined = with_json(listed.withColumn("suspect", F.when(no_list, F.col("body"))), "suspect", "document")
+    reason = (
+        F.when(F.size(F.split(path, "/", -1)) != 4, "unexpected_path")
+        .when(~path.rlike(_PATH), "non_year")
+        .when(F.col("document").isNotNull(), "not_a_list")
+        .when(no_list, "unparsable")
     )
-    holiday = F.col("holiday")
+    judged = with_computed(examined, reason=reason, holidays=F.when(reason.isNull(), F.array_compact("holidays")))
+    return judged.withColumn("n_holidays", F.coalesce(F.array_size("holidays"), F.lit(0)).cast("bigint"))
+
+
+def inspect_files(lake: DataFrame) -> DataFrame:
+    """Add to each JSON file in the holiday folder its ``n_holidays`` and why it is skipped, if it is."""
+    return _inspected(_json_files(lake), _DATE).select(*lake.columns, "reason", "n_holidays")
+
+
+def parse_files(lake: DataFrame) -> DataFrame:
+    """What ``holiday_rows`` and ``file_rows`` are taken from: a row per holiday, or per file that has none."""
+    files = _inspected(spread(_json_files(lake), PARSED_BYTES_PER_TASK), _HOLIDAY).withColumns(_named_by_path())
+    of_file, holiday = ["path", "reason", "n_holidays", "folder_code", "country_code", "year"], F.col("holiday")
     return (
-        listed.withColumn("holiday", F.explode("holidays"))
-        .where(holiday.isNotNull())
+        files.withColumn("country_code", normalized_code("folder_code"))
+        .select(*of_file, F.posexplode_outer("holidays").alias("index", "holiday"))
         .select(
-            "path",
-            "folder_code",
-            "country_code",
-            "year",
+            *of_file,
+            "index",
             to_iso_date(holiday["date"]).alias("date"),
             json_scalar(holiday["localName"], "string").alias("local_name"),
             json_scalar(holiday["name"], "string").alias("name"),
@@ -92,28 +120,19 @@ def holiday_rows(files: DataFrame) -> DataFrame:
     )
 
 
-def public_holidays(lake: DataFrame, country_codes: DataFrame) -> DataFrame:
-    """The raw holiday table. A calendar whose code isn't listed keeps a null country_name."""
-    rows = holiday_rows(calendar_files(lake)).drop("path")
-    members = rows.drop("folder_code", "country_code").columns
-    return rows.join(names_by_code(country_codes), "folder_code", "left").select(
-        "country_code", "country_name", *members
-    )
+def holiday_rows(parsed: DataFrame) -> DataFrame:
+    """One typed row per object in a calendar, with its file's path and folder_code."""
+    return parsed.where(F.col("index").isNotNull()).drop("reason", "n_holidays", "index")
 
 
-def inspect_files(lake: DataFrame) -> DataFrame:
-    """Add to each JSON file in the holiday folder its ``n_holidays`` and why it is skipped, if it is."""
-    path, no_list = F.col("path"), F.col("holidays").isNull()
-    files = with_json_list(lake.where(path.startswith(FOLDER) & path.endswith(".json")), "body", _DATE, "holidays")
-    examined = with_json(files.withColumn("suspect", F.when(no_list, F.col("body"))), "suspect", "document")
-    reason = (
-        F.when(F.size(F.split(path, "/", -1)) != 4, "unexpected_path")
-        .when(~path.rlike(_PATH), "non_year")
-        .when(F.col("document").isNotNull(), "not_a_list")
-        .when(no_list, "unparsable")
-    )
-    n_holidays = F.when(reason.isNull(), F.array_size(F.array_compact("holidays"))).otherwise(0).cast("bigint")
-    return examined.select(*lake.columns, reason.alias("reason"), n_holidays.alias("n_holidays"))
+def file_rows(parsed: DataFrame) -> DataFrame:
+    """The path, reason and n_holidays that ``inspect_files`` gives."""
+    return parsed.where(F.col("index").isNull() | (F.col("index") == 0)).select("path", "reason", "n_holidays")
+
+
+def public_holidays(parsed: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """The raw holiday table. A calendar whose code isn't listed keeps a null country_name."""
+    return conform(holiday_rows(parsed).join(names_by_code(country_codes), "folder_code", "left"), SCHEMA)
 
 
 def missing_files(lake: DataFrame, country_codes: DataFrame, last_year: int) -> DataFrame:

@@ -11,12 +11,14 @@ from pyspark.sql.streaming import DataStreamReader
 from panelkit.errors import DataError
 from panelkit.functions.evaluation import with_computed
 from panelkit.functions.text import quoted, to_iso_date, to_number
-from panelkit.operators.schema import conform, strip_column_names
+from panelkit.operators.schema import conform, require_columns, strip_column_names
+from panelkit.session import materialize
 from panelkit.sources.csv_files import LOOKUP_FILES
 from panelkit.sources.filesystem import Folder
 from panelkit.sources.tables import READ_OPTIONS, Table
 
 LAKE_FOLDER = "raw"
+ROWS_IN_ERROR = 5
 
 # Inputs whose layout is fixed. The others are sheets and lists whose headers the jobs inspect.
 SCHEMAS = {
@@ -58,6 +60,17 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return table
 
 
+def source_state(spark: SparkSession, source: str) -> str:
+    """A text that changes when an input of the folder does, made from file listings alone."""
+    folder = Folder(spark, source)
+    inputs = (
+        name
+        for name in folder.names()
+        if name.endswith((".parquet", ".csv")) or name == LAKE_FOLDER or Table(spark, f"{source}/{name}").exists()
+    )
+    return repr([folder.absolute_path(), *((name, *folder.extent(name)) for name in inputs)])
+
+
 def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """``name.parquet``, or a lake of real files, as a stream that delivers each file once, whenever it appears."""
     # By default Spark ignores files that are a week older than the newest it has seen.
@@ -99,8 +112,12 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """An analyst's CSV extract as a panel. Unreadable measures are null; rows without a key are left out."""
-    text = read_csv(spark, path).withColumn("row_id", F.col("line_no"))
+    """An analyst's CSV extract as a panel. Unreadable measures are null; a row without a key is an error."""
+    # Quoted line breaks make each file one task's work, which is therefore done only once.
+    text = materialize(read_csv(spark, path).withColumn("row_id", F.col("line_no")))
+    keys = require_columns(text, ["country", "month"]).select("country", "month")
+    if keyless := keys.where(F.col("country").isNull() | to_iso_date("month").isNull()).take(ROWS_IN_ERROR):
+        raise DataError(f"{path} has rows without a country or a readable month, such as {list(map(tuple, keyless))}")
     measures = {name: to_number(quoted(name)) for name in text.drop("line_no", "row_id", "country", "month").columns}
     typed = with_computed(text, month=to_iso_date("month"), **measures)
-    return conform(typed, SCHEMAS["panel_snapshot"]).dropna(subset=["country", "month"])
+    return conform(typed, SCHEMAS["panel_snapshot"])

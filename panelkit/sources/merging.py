@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.session import materialized
-from panelkit.sources.tables import Batch, Table
+from panelkit.sources.tables import Batch, Output, Table
 
 
 def touched_rows(table: Table, changes: DataFrame, part: Column) -> DataFrame:
@@ -38,6 +39,41 @@ def merge(
         table.publish_parts(table.draft_parts(combine(rows), part), batch)
 
 
+def batch_of(*inputs: DataFrame) -> Batch:
+    """A batch that is named after its rows, in whatever order they come."""
+    hashed = (rows.select(F.xxhash64(F.to_json(F.struct("*"))).alias("hash")) for rows in inputs)
+    n_rows, total = reduce(DataFrame.union, hashed).selectExpr("count(*)", "sum(CAST(hash AS decimal(19)))").first()
+    return Batch(f"rows_{n_rows}_{total}")
+
+
+class Ledger:
+    """Rows that are kept beside a table for each of its batches.
+
+    They are recorded before the batch is published and count only afterwards, so a stop between
+    the two steps leaves no trace.
+    """
+
+    def __init__(self, table: Table, name: str):
+        self._table, self._entries = table, Table(table.spark, f"{table.path}/_{name}")
+
+    def record(self, batch: Batch, rows: DataFrame) -> DataFrame:
+        """Store the batch's rows and return them as stored."""
+        self._entries.publish_part(batch.name, self._entries.draft(Output(rows)))
+        return self.of(batch)
+
+    def of(self, batch: Batch) -> DataFrame:
+        return self._entries.read([batch.name])
+
+    def read(self) -> DataFrame:
+        """The rows of all batches that the table has."""
+        return self._entries.read(self._table.version().batches)
+
+
+def last_batch(table: Table) -> Batch:
+    """Of batches with names of their own, the one that the table took last."""
+    return Batch(list(table.version().batches)[-1])
+
+
 def adding(keys: Sequence[str], sums: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A ``combine`` that adds up the columns ``sums`` of rows with the same ``keys``."""
     return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))

@@ -9,22 +9,24 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from panelkit.sources.filesystem import Folder
+from panelkit.sources.inputs import source_state
 from panelkit.sources.tables import Batch
 
 
 @contextmanager
-def resumable_run(spark: SparkSession, path: str, job: str) -> Iterator[Batch]:
-    """Yield the job's unfinished run under ``path``, or else a new one.
+def resumable_run(spark: SparkSession, path: str, job: str, *sources: str) -> Iterator[Batch]:
+    """Yield the job's unfinished run under ``path`` that read the ``sources`` as they are now, or else a new one.
 
     A job publishes each table with the run as its batch and skips the tables that have it
     already. The run counts as finished when the block ends without an exception.
     """
     journal = Folder(spark, f"{path}/_runs/{job}")
-    marks = set(journal.names())
+    marks, inputs = set(journal.names()), "\n".join(source_state(spark, source) for source in sources)
     started = (mark.removesuffix(".started") for mark in sorted(marks) if mark.endswith(".started"))
-    run = next((run for run in started if f"{run}.finished" not in marks), None)
+    unfinished = (run for run in started if f"{run}.finished" not in marks)
+    run = next((run for run in unfinished if journal.read_text(f"{run}.started") == inputs), None)
     if run is None:
         run = uuid.uuid4().hex
-        journal.write_new(f"{run}.started", "")
+        journal.write_new(f"{run}.started", inputs)
     yield Batch(run)
     journal.write_new(f"{run}.finished", "")

@@ -40,6 +40,14 @@ READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "nullValue":
 _VERSION_FILE = "version-{}.json"
 _PART = "part"
 _WHOLE = "whole"
+_SQL_NAMES = "_sql_names"
+
+
+def create_view(spark: SparkSession, database: str, name: str, columns: Iterable[str], folders: Iterable[str]) -> None:
+    """Make ``database.name`` give those SQL expressions of the Parquet folders' rows."""
+    scans = (f"SELECT {', '.join(columns)} FROM parquet.{quoted(folder)}" for folder in folders)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {' UNION ALL '.join(scans)}")
 
 
 class Batch(NamedTuple):
@@ -176,6 +184,18 @@ class Table:
         applied = {batch.name: batch.number} if batch else {}
         version = replace(kept, parts=kept.parts | parts, batches=kept.batches | applied)
         self.folder.write_new(_VERSION_FILE.format(number + 1), json.dumps(asdict(version)))
+        for sql_name in self.folder.names(_SQL_NAMES):
+            self._point_view(*sql_name.split("."))
+
+    def register(self, database: str, name: str) -> None:
+        """Offer a Parquet table to SQL as ``database.name``. Whoever changes the table later also moves that view."""
+        self._point_view(database, name)
+        Folder(self.spark, f"{self.path}/{_SQL_NAMES}/{database}.{name}").create()
+
+    def _point_view(self, database: str, name: str) -> None:
+        version, root = self._current(), self.folder.absolute_path()
+        columns = [quoted(field["name"]) for field in version.schema["fields"]]
+        create_view(self.spark, database, name, columns, [f"{root}/{part}" for part in version.parts.values()])
 
     def publish(self, draft: Draft, batch: Batch | None = None) -> None:
         """Make the draft the table's only content."""
@@ -246,14 +266,7 @@ class Layer:
         return {name: draft.measures for name, draft in drafts.items()}
 
     def register(self, database: str) -> None:
-        """Offer the Parquet tables' current rows to SQL as ``database.table``."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION '{self.folder.absolute_path()}'")
+        """Offer the Parquet tables to SQL as ``database.table``, from now on."""
         for name in self.table_names():
-            table = self.table(name)
-            version = table.version()
-            if version.format == "parquet" and version.parts:
-                root = table.folder.absolute_path()
-                scans = (f"SELECT * FROM parquet.{quoted(f'{root}/{part}')}" for part in version.parts.values())
-                self.spark.sql(
-                    f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {' UNION ALL '.join(scans)}"
-                )
+            if (version := self.table(name).version()).format == "parquet" and version.parts:
+                self.table(name).register(database, name)

@@ -20,6 +20,7 @@ from panelkit.streaming.upkeep import Upkeep
 
 # Countries are spread over this many parts. A table must keep the number it was started with.
 COUNTRY_PARTS = 8
+BATCHES_PER_FOLD = 32
 
 
 def holiday_count_upkeep(lake: DataFrame, country_codes: DataFrame) -> Upkeep:
@@ -48,13 +49,17 @@ def monthly_rate_upkeep(quotes: DataFrame, metadata: DataFrame) -> Upkeep:
     return Upkeep(usable, reduce, combine, F.year("month"))
 
 
-def next_month_upkeep(panel: DataFrame, parts: int = COUNTRY_PARTS) -> Upkeep:
-    """A country's state is its row count and last twelve rows, whatever order rows arrive in."""
+def next_month_upkeep(panel: DataFrame, parts: int = COUNTRY_PARTS, fold_every: int = BATCHES_PER_FOLD) -> Upkeep:
+    """A country's state is its row count and last twelve rows, whatever order rows arrive in.
+
+    Even a small batch has countries of every part, so batches are gathered and then merged together.
+    """
     return Upkeep(
         panel.select("row_id", "country", "month", "visitor_arrivals"),
         features.series_ends,
         lambda states: features.next_row_features(features.merge_series_ends(states)),
         F.pmod(F.xxhash64("country"), F.lit(parts)),
+        fold_every,
     )
 
 

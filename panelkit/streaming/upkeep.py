@@ -7,15 +7,21 @@ are merged into the parts of the table that they touch.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelkit.session import small_frame
 from panelkit.sources.merging import merge
-from panelkit.sources.tables import Batch, Table
+from panelkit.sources.tables import Batch, Output, Table
+
+_STREAM = "stream"
+_GATHERED = "_gathered"
 
 
 @dataclass(frozen=True)
@@ -23,13 +29,23 @@ class Upkeep:
     """How a ``stream`` feeds a table.
 
     ``reduce`` turns a micro-batch into partial results, ``combine`` merges those with stored
-    rows, and ``part`` says which part of the table a result belongs to.
+    rows, and ``part`` says which part of the table a result belongs to. Where every batch touches
+    most parts, ``fold_every`` lets so many gather beside the table before they are merged into it.
     """
 
     stream: DataFrame
     reduce: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
     part: Column
+    fold_every: int = 1
+
+    def _waiting(self, table: Table, before: float = math.inf) -> list[DataFrame]:
+        """The partial results, if any, of the batches ``before`` that number which the table lacks."""
+        gathered = Table(table.spark, f"{table.path}/{_GATHERED}")
+        if not gathered.exists():
+            return []
+        number = F.col(_STREAM)
+        return [gathered.read().where((number > table.last_batch(_STREAM)) & (number < before)).drop(_STREAM)]
 
     def start(self, table: Table, **trigger: object) -> StreamingQuery:
         """Start the stream with a trigger such as ``processingTime="1 minute"``.
@@ -39,15 +55,29 @@ class Upkeep:
         """
 
         def apply(rows: DataFrame, number: int) -> None:
-            stored = Table(rows.sparkSession, table.path)
-            merge(stored, self.reduce(rows), self.part, self.combine, Batch("stream", number))
+            stored, gathered = (Table(rows.sparkSession, table.path + name) for name in ("", f"/{_GATHERED}"))
+            folded, changes = stored.last_batch(_STREAM), self.reduce(rows)
+            if folded is None or number - folded >= self.fold_every:
+                changes = reduce(DataFrame.unionByName, self._waiting(stored, number), changes)
+                merge(stored, changes, self.part, self.combine, Batch(_STREAM, number))
+            elif number > folded:
+                gathered.publish_part(
+                    number - folded, gathered.draft(Output(changes.withColumn(_STREAM, F.lit(number))))
+                )
 
         writer = self.stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{table.path}/_progress")
         return writer.trigger(**trigger).start()
 
+    def current(self, table: Table) -> DataFrame:
+        """The table's rows with all batches so far, gathered ones included."""
+        if not table.exists():
+            return self.combine(self.reduce(small_frame(table.spark, [], self.stream.schema)))
+        rows = table.read()
+        for waiting in self._waiting(table):
+            rows = self.combine(waiting.unionByName(rows.select(waiting.columns)))
+        return rows
+
     def catch_up(self, table: Table) -> DataFrame:
-        """Take everything that has arrived since the last run, stop, and return the table."""
+        """Take everything that has arrived since the last run, stop, and return the ``current`` rows."""
         self.start(table, availableNow=True).awaitTermination()
-        if table.exists():
-            return table.read()
-        return self.combine(self.reduce(small_frame(table.spark, [], self.stream.schema)))
+        return self.current(table)

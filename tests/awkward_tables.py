@@ -60,6 +60,14 @@ def lake(files: dict[str, str | None]) -> pa.Table:
     return pa.table([list(files), list(landed), list(files.values())], schema=LAKE_SCHEMA)
 
 
+def quotes(rows: list[tuple[str, str, str | None, datetime]]) -> pa.Table:
+    """Quotes from their ticker, day, price and time of fetching."""
+    schema = pa.schema(
+        {**dict.fromkeys(["ticker", "quote_date", "adj_close"], pa.string()), "fetched_at": pa.timestamp("us")}
+    )
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
 def seasonal_arrivals(length: int, seed: int) -> list[float]:
     random = np.random.default_rng(seed)
     season = np.resize(random.normal(0, 0.2, 12), length)

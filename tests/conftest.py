@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -43,6 +44,11 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture
+def editable(awkward: str, tmp_path: Path) -> str:
+    return str(shutil.copytree(awkward, tmp_path / "source"))
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def source(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)

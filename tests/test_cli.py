@@ -47,4 +47,5 @@ def test_unfit_data_is_a_message_and_a_status(spark, tmp_path, capsys):
 @pytest.mark.parametrize("name", PANEL_JOBS)
 def test_job_survives_an_empty_panel(spark, tmp_path, name):
     pq.write_table(awkward_tables.PANEL_SCHEMA.empty_table(), tmp_path / "panel_snapshot.parquet")
+    awkward_tables.save(tmp_path, arrivals_wide=awkward_tables.table("data_series _2024jan", [("Alpha", "1")]))
     cli.jobs()[name](spark, str(tmp_path)).collect()

@@ -12,10 +12,12 @@ from pyspark.errors import StreamingQueryException
 
 from panelkit.plans import feature_tables_sql, increments, increments_sql, staging_layer_sql
 from panelkit.plans.workspace import layer, read_panel
-from panelkit.sources.inputs import read_table
+from panelkit.sources.inputs import read_table, stream_table
+from panelkit.sources.tables import Batch
 from panelkit.streaming import jobs, jobs_sql
+from tests import awkward_tables
 from tests.awkward_tables import EARLY, LATE, save
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, tuples
 
 STREAMS = {
     "public_holidays_monthly": (jobs.stream_holiday_counts, "lake_files", staging_layer_sql.MONTHLY_HOLIDAYS),
@@ -62,6 +64,42 @@ def test_monthly_means_follow_a_growing_source_whatever_the_cutoff(spark, awkwar
         assert_matches_sql(means.drop("price_sum"), awkward, increments_sql.MONTHLY_MEANS)
 
 
+def test_no_timestamp_keeps_a_quote_out_of_the_monthly_means(spark, tmp_path, out):
+    arrivals = [("2", LATE), ("bad", datetime(2999, 1, 1)), ("10", LATE), ("30", EARLY), ("2", LATE)]
+    for count, expected in [(2, (1, 2.0)), (4, (3, 14.0)), (5, (4, 11.0))]:
+        rows = [("AAASGD=X", "2024-01-02", *arrival) for arrival in arrivals[:count]]
+        changes = increments.refresh_fx_monthly(spark, save(tmp_path, fx_quotes=awkward_tables.quotes(rows)), out)
+        assert tuples(changes.select("n_quotes", "new_mean")) == [expected]
+        assert tuples(layer(spark, out, "staging").read("fx_monthly_means").select("n_quotes", "mean")) == [expected]
+
+
+def test_a_batch_of_quotes_is_known_by_its_rows_or_its_name(spark, out):
+    staging = layer(spark, out, "staging")
+
+    def add(prices, batch=None):
+        rows = awkward_tables.quotes([("AAASGD=X", "2024-01-02", price, EARLY) for price in prices])
+        increments.add_to_monthly_means(staging, spark.createDataFrame(rows), batch)
+        return staging.read("fx_monthly_means").first().n_quotes
+
+    assert [add("12"), add("3"), add("21"), add("3", Batch("second")), add("3", Batch("second"))] == [2, 3, 3, 4, 4]
+
+
+def test_small_batches_gather_before_the_state_is_rewritten(spark, awkward, tmp_path, out, stop_at):
+    rows, arriving = pq.read_table(f"{awkward}/panel_snapshot.parquet"), tmp_path / "panel_snapshot.parquet"
+    arriving.mkdir()
+    upkeep = jobs.next_month_upkeep(stream_table(spark, str(tmp_path), "panel_snapshot"), fold_every=3)
+    table, folded = layer(spark, out, "live").table("features"), []
+    for number, share in enumerate(np.array_split(np.arange(len(rows)), 5)):
+        pq.write_table(rows.take(share), arriving / f"{number}.parquet")
+        if number == 3:
+            stop_at("features")
+            with pytest.raises(StreamingQueryException):
+                upkeep.catch_up(table)
+        assert_matches_sql(upkeep.catch_up(table).drop("recent"), str(tmp_path), jobs_sql.NEXT_MONTH_FEATURES)
+        folded.append(table.last_batch("stream"))
+    assert folded == [0, 0, 0, 3, 3]
+
+
 def test_appended_features_equal_a_rebuild(spark, awkward, out, stop_at):
     rows, table = read_panel(spark, awkward), layer(spark, out, "features").table("features")
     increments.append_features(table, rows.where("month < '2019-03-01'"))
@@ -100,7 +138,7 @@ def test_stream_ends_like_the_batch_despite_stops(spark, source, tmp_path, out,
     arrive(0)
     job(spark, str(tmp_path), out)
     arrive(1)
-    stop_at(name)
+    stop_at("_gathered" if job is jobs.stream_next_month_features else name)
     with pytest.raises(StreamingQueryException):
         job(spark, str(tmp_path), out)
     job(spark, str(tmp_path), out)

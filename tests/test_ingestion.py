@@ -82,17 +82,27 @@ def test_ingest_neither_loses_nor_repeats_files(spark, awkward, out, stop_at, st
     assert (first, second, third) == (1, 13, 0)
     assert_rows(raw.read("holiday_manifest").groupBy("run_no").count(), [(1, 1), (2, 13)])
     assert_rows(
-        raw.read("ingested_holidays"), tuples(holidays.holiday_rows(holidays.calendar_files(files)).drop("folder_code"))
+        raw.read("ingested_holidays"), tuples(holidays.holiday_rows(holidays.parse_files(files)).drop("folder_code"))
     )
 
 
+def test_integers_keep_all_their_digits(spark, tmp_path):
+    digits = "1234567890" * 4
+    record = f'{{"a": {digits}, "b": "x\\" {digits}", "c": -{digits}, "d": true, "e": 0.{"0" * 50}, "f": 12}}'
+    files = {"raw/monthly_aircraft_passengers/a.json": f'{{"result": {{"records": [{record}]}}}}'}
+    fields = raw_layer.load_api_envelopes(spark, save(tmp_path, lake_files=lake(files)))
+    values = dict(tuples(fields.select("field", "value")))
+    assert float(values.pop("e")) == 0
+    assert values == {"a": digits, "b": f'x" {digits}', "c": f"-{digits}", "d": "true", "f": "12"}
+
+
 def test_odd_members_read_the_same_without_odd_elements_beside_them(spark, awkward):
     path = "raw/public_holidays/AA/2024.json"
     body = dict(tuples(pq.read_table(f"{awkward}/lake_files.parquet", columns=["path", "body"])))[path]
     only_objects = json.dumps([element for element in json.loads(body) if isinstance(element, dict)])
     repeated = '[{"name": "x", "name": "y", "types": {"k": 1, "k": 2}, "launchYear": 1.99e3},'
     mixed, plain = (
-        tuples(holidays.holiday_rows(holidays.calendar_files(spark.createDataFrame(lake({path: repeated + text[1:]})))))
+        tuples(holidays.holiday_rows(holidays.parse_files(spark.createDataFrame(lake({path: repeated + text[1:]})))))
         for text in (body, only_objects)
     )
     assert_rows(plain, mixed)

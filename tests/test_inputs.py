@@ -66,10 +66,14 @@ def test_csv_files_with_other_headers_are_refused(spark, tmp_path):
 
 def test_snapshot_coerces_measures_and_needs_them_all(spark, tmp_path):
     lines = [f"country,month,{','.join(MEASURES)}", "NA,2024-01-01,x,1.5,,2.0,,,,", f"B,2023-01-01,1,{math.inf},,,,,,"]
-    source = land(tmp_path, {"panel_snapshot.csv": "\n".join([*lines, "C,soon,1,1,1,1,1,1,1,1"])})
+    source = land(tmp_path, {"panel_snapshot.csv": "\n".join(lines)})
     rows = inputs.read_table(spark, source, "panel_snapshot")
     found = rows.select("country", F.year("month"), "visitor_arrivals", "gdp", "public_holiday_count")
     assert_rows(found, [("NA", 2024, None, 1.5, 2), ("B", 2023, 1.0, None, None)])
+    for keyless in ("C,soon", ",2024-01-01"):
+        land(tmp_path, {"panel_snapshot.csv": "\n".join([*lines, f"{keyless},1,1,1,1,1,1,1,1"])})
+        with pytest.raises(DataError, match=keyless.split(",")[1]):
+            inputs.read_table(spark, source, "panel_snapshot")
     with pytest.raises(MissingColumnError, match="visitor_arrivals"):
         inputs.read_table(spark, land(tmp_path, {"panel_snapshot.csv": "country,month\n"}), "panel_snapshot")
 

@@ -17,8 +17,12 @@ from panelkit.plans import (
     landing_sql,
     mart_layer,
     mart_layer_sql,
+    mart_refresh,
+    mart_refresh_sql,
     raw_layer,
     raw_layer_sql,
+    sql_names,
+    sql_names_sql,
     staging_layer,
     staging_layer_sql,
     time_series,
@@ -38,6 +42,7 @@ STATEMENTS = {
     raw_layer.load_fx_csv_files: raw_layer_sql.FX_FILE_PRICES,
     raw_layer.load_public_holidays: raw_layer_sql.PUBLIC_HOLIDAYS,
     raw_layer.run_raw_load: raw_layer_sql.LOAD_COUNTS,
+    raw_layer.load_typed_csv_tables: raw_layer_sql.TYPED_CSV_CELLS,
     raw_layer.infer_csv_schemas: raw_layer_sql.CSV_COLUMN_TYPES,
     staging_layer.stage_visitor_arrivals: staging_layer_sql.VISITOR_ARRIVALS,
     staging_layer.stage_total_arrivals: staging_layer_sql.TOTAL_ARRIVALS,
@@ -52,7 +57,9 @@ STATEMENTS = {
     staging_layer.fx_monthly_from_files: staging_layer_sql.RATES_FROM_FILES,
     mart_layer.build_feature_mart: mart_layer_sql.FEATURE_MART,
     mart_layer.run_raw_to_features: mart_layer_sql.MART_HEADLINE_FEATURES,
+    mart_layer.run_tickers_to_mart: mart_layer_sql.MART_FROM_CHOSEN_TICKERS,
     mart_layer.export_panel_snapshot: mart_layer_sql.EXPORTED_PANEL,
+    sql_names.publish_sql_tables: sql_names_sql.PUBLISHED_COLUMNS,
     feature_tables.engineer_panel_features: feature_tables_sql.PANEL_FEATURES,
     feature_tables.engineer_holiday_features: feature_tables_sql.HOLIDAY_FEATURES,
     feature_tables.engineer_total_features: feature_tables_sql.TOTAL_FEATURES,
@@ -60,6 +67,7 @@ STATEMENTS = {
     feature_tables.rank_total_features: feature_tables_sql.TOTAL_FEATURE_SCORES,
     feature_tables.calendar_lag_features: feature_tables_sql.CALENDAR_LAGS,
     exploration.run_eda_report: exploration_sql.PANEL_OVERVIEW,
+    exploration.run_published_total_report: exploration_sql.PUBLISHED_TOTAL_REPORT,
     exploration.panel_null_profile: exploration_sql.NULL_PROFILE,
     exploration.top_countries_by_arrivals: exploration_sql.TOP_COUNTRIES,
     exploration.top_country_trends: exploration_sql.TOP_COUNTRY_ROWS,
@@ -97,6 +105,7 @@ STATEMENTS = {
     increments.upsert_fx_quotes: increments_sql.CURRENT_QUOTES,
     increments.refresh_fx_monthly: increments_sql.MONTHLY_MEAN_CHANGES,
     increments.append_panel_features: increments_sql.APPENDED_FEATURES,
+    mart_refresh.refresh_feature_mart: mart_refresh_sql.TOUCHED_COUNTRY_MONTHS,
     streams.stream_holiday_counts: staging_layer_sql.MONTHLY_HOLIDAYS,
     streams.stream_fx_monthly_rates: streams_sql.MONTHLY_RATES_BY_CODE,
     streams.stream_next_month_features: streams_sql.NEXT_MONTH_FEATURES,

@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from panelkit import session
 from panelkit.operators import features, fx, joins, mart, panel
 from panelkit.operators.series import Series
-from panelkit.plans import audits, exploration, mart_layer, time_series
+from panelkit.plans import (
+    audits,
+    driver_analysis,
+    exploration,
+    feature_tables,
+    landing,
+    mart_layer,
+    raw_layer,
+    time_series,
+)
 from panelkit.plans.staging_inputs import RawTables
 from panelkit.plans.workspace import read_panel
-from panelkit.sources import holidays
+from panelkit.sources import holidays, inputs
 from panelkit.sources.inputs import read_table
 
 
@@ -85,6 +94,34 @@ def test_each_document_and_quote_is_parsed_once(spark, sample, plan):
     assert count("Generate", text) == 1 and not re.search(r"Condition : .*regexp", text)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "most"),
+    [
+        (exploration.run_eda_report, "panel_snapshot", 10),
+        (driver_analysis.run_driver_analysis, "panel_snapshot", 5),
+        (feature_tables.engineer_panel_features, "panel_snapshot", 2),
+        (landing.export_fx_histories, "fx_quotes", 2),
+        (raw_layer.load_public_holidays, "lake_files", 1),
+    ],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_jobs_scan_their_large_table_only_a_few_times(spark, sample, monkeypatch, job, table, most):
+    n_read, read_optional = spark.sparkContext.accumulator(0), inputs.read_optional
+    rows = read_table(spark, sample, table)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    counted = rows.mapInArrow(counting, rows.schema)
+    monkeypatch.setattr(
+        inputs, "read_optional", lambda *where: counted if where[-1] == table else read_optional(*where)
+    )
+    job(spark, sample).toArrow()
+    assert 0 < n_read.value / rows.count() <= most
+
+
 def test_last_rows_are_limited_before_the_shuffle(spark, sample, plan):
     assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan(time_series.sarima_country_forecasts(spark, sample)))
 

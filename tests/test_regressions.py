@@ -54,6 +54,22 @@ def test_permutation_importance_is_near_its_expectation_and_repeatable(spark, so
     assert_rows(driver_analysis.driver_permutation_importance(spark, source), result)
 
 
+def test_shuffles_span_all_rows_whatever_the_partitioning(spark, sample, either_way):
+    rows = complete_rows(sample).set_index("row_id")
+    effects = ((rows[list(DRIVERS)] - rows[list(DRIVERS)].mean()) / rows[list(DRIVERS)].std(ddof=0)) * fit(rows)[0]
+    residuals = rows.y - rows.y.mean() - effects.sum(axis=1)
+    ids = spark.createDataFrame(pa.table({"row_id": rows.index}))
+    draws = ids.selectExpr("row_id", *(f"xxhash64(row_id, 42, {order})" for order in range(11))).toPandas()
+    own, *donors = (draws.sort_values(name).row_id for name in draws.columns[1:])
+    errors = [
+        residuals[own].to_numpy()[:, None] + effects.loc[own].to_numpy() - effects.loc[other].to_numpy()
+        for other in donors
+    ]
+    drops = (np.mean(np.square(errors), axis=(0, 1)) - np.mean(residuals**2)) / np.var(rows.y)
+    found = driver_analysis.driver_permutation_importance(spark, sample)
+    assert_rows(found.select("feature", "importance"), zip(DRIVERS, drops))
+
+
 def test_pooled_lag_regression(spark, source, either_way):
     rows = brute_force.read_panel(source)
     angle = 2 * np.pi * rows.month.map(lambda day: day.month) / 12

@@ -10,11 +10,12 @@ import pytest
 
 from panelkit.operators import distribution, series
 from panelkit.operators.panel import MEASURES
+from panelkit.operators.staging import TOTAL_LABEL
 from panelkit.plans import audits, exploration, feature_tables, mart_layer
 from panelkit.plans.sql_terms import iso_date
 from panelkit.plans.workspace import layer
 from tests import brute_force
-from tests.awkward_tables import panel, save
+from tests.awkward_tables import panel, save, table
 from tests.compare import assert_rows, sql_result, tuples
 
 
@@ -116,9 +117,11 @@ def test_exact_percentiles_of_hostile_distributions(spark, either_way):
 
 def test_equal_edges_merge_and_constant_groups_get_no_bins(spark):
     rows = [("a", float(value)) for value in (1, 1, 1, 2, 3, 4, 5)] + [("constant", 2.0)] * 3
-    binned = distribution.boxes_by_quantile(spark.createDataFrame(rows, "name string, value double"), ["name"], "value")
+    values = spark.createDataFrame(rows, "name string, value double")
+    edges = values.join(distribution.quantile_edges(values, ["name"]), "name")
+    binned = edges.withColumn("bin", distribution.quantile_bin("value")).selectExpr("bin", "edges[bin] AS upper_edge")
     expected = [(1, 1.4, 3), (2, 2.6, 1), (3, 3.8, 1), (4, 5.0, 2)]
-    assert_rows(binned.select("bin", "upper_edge", "n_values"), expected)
+    assert_rows(binned.groupBy("bin", "upper_edge").count(), expected)
 
 
 def test_histogram_puts_the_maximum_in_the_last_bin_and_widens_a_constant(spark):
@@ -167,3 +170,22 @@ def test_numbering_long_series_with_null_keys_and_ties(spark, tiny_groups, monke
     )
     expected = [(key, i // 3, i + 1, n) for key, n in lengths.items() for i in range(n)]
     assert_rows(series.Series.of(frame.repartition(5), "key", ["time"]).numbered(), expected)
+
+
+def test_published_total_report_ignores_the_markets_and_counts_restatements(spark, tmp_path, out):
+    rows = [("Alpha", "1", "1", "1"), (TOTAL_LABEL, "300", "0", "100"), (TOTAL_LABEL, "na", None, "50")]
+    source = save(tmp_path, arrivals_wide=table("data_series _2024jan _2020feb _2022jan", rows))
+    report = exploration.run_published_total_report(spark, source, out)
+    expected = [("season", 1, 3, 150.0, None), ("season", 2, 1, 0.0, None), ("year", 2020, 1, 0.0, None)]
+    expected += [("year", 2022, 2, 150.0, None), ("year", 2024, 1, 300.0, 100.0)]
+    assert_rows(report.where("lower_edge IS NULL").select(report.columns[:5]), expected)
+    assert sorted(
+        row.position for row in report.where("section = 'histogram' AND n_values = 1").collect()
+    ) == [1, 7, 14, 40]
+    exported = written(spark, out, "published_total_report", "total_visitor_arrivals_monthly")
+    assert [(row["month"], row["total_visitor_arrivals"]) for row in exported] == [
+        ("2020-02-01", "0.0"),
+        ("2022-01-01", "50.0"),
+        ("2022-01-01", "100.0"),
+        ("2024-01-01", "300.0"),
+    ]

@@ -1,6 +1,6 @@
 """Staging and the mart on rows worked out by hand, and their failures and restarts."""
 
-import shutil
+import json
 from datetime import date
 from pathlib import Path
 
@@ -11,17 +11,13 @@ from panelkit.errors import DataError, EmptyResultError, MissingColumnError
 from panelkit.operators import staging
 from panelkit.plans import exploration, landing, mart_layer, mart_layer_sql, raw_layer, staging_layer, staging_layer_sql
 from panelkit.plans.workspace import layer
-from tests.awkward_tables import save, table
+from panelkit.sources import envelopes
+from tests.awkward_tables import lake, save, table
 from tests.compare import assert_matches_sql, assert_rows, tuples
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
 
-@pytest.fixture
-def editable(awkward, tmp_path):
-    return str(shutil.copytree(awkward, tmp_path / "source"))
-
-
 def paths(spark, out, name):
     tables = layer(spark, out, name)
     return {table: tables.table(table).data_paths() for table in tables.table_names()}
@@ -120,10 +116,14 @@ def test_empty_input_keeps_the_last_table_and_stops_later_layers(spark, editable
     stopped = paths(spark, out, "staging")
     assert stopped["traffic_monthly"] == before["staging"]["traffic_monthly"]
     assert all(paths(spark, out, name) == before[name] for name in ("mart", "features"))
+    with pytest.raises(EmptyResultError, match="traffic_monthly"):
+        mart_layer.run_raw_to_features(spark, editable, out)
+    assert paths(spark, out, "staging") == stopped
 
+    # Once the inputs have changed, nothing of the stopped run is kept.
     save(editable, traffic_annual=traffic)
     assert_rows(mart_layer.run_raw_to_features(spark, editable, out), expected)
-    assert [name for name, now in paths(spark, out, "staging").items() if now != stopped[name]] == ["traffic_monthly"]
+    assert all(now != stopped[name] for name, now in paths(spark, out, "staging").items())
 
 
 def test_restart_after_the_mart_builds_only_the_features(spark, awkward, out, stop_at):
@@ -167,3 +167,19 @@ def test_landed_files_become_a_panel_for_the_analyses(spark, source, out):
     n_rows = panel.select("row_id").distinct().count()
     assert 0 < n_rows == panel.count()
     assert sum(row.n_rows for row in exploration.country_month_coverage(spark, f"{out}/mart").collect()) == n_rows
+
+
+def test_records_and_their_loaded_fields_are_staged_by_the_rules_of_the_sheets(spark):
+    records = [
+        {"_id": 9, "DataSeries": "Total Passengers", "2024Jan": "90", "2024Feb": "91"},
+        {"_id": 1, "DataSeries": "Total Passengers", "2024Jan": "100", "2024 Feb": "11"},
+        {"_id": 2, "DataSeries": 5, "2024Jan": "1"},
+        {"_id": 3, "DataSeries": "5", "2024Jan": "2"},
+        {"_id": 4, "DataSeries": 10**40, "2024Jan": "3"},
+    ]
+    files = spark.createDataFrame(lake({"raw/sheet/a.json": json.dumps({"result": {"records": records}})}))
+    for cells in staging.record_cells(envelopes.records(files)), staging.field_cells(
+        envelopes.record_fields(files, "sheet")
+    ):
+        assert_rows(staging.aircraft_passengers(cells), [(JANUARY, 100.0), (FEBRUARY, 91.0)])
+        assert_rows(staging.visitor_arrivals(cells).where("country != 'Total Passengers'"), [("5", JANUARY, 2.0)])
