@@ -6,8 +6,9 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -51,11 +52,11 @@ JOB_MODULES = (
 _READERS = {int: int, float: float, datetime: datetime.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a source, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -64,12 +65,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs().items())
+def _parser(available: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    listing = "\n".join(f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in available.items())
     parser = argparse.ArgumentParser(
         prog="panelkit", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
-    parser.add_argument("job", choices=jobs(), metavar="JOB", help="one of the jobs below")
+    parser.add_argument("job", choices=available, metavar="JOB", help="one of the jobs below")
     parser.add_argument("--source", required=True, help="the folder of input tables")
     parser.add_argument("--out", help="the folder for the layers; by default a new one in spark.checkpoint.dir")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
@@ -89,11 +90,11 @@ def _parameters(job: Callable[..., DataFrame], assignments: Sequence[str]) -> di
     return values
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
     """Run one job. A job that publishes nothing itself has its result kept in the layer ``results``."""
-    parser = _parser()
+    parser = _parser(jobs(modules))
     options = parser.parse_args(arguments)
-    job = jobs()[options.job]
+    job = jobs(modules)[options.job]
     try:
         parameters = _parameters(job, options.set)
     except ValueError as error:
