@@ -40,6 +40,8 @@ from panelkit.llm.words import Words
 MAX_LABELLED_ROWS = 20_000
 MAX_TRAINING_ROWS = 8_000
 _WORD_BITS = 17
+# The squared penalties on the weights of votes and of words.
+_PENALTIES = (0.05, 2.0)
 # A term's evidence in a text is the sum of its words' weights. So much evidence explains a toxic label.
 _EXPLAINED = 0.25
 _LEAST_GAIN = 0.1
@@ -74,9 +76,9 @@ def _pack(votes: np.ndarray) -> np.ndarray:
     return votes @ (1 << np.arange(votes.shape[1]))
 
 
-def _unpack(patterns: pa.ChunkedArray, voters: Voters) -> np.ndarray:
+def _unpack(patterns: np.ndarray, voters: Voters) -> np.ndarray:
     n_voters = _votes(voters, pa.array([""])).shape[1]
-    return patterns.to_numpy()[:, None] >> np.arange(n_voters) & 1 == 1
+    return patterns[:, None] >> np.arange(n_voters) & 1 == 1
 
 
 def _word_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,7 +172,7 @@ def _fit_label_model(texts: DataFrame, labelled: DataFrame, voters: Voters) -> L
     patterns, *counts = seen.toArrow().columns
     counts, labels = np.concatenate([column.to_numpy() for column in counts]), np.repeat([0, 1, np.nan], len(patterns))
     return fit_label_model(
-        np.tile(_unpack(patterns, voters), (3, 1))[counts > 0], counts[counts > 0], labels[counts > 0]
+        np.tile(_unpack(patterns.to_numpy(), voters), (3, 1))[counts > 0], counts[counts > 0], labels[counts > 0]
     )
 
 
@@ -194,7 +196,7 @@ def fit(
 
     The classifier is trained on the posterior labels of a hashed sample of ``max_training_rows``
     documents. Null labels and null ids count as unlabelled. Without labels only the built-in
-    voters vote, and without documents every score is a half.
+    voters vote, and without documents all of those weigh the same.
     """
     texts = docs.select(F.col(quoted(text_column)).alias("text"))
     with Scratch(docs.sparkSession) as scratch:
@@ -206,14 +208,17 @@ def fit(
             )
             voters = _mine_voters(labelled)
         label_model = _fit_label_model(texts, labelled, voters)
-    ordered = docs.select(F.xxhash64(quoted(id_column)).alias("order"), F.col(quoted(text_column)).alias("text"))
+    ordered = docs.select(
+        quoted(id_column), quoted(text_column)
+    ).toDF("id", "text").withColumn("order", F.xxhash64("*"))
     schema = "order long, pattern long, columns array<int>, values array<float>"
     examples = map_pieces(bounded_sample(ordered, "order", max_training_rows), partial(_examples, voters), schema)
     examples = examples.toArrow().sort_by("order")
     (columns, lengths), (values, _) = (from_lists(examples[name].combine_chunks()) for name in ("columns", "values"))
-    votes = _unpack(examples["pattern"], voters)
-    sparse = columns.astype(np.int64), values, lengths
-    weights = fit_logistic(_with_intercept(votes), sparse, 2**_WORD_BITS, label_model.posterior(votes), (0.05, 2.0))
+    # Two wordless examples, with no vote and with every vote, anchor the fit however few documents there are.
+    votes = _unpack(np.append(examples["pattern"].to_numpy(), [0, -1]), voters)
+    sparse = columns.astype(np.int64), values, np.append(lengths, [0, 0])
+    weights = fit_logistic(_with_intercept(votes), sparse, 2**_WORD_BITS, label_model.posterior(votes), _PENALTIES)
     return ToxicityModel(voters, label_model, *weights)
 
 

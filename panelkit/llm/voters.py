@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from panelkit.llm.batches import from_binary, owners, run_sums
+from panelkit.llm.batches import from_binary, owners, run_starts, run_sums
 from panelkit.llm.words import Words, is_upper
 
 # Common abusive English words, by kind.
@@ -58,12 +58,13 @@ class Voters:
         return cls({name: (None, _hashes(words)) for name, words in LEXICONS.items()})
 
     def hits(self, words: Words) -> dict[str, np.ndarray]:
-        """For each lexicon, the positions of the words that it lists."""
-        found = {}
+        """For each lexicon, the positions of the words that it lists. A word said again at once counts once."""
+        found, whole = {}, words.hashes()
+        is_new = run_starts(whole, owners(words.counts))
         for length in {length for length, _ in self.lexicons.values()}:
             lists = {name: terms for name, (own, terms) in self.lexicons.items() if own == length}
-            hashes = words.hashes(length)
-            listed = np.flatnonzero(pd.Index(hashes).isin(np.concatenate(list(lists.values()))))
+            hashes = words.hashes(length) if length else whole
+            listed = np.flatnonzero(pd.Index(hashes).isin(np.concatenate(list(lists.values()))) & is_new)
             found |= {name: listed[np.isin(hashes[listed], terms)] for name, terms in lists.items()}
         return {name: found[name] for name in self.lexicons}
 

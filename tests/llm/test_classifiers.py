@@ -118,8 +118,8 @@ def test_odd_rows_and_labels(spark, classifier, labels):
     assert scores[0] == pytest.approx(scores[2]) and scores[None] == pytest.approx(scores[4])
 
 
-@pytest.mark.parametrize("classifier", [quality, toxicity])
-def test_empty_table(spark, classifier):
+@pytest.mark.parametrize(("classifier", "predicted"), [(quality, True), (toxicity, False)])
+def test_a_model_of_an_empty_table_rejects_no_plain_text(spark, classifier, predicted):
     model = classifier.fit(documents(spark, []), labels_of(spark, []))
     assert classifier.score(documents(spark, []), model).collect() == []
-    assert_rows(classifier.score(documents(spark, ["any text"]), model), [(0, 0.5)])
+    assert (classifier.score(documents(spark, ["any text"]), model).first().score >= queries.CUTOFF) == predicted
