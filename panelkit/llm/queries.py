@@ -42,7 +42,7 @@ def _predictions(scores: DataFrame, held_out: Column) -> DataFrame:
     )
 
 
-def default_tokenizer() -> str:
+def _default_tokenizer() -> str:
     """The byte-level BPE in the folder that the environment variable TOKENIZER_DIR names."""
     return f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{TOKENIZER_FILE}"
 
@@ -72,17 +72,22 @@ def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
     return line_dedup.remove_repeated_lines(read_table(spark, source, "documents"))
 
 
-def token_digests(spark: SparkSession, source: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Encode and decode every document, and give digests of its ids and of the decoded text."""
-    docs = read_table(spark, source, "documents")
-    return bpe.round_trip(docs, bpe.compile_codec(docs, tokenizer_file or default_tokenizer())).select(
+def tokenized(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Per row its doc_id, n_tokens, digests of its ids and of the text that they decode to, and the ``ids``."""
+    return bpe.round_trip(docs, bpe.compile_codec(docs, tokenizer_file or _default_tokenizer())).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
     )
 
 
+def token_digests(spark: SparkSession, source: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Encode and decode every document, and give digests of its ids and of the decoded text."""
+    return tokenized(read_table(spark, source, "documents"), tokenizer_file).drop("ids")
+
+
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """Say how many words of each document go into a mix of 150% of the corpus, with weights 3, 1, 2 in turn."""
     return mixing.plan_mix(read_table(spark, source, "documents"), RECIPE)
@@ -119,11 +124,10 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 def archived_pages(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Write the pages as web archives, read those back, and index them as capture histories.
 
-    The archives go to the new folder ``out``, or else to one that lasts as long as the application.
+    The archives go to a new folder ``archives`` in ``out``, or else in one that lasts as long as the application.
     """
-    pages, folder = read_table(
-        spark, source, "pages"
-    ), out or f"{ScratchFolder(spark, shared_folder(spark)).path}/archives"
+    pages = read_table(spark, source, "pages")
+    folder = f"{out or ScratchFolder(spark, shared_folder(spark)).path}/archives"
     warc.write_archives(pages, folder)
     index = capture_index.capture_histories(warc.read_archives(spark, folder, payloads=False))
     page_id, refers_to = (F.col(name).cast(pages.schema["page_id"].dataType) for name in ("page_id", "refers_to"))
