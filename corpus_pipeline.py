@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.llm import bpe, exact_dedup, minhash_dedup, mixing, queries, toxicity
+from panelkit.llm import exact_dedup, minhash_dedup, mixing, queries, toxicity
 from panelkit.session import materialize
 from panelkit.sources.inputs import read_table
 
@@ -36,9 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row of ``doc_id``, token ``ids`` and ``n_tokens`` for each row of the mix."""
-    encoded = bpe.encode(docs, bpe.compile_codec(docs, queries.default_tokenizer()))
-    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens")
+    """For each row of the mix its token ``ids``, with digests of those and of the text that they decode to."""
+    return queries.tokenized(docs)
 
 
 STAGES = [
