@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,11 +19,23 @@ cloudpickle.register_pickle_by_value(panelkit)
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**21
 # The arrays made from this much text stay in a core's cache.
 PIECE_BYTES = 2**19
 _CELLS_PER_ROW = 2**15
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Spark's usual batches of texts take hundreds of megabytes outside an executor's heap.
+
+    The size can only be set for the session, and is read when a plan runs. It affects no result,
+    and one that the user has set stays.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def pieces(batches: Iterable[pa.RecordBatch], piece_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into pieces of at most twice ``piece_bytes``; a larger row is a piece of its own."""
     for batch in batches:
@@ -41,6 +53,7 @@ def map_tasks(
     piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Pass each task's pieces to ``work``, which yields the columns of ``schema`` as often as it likes."""
+    _bound_batches(frame.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow = to_arrow_schema(struct)
 
@@ -71,6 +84,7 @@ def text_udf(
         results = (work(part[0]) for part in pieces([pa.record_batch([column], ["value"])], piece_bytes))
         return pa.concat_arrays([pa.array(result) for result in results])
 
+    _bound_batches(SparkSession.active())
     return F.arrow_udf(run, return_type)
 
 

@@ -72,7 +72,7 @@ def compile_codec(
         return splitter.split(part["text"])[0].value_counts().flatten()
 
     counted = map_pieces(
-        docs.select(_valid_text(text_column)), count_words, "word binary, count long", 4 * _PIECE_BYTES
+        docs.select(_valid_text(text_column)), count_words, "word binary, count long", _PIECE_BYTES
     )
     short = counted.where(F.length("word") <= LONGEST_LEXICON_WORD)
     with Scratch(spark) as scratch:
