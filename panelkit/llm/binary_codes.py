@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 _BITS_PER_ROTATION = 64
 _ROTATION_STEPS = 25
+_SIGNATURE_BITS = 96
 _TRIAL_PAIRS = 5_000
 # Substrings are as wide as leaves about this many vectors in a bucket, within these limits.
 _VECTORS_PER_BUCKET, _LEAST_WIDTH, _MOST_WIDTH = 64, 8, 24
@@ -48,9 +49,10 @@ def _neighbours_at(points: np.ndarray, cosine: float, random: np.random.Generato
 
 @dataclass(frozen=True)
 class BinaryCodes:
-    """Codes of a substring of ``width`` bits per table. Neighbours share one, and differ in ``radius`` bits at most.
+    """Codes of a substring of ``width`` bits per table.
 
-    ``recall`` is the share of trial pairs, right at the threshold, for which that held.
+    ``recall`` is the share of trial pairs, right at the threshold, that had a substring in common.
+    The signatures of all of them differed in fewer than ``radius`` bits.
     """
 
     centre: np.ndarray
@@ -60,6 +62,11 @@ class BinaryCodes:
     radius: int = 0
     recall: float = 0.0
 
+    @property
+    def signature_tables(self) -> int:
+        """How many substrings, from the first on, make up the signature by which Hamming distances are taken."""
+        return min(self.n_tables, math.ceil(_SIGNATURE_BITS / max(self.width, 1)))
+
     def encode(self, units: np.ndarray) -> np.ndarray:
         """A row of substrings for each unit vector."""
         bits = (in_dimensions(units, len(self.centre)) - self.centre) @ self.planes[:, : self.n_tables * self.width] > 0
@@ -88,4 +95,5 @@ def fit_codes(sample: np.ndarray, threshold: float, n_vectors: int, recall: floa
         differences = codes.encode(points) ^ codes.encode(neighbours)
         if (found := float((differences == 0).any(axis=1).mean())) >= recall:
             break
-    return BinaryCodes(centre, planes, n_tables, width, int(np.bitwise_count(differences).sum(axis=1).max()) + 2, found)
+    distances = np.bitwise_count(differences[:, : codes.signature_tables]).sum(axis=1)
+    return replace(codes, radius=int(distances.max()) + 1, recall=found)

@@ -1,10 +1,13 @@
 """Near duplicates among vectors, retrieved by binary codes and confirmed by their cosine.
 
-Each substring of a vector's code is its key in one hash table (Norouzi et al., 2012). Only codes are
-sent to the tables. Vectors follow to the buckets in which their code has a neighbour in Hamming
-distance, and there pairs are reranked in double precision. A pair counts in the first table that
-brings it together. Large buckets are cut into tiles, and a tile reports counts and a spanning
-forest, so a group of near copies is never written out pair by pair.
+Each substring of a vector's code is its key in one hash table (Norouzi et al., 2012). Only the code's
+first substrings, its signature, are sent to the tables. Vectors follow to the buckets in which their
+signature has a neighbour in Hamming distance, and there pairs are reranked in double precision. A pair
+counts in the first table that brings it together.
+
+A large group of near copies is never compared pair by pair. Vectors within half the threshold's angle
+of one hub are all linked with each other, so such a *ball* is simply counted. What remains of a
+crowded bucket is cut into tiles, which report counts and a spanning forest.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from panelkit.llm.batches import Columns, from_lists, map_tasks, offsets_of, to_
 from panelkit.llm.binary_codes import BinaryCodes, fit_codes, unit_rows
 from panelkit.llm.components import components, spanning_stars, with_components
 from panelkit.llm.rows import Keyed, Scratch, bounded_sample, broadcast_if_small
-from panelkit.session import materialize, task_count
+from panelkit.session import materialize
 
 THRESHOLD = 0.93
 RECALL = 0.995
@@ -34,12 +37,26 @@ def _matrix(lists: pa.ListArray) -> np.ndarray:
     return from_lists(lists)[0].reshape(len(lists), -1)
 
 
-def _encode(codes: BinaryCodes, parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _by_length(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in parts:
         lengths = part["vector"].value_lengths().to_numpy()
-        for rows in (part.filter(lengths == length) for length in np.unique(lengths)):
-            substrings = codes.encode(unit_rows(_matrix(rows["vector"]).astype(float)))
-            yield rows["key"], rows["space"], to_lists(substrings.ravel(), np.arange(len(rows) + 1) * codes.n_tables)
+        yield from (part.filter(lengths == length) for length in np.unique(lengths))
+
+
+def _units(lists: pa.ListArray) -> np.ndarray:
+    return unit_rows(_matrix(lists).astype(float))
+
+
+def _encode(codes: BinaryCodes, parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for rows in _by_length(parts):
+        substrings = codes.encode(_units(rows["vector"]))
+        yield rows["key"], rows["space"], to_lists(substrings.ravel(), np.arange(len(rows) + 1) * codes.n_tables)
+
+
+def _near_hub(threshold: float, parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for rows in _by_length(parts):
+        cosines = (_units(rows["vector"]) * _units(rows["centre"])).sum(axis=1)
+        yield rows.select(["key", "copies", "hub"]).filter(cosines >= np.sqrt((1 + threshold) / 2) + 1e-12).columns
 
 
 def _tiles(
@@ -51,11 +68,13 @@ def _tiles(
     """
     for part in parts:
         members, offsets = part["members"].flatten(), offsets_of(part["members"].value_lengths().to_numpy())
-        codes, sides = _matrix(members.field("code")), members.field("side").to_numpy()
+        codes = _matrix(members.field("signature"))
+        sides, balls = members.field("side").to_numpy(), members.field("ball").to_numpy()
         for tile, start, end in zip(part["tile"].to_pylist(), offsets, offsets[1:]):
             left, right = (np.flatnonzero(sides[start:end] == side) for side in (0, not tile["within"]))
             distances = np.bitwise_count(codes[start + left].T[:, :, None] ^ codes[start + right].T[:, None, :])
             near = (distances.sum(axis=0, dtype=np.int16) <= radius) & distances[: tile["table"]].all(axis=0)
+            near &= balls[start + left, None] != balls[start + right]
             rows, columns = np.nonzero(np.triu(near, 1) if tile["within"] else near)
             if len(rows):
                 yield tile, members[start:end], left[rows], right[columns]
@@ -64,14 +83,16 @@ def _tiles(
 def _retrieve(radius: int, parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for tile, members, left, right in _tiles(parts, radius):
         retrieved = members.take(np.union1d(left, right))
-        yield [tile] * len(retrieved), *(retrieved.field(name) for name in ("key", "side", "code"))
+        yield [tile] * len(retrieved), *retrieved.flatten()
 
 
-def _rerank(radius: int, threshold: float, parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for _, members, left, right in _tiles(parts, radius):
+def _rerank(codes: BinaryCodes, threshold: float, parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for tile, members, left, right in _tiles(parts, codes.radius):
         keys, copies = members.field("key").to_numpy(), members.field("copies").to_numpy()
-        units = unit_rows(_matrix(members.field("vector")).astype(float))
+        units = _units(members.field("vector"))
         linked = (units @ units.T)[left, right] >= threshold
+        for earlier in _matrix(members.field("code")).T[codes.signature_tables : tile["table"]]:
+            linked &= earlier[left] != earlier[right]
         left, right = left[linked], right[linked]
         n_links = np.bincount(left, copies[right], len(keys)) + np.bincount(right, copies[left], len(keys))
         leaves, centres = spanning_stars(left, right)
@@ -80,36 +101,64 @@ def _rerank(radius: int, threshold: float, parts: Iterator[pa.RecordBatch]) -> I
         yield keys[n_links > 0], joined[n_links > 0], n_links[n_links > 0].astype(np.int64)
 
 
-def _deal_into_tiles(coded: DataFrame, tile_side: int, scratch: Scratch) -> DataFrame:
-    """Each code in each table. A bucket of several blocks has a tile for every pair of them."""
-    entries = coded.select("*", F.posexplode("code").alias("table", "substring"))
-    sizes = entries.groupBy(_BUCKET).agg(F.ceil(F.count(F.lit(1)) / tile_side).alias("n_blocks"))
-    entries = entries.join(
-        broadcast_if_small(scratch.store(sizes.where("n_blocks > 1"))), _BUCKET, "left"
-    ).fillna(1, "n_blocks")
-    entries = entries.withColumn("own", F.pmod(F.xxhash64("key"), "n_blocks"))
-    entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+def _balls(crowds: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
+    """The ``ball`` of each vector that is near the hub of one of its crowded buckets."""
+    tried = crowds.select("key", "hub").distinct().join(points, "key").join(
+        points.selectExpr("key AS hub", "vector AS centre"), "hub"
+    )
+    near = map_tasks(tried, partial(_near_hub, threshold), "key long, copies long, hub long")
+    return near.groupBy("key", "copies").agg(F.min_by("hub", F.xxhash64("hub")).alias("ball"))
+
+
+def _blocks(crowds: DataFrame, tile_side: int) -> DataFrame:
+    """Per crowded bucket its largest ball, the ``core``, and the numbers of blocks outside it and in it."""
+    shares = crowds.groupBy(*_BUCKET, "ball").count().groupBy(_BUCKET)
+    return shares.agg(
+        F.max(F.struct("count", "ball"))["ball"].alias("core"),
+        F.ceil((F.sum("count") - F.max("count")) / tile_side).alias("n_outer"),
+        F.ceil(F.max("count") / tile_side).alias("n_inner"),
+    )
+
+
+def _deal_into_tiles(entries: DataFrame, blocks: DataFrame) -> DataFrame:
+    """A bucket has a tile for every pair of its blocks, except for those that both lie in its core."""
+    entries = entries.join(broadcast_if_small(blocks), _BUCKET, "left").fillna({"n_outer": 1, "n_inner": 0})
+    inner, draw = F.col("ball").eqNullSafe(F.col("core")), F.xxhash64("key", "table")
+    own = F.when(inner, F.col("n_outer") + F.pmod(draw, "n_inner")).otherwise(F.pmod(draw, "n_outer"))
+    n_others = F.col("n_outer") + F.when(inner, 0).otherwise(F.col("n_inner"))
+    entries = entries.withColumn("own", own).withColumn(
+        "other", F.explode(F.when(n_others > 0, F.sequence(F.lit(0), n_others - 1)))
+    )
     name = F.concat_ws(" ", "substring", F.least("own", "other"), F.greatest("own", "other"), "space")
     tile = F.struct(name.alias("name"), "table", F.expr("own = other").alias("within"))
-    return entries.select(tile.alias("tile"), "key", F.expr("int(own > other)").alias("side"), "code")
+    return entries.select(tile.alias("tile"), "key", "ball", F.expr("int(own > other)").alias("side"), "signature")
 
 
-def _gathered(entries: DataFrame, n_tasks: int) -> DataFrame:
+def _gathered(entries: DataFrame) -> DataFrame:
     members = F.collect_list(F.struct(*entries.drop("tile").columns)).alias("members")
-    return entries.repartition(n_tasks, "tile").groupBy("tile").agg(members).where(F.size("members") > 1)
+    return entries.repartition("tile").groupBy("tile").agg(members).where(F.size("members") > 1)
 
 
 def _links(points: DataFrame, codes: BinaryCodes, threshold: float, tile_side: int, scratch: Scratch) -> DataFrame:
-    """Per tile and linked ``key``: a key that it is ``joined`` with there, and its ``n_links`` there."""
+    """Per ball or tile and linked ``key``: a key that it is ``joined`` with there, and its ``n_links`` there."""
+
+    def entries(rows: DataFrame) -> DataFrame:
+        signature = F.slice("code", 1, codes.signature_tables).alias("signature")
+        return rows.select("*", signature).select("*", F.posexplode("code").alias("table", "substring")).drop("code")
+
     coded = scratch.store(map_tasks(points, partial(_encode, codes), "key long, space string, code array<int>"))
-    n_tasks = task_count(points)
-    tiles = _gathered(_deal_into_tiles(coded, tile_side, scratch), n_tasks)
-    schema = "tile struct<name: string, table: int, within: boolean>, key long, side int, code array<int>"
-    retrieved = map_tasks(tiles, partial(_retrieve, codes.radius), schema)
-    with_vectors = _gathered(retrieved.join(points.drop("space"), "key"), n_tasks)
-    return scratch.store(
-        map_tasks(with_vectors, partial(_rerank, codes.radius, threshold), "key long, joined long, n_links long")
+    buckets = entries(coded).groupBy(_BUCKET).agg(
+        F.count(F.lit(1)).alias("size"), F.min_by("key", F.xxhash64("key")).alias("hub")
     )
+    crowded = broadcast_if_small(scratch.store(buckets.where(F.col("size") > tile_side)))
+    balls = scratch.store(_balls(entries(coded).join(crowded, _BUCKET), points, threshold))
+    placed = entries(coded.join(broadcast_if_small(balls), "key", "left").withColumn("ball", F.coalesce("ball", "key")))
+    tiles = _deal_into_tiles(placed, scratch.store(_blocks(placed.join(crowded, _BUCKET), tile_side)))
+    retrieved = map_tasks(_gathered(tiles), partial(_retrieve, codes.radius), tiles.schema.simpleString())
+    with_vectors = _gathered(retrieved.join(points.drop("space"), "key").join(coded.drop("space"), "key"))
+    across = map_tasks(with_vectors, partial(_rerank, codes, threshold), "key long, joined long, n_links long")
+    weights = scratch.store(balls.groupBy("ball").agg(F.sum("copies").alias("weight")))
+    return scratch.store(across.union(balls.join(weights, "ball").selectExpr("key", "ball", "weight - copies")))
 
 
 def _fit(points: DataFrame, threshold: float, recall: float, max_training_rows: int) -> BinaryCodes:
@@ -121,7 +170,7 @@ def _fit(points: DataFrame, threshold: float, recall: float, max_training_rows:
         return BinaryCodes(np.zeros(1), np.zeros((1, 0)), n_tables=1, width=0)
     usual = points.where(F.size("vector") == commonest["length"])
     sample = bounded_sample(usual, "key", max_training_rows, commonest["count"]).toArrow().sort_by("key")
-    return fit_codes(unit_rows(_matrix(sample["vector"].combine_chunks()).astype(float)), threshold, largest, recall)
+    return fit_codes(_units(sample["vector"].combine_chunks()), threshold, largest, recall)
 
 
 def near_duplicate_vectors(

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelkit.llm import binary_codes, queries
+from panelkit.llm import binary_codes, embedding_dedup, queries
 from panelkit.llm.embedding_dedup import near_duplicate_vectors
 from tests.compare import assert_rows, tuples
 from tests.llm import corpus
@@ -52,14 +52,30 @@ def test_recall_near_the_threshold_and_no_false_link(spark, dimensions, offset):
     assert (found[:, 1] <= expected[:, 1]).all() and found[:, 1].sum() >= 0.98 * expected[:, 1].sum() > 0
 
 
-def test_a_crowd_in_tiles_is_counted_exactly(spark, many_tasks):
+@pytest.mark.parametrize("spread", [0.05, 0.12])
+def test_a_crowd_in_balls_and_tiles_is_counted_exactly(spark, many_tasks, spread):
     random = np.random.default_rng(1)
-    crowd = random.normal(size=32) + 0.05 * random.normal(size=(150, 32))
+    crowd = random.normal(size=32) + spread * random.normal(size=(150, 32))
     points = np.vstack([random.normal(size=(300, 32)), crowd, crowd[:10], crowd[:3]])
     labels = np.zeros(len(points), int)
     assert_rows(near_duplicate_vectors(table_of(spark, points, labels), tile_side=20), brute_force(points, labels))
 
 
+def test_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    sent, gathered = [], embedding_dedup._gathered
+
+    def counting(entries):
+        sent.append(entries.count())
+        return gathered(entries)
+
+    monkeypatch.setattr(embedding_dedup, "_gathered", counting)
+    random = np.random.default_rng(3)
+    points = np.vstack([random.normal(size=64) + 0.03 * random.normal(size=(2000, 64)), random.normal(size=(4000, 64))])
+    found = near_duplicate_vectors(table_of(spark, points, np.zeros(6000, int)), tile_side=50)
+    assert_rows(found, [(n, 1999, 0, n == 0) if n < 2000 else (n, 0, n, True) for n in range(6000)])
+    assert sum(sent) < 30 * len(points)
+
+
 def test_rotation_lowers_the_quantisation_error_and_balances_bits():
     random = np.random.default_rng(2)
     points = binary_codes.unit_rows(random.normal(0.5, np.linspace(0.1, 3, 16), (2000, 16)))
