@@ -96,8 +96,14 @@ def _in_history_span(quotes: DataFrame) -> DataFrame:
 
 def histories(quotes: DataFrame, datasets: DataFrame) -> DataFrame:
     """Each dataset's quotes as delivered, under the headers of a price file, and its name as a folder's."""
+    dated = _in_history_span(quotes)
     folders = datasets.select("ticker", folder_name("dataset_name").alias("dataset_name"))
-    named = _in_history_span(quotes).join(folders, "ticker")
+    # One ticker may have much of the quotes, so they stay where they are or else are salted.
+    if folders.count() <= (limit := group_limit(quotes.sparkSession)):
+        named = dated.join(F.broadcast(folders), "ticker")
+    else:
+        dealt, repeated = salt_crowded_keys(dated, folders, "ticker", limit)
+        named = dealt.join(repeated, ["ticker", SALT])
     return named.selectExpr("day AS Date", "adj_close AS `Adj Close`", "volume AS Volume", "dataset_name")
 
 

@@ -35,10 +35,46 @@ _SUMS = "model bigint, sums array<double>"
 _N_PRODUCTS = 7 * 7
 
 
-def _filtered(values: np.ndarray, years: int, parameters: np.ndarray, states: np.ndarray) -> tuple[list, np.ndarray]:
-    changes = sarima.difference(values)
-    w = np.pad(changes, ((years + 2) * PERIOD - len(changes), 0))[:, None].repeat(len(parameters), axis=1)
-    return sarima.run_filter(w, parameters, states)
+@dataclass(frozen=True)
+class _Trial:
+    """What tasks do with pieces of ``years`` for some models: a ``series`` number and ``parameters`` each."""
+
+    series: np.ndarray
+    parameters: np.ndarray
+    years: int
+
+    def _filter(self, values: np.ndarray, models: np.ndarray, states: np.ndarray) -> tuple[list, np.ndarray]:
+        changes = sarima.difference(values)
+        w = np.pad(changes, ((self.years + 2) * PERIOD - len(changes), 0))[:, None].repeat(len(models), axis=1)
+        with np.errstate(all="ignore"):
+            return sarima.run_filter(w, self.parameters[models], states)
+
+    def from_rest(self, pieces: list[dict]) -> Iterator[dict]:
+        for piece in pieces:
+            models = np.flatnonzero(self.series == piece["series"])
+            _, states = self._filter(piece["values"], models, np.zeros((sum(STATE_SIZES), len(models))))
+            yield from ({**piece, "model": model, "state": state} for model, state in zip(models, states.T))
+
+    def chain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn each model's states ``from_rest``, in the order of time, into those in which the pieces start."""
+        model = None
+        for batch in batches:
+            rows = batch.to_pylist()
+            with np.errstate(all="ignore"):
+                for row in rows:
+                    if row["model"] != model:
+                        model, state = row["model"], np.zeros(sum(STATE_SIZES))
+                        carry = sarima.transition(self.parameters[model], self.years)
+                    row["state"], state = state, carry @ state + np.array(row["state"], float)
+            yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+    def from_state(self, pieces: list[dict]) -> Iterator[dict]:
+        for piece in pieces:
+            models = piece["models"]
+            results, _ = self._filter(piece["values"], models, piece["states"].reshape(len(models), -1).T)
+            last_errors = np.where(piece["piece"] == 0, results[-1][-REACH:].T, 0)
+            sums = np.hstack([sarima.inner_products(results).reshape(len(models), -1), last_errors])
+            yield from ({"model": model, "sums": own} for model, own in zip(models, sums))
 
 
 @dataclass(frozen=True)
@@ -62,9 +98,8 @@ class Pieces:
         last = f"least({POSITION} + {LOST_TO_DIFFERENCING}, {LENGTH})"
         piece = F.explode(F.sequence(*(F.expr(f"({LENGTH} - {at}) DIV {years * PERIOD}") for at in (last, first))))
         values = F.sort_array(F.collect_list(F.struct(POSITION, value)))[value].alias("values")
-        ends = numbered.where(
-            F.col(POSITION) > F.col(LENGTH) - REACH - LOST_TO_DIFFERENCING
-        ).groupBy(key, LENGTH).agg(values)
+        is_recent = F.col(POSITION) > F.col(LENGTH) - REACH - LOST_TO_DIFFERENCING
+        ends = numbered.where(is_recent).groupBy(key, LENGTH).agg(values)
         ends = materialize(ends.withColumn("series", F.monotonically_increasing_id()))
         rows = numbered.withColumn("piece", piece).groupBy(F.col(key).alias("_key"), "piece").agg(values)
         rows = rows.join(ends.select(key, "series"), F.col("_key").eqNullSafe(F.col(key)))
@@ -72,52 +107,20 @@ class Pieces:
 
     def _sums(self, series: np.ndarray, parameters: np.ndarray) -> np.ndarray:
         """For each model, given by its series' number and its parameters: its inner products and last errors."""
-        years = self.years
-
-        def from_rest(rows: list[dict]) -> Iterator[dict]:
-            for row in rows:
-                models = np.flatnonzero(series == row["series"])
-                with np.errstate(all="ignore"):
-                    states = _filtered(
-                        row["values"], years, parameters[models], np.zeros((sum(STATE_SIZES), len(models)))
-                    )[1]
-                yield from ({**row, "model": model, "state": state} for model, state in zip(models, states.T))
-
-        def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model = None
-            for batch in batches:
-                rows = batch.to_pylist()
-                with np.errstate(all="ignore"):
-                    for row in rows:
-                        if row["model"] != model:
-                            model, state = row["model"], np.zeros(sum(STATE_SIZES))
-                            carry = sarima.transition(parameters[model], years)
-                        row["state"], state = state, carry @ state + np.array(row["state"], float)
-                yield pa.RecordBatch.from_pylist(rows, batch.schema)
-
-        def from_state(rows: list[dict]) -> Iterator[dict]:
-            for row in rows:
-                models = row["models"]
-                with np.errstate(all="ignore"):
-                    results = _filtered(
-                        row["values"], years, parameters[models], row["states"].reshape(len(models), -1).T
-                    )[0]
-                    last_errors = results[-1][-REACH:].T * (row["piece"] == 0)
-                    sums = np.hstack([sarima.inner_products(results).reshape(len(models), -1), last_errors])
-                yield from ({"model": model, "sums": own} for model, own in zip(models, sums))
-
-        pieces = self.rows.where(F.col("series").isin(np.unique(series).tolist()))
-        ordered = map_rows(
-            pieces, from_rest, _STATES
-        ).repartition("model").sortWithinPartitions("model", F.desc("piece"))
-        starts = ordered.mapInArrow(chain, _STATES).repartition(
-            self.tasks, "series", "piece"
-        ).groupBy("series", "piece")
-        started = starts.agg(
-            F.collect_list(F.struct("model", "state")).alias("starts")
-        ).join(pieces, ["series", "piece"])
-        started = started.selectExpr("piece", "values", "starts.model AS models", "flatten(starts.state) AS states")
-        terms = map_rows(started, from_state, _SUMS).select("model", F.posexplode("sums").alias("index", "term"))
+        trial = _Trial(series, parameters, self.years)
+        pieces = self.rows.where(F.col("series").isin(set(series.tolist())))
+        started = (
+            map_rows(pieces, trial.from_rest, _STATES)
+            .repartition("model")
+            .sortWithinPartitions("model", F.desc("piece"))
+            .mapInArrow(trial.chain, _STATES)
+            .repartition(self.tasks, "series", "piece")
+            .groupBy("series", "piece")
+            .agg(F.collect_list(F.struct("model", "state")).alias("starts"))
+            .join(pieces, ["series", "piece"])
+            .selectExpr("piece", "values", "starts.model AS models", "flatten(starts.state) AS states")
+        )
+        terms = map_rows(started, trial.from_state, _SUMS).select("model", F.posexplode("sums").alias("index", "term"))
         totals = terms.groupBy("model", "index").agg(F.sum(F.coalesce("term", F.lit(np.nan)))).toArrow()
         return totals.sort_by([("model", "ascending"), ("index", "ascending")])[2].to_numpy().reshape(len(series), -1)
 

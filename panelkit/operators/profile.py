@@ -23,6 +23,7 @@ from panelkit.operators.panel import (
 from panelkit.operators.reshape import item_at
 from panelkit.session import materialize
 
+PROFILED = ("country", "month", *MEASURES)
 TOP_COUNTRIES = 15
 TREND_COUNTRIES = 5
 HISTOGRAM_BINS = 40
@@ -40,18 +41,16 @@ def by_month(panel: DataFrame) -> DataFrame:
 
     Spark computes only the aggregates that a report uses.
     """
-    columns, logs = ["country", "month", *MEASURES], log_count(ARRIVALS)
+    least_with_log = F.min(F.when(log_count(ARRIVALS).isNotNull(), F.col(ARRIVALS)))
     return (
         clean(panel)
         .groupBy("month")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            *(F.count(name).alias(f"n_{name}") for name in columns),
+            *(F.count(name).alias(f"n_{name}") for name in PROFILED),
             *(F.sum(name).alias(name) for name in DRIVERS),
             F.sum(ARRIVALS).alias(TOTAL),
-            F.array(
-                F.min(ARRIVALS), F.min(F.when(logs.isNotNull(), F.col(ARRIVALS))), F.max(ARRIVALS)
-            ).alias("extremes"),
+            F.array(F.min(ARRIVALS), least_with_log, F.max(ARRIVALS)).alias("extremes"),
         )
     )
 
@@ -62,12 +61,11 @@ def _n_missing(column: str) -> str:
 
 def null_profile(months: DataFrame) -> DataFrame:
     """From ``by_month``: per column, the number and percentage of null, NaN and infinite values."""
-    columns = ["country", "month", *MEASURES]
     return (
-        months.selectExpr("sum(n_rows) AS n_rows", f"array({', '.join(map(_n_missing, columns))}) AS counts")
+        months.selectExpr("sum(n_rows) AS n_rows", f"array({', '.join(map(_n_missing, PROFILED))}) AS counts")
         .selectExpr("n_rows", "posexplode(counts) AS (index, null_count)")
         .select(
-            item_at("index", columns).alias("column_name"),
+            item_at("index", PROFILED).alias("column_name"),
             "null_count",
             percent_of(F.col("null_count"), F.col("n_rows")).alias("null_pct"),
         )

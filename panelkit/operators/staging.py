@@ -111,12 +111,10 @@ def _member_cells(labelled: DataFrame) -> DataFrame:
     headers for one month the shorter counts as further left, and then the one that sorts first.
     """
     record_id = F.coalesce(to_whole_number(F.try_element_at("members", F.lit("_id"))), "record_no")
-    cells = with_computed(labelled, record_id=record_id).select(
-        "record_id", "label", F.explode("members").alias("column_name", "cell")
-    )
-    return with_computed(
-        cells, column_no=F.length("column_name"), month=header_to_month("column_name")
-    ).dropna(subset="month")
+    numbered = with_computed(labelled, record_id=record_id)
+    cells = numbered.select("record_id", "label", F.explode("members").alias("column_name", "cell"))
+    dated = with_computed(cells, column_no=F.length("column_name"), month=header_to_month("column_name"))
+    return dated.where(F.col("month").isNotNull())
 
 
 def record_cells(records: DataFrame) -> DataFrame:

@@ -27,22 +27,15 @@ def response_files(lake: DataFrame, *datasets: str) -> DataFrame:
 
 def records(files: DataFrame) -> DataFrame:
     """One row per record of a response: path, record_no, the variant ``record``, and its ``members`` as texts."""
-    parsed = with_json(
-        with_computed(with_json(files, "body", "response"), quoted=quote_long_integers("body")), "quoted", "exact"
-    )
+    quoted = with_computed(files, quoted=quote_long_integers("body"))
+    parsed = with_json(with_json(quoted, "body", "response"), "quoted", "exact")
     elements = (F.try_variant_get(name, "$.result.records", "array<variant>") for name in ("response", "exact"))
+    members = F.try_variant_get(F.coalesce(F.get("exact", "index"), "record"), "$", "map<string,string>")
     return (
         parsed.select("path", *elements)
         .toDF("path", "elements", "exact")
         .select("path", "exact", F.posexplode("elements").alias("index", "record"))
-        .select(
-            "path",
-            (F.col("index") + 1).alias("record_no"),
-            "record",
-            F.try_variant_get(
-                F.coalesce(F.get("exact", "index"), "record"), "$", "map<string,string>"
-            ).alias("members"),
-        )
+        .select("path", (F.col("index") + 1).alias("record_no"), "record", members.alias("members"))
     )
 
 

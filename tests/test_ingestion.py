@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from panelkit.errors import DataError, EmptyResultError, MissingColumnError
-from panelkit.plans import audits, landing, raw_layer, raw_layer_sql
+from panelkit.plans import audits, landing, landing_sql, raw_layer, raw_layer_sql
 from panelkit.plans.workspace import layer
+from panelkit.session import GROUP_LIMIT_SETTING, setting
 from panelkit.sources import holidays
 from panelkit.sources.inputs import read_table
 from tests.awkward_tables import lake, save, table
@@ -86,6 +87,11 @@ def test_ingest_neither_loses_nor_repeats_files(spark, awkward, out, stop_at, st
     )
 
 
+def test_histories_of_too_many_currencies_to_broadcast(spark, awkward):
+    with setting(spark, GROUP_LIMIT_SETTING, "1"):
+        assert_matches_sql(landing.export_fx_histories(spark, awkward), awkward, landing_sql.EXPORTED_HISTORIES)
+
+
 def test_integers_keep_all_their_digits(spark, tmp_path):
     digits = "1234567890" * 4
     record = f'{{"a": {digits}, "b": "x\\" {digits}", "c": -{digits}, "d": true, "e": 0.{"0" * 50}, "f": 12}}'

@@ -179,9 +179,8 @@ def test_published_total_report_ignores_the_markets_and_counts_restatements(spar
     expected = [("season", 1, 3, 150.0, None), ("season", 2, 1, 0.0, None), ("year", 2020, 1, 0.0, None)]
     expected += [("year", 2022, 2, 150.0, None), ("year", 2024, 1, 300.0, 100.0)]
     assert_rows(report.where("lower_edge IS NULL").select(report.columns[:5]), expected)
-    assert sorted(
-        row.position for row in report.where("section = 'histogram' AND n_values = 1").collect()
-    ) == [1, 7, 14, 40]
+    filled = report.where("section = 'histogram' AND n_values = 1")
+    assert sorted(row.position for row in filled.collect()) == [1, 7, 14, 40]
     exported = written(spark, out, "published_total_report", "total_visitor_arrivals_monthly")
     assert [(row["month"], row["total_visitor_arrivals"]) for row in exported] == [
         ("2020-02-01", "0.0"),
