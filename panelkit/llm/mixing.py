@@ -97,7 +97,8 @@ def _targets(lengths: DataFrame, recipe: Recipe) -> DataFrame:
     sources = sources.withColumns({"weight": weight, "cap": F.col("source_size") * recipe.max_copies})
     everyone, by_room = Window.partitionBy(), Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")
     unmet = F.sum("source_size").over(everyone) * recipe.volume - (F.sum("cap").over(by_room) - F.col("cap"))
-    level = F.try_divide(unmet, F.sum("weight").over(by_room.rowsBetween(0, Window.unboundedFollowing)))
+    sharing = F.sum("weight").over(everyone) - (F.sum("weight").over(by_room) - F.col("weight"))
+    level = F.when(F.col("weight") > 0, F.try_divide(unmet, sharing))
     target = F.least("cap", F.col("weight") * F.coalesce(F.max("level").over(everyone), F.lit(0.0)))
     return (
         sources.withColumn("level", level)
