@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.text import quoted
-from panelkit.llm.batches import Columns, map_pieces, text_udf, to_lists
+from panelkit.llm.batches import BATCH_BYTES, Columns, map_pieces, text_udf, to_lists
 from panelkit.llm.pretokens import Splitter
 from panelkit.llm.rows import Scratch, most_frequent
 from panelkit.llm.transducer import Transducer, compile_transducer
@@ -27,8 +27,6 @@ from panelkit.sources.filesystem import Folder, ScratchFolder
 
 LEXICON_WORDS = 100_000
 LONGEST_LEXICON_WORD = 32
-# A word is looked up or merged once per piece, so larger pieces than usual pay.
-_PIECE_BYTES = 2**21
 
 
 def _valid_text(text_column: str) -> Column:
@@ -44,6 +42,7 @@ class Codec:
     lexicon_file: str
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. Each distinct word among the texts is looked up or merged once."""
         words, text_offsets = self.splitter.split(texts)
         words = words.dictionary_encode()
         accepted, listed = Transducer.map_file(SparkFiles.get(self.lexicon_file)).look_up(words.dictionary)
@@ -72,7 +71,7 @@ def compile_codec(
         return splitter.split(part["text"])[0].value_counts().flatten()
 
     counted = map_pieces(
-        docs.select(_valid_text(text_column)), count_words, "word binary, count long", _PIECE_BYTES
+        docs.select(_valid_text(text_column)), count_words, "word binary, count long", BATCH_BYTES
     )
     short = counted.where(F.length("word") <= LONGEST_LEXICON_WORD)
     with Scratch(spark) as scratch:
@@ -93,7 +92,7 @@ def encode(docs: DataFrame, codec: Codec, id_column: str = "doc_id", text_column
     the text gets its id. Invalid UTF-8 is read as U+FFFD. Rows don't affect each other, so repeated
     rows and null ids need no rule. An empty table gives no rows, and other columns are ignored.
     """
-    encoder = text_udf(codec.encode, "array<int>", _PIECE_BYTES)
+    encoder = text_udf(codec.encode, "array<int>", BATCH_BYTES)
     return docs.select(quoted(id_column), encoder(_valid_text(text_column)).alias("ids"))
 
 
@@ -113,6 +112,6 @@ def round_trip(docs: DataFrame, codec: Codec, id_column: str = "doc_id", text_co
         ids = codec.encode(texts)
         return pa.StructArray.from_arrays([ids, codec.vocabulary.decode(ids)], ["ids", "decoded"])
 
-    coder = text_udf(both_ways, "ids array<int>, decoded string", _PIECE_BYTES)
+    coder = text_udf(both_ways, "ids array<int>, decoded string", BATCH_BYTES)
     coded = docs.select(F.col(quoted(id_column)).alias("id"), coder(_valid_text(text_column)).alias("coded"))
     return coded.select(F.col("id").alias(id_column), "coded.*")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelkit.llm.batches import Columns, map_pieces, offsets_of, to_lists
+from panelkit.llm.batches import BATCH_BYTES, Columns, map_pieces, offsets_of, to_lists
 from panelkit.llm.rows import Scratch, bounded_sample
 from panelkit.llm.warc import RECORDS
 from panelkit.session import materialize
@@ -29,7 +29,6 @@ from panelkit.session import materialize
 CAPTURES_PER_RANGE = 100_000
 MAX_SAMPLED_KEYS = 1_000_000
 _SAMPLED_PER_RANGE = 50
-_RUN_BYTES = 2**24
 
 _URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)(:[^/?#]*)?([^?#]*)\??([^#]*)"
 
@@ -118,7 +117,7 @@ def capture_histories(records: DataFrame, captures_per_range: int = CAPTURES_PER
     with Scratch(records.sparkSession) as scratch:
         captures = scratch.store(keyed.withColumn("sort_key", F.concat_ws("\0", *parts).cast("binary")))
         cut = partial(_cut_run, _splitters(captures, captures_per_range))
-        segments = map_pieces(captures, cut, f"range long, run array<{captures.schema.simpleString()}>", _RUN_BYTES)
+        segments = map_pieces(captures, cut, f"range long, run array<{captures.schema.simpleString()}>", BATCH_BYTES)
         schema = captures.drop("sort_key").schema.add("_range", "long").add("_place", "long")
         merged = scratch.store(segments.groupBy("range").applyInArrow(lambda runs: _merge_range(runs, schema), schema))
         # A row per range, of which there are no more than sampled keys.

@@ -11,9 +11,10 @@ line, not all its pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +33,12 @@ from panelkit.llm.batches import (
     to_binary,
     to_lists,
 )
-from panelkit.llm.prefix_join import BITMAP_WORDS, SLICE_POSTINGS, PrefixJoin
+from panelkit.llm.prefix_join import BITMAP_WORDS, LINE, MATCH, SLICE_POSTINGS, PrefixJoin
 from panelkit.llm.rows import Keyed, Scratch, broadcast_if_small
 from panelkit.llm.words import Words, scramble
 from panelkit.session import materialize
 
 THRESHOLD = 0.8
-LINE = ["key", "line_no"]
-MATCH = ["match_key", "match_line_no"]
 
 # Words are counted in a table of this many hashed slots. Any order of tokens gives the same matches.
 _RARITY_BITS = 22
@@ -87,7 +86,7 @@ def _describe_lines(levels: np.ndarray, ratio: tuple[int, int], part: pa.RecordB
     flipped, word = 1 << (bit & 63), (bit >> 6).astype(np.uint8)
     bitmaps = np.column_stack([np.bitwise_xor.reduceat(flipped * (word == n), starts) for n in range(BITMAP_WORDS)])
     bitmaps = to_binary(bitmaps.ravel().view(np.uint8), np.arange(len(sizes) + 1) * 8 * BITMAP_WORDS)
-    n_prefix = sizes + -sizes * ratio[0] // ratio[1] + 1
+    n_prefix = sizes * (ratio[1] - ratio[0]) // ratio[1] + 1
     prefixes = to_lists(tokens[ranges(starts, n_prefix)], offsets_of(n_prefix))
     keys, line_nos = np.repeat(part["key"].to_numpy(), n_lines), ranges(0, n_lines)
     return keys[filled], line_nos[filled], sizes, bitmaps, prefixes, *prints
@@ -109,45 +108,45 @@ def _verify(pairs: DataFrame, texts: DataFrame, ratio: tuple[int, int], scratch:
     wanted = scratch.store(pairs.select(LINE).union(pairs.select(MATCH)).distinct())
     by_text = broadcast_if_small(wanted.groupBy("key").agg(F.collect_list("line_no").alias("wanted")), wanted.count())
     split = texts.join(by_text, "key").select("key", "wanted", F.split("text", "\n").alias("lines"))
-    lines = split.withColumn("line_no", F.explode("wanted")).select(
-        *LINE, F.get("lines", "line_no").cast("binary").alias("line")
-    )
-    lines = scratch.store(lines)
+    line = F.get("lines", "line_no").cast("binary").alias("line")
+    lines = scratch.store(split.withColumn("line_no", F.explode("wanted")).select(*LINE, line))
     both = pairs.join(lines, LINE).join(lines.toDF(*MATCH, "match"), MATCH)
-    return scratch.store(
-        map_pieces(both, partial(_similar_pairs, ratio), "key long, line_no int, match_key long, match_line_no int")
-    )
+    return scratch.store(map_pieces(both, partial(_similar_pairs, ratio), pairs.schema.simpleString()))
 
 
-def _copies(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each line that has the same words as an earlier one, matched with the first of them."""
-    prints = ["print_a", "print_b"]
-    repeated = scratch.store(lines.groupBy(prints).count().where("count > 1").drop("count"))
-    members = scratch.store(lines.join(broadcast_if_small(repeated), prints).select(*prints, *LINE))
-    firsts = scratch.store(members.groupBy(prints).agg(F.min(F.struct(*LINE)).alias("first")))
-    later = members.join(firsts, prints).where(F.struct(*LINE) != F.col("first"))
-    return scratch.store(later.select(*LINE, "first.*").toDF(*LINE, *MATCH))
+def _lines(texts: DataFrame, ratio: tuple[int, int], scratch: Scratch) -> DataFrame:
+    """All lines with words. One that has the same words as an earlier one is matched with the first of them."""
+    schema = "key long, line_no int, size int, bitmap binary, prefix array<long>, print_a long, print_b long"
+    prints, place = ["print_a", "print_b"], F.struct(*LINE)
+    with Scratch(texts.sparkSession) as brief:
+        lines = brief.store(map_pieces(texts, partial(_describe_lines, _frequency_levels(texts), ratio), schema))
+        groups = lines.groupBy(prints).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("count"))
+        joined = lines.join(brief.store(groups.where("count > 1")), prints, "left")
+        match = (F.when(F.col("first") < place, F.col("first")[name]).alias(f"match_{name}") for name in LINE)
+        return scratch.store(joined.select(*lines.drop(*prints).columns, *match))
 
 
 def _matches(texts: DataFrame, threshold: float, slice_postings: int) -> DataFrame:
     """Each line that is to be removed, with an earlier line that it matches."""
     ratio = Fraction(str(threshold)).limit_denominator(10**6).as_integer_ratio()
-    schema = "key long, line_no int, size int, bitmap binary, prefix array<long>, print_a long, print_b long"
     with Scratch(texts.sparkSession) as scratch:
-        lines = scratch.store(map_pieces(texts, partial(_describe_lines, _frequency_levels(texts), ratio), schema))
-        n_postings = lines.agg(F.sum(F.col("size") * (1 - threshold) + 1)).first()[0] or 0
-        copies = _copies(lines, scratch)
-        distinct = lines.join(broadcast_if_small(copies.select(LINE)), LINE, "left_anti")
-        join = PrefixJoin(distinct, n_postings, ratio, slice_postings)
-        suspects = scratch.store(join.likeliest(distinct))
-        matches = _verify(suspects.dropna(), texts, ratio, scratch)
-        unsettled = scratch.store(suspects.join(matches, LINE, "left_anti").select(*LINE, F.lit(True).alias("seeks")))
-        if n_unsettled := unsettled.count():
-            marked = distinct.join(broadcast_if_small(unsettled, n_unsettled), LINE, "left").fillna(False, "seeks")
-            candidates = scratch.store(join.exhaustive(marked, scratch.store(marked.where("seeks"))))
-            matches = matches.union(_verify(candidates, texts, ratio, scratch))
-        earliest = matches.groupBy(LINE).agg(F.min(F.struct(*MATCH)).alias("match")).select(*LINE, "match.*")
-        return materialize(copies.union(earliest))
+        lines = _lines(texts, ratio, scratch)
+        matches, distinct = [lines.select(*LINE, *MATCH).dropna()], lines.where("match_key IS NULL").drop(*MATCH)
+        join = PrefixJoin(distinct, ratio, slice_postings)
+        suspects = scratch.store(join.likeliest())
+        matches.append(_verify(suspects.dropna(), texts, ratio, scratch))
+        unsettled = scratch.store(suspects.select(LINE).join(matches[-1], LINE, "left_anti"))
+        seekers, n_before = scratch.store(distinct.join(broadcast_if_small(unsettled), LINE)), math.inf
+        # Of a huge group the first line of every slice is still open. These settle each other in the same way.
+        while 0 < (n_seekers := seekers.count()) < n_before / 2:
+            if (among := PrefixJoin(seekers, ratio, slice_postings)).has_long_lists:
+                matches.append(_verify(scratch.store(among.likeliest().dropna()), texts, ratio, scratch))
+                seekers = scratch.store(seekers.join(matches[-1], LINE, "left_anti"))
+            n_before = n_seekers
+        if n_seekers:
+            verified = _verify(scratch.store(join.exhaustive(seekers)), texts, ratio, scratch)
+            matches.append(verified.groupBy(LINE).agg(F.min(F.struct(*MATCH)).alias("first")).select(*LINE, "first.*"))
+        return materialize(reduce(DataFrame.union, matches))
 
 
 def remove_repeated_lines(
@@ -168,9 +167,8 @@ def remove_repeated_lines(
     texts = keyed.select(text=text_column)
     matches = _matches(texts, threshold, slice_postings)
     entry = F.struct("line_no", F.col("match_key").alias("match_id"), "match_line_no")
-    removed = keyed.keys_to_ids(matches, "match_key").groupBy("key").agg(
-        F.sort_array(F.collect_list(entry)).alias("removed")
-    )
+    by_text = keyed.keys_to_ids(matches, "match_key").groupBy("key")
+    removed = by_text.agg(F.sort_array(F.collect_list(entry)).alias("removed"))
     joined = texts.join(broadcast_if_small(removed, matches.count()), "key", "left").withColumns(
         {"removed": F.coalesce("removed", F.array()), "lines": F.split("text", "\n")}
     )

@@ -11,9 +11,10 @@ A table of lines has ``key``, ``line_no``, ``size``, ``bitmap`` and ``prefix``.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +22,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.batches import (
+    BATCH_BYTES,
     Columns,
     from_binary,
     from_lists,
-    map_tasks,
+    map_pieces,
     owners,
     ranges,
     run_starts,
     sum_over_tasks,
     to_binary,
 )
+from panelkit.llm.rows import broadcast_if_small
 from panelkit.llm.words import chain, scramble
 
+LINE = ["key", "line_no"]
+MATCH = ["match_key", "match_line_no"]
 BITMAP_WORDS = 3
 # A longer list is cut into slices of about this many postings.
 SLICE_POSTINGS = 1000
@@ -55,11 +60,19 @@ _POSTINGS_PER_BUCKET = 200_000
 _PAIRS_AT_ONCE = 500_000
 _SAMPLED_PER_SLICE = 20
 _WANTED_SLOTS = 2**22
-CANDIDATES = "key long, line_no int, distance int, match_key long, match_line_no int"
+_CANDIDATES = "key long, line_no int, distance long, match_key long, match_line_no int"
 
 
-def _line_hashes(keys: np.ndarray, line_nos: np.ndarray) -> np.ndarray:
-    return chain(scramble(keys.view(np.uint64)), line_nos.astype(np.uint64))
+class _Routed(NamedTuple):
+    """Which postings are sent, to which ``cell`` of their lists, and in which ``role``."""
+
+    sent: np.ndarray
+    cell: np.ndarray
+    role: np.ndarray
+
+
+# From the postings' tokens, random draws and whether their lines seek a match.
+Route = Callable[[np.ndarray, np.ndarray, np.ndarray], _Routed]
 
 
 @dataclass(frozen=True)
@@ -72,63 +85,61 @@ class _Slices:
     @classmethod
     def of(cls, lines: DataFrame, slice_postings: int) -> _Slices:
         one_in = max(1, slice_postings // _SAMPLED_PER_SLICE)
-        sample = lines.where(F.pmod(F.xxhash64("key", "line_no"), one_in) == 0).select(
-            F.explode("prefix").alias("token")
-        )
-        sliced = sample.groupBy("token").agg(F.ceil(F.count(F.lit(1)) * one_in / slice_postings).alias("slices"))
-        found = sliced.where("slices > 1").orderBy(
-            F.desc("slices"), "token"
-        ).limit(MAX_SLICED_LISTS).toArrow().sort_by("token")
-        return cls(
-            np.append(found["token"].to_numpy(), np.iinfo(np.int64).max), np.append(found["slices"].to_numpy(), 1)
+        longest = (
+            lines.where(F.pmod(F.xxhash64("key", "line_no"), one_in) == 0)
+            .select(F.explode("prefix").alias("token"))
+            .groupBy("token")
+            .agg(F.ceil(F.count(F.lit(1)) * one_in / slice_postings).alias("slices"))
+            .where("slices > 1")
+            .orderBy(F.desc("slices"), "token")
+            .limit(MAX_SLICED_LISTS)
         )
+        tokens, counts = (column.to_numpy() for column in longest.toArrow().sort_by("token").columns)
+        # A last entry that no token equals ends every search inside the arrays.
+        return cls(np.append(tokens, np.iinfo(np.int64).max), np.append(counts, 1))
 
     def count(self, tokens: np.ndarray) -> np.ndarray:
         at = np.searchsorted(self.tokens, tokens)
         return np.where(self.tokens[at] == tokens, self.counts[at], 1)
 
 
-def _within_slices(slices: _Slices, tokens: np.ndarray, draws: np.ndarray, _: np.ndarray):
+def _within_slices(slices: _Slices, tokens: np.ndarray, draws: np.ndarray, _: np.ndarray) -> _Routed:
     """Send each posting to one slice of its list, where it both seeks and offers a match."""
     n_slices = slices.count(tokens)
-    return np.arange(len(tokens)), draws % n_slices, np.where(n_slices > 1, _SLICED, 0) | _SEEKS | _OFFERS
+    return _Routed(np.arange(len(tokens)), draws % n_slices, np.where(n_slices > 1, _SLICED, 0) | _SEEKS | _OFFERS)
 
 
-def _across_slices(wanted: np.ndarray, seeking: _Slices, offering: _Slices, tokens, draws, seeks):
+def _across_slices(
+    wanted: np.ndarray, seeking: _Slices, offering: _Slices, tokens: np.ndarray, draws: np.ndarray, seeks: np.ndarray
+) -> _Routed:
     """Let every seeker meet every posting of its list, in a grid of seekers' slices by offers' slices."""
     offers = np.flatnonzero(wanted[tokens % _WANTED_SLOTS])
     seekers = offers[seeks[offers]]
     n_rows, n_columns = seeking.count(tokens[offers]), offering.count(tokens[seekers])
     by_offers = ranges(0, n_rows) << 32 | np.repeat(draws[offers] % offering.count(tokens[offers]), n_rows)
     by_seekers = np.repeat(draws[seekers] % seeking.count(tokens[seekers]), n_columns) << 32 | ranges(0, n_columns)
-    sent = np.concatenate([np.repeat(offers, n_rows), np.repeat(seekers, n_columns)])
-    return sent, np.concatenate([by_offers, by_seekers]), np.repeat(
-        [_OFFERS, _SEEKS], [len(by_offers), len(by_seekers)]
+    return _Routed(
+        np.concatenate([np.repeat(offers, n_rows), np.repeat(seekers, n_columns)]),
+        np.concatenate([by_offers, by_seekers]),
+        np.repeat([_OFFERS, _SEEKS], [len(by_offers), len(by_seekers)]),
     )
 
 
-def _post(route, n_buckets: int, parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for part in parts:
-        tokens, lengths = from_lists(part["prefix"])
-        lines, line = np.zeros(len(part), _POSTING), owners(lengths)
-        lines["bitmap"] = np.frombuffer(from_binary(part["bitmap"])[0], np.uint64).reshape(len(part), -1)
-        for name in ("key", "line_no", "size"):
-            lines[name] = part[name].to_numpy()
-        hashed = scramble(tokens.view(np.uint64))
-        draws = (
-            scramble(_line_hashes(part["key"].to_numpy(), lines["line_no"])[line] + hashed) >> np.uint64(1)
-        ).view(np.int64)
-        sent, cell, role = route(tokens, draws, part["seeks"].to_numpy(zero_copy_only=False)[line])
-        home = scramble(chain(hashed[sent], cell.view(np.uint64)))
-        bucket, order = np.divmod(
-            np.sort((home >> np.uint64(32)).view(np.int64) % n_buckets << 32 | np.arange(len(sent))), 2**32
-        )
-        postings = lines.take(line[sent[order]])
-        postings["list"], postings["role"], postings["position"] = home[order], role[order], ranges(0, lengths)[
-            sent[order]
-        ]
-        firsts = np.flatnonzero(run_starts(bucket))
-        yield bucket[firsts], to_binary(postings.view(np.uint8), np.append(firsts, len(sent)) * _POSTING.itemsize)
+def _post(route: Route, n_buckets: int, part: pa.RecordBatch) -> Columns:
+    tokens, lengths = from_lists(part["prefix"])
+    lines, line, position = np.zeros(len(part), _POSTING), owners(lengths), ranges(0, lengths)
+    lines["bitmap"] = np.frombuffer(from_binary(part["bitmap"])[0], np.uint64).reshape(len(part), -1)
+    for name in ("key", "line_no", "size"):
+        lines[name] = part[name].to_numpy()
+    hashed = scramble(tokens.view(np.uint64))
+    draws = scramble(part["draw"].to_numpy().view(np.uint64)[line] + hashed).view(np.int64)
+    sent, cell, role = route(tokens, draws, part["seeks"].to_numpy(zero_copy_only=False)[line])
+    home = scramble(chain(hashed[sent], cell.view(np.uint64))).view(np.int64)
+    bucket, order = np.divmod(np.sort((home >> 32) % n_buckets << 32 | np.arange(len(sent))), 2**32)
+    postings = lines.take(line[sent[order]])
+    postings["list"], postings["role"], postings["position"] = home[order], role[order], position[sent[order]]
+    firsts = np.flatnonzero(run_starts(bucket))
+    return bucket[firsts], to_binary(postings.view(np.uint8), np.append(firsts, len(sent)) * _POSTING.itemsize)
 
 
 def _filtered_pairs(postings: np.ndarray, ratio: tuple[int, int]) -> Iterator[np.ndarray]:
@@ -146,11 +157,10 @@ def _filtered_pairs(postings: np.ndarray, ratio: tuple[int, int]) -> Iterator[np
         distance = sum(np.bitwise_count(word[small] ^ word[large]).astype(np.int64) for word in bitmaps)
         close = np.flatnonzero(distance * (whole + part) <= (size[small] + size[large]) * (whole - part))
         small, large, distance = small[close], large[close], distance[close]
-        order = np.where(
-            key[small] == key[large], np.sign(line_no[small] - line_no[large]), 2 * (key[small] > key[large]) - 1
-        )
-        later, earlier = np.where(order > 0, small, large), np.where(order > 0, large, small)
-        fits = (size[small] <= reach[large]) & (order != 0) & (role[later] & _SEEKS > 0) & (role[earlier] & _OFFERS > 0)
+        is_later = np.where(key[small] == key[large], line_no[small] > line_no[large], key[small] > key[large])
+        later, earlier = np.where(is_later, small, large), np.where(is_later, large, small)
+        fits = (size[small] <= reach[large]) & (role[later] & _SEEKS > 0) & (role[earlier] & _OFFERS > 0)
+        fits &= (key[later] != key[earlier]) | (line_no[later] != line_no[earlier])
         yield np.column_stack([later, earlier, distance])[fits]
 
 
@@ -163,47 +173,51 @@ def _join_bucket(ratio: tuple[int, int], best_only: bool, table: pa.Table) -> pa
         pairs = pairs[np.lexsort([postings["line_no"][earlier], postings["key"][earlier], pairs[:, 2], pairs[:, 0]])]
         return pairs[run_starts(pairs[:, 0])]
 
-    later, earlier, distance = np.concatenate(
-        [best(pairs) if best_only else pairs for pairs in _filtered_pairs(postings, ratio)]
-    ).T
-    unsettled = np.setdiff1d(np.flatnonzero(postings["role"] & _SLICED), later)
-    lines, nothing = postings.take(np.concatenate([later, unsettled])), pa.nulls(len(unsettled))
-    found = (
-        pa.array(column)
-        for column in (distance.astype(np.int32), postings["key"][earlier], postings["line_no"][earlier])
-    )
-    columns = [
-        lines["key"].copy(), lines["line_no"].copy(), *(pa.concat_arrays([c, nothing.cast(c.type)]) for c in found)
-    ]
-    return pa.table(columns, ["key", "line_no", "distance", "match_key", "match_line_no"])
+    found = [best(pairs) if best_only else pairs for pairs in _filtered_pairs(postings, ratio)]
+    later, earlier, distance = np.concatenate(found).T
+    # A line without a candidate in its slice may have one in another, which a row of nulls says.
+    lines = postings.take(np.append(later, np.setdiff1d(np.flatnonzero(postings["role"] & _SLICED), later)))
+
+    def padded(column: np.ndarray) -> pa.Array:
+        return pa.array(np.pad(column, (0, len(lines) - len(later))), mask=np.arange(len(lines)) >= len(later))
+
+    own = {name: lines[name].copy() for name in LINE}
+    matches = {f"match_{name}": padded(postings[name][earlier]) for name in LINE}
+    return pa.table({**own, "distance": padded(distance), **matches})
 
 
 class PrefixJoin:
-    """The join of about ``n_postings`` postings of distinct ``lines`` at a Jaccard threshold of ``ratio``."""
+    """The join of a stored table of distinct ``lines`` with itself, at a Jaccard threshold of ``ratio``."""
 
-    def __init__(self, lines: DataFrame, n_postings: int, ratio: tuple[int, int], slice_postings: int = SLICE_POSTINGS):
-        self._ratio, self._slice_postings = ratio, slice_postings
+    def __init__(self, lines: DataFrame, ratio: tuple[int, int], slice_postings: int = SLICE_POSTINGS):
+        self._lines, self._ratio, self._slice_postings = lines, ratio, slice_postings
         self._slices = _Slices.of(lines, slice_postings)
+        n_postings = lines.agg(F.sum(F.col("size") * (1 - ratio[0] / ratio[1]) + 1)).first()[0] or 0
         n_partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._n_buckets = max(2 * n_partitions, math.ceil(n_postings / _POSTINGS_PER_BUCKET))
 
-    def _candidates(self, lines: DataFrame, route, best_only: bool) -> DataFrame:
-        lines, ratio = lines.select("key", "line_no", "size", "bitmap", "prefix", "seeks"), self._ratio
-        posted = map_tasks(lines, partial(_post, route, self._n_buckets), "bucket long, postings binary", 2**21)
-        return posted.groupBy("bucket").applyInArrow(lambda table: _join_bucket(ratio, best_only, table), CANDIDATES)
+    @property
+    def has_long_lists(self) -> bool:
+        return self._slices.counts.max() > 1
+
+    def _candidates(self, lines: DataFrame, route: Route, best_only: bool) -> DataFrame:
+        ratio, schema = self._ratio, "bucket long, postings binary"
+        lines = lines.select(*LINE, "size", "bitmap", "prefix", "seeks", F.xxhash64(*LINE).alias("draw"))
+        posted = map_pieces(lines, partial(_post, route, self._n_buckets), schema, BATCH_BYTES)
+        return posted.groupBy("bucket").applyInArrow(lambda table: _join_bucket(ratio, best_only, table), _CANDIDATES)
 
-    def likeliest(self, lines: DataFrame) -> DataFrame:
-        """Per line that may have an earlier match, the best ``candidate`` in its own slices, or null.
+    def likeliest(self) -> DataFrame:
+        """Per line that may have an earlier match, the best candidate in its own slices, or nulls.
 
         The work is linear in the postings. A line without a row has no earlier match.
         """
-        found = self._candidates(lines.withColumn("seeks", F.lit(True)), partial(_within_slices, self._slices), True)
-        candidate = F.when(F.col("distance").isNotNull(), F.struct("distance", "match_key", "match_line_no"))
-        best = found.groupBy("key", "line_no").agg(F.min(candidate).alias("best"))
-        return best.select("key", "line_no", "best.match_key", "best.match_line_no")
+        lines = self._lines.withColumn("seeks", F.lit(True))
+        found = self._candidates(lines, partial(_within_slices, self._slices), best_only=True)
+        candidate = F.when(F.col("distance").isNotNull(), F.struct("distance", *MATCH))
+        return found.groupBy(LINE).agg(F.min(candidate).alias("best")).select(*LINE, "best.*").drop("distance")
 
-    def exhaustive(self, lines: DataFrame, seekers: DataFrame) -> DataFrame:
-        """Every earlier line that may match one of ``seekers``, which ``seeks`` marks among ``lines``."""
+    def exhaustive(self, seekers: DataFrame) -> DataFrame:
+        """Every earlier line that may match one of ``seekers``, a stored table of some of the lines."""
 
         def mark(parts: Iterator[pa.RecordBatch]) -> np.ndarray:
             slots = np.zeros(_WANTED_SLOTS, np.int8)
@@ -213,4 +227,6 @@ class PrefixJoin:
 
         wanted = sum_over_tasks(seekers.select("prefix"), mark, _WANTED_SLOTS) > 0
         route = partial(_across_slices, wanted, _Slices.of(seekers, self._slice_postings), self._slices)
-        return self._candidates(lines, route, False).drop("distance").distinct()
+        marks = broadcast_if_small(seekers.select(*LINE, F.lit(True).alias("seeks")))
+        lines = self._lines.join(marks, LINE, "left").fillna(False, "seeks")
+        return self._candidates(lines, route, best_only=False).drop("distance").distinct()

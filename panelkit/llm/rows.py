@@ -14,7 +14,7 @@ from panelkit.functions.text import quoted
 from panelkit.session import materialize, setting, shared_folder
 from panelkit.sources.filesystem import ScratchFolder
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 100_000
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -112,9 +112,7 @@ class Keyed:
 
     def select(self, **columns: str) -> DataFrame:
         """``key``, and the given columns under the names of their keywords."""
-        return self.rows.select(
-            self._key.alias("key"), *(F.col(quoted(old)).alias(new) for new, old in columns.items())
-        )
+        return self.rows.select(self._key, *map(quoted, columns.values())).toDF("key", *columns)
 
     def keys_to_ids(self, result: DataFrame, column: str) -> DataFrame:
         """Replace the keys in a column of ``result`` by their rows' ids."""

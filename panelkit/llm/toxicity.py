@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.text import quoted
 from panelkit.llm.batches import (
+    BATCH_BYTES,
     Columns,
     from_lists,
     map_pieces,
@@ -139,21 +140,22 @@ def _cover(hits: pd.DataFrame) -> np.ndarray:
 
 def _mine_voters(labelled: DataFrame) -> Voters:
     """The built-in voters, and per term length a list of terms whose evidence lies mostly in toxic texts."""
-    totals = map_tasks(labelled, _term_totals, "kind int, term long, n_toxic double, toxic double, clean double", 2**21)
-    totals = totals.groupBy("kind", "term").agg(*(F.sum(name).alias(name) for name in ("n_toxic", "toxic", "clean")))
+    schema = "kind int, term long, n_toxic double, toxic double, clean double"
     margin = F.round(F.col("toxic") - 2 * F.col("clean"), 9)
-    best_first = Window.partitionBy("kind").orderBy(margin.desc(), "term")
-    ranked = totals.where((F.col("n_toxic") >= 2) & (margin > _EXPLAINED)).withColumn(
-        "rank", F.row_number().over(best_first)
-    )
-    best = ranked.where(F.col("rank") <= _CANDIDATES_PER_LIST).toArrow().to_pandas()
-    find = partial(
-        _candidate_hits, [best["term"][best["kind"] == kind].to_numpy() for kind in range(len(TERM_LENGTHS))]
+    best = (
+        map_tasks(labelled, _term_totals, schema, BATCH_BYTES)
+        .groupBy("kind", "term")
+        .agg(*(F.sum(name).alias(name) for name in ("n_toxic", "toxic", "clean")))
+        .where((F.col("n_toxic") >= 2) & (margin > _EXPLAINED))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("kind").orderBy(margin.desc(), "term")))
+        .where(F.col("rank") <= _CANDIDATES_PER_LIST)
+        .toArrow()
+        .to_pandas()
     )
+    candidates = [best["term"][best["kind"] == kind].to_numpy() for kind in range(len(TERM_LENGTHS))]
     toxic = labelled.withColumn("row", F.monotonically_increasing_id()).where("label = 1")
-    hits = map_tasks(
-        toxic, find, "kind int, term long, row long, evidence double, unexplained double"
-    ).toArrow().to_pandas()
+    schema = "kind int, term long, row long, evidence double, unexplained double"
+    hits = map_tasks(toxic, partial(_candidate_hits, candidates), schema).toArrow().to_pandas()
     mined = {
         f"mined_{length or 'words'}": (length, _cover(hits[hits["kind"] == kind]))
         for kind, length in enumerate(TERM_LENGTHS)
@@ -171,9 +173,8 @@ def _fit_label_model(texts: DataFrame, labelled: DataFrame, voters: Voters) -> L
     )
     patterns, *counts = seen.toArrow().columns
     counts, labels = np.concatenate([column.to_numpy() for column in counts]), np.repeat([0, 1, np.nan], len(patterns))
-    return fit_label_model(
-        np.tile(_unpack(patterns.to_numpy(), voters), (3, 1))[counts > 0], counts[counts > 0], labels[counts > 0]
-    )
+    votes = np.tile(_unpack(patterns.to_numpy(), voters), (3, 1))
+    return fit_label_model(votes[counts > 0], counts[counts > 0], labels[counts > 0])
 
 
 def _examples(voters: Voters, part: pa.RecordBatch) -> Columns:
@@ -208,9 +209,7 @@ def fit(
             )
             voters = _mine_voters(labelled)
         label_model = _fit_label_model(texts, labelled, voters)
-    ordered = docs.select(
-        quoted(id_column), quoted(text_column)
-    ).toDF("id", "text").withColumn("order", F.xxhash64("*"))
+    ordered = docs.select(F.xxhash64(quoted(id_column), quoted(text_column)), quoted(text_column)).toDF("order", "text")
     schema = "order long, pattern long, columns array<int>, values array<float>"
     examples = map_pieces(bounded_sample(ordered, "order", max_training_rows), partial(_examples, voters), schema)
     examples = examples.toArrow().sort_by("order")

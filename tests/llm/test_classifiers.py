@@ -59,9 +59,8 @@ def test_flat_trees_learn_an_interaction_and_agree_with_a_plain_walk():
 def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
     texts = ["Go go GO! 12 #", *ODD_TEXTS]
     together = quality.statistics(pa.array(texts))
-    assert {"words": 5, "stutters": 0.2, "distinct_words": 0.8, "commonest_word": 0.4, "digits": 2 / 14}.items() <= {
-        name: values[0] for name, values in together.items()
-    }.items()
+    by_hand = {"words": 5, "stutters": 0.2, "distinct_words": 0.8, "commonest_word": 0.4, "digits": 2 / 14}
+    assert {name: together[name][0] for name in by_hand} == by_hand
     for number, text in enumerate(texts):
         alone = quality.statistics(pa.array([text], pa.string()))
         assert all(alone[name][0] == together[name][number] for name in together)

@@ -56,6 +56,19 @@ def test_sliced_lists_lose_no_match_even_without_broadcasts(spark, monkeypatch,
     assert_like_brute_force(result, dict(enumerate(texts)), threshold)
 
 
+def test_a_crowd_of_near_copies_costs_about_a_pair_per_line(spark, monkeypatch):
+    tried, verify = [], line_dedup._verify
+
+    def counting(pairs, *rest):
+        tried.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verify", counting)
+    docs = documents(spark, [" ".join([*prose(40, 0), f"own{n}"]) for n in range(20_000)])
+    assert line_dedup.remove_repeated_lines(docs, slice_postings=20).where("n_removed = 0").first().doc_id == 0
+    assert 19_999 <= sum(tried) < 20_500
+
+
 def test_null_and_repeated_ids(spark):
     docs = documents(spark, [(None, "a b\nc d", None), (5, "a b", None), (5, "a b", None)])
     result = line_dedup.remove_repeated_lines(docs).select("doc_id", "text", "removed.match_id")
