@@ -6,33 +6,41 @@ conditional mutual information (Chow and Liu, 1968), so voters that echo each ot
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 
 from panelkit.llm.boosted_trees import sigmoid
 
 _STEPS = 30
+# For one row of votes, the tree counts as much as so many labelled examples.
+_TREE_WEIGHT = 2
 # Before any data, a voter is expected to speak up for this share of clean and of toxic texts.
 _PRIOR_RATES = np.array([0.02, 0.2])
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``rates[label, voter, parent's vote]`` is the chance of a vote. The tree's root is its own parent."""
+    """``rates[label, voter, parent's vote]`` is the chance of a vote. The tree's root is its own parent.
+
+    ``examples`` has, for the rows of votes that were seen with labels, their numbers of 0 and of 1.
+    """
 
     prevalence: float
     parents: np.ndarray
     rates: np.ndarray
     accuracies: np.ndarray
     correlations: np.ndarray
+    examples: dict[bytes, np.ndarray] = field(default_factory=dict)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each row of votes."""
+        """The probability of label 1 for each row of votes. Many ``examples`` of a row outweigh the tree."""
         voter = np.arange(len(self.parents))
         rates = self.rates[:, voter, (votes[:, self.parents] & (self.parents != voter)).astype(int)]
         clean, toxic = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
-        return sigmoid(toxic - clean + np.log(self.prevalence / (1 - self.prevalence)))
+        by_tree = sigmoid(toxic - clean + np.log(self.prevalence / (1 - self.prevalence)))
+        seen = np.array([self.examples.get(row.tobytes(), (0, 0)) for row in votes]).reshape(-1, 2)
+        return (seen[:, 1] + _TREE_WEIGHT * by_tree) / (seen.sum(axis=1) + _TREE_WEIGHT)
 
 
 def _strongest_tree(strength: np.ndarray) -> np.ndarray:
@@ -70,13 +78,15 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     weigh at least as much as the rest. The result's ``accuracies`` are how often each voter's
     votes are right, and its ``correlations`` those between voters given the label.
     """
-    known = ~np.isnan(labels)
+    known, weights = ~np.isnan(labels), counts
     if known.any() and not known.all():
-        counts = np.where(known, counts, counts * min(1, counts[known].sum() / counts[~known].sum()))
+        weights = np.where(known, counts, counts * min(1, counts[known].sum() / counts[~known].sum()))
     belief = (votes.sum(axis=1) >= 3).astype(float)
     for step in range(_STEPS):
         belief = np.where(known, labels, belief)
-        trusted = counts * known if step == 0 and len(set(labels[known])) == 2 else counts
+        trusted = weights * known if step == 0 and len(set(labels[known])) == 2 else weights
         model = _estimate(votes, np.stack([1 - belief, belief]) * trusted)
         belief = model.posterior(votes)
+    for row, count, label in zip(votes[known], counts[known], labels[known]):
+        model.examples.setdefault(row.tobytes(), np.zeros(2))[int(label)] += count
     return model

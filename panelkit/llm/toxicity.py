@@ -1,7 +1,7 @@
 """A toxicity classifier learned by weak supervision.
 
-1. Labelled examples, if there are any, add word and stem lists in the corpus's own languages to
-   the built-in voters.
+1. Labelled examples, if there are any, weed the built-in word lists and add lists of words and stems
+   in the corpus's own languages.
 2. All voters vote on all documents, and a generative model is fitted to the counts of their patterns.
 3. A linear classifier over the votes and the hashed words is trained on that model's posterior labels.
 """
@@ -28,6 +28,7 @@ from panelkit.llm.batches import (
     offsets_of,
     owners,
     run_sums,
+    sum_over_tasks,
     text_udf,
     to_lists,
 )
@@ -35,7 +36,7 @@ from panelkit.llm.boosted_trees import sigmoid
 from panelkit.llm.label_model import LabelModel, fit_label_model
 from panelkit.llm.logistic import fit_logistic
 from panelkit.llm.rows import Scratch, bounded_sample, labelled_texts
-from panelkit.llm.voters import TERM_LENGTHS, Voters, word_weights
+from panelkit.llm.voters import TERM_LENGTHS, Voters, stutters, word_weights
 from panelkit.llm.words import Words
 
 MAX_LABELLED_ROWS = 20_000
@@ -90,32 +91,60 @@ def _word_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return columns, counts * word_weights(words.counts)[text], np.bincount(text, minlength=len(words.counts))
 
 
-def _evidence(words: Words, length: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _vetted(labelled: DataFrame) -> Voters:
+    """The built-in voters without the words that this corpus uses mostly in clean texts, as another language may."""
+    lexicons = Voters.built_in().lexicons
+    terms = np.concatenate([terms for _, terms in lexicons.values()])
+
+    def count_texts(parts: Iterator[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros((2, len(terms)), np.int64)
+        for part in parts:
+            words = Words.of(part["text"], punctuation=False)
+            term = pd.Index(terms).get_indexer(words.hashes())
+            text, term = np.unique([owners(words.counts)[term >= 0], term[term >= 0]], axis=1)
+            np.add.at(counts, (part["label"].to_numpy()[text], term), 1)
+        return counts.ravel()
+
+    clean, toxic = sum_over_tasks(labelled, count_texts, 2 * len(terms)).reshape(2, -1)
+    return Voters({name: (None, np.setdiff1d(own, terms[clean > toxic])) for name, (_, own) in lexicons.items()})
+
+
+def _unlisted(built_in: Voters, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Which words are neither built in nor stutters, and what the built-in ones leave unexplained of each text."""
+    minable = ~stutters(words.hashes(), words.counts)
+    listed = np.concatenate(list(built_in.hits(words).values()))
+    minable[listed] = False
+    n_listed = np.bincount(owners(words.counts)[listed], minlength=len(words.counts))
+    return minable, _EXPLAINED - n_listed * word_weights(words.counts)
+
+
+def _evidence(words: Words, minable: np.ndarray, length: int | None) -> tuple[np.ndarray, ...]:
     """The distinct terms, and for each term in each text: the text, the term's index and its evidence."""
-    index, terms = pd.factorize(words.hashes(length).view(np.int64))
-    cells, counts = np.unique(owners(words.counts) << 32 | index, return_counts=True)
+    index, terms = pd.factorize(words.hashes(length).view(np.int64)[minable])
+    cells, counts = np.unique(owners(words.counts)[minable] << 32 | index, return_counts=True)
     text = cells >> 32
     return terms, text, cells & (2**32 - 1), np.minimum(counts * word_weights(words.counts)[text], _EXPLAINED)
 
 
-def _term_totals(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _term_totals(built_in: Voters, parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for part in parts:
         words, labels = Words.of(part["text"], punctuation=False), part["label"].to_numpy()
+        minable, _ = _unlisted(built_in, words)
         for kind, length in enumerate(TERM_LENGTHS):
-            terms, text, index, evidence = _evidence(words, length)
+            terms, text, index, evidence = _evidence(words, minable, length)
             shares = labels[text], evidence * labels[text], evidence * (1 - labels[text])
             yield np.full(len(terms), kind), terms, *(np.bincount(index, share) for share in shares)
 
 
-def _candidate_hits(candidates: list[np.ndarray], parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _candidate_hits(
+    built_in: Voters, candidates: list[np.ndarray], parts: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     """The candidate terms of each text, with what the built-in lists leave unexplained of it."""
     for part in parts:
-        words = Words.of(part["text"], punctuation=False)
-        listed = np.concatenate(list(Voters.built_in().hits(words).values()))
-        n_listed = np.bincount(owners(words.counts)[listed], minlength=len(part))
-        rows, unexplained = part["row"].to_numpy(), _EXPLAINED - n_listed * word_weights(words.counts)
+        words, rows = Words.of(part["text"], punctuation=False), part["row"].to_numpy()
+        minable, unexplained = _unlisted(built_in, words)
         for kind, length in enumerate(TERM_LENGTHS):
-            terms, text, index, evidence = _evidence(words, length)
+            terms, text, index, evidence = _evidence(words, minable, length)
             wanted = np.isin(terms, candidates[kind])[index] & (unexplained[text] > 0)
             text = text[wanted]
             yield np.full(len(text), kind), terms[index[wanted]], rows[text], evidence[wanted], unexplained[text]
@@ -138,12 +167,12 @@ def _cover(hits: pd.DataFrame) -> np.ndarray:
     return np.array(chosen, np.int64).view(np.uint64)
 
 
-def _mine_voters(labelled: DataFrame) -> Voters:
+def _mine_voters(labelled: DataFrame, built_in: Voters) -> Voters:
     """The built-in voters, and per term length a list of terms whose evidence lies mostly in toxic texts."""
     schema = "kind int, term long, n_toxic double, toxic double, clean double"
     margin = F.round(F.col("toxic") - 2 * F.col("clean"), 9)
     best = (
-        map_tasks(labelled, _term_totals, schema, BATCH_BYTES)
+        map_tasks(labelled, partial(_term_totals, built_in), schema, BATCH_BYTES)
         .groupBy("kind", "term")
         .agg(*(F.sum(name).alias(name) for name in ("n_toxic", "toxic", "clean")))
         .where((F.col("n_toxic") >= 2) & (margin > _EXPLAINED))
@@ -155,12 +184,12 @@ def _mine_voters(labelled: DataFrame) -> Voters:
     candidates = [best["term"][best["kind"] == kind].to_numpy() for kind in range(len(TERM_LENGTHS))]
     toxic = labelled.withColumn("row", F.monotonically_increasing_id()).where("label = 1")
     schema = "kind int, term long, row long, evidence double, unexplained double"
-    hits = map_tasks(toxic, partial(_candidate_hits, candidates), schema).toArrow().to_pandas()
+    hits = map_tasks(toxic, partial(_candidate_hits, built_in, candidates), schema).toArrow().to_pandas()
     mined = {
         f"mined_{length or 'words'}": (length, _cover(hits[hits["kind"] == kind]))
         for kind, length in enumerate(TERM_LENGTHS)
     }
-    return Voters(Voters.built_in().lexicons | mined)
+    return Voters(built_in.lexicons | mined)
 
 
 def _fit_label_model(texts: DataFrame, labelled: DataFrame, voters: Voters) -> LabelModel:
@@ -207,7 +236,7 @@ def fit(
             labelled = scratch.store(
                 labelled_texts(docs, labels, id_column, text_column, label_column, max_labelled_rows)
             )
-            voters = _mine_voters(labelled)
+            voters = _mine_voters(labelled, _vetted(labelled))
         label_model = _fit_label_model(texts, labelled, voters)
     ordered = docs.select(F.xxhash64(quoted(id_column), quoted(text_column)), quoted(text_column)).toDF("order", "text")
     schema = "order long, pattern long, columns array<int>, values array<float>"

@@ -43,6 +43,11 @@ def word_weights(n_words: np.ndarray) -> np.ndarray:
     return 1 / np.sqrt(n_words + 20.0)
 
 
+def stutters(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Whether each word only repeats the one before it in its text."""
+    return ~run_starts(hashes, owners(counts))
+
+
 def _hashes(words: str) -> np.ndarray:
     return Words.of(pa.array([words])).hashes()
 
@@ -58,15 +63,15 @@ class Voters:
         return cls({name: (None, _hashes(words)) for name, words in LEXICONS.items()})
 
     def hits(self, words: Words) -> dict[str, np.ndarray]:
-        """For each lexicon, the positions of the words that it lists. A word said again at once counts once."""
+        """For each lexicon, the positions of the words that it lists. Mined lists ignore ``stutters``."""
         found, whole = {}, words.hashes()
-        is_new = run_starts(whole, owners(words.counts))
         for length in {length for length, _ in self.lexicons.values()}:
             lists = {name: terms for name, (own, terms) in self.lexicons.items() if own == length}
             hashes = words.hashes(length) if length else whole
-            listed = np.flatnonzero(pd.Index(hashes).isin(np.concatenate(list(lists.values()))) & is_new)
+            listed = np.flatnonzero(pd.Index(hashes).isin(np.concatenate(list(lists.values()))))
             found |= {name: listed[np.isin(hashes[listed], terms)] for name, terms in lists.items()}
-        return {name: found[name] for name in self.lexicons}
+        again = stutters(whole, words.counts)
+        return {name: found[name] if name in LEXICONS else found[name][~again[found[name]]] for name in self.lexicons}
 
     def votes(self, texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
         """For each voter, which texts it calls toxic. ``words`` are those of ``texts`` without punctuation."""

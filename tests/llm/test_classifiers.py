@@ -107,6 +107,13 @@ def test_lists_are_mined_for_a_language_without_any(spark):
     assert [scores[n] >= 0.3 for n in range(len(unseen))] == ["grumb" in text for text in unseen]
 
 
+def test_a_listed_word_that_is_harmless_in_the_corpus_is_dropped(spark):
+    texts = [" ".join(prose(30, n)) + (" garbage day, more garbage" if n % 5 else " stupid idiot") for n in range(100)]
+    model = toxicity.fit(documents(spark, texts), labels_of(spark, [(n, int(n % 5 == 0)) for n in range(30)]))
+    unseen = documents(spark, ["your garbage, our garbage, their GARBAGE!", "idiot, so stupid"])
+    assert [row.doc_id for row in toxicity.drop_toxic(unseen, model, 0.3).collect()] == [0]
+
+
 @pytest.mark.parametrize("classifier", [quality, toxicity])
 @pytest.mark.parametrize("labels", [[], [(4, 1)], [(None, 1), (0, 0), (4, 1), (4, 0), (5, None), (99, 1)]])
 def test_odd_rows_and_labels(spark, classifier, labels):
