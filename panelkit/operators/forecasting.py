@@ -7,7 +7,7 @@ The series hold ``visitor_arrivals`` and ``log_arrivals``, as ``panel.usable_row
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 from itertools import product
 from statistics import NormalDist
 
@@ -100,15 +100,25 @@ def _all_values(piece: Piece) -> np.ndarray:
 def _fitted(
     series: Series, orders: Sequence[Order], hold_out: int, min_length: int = MIN_VALUES, invertible: bool = True
 ) -> DataFrame:
-    """A row per series and order, with the ``forecast`` of the values after those it was fitted to."""
+    """A row per series and order, with the ``forecast`` after the fitted values, and any rows ``held_out``."""
     whole, long = series.divided_at(max(group_limit(series.rows.sparkSession), long_fits.LEAST_PIECE_VALUES))
-    conclude = partial(sarima.fit_and_forecast, orders=tuple(orders), horizon=HORIZON, invertible=invertible)
-    fitted = whole.modelled(LOG_ARRIVALS, _all_values, conclude, _FITTED, min_length=min_length, hold_out=hold_out)
+    fitted = whole.modelled(
+        LOG_ARRIVALS,
+        _all_values,
+        partial(sarima.fit_and_forecast, orders=tuple(orders), horizon=HORIZON, invertible=invertible),
+        _FITTED,
+        min_length=min_length,
+        hold_out=hold_out,
+        held_out_columns=[ARRIVALS] if hold_out else [],
+    )
     if long is None:
         return fitted
     training = long.withColumn(LENGTH, F.col(LENGTH) - hold_out).where(F.col(POSITION) <= F.col(LENGTH))
     pieces = long_fits.Pieces.of(training, series.key, LOG_ARRIVALS, series.piece_rows, series.tasks)
-    return reduce(DataFrame.union, pieces.fit_and_forecast(orders, HORIZON, invertible, fitted.schema), fitted)
+    held_out = _listed(long.where(F.col(POSITION) > F.col(LENGTH) - hold_out), series, "held_out")
+    for fits in pieces.fit_and_forecast(orders, HORIZON, invertible, fitted.drop("held_out").schema):
+        fitted = fitted.unionByName(fits.join(held_out, series.key) if hold_out else fits)
+    return fitted
 
 
 def _rmse(actual: str, predicted: str) -> Column:
@@ -116,10 +126,14 @@ def _rmse(actual: str, predicted: str) -> Column:
     return F.expr(f"sqrt(aggregate({squares}, 0d, (total, square) -> total + square) / {HORIZON})")
 
 
-def held_out_rows(series: Series, ignore_last: int = 0) -> DataFrame:
-    """Per series, the list ``test`` of its last 24 rows before those to ignore."""
-    last = F.sort_array(F.collect_list(F.struct(*series.order, ARRIVALS, LOG_ARRIVALS)))
-    return series.last_rows(HORIZON + ignore_last).groupBy(series.key).agg(F.slice(last, 1, HORIZON).alias("test"))
+def _listed(rows: DataFrame, series: Series, name: str) -> DataFrame:
+    ordered = F.sort_array(F.collect_list(F.struct(*series.order, ARRIVALS, LOG_ARRIVALS)))
+    return rows.groupBy(series.key).agg(ordered.alias(name))
+
+
+def held_out_rows(series: Series) -> DataFrame:
+    """Per series, the list ``test`` of its last 24 rows."""
+    return _listed(series.last_rows(HORIZON), series, "test")
 
 
 def backtest(
@@ -134,7 +148,8 @@ def backtest(
     hold_out = HORIZON + ignore_last
     return (
         _fitted(series, orders, hold_out, MIN_TRAINING_VALUES + hold_out, invertible)
-        .join(held_out_rows(series, ignore_last), series.key)
+        .withColumn("test", F.slice("held_out", 1, HORIZON))
+        .drop("held_out")
         .withColumn("rmse_log", _rmse(f"test.{LOG_ARRIVALS}", "forecast"))
         .withColumn("rmse_original", _rmse(f"test.{ARRIVALS}", "transform(forecast, y -> expm1(y))"))
         .withColumn("rmse_original", finite("rmse_original"))

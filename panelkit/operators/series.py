@@ -164,34 +164,38 @@ class Series:
         look_back: int | Column = 0,
         min_length: int = 1,
         hold_out: int = 0,
+        held_out_columns: Sequence[str] = (),
     ) -> DataFrame:
         """Fit something to the non-null ``value`` of each series; return the key and ``schema``.
 
         ``summarize`` turns a piece into a vector of sums. Spark adds up the vectors of a series,
         and ``conclude`` turns the totals and lengths of a few series, about equally long, into the
         result rows of each. Series under ``min_length`` give none. The last ``hold_out`` values
-        never reach either function.
+        never reach either function. If no series is long, ``held_out_columns`` of their rows can be
+        returned as the list ``held_out``.
         """
         key = self.key
-        result = keyed_schema(self.rows, [key], schema)
+        ordered = F.sort_array(F.collect_list(F.struct(*dict.fromkeys([*self.order, *held_out_columns, value]))))
+        n_fitted = F.size("rows") - hold_out
+        held_out = [F.slice("rows", n_fitted + 1, hold_out).alias("held_out")] if held_out_columns else []
+        whole = (
+            self._short_by_key()
+            .groupBy(key)
+            .agg(ordered.alias("rows"))
+            .where(F.size("rows") >= max(min_length, hold_out + 1))
+            .select(key, *held_out, F.slice(F.col("rows")[value], 1, n_fitted).alias("values"))
+            .sortWithinPartitions(F.size("values"), key)
+        )
+        result = keyed_schema(whole, whole.drop("values").columns, schema)
 
         def concluded(rows: list[dict], sums: list[np.ndarray], lengths: list[int]) -> Iterable[dict]:
             for row, results in zip(rows, conclude(sums, lengths)):
-                yield from ({key: row[key], **figures} for figures in results)
+                yield from ({**row, **figures} for figures in results)
 
         def fit_whole(rows: list[dict]) -> Iterable[dict]:
             pieces = [Piece.whole(row["values"]) for row in rows]
             return concluded(rows, list(map(summarize, pieces)), [piece.length for piece in pieces])
 
-        ordered = F.sort_array(F.collect_list(F.struct(*self.order, value)))[value]
-        whole = (
-            self._short_by_key()
-            .groupBy(key)
-            .agg(ordered.alias("values"))
-            .where(F.size("values") >= max(min_length, hold_out + 1))
-            .withColumn("values", F.slice("values", 1, F.size("values") - hold_out))
-            .sortWithinPartitions(F.size("values"), key)
-        )
         fitted = map_rows(whole, fit_whole, result)
         if self.long is None:
             return fitted

@@ -21,6 +21,8 @@ BYTES_PER_CALL = 2**18
 
 
 def _values(column: pa.Array) -> list:
+    if pa.types.is_list(column.type) and pa.types.is_struct(column.type.value_type):
+        return list(column)
     if pa.types.is_list(column.type):
         return [item.values.to_numpy(zero_copy_only=False) if item.is_valid else None for item in column]
     return column.to_pylist()
@@ -41,6 +43,7 @@ def map_rows(frame: DataFrame, work: Callable[[list[dict]], Iterable[dict]], sch
     """Pass the rows to ``work``, a few at a time and with lists as numpy arrays, and emit its rows.
 
     This is for rows that Spark has already reduced, such as one per series. NaN becomes null.
+    Lists of structs stay Arrow scalars, which ``work`` can pass on at little cost.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 

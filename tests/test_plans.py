@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit import session
-from panelkit.operators import features, fx, joins, mart, panel
+from panelkit.operators import features, forecasting, fx, joins, mart, panel
 from panelkit.operators.series import Series
 from panelkit.plans import (
     audits,
@@ -123,7 +123,13 @@ def test_jobs_scan_their_large_table_only_a_few_times(spark, sample, monkeypatch
 
 
 def test_last_rows_are_limited_before_the_shuffle(spark, sample, plan):
-    assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan(time_series.sarima_country_forecasts(spark, sample)))
+    series = panel.country_series(panel.usable_rows(read_panel(spark, sample)))
+    assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan(forecasting.held_out_rows(series)))
+
+
+def test_models_are_fitted_and_scored_from_one_scan(spark, sample, plan):
+    text = plan(time_series.sarima_country_forecasts(spark, sample))
+    assert count("Scan", text) == 1 and "Join" not in text
 
 
 def test_no_window_sees_more_than_a_piece_of_a_long_series(spark, sample, tiny_groups):
