@@ -169,7 +169,7 @@ def remove_repeated_lines(
     entry = F.struct("line_no", F.col("match_key").alias("match_id"), "match_line_no")
     by_text = keyed.keys_to_ids(matches, "match_key").groupBy("key")
     removed = by_text.agg(F.sort_array(F.collect_list(entry)).alias("removed"))
-    joined = texts.join(broadcast_if_small(removed, matches.count()), "key", "left").withColumns(
+    joined = texts.join(removed, "key", "left").withColumns(
         {"removed": F.coalesce("removed", F.array()), "lines": F.split("text", "\n")}
     )
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed.line_no")

@@ -120,7 +120,7 @@ class _Search:
     def _with_frequency(self, entries: DataFrame) -> DataFrame:
         """The entries whose ``value`` occurs more than once, with its ``count``."""
         shared = self.scratch.store(entries.groupBy("value").count().where("count > 1"))
-        return entries.join(broadcast_if_small(shared), "value")
+        return entries.join(shared, "value")
 
     def _inverted_lists(self, sketches: DataFrame) -> DataFrame:
         """Two sketches that share s values share one besides their s - 1 commonest, so those aren't listed."""

@@ -56,7 +56,7 @@ _POSTING = np.dtype(
     ]
 )
 _SEEKS, _OFFERS, _SLICED = 1, 2, 4
-_POSTINGS_PER_BUCKET = 200_000
+_POSTINGS_PER_BUCKET = 30_000
 _PAIRS_AT_ONCE = 500_000
 _SAMPLED_PER_SLICE = 20
 _WANTED_SLOTS = 2**22

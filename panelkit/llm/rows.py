@@ -134,7 +134,7 @@ class Keyed:
 
     def repeated(self, times: DataFrame) -> DataFrame:
         """The original rows, each as often as ``copies`` says for its ``key`` in ``times``."""
-        times = broadcast_if_small(materialize(times.where("copies > 0").select("key", "copies")))
+        times = times.where("copies > 0").select("key", "copies")
         own = [self.rows[quoted(name)] for name in self.rows.columns]
         copy = f"copy_{uuid.uuid4().hex}"
         joined = self.rows.join(times, self._key == times["key"])
