@@ -19,12 +19,11 @@ def engineer_panel_features(spark: SparkSession, source: str, out: str | None =
     """Derive log, calendar, lag, trailing-window, change and interaction features for every row.
 
     A country's rows follow each other by month, then row_id, and offsets count rows. Trailing
-    windows end before the current row, so that they can't leak it. The table is also published as
-    CSV.
+    windows end before the current row, so that they can't leak it. The table is published as CSV
+    and returned as written.
     """
-    featured = materialize(features.panel_features(read_panel(spark, source)))
-    layer(spark, out, "features").table("panel_features").replace(Output(featured, "csv"))
-    return featured
+    featured = features.panel_features(read_panel(spark, source))
+    return layer(spark, out, "features").replace("panel_features", Output(featured, "csv"))
 
 
 def engineer_holiday_features(spark: SparkSession, source: str) -> DataFrame:
