@@ -70,9 +70,7 @@ def compile_codec(
     def count_words(part: pa.RecordBatch) -> Columns:
         return splitter.split(part["text"])[0].value_counts().flatten()
 
-    counted = map_pieces(
-        docs.select(_valid_text(text_column)), count_words, "word binary, count long", BATCH_BYTES
-    )
+    counted = map_pieces(docs.select(_valid_text(text_column)), count_words, "word binary, count long", BATCH_BYTES)
     short = counted.where(F.length("word") <= LONGEST_LEXICON_WORD)
     with Scratch(spark) as scratch:
         counts = scratch.store(short.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1"))

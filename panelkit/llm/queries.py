@@ -109,9 +109,9 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def toxicity_model(spark: SparkSession, source: str) -> toxicity.ToxicityModel:
-    """The classifier learned from three quarters of the source's documents and their labels."""
-    return toxicity.fit(*(read_table(spark, source, name).where(~_in_fold(2, 4)) for name in ("documents", "labels")))
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The classifier learned from three quarters of the folder's documents and their labels."""
+    return toxicity.fit(*(read_table(spark, folder, name).where(~_in_fold(2, 4)) for name in ("documents", "labels")))
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
