@@ -97,16 +97,15 @@ def _similar_pairs(ratio: tuple[int, int], pairs: pa.RecordBatch) -> Columns:
         own, others = set(line.lower().split()), set(other.lower().split())
         return len(own & others) * ratio[1] >= len(own | others) * ratio[0]
 
-    verdicts = list(map(similar, pairs["line"].to_pylist(), pairs["match"].to_pylist()))
-    return pairs.select([*LINE, *MATCH]).filter(pa.array(verdicts)).columns
+    are_similar = list(map(similar, pairs["line"].to_pylist(), pairs["match"].to_pylist()))
+    return pairs.select([*LINE, *MATCH]).filter(pa.array(are_similar)).columns
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, ratio: tuple[int, int], scratch: Scratch) -> DataFrame:
     """The stored candidate pairs whose lines, read again from the texts, are similar."""
     if pairs.isEmpty():
         return pairs
-    wanted = scratch.store(pairs.select(LINE).union(pairs.select(MATCH)).distinct())
-    by_text = broadcast_if_small(wanted.groupBy("key").agg(F.collect_list("line_no").alias("wanted")), wanted.count())
+    by_text = pairs.select(LINE).union(pairs.select(MATCH)).groupBy("key").agg(F.collect_set("line_no").alias("wanted"))
     split = texts.join(by_text, "key").select("key", "wanted", F.split("text", "\n").alias("lines"))
     line = F.get("lines", "line_no").cast("binary").alias("line")
     lines = scratch.store(split.withColumn("line_no", F.explode("wanted")).select(*LINE, line))
@@ -114,6 +113,13 @@ def _verify(pairs: DataFrame, texts: DataFrame, ratio: tuple[int, int], scratch:
     return scratch.store(map_pieces(both, partial(_similar_pairs, ratio), pairs.schema.simpleString()))
 
 
+def _verify_few(pairs: DataFrame, texts: DataFrame, ratio: tuple[int, int], scratch: Scratch) -> DataFrame:
+    """``_verify`` for the pairs of the lines left open, which as a rule spare nearly all texts the shuffle."""
+    pairs = scratch.store(pairs)
+    needed = broadcast_if_small(pairs.select("key").union(pairs.select("match_key")))
+    return _verify(pairs, texts.join(needed, "key", "left_semi"), ratio, scratch)
+
+
 def _lines(texts: DataFrame, ratio: tuple[int, int], scratch: Scratch) -> DataFrame:
     """All lines with words. One that has the same words as an earlier one is matched with the first of them."""
     schema = "key long, line_no int, size int, bitmap binary, prefix array<long>, print_a long, print_b long"
@@ -140,11 +146,11 @@ def _matches(texts: DataFrame, threshold: float, slice_postings: int) -> DataFra
         # Of a huge group the first line of every slice is still open. These settle each other in the same way.
         while 0 < (n_seekers := seekers.count()) < n_before / 2:
             if (among := PrefixJoin(seekers, ratio, slice_postings)).has_long_lists:
-                matches.append(_verify(scratch.store(among.likeliest().dropna()), texts, ratio, scratch))
+                matches.append(_verify_few(among.likeliest().dropna(), texts, ratio, scratch))
                 seekers = scratch.store(seekers.join(matches[-1], LINE, "left_anti"))
             n_before = n_seekers
         if n_seekers:
-            verified = _verify(scratch.store(join.exhaustive(seekers)), texts, ratio, scratch)
+            verified = _verify_few(join.exhaustive(seekers), texts, ratio, scratch)
             matches.append(verified.groupBy(LINE).agg(F.min(F.struct(*MATCH)).alias("first")).select(*LINE, "first.*"))
         return materialize(reduce(DataFrame.union, matches))
 
