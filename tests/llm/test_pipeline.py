@@ -34,7 +34,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample):
     n_before, n_after = (sum(len(corpus.words(text)) for _, text in rows) for rows in (before, after))
     assert set(after) <= set(before) and max(Counter(after).values()) == 2
     assert n_after == pytest.approx(1.5 * n_before, rel=1e-3)
-    assert_rows(encoded.drop("n_tokens"), [(doc_id, library_ids(text)) for doc_id, text in after])
+    assert_rows(encoded.select("doc_id", "ids"), [(doc_id, library_ids(text)) for doc_id, text in after])
 
 
 def test_run_applies_the_stages_to_the_documents(spark, sample):
