@@ -106,7 +106,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, ratio: tuple[int, int], scratch:
     if pairs.isEmpty():
         return pairs
     by_text = pairs.select(LINE).union(pairs.select(MATCH)).groupBy("key").agg(F.collect_set("line_no").alias("wanted"))
-    split = texts.join(by_text, "key").select("key", "wanted", F.split("text", "\n").alias("lines"))
+    # These lists grow with the corpus, and the planner, which sees only compressed keys, takes them for small.
+    split = texts.join(by_text.hint("merge"), "key").select("key", "wanted", F.split("text", "\n").alias("lines"))
     line = F.get("lines", "line_no").cast("binary").alias("line")
     lines = scratch.store(split.withColumn("line_no", F.explode("wanted")).select(*LINE, line))
     both = pairs.join(lines, LINE).join(lines.toDF(*MATCH, "match"), MATCH)
