@@ -7,17 +7,20 @@ lexicon affects speed only.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.text import quoted
-from panelkit.llm.batches import BATCH_BYTES, Columns, map_pieces, text_udf, to_lists
+from panelkit.llm.batches import BATCH_BYTES, Columns, from_binary, map_pieces, text_udf, to_lists
 from panelkit.llm.pretokens import Splitter
 from panelkit.llm.rows import Scratch, most_frequent
 from panelkit.llm.transducer import Transducer, compile_transducer
@@ -103,13 +106,27 @@ def decode(encoded: DataFrame, codec: Codec, id_column: str = "doc_id", ids_colu
     return encoded.select(quoted(id_column), decoder(F.col(quoted(ids_column))).alias("text"))
 
 
-def round_trip(docs: DataFrame, codec: Codec, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``encode``, and in the same task ``decode`` into the column ``decoded``."""
+def _sha256(texts: pa.Array) -> pa.Array:
+    data, offsets = from_binary(texts)
+    return pa.array([hashlib.sha256(data[start:end]).hexdigest() for start, end in pairwise(offsets)])
+
+
+def round_trip(
+    docs: DataFrame, codec: Codec, id_column: str = "doc_id", text_column: str = "text", with_ids: bool = True
+) -> DataFrame:
+    """``encode`` and ``decode`` in one task: per row its id, ``n_tokens``, two digests and, if wanted, the ``ids``.
+
+    ``ids_sha256`` is that of the decimal ids joined by commas, and ``decoded_sha256`` that of the decoded text.
+    """
+    fields = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
+    fields |= {"ids": "array<int>"} if with_ids else {}
 
     def both_ways(texts: pa.Array) -> pa.Array:
         ids = codec.encode(texts)
-        return pa.StructArray.from_arrays([ids, codec.vocabulary.decode(ids)], ["ids", "decoded"])
+        written = pc.binary_join(ids.cast(pa.list_(pa.string())), ","), codec.vocabulary.decode(ids)
+        columns = ids.value_lengths().cast(pa.int64()), *map(_sha256, written), ids
+        return pa.StructArray.from_arrays(columns[: len(fields)], list(fields))
 
-    coder = text_udf(both_ways, "ids array<int>, decoded string", BATCH_BYTES)
+    coder = text_udf(both_ways, ", ".join(map(" ".join, fields.items())), BATCH_BYTES)
     coded = docs.select(F.col(quoted(id_column)).alias("id"), coder(_valid_text(text_column)).alias("coded"))
     return coded.select(F.col("id").alias(id_column), "coded.*")

@@ -72,20 +72,14 @@ def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
     return line_dedup.remove_repeated_lines(read_table(spark, source, "documents"))
 
 
-def tokenized(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Per row its doc_id, n_tokens, digests of its ids and of the text that they decode to, and the ``ids``."""
-    return bpe.round_trip(docs, bpe.compile_codec(docs, tokenizer_file or _default_tokenizer())).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "ids",
-    )
+def tokenized(docs: DataFrame, tokenizer_file: str | None = None, with_ids: bool = True) -> DataFrame:
+    """``bpe.round_trip`` through a lexicon of the documents' own frequent words."""
+    return bpe.round_trip(docs, bpe.compile_codec(docs, tokenizer_file or _default_tokenizer()), with_ids=with_ids)
 
 
 def token_digests(spark: SparkSession, source: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
-    return tokenized(read_table(spark, source, "documents"), tokenizer_file).drop("ids")
+    return tokenized(read_table(spark, source, "documents"), tokenizer_file, with_ids=False)
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
