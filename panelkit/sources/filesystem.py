@@ -38,13 +38,16 @@ class Folder:
         changed, held = self._files.getFileStatus(self._at(name)), self._files.getContentSummary(self._at(name))
         return changed.getModificationTime(), held.getFileCount(), held.getLength()
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         stream = self._files.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
     def write_new(self, name: str, content: str | bytes) -> None:
         """Create a file that readers see whole or not at all; fail if it is there already."""
         unfinished = f"_unfinished-{uuid.uuid4().hex}"
