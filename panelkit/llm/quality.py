@@ -103,10 +103,11 @@ def fit(
 ) -> Forest:
     """Fit trees to the labelled documents, or to a hashed sample of ``max_training_rows`` of them.
 
-    Null labels and null ids teach nothing, and without any example every score is a half.
+    Null labels and null ids teach nothing, a repeated id is one example, and without any example
+    every score is a half.
     """
     labelled = labelled_texts(docs, labels, id_column, text_column, label_column, max_training_rows)
-    examples = map_pieces(labelled, _examples, "example array<double>").limit(max_training_rows).toArrow()
+    examples = map_pieces(labelled, _examples, "example array<double>").toArrow()
     width = _matrix(pa.array([""])).shape[1] + 1
     rows = from_lists(examples["example"].combine_chunks())[0].reshape(-1, width)
     # In a fixed order, rounding doesn't depend on how the rows were partitioned.

@@ -47,13 +47,24 @@ def most_frequent(counts: DataFrame, max_rows: int) -> DataFrame:
     return counts.where(F.col("count") > (too_low or 0))
 
 
+def _all_differ(rows: DataFrame, ids: Column) -> bool:
+    """Whether no id is null or repeated. Only the ids are read."""
+    return rows.agg(F.count(F.lit(1)) == F.count_distinct(ids)).first()[0]
+
+
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, label: str, max_rows: int
 ) -> DataFrame:
-    """``text`` and ``label`` of the documents of at most ``max_rows`` labels. Null labels don't count."""
+    """``text`` and ``label`` of at most ``max_rows`` labelled documents. Null labels don't count.
+
+    A label is one example. However many rows share its id, the one whose text sorts last stands for all.
+    """
     chosen = bounded_sample(known_labels(labels, id_column, label), "id", max_rows)
     texts = docs.select(F.col(quoted(id_column)).alias("id"), F.col(quoted(text_column)).alias("text"))
-    return texts.join(broadcast_if_small(chosen, max_rows), "id").drop("id")
+    examples = texts.join(broadcast_if_small(chosen, max_rows), "id")
+    if not _all_differ(examples, F.col("id")):
+        examples = examples.groupBy("id", "label").agg(F.max("text").alias("text"))
+    return examples.select("text", "label")
 
 
 def known_labels(labels: DataFrame, id_column: str, label: str) -> DataFrame:
@@ -98,9 +109,8 @@ class Keyed:
     @classmethod
     def of(cls, rows: DataFrame, id_column: str) -> Keyed:
         ids = F.col(quoted(id_column))
-        if isinstance(rows.select(ids).schema[0].dataType, IntegralType):
-            if rows.agg(F.count(F.lit(1)) == F.count_distinct(ids)).first()[0]:
-                return cls(rows, id_column, id_column)
+        if isinstance(rows.select(ids).schema[0].dataType, IntegralType) and _all_differ(rows, ids):
+            return cls(rows, id_column, id_column)
         order = ids.asc_nulls_last(), F.xxhash64(F.to_json(F.struct(*map(quoted, rows.columns))))
         key_column = f"key_{uuid.uuid4().hex}"
         ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)

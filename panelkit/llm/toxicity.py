@@ -225,8 +225,9 @@ def fit(
     """Learn from the votes on all documents, helped by a hashed sample of ``max_labelled_rows`` labels.
 
     The classifier is trained on the posterior labels of a hashed sample of ``max_training_rows``
-    documents. Null labels and null ids count as unlabelled. Without labels only the built-in
-    voters vote, and without documents all of those weigh the same.
+    documents. Null labels and null ids count as unlabelled, and so do all but one of the rows that
+    share an id. Without labels only the built-in voters vote, and without documents all of those
+    weigh the same.
     """
     texts = docs.select(F.col(quoted(text_column)).alias("text"))
     with Scratch(docs.sparkSession) as scratch:

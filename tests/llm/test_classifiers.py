@@ -9,6 +9,7 @@ import pytest
 from panelkit.llm import quality, queries, toxicity
 from panelkit.llm.boosted_trees import fit_forest, sigmoid
 from panelkit.llm.label_model import fit_label_model
+from panelkit.llm.rows import labelled_texts
 from panelkit.llm.voters import Voters
 from panelkit.llm.words import Words
 from tests.awkward_tables import save
@@ -129,3 +130,9 @@ def test_a_model_of_an_empty_table_rejects_no_plain_text(spark, classifier, pred
     model = classifier.fit(documents(spark, []), labels_of(spark, []))
     assert classifier.score(documents(spark, []), model).collect() == []
     assert (classifier.score(documents(spark, ["any text"]), model).first().score >= queries.CUTOFF) == predicted
+
+
+def test_an_id_with_a_third_of_all_rows_is_one_example(spark):
+    docs = spark.range(9000).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id", "lpad(string(id), 4, '0') AS text")
+    examples = labelled_texts(docs, labels_of(spark, [(0, 1), (1, 0), (2, 0)]), "doc_id", "text", "toxic", 3)
+    assert_rows(examples, [("8997", 1), ("0001", 0), ("0002", 0)])
