@@ -24,6 +24,7 @@ BATCH_BYTES = 2**21
 # The arrays made from this much text stay in a core's cache.
 PIECE_BYTES = 2**19
 _CELLS_PER_ROW = 2**15
+TASKS_PER_SUM = 1024
 
 
 def _bound_batches(spark: SparkSession) -> None:
@@ -88,11 +89,17 @@ def text_udf(
     return F.arrow_udf(run, return_type)
 
 
-def sum_over_tasks(frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+def sum_over_tasks(
+    frame: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    size: int,
+    tasks_per_sum: int = TASKS_PER_SUM,
+) -> np.ndarray:
     """Add up the integer array of ``size`` cells that ``work`` makes of each task's pieces.
 
     Executors add the arrays stretch by stretch, so the caller receives one array however many
-    tasks there are. Integer sums don't depend on the order of arrival.
+    tasks there are. More than ``tasks_per_sum`` are first added in groups of that many, so that no
+    task hears from all the others. Integer sums don't depend on the order of arrival.
     """
 
     def stretches(cells: np.ndarray, first: int = 0) -> Iterator[Columns]:
@@ -114,6 +121,8 @@ def sum_over_tasks(frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]],
 
     schema = "start long, type string, cells binary"
     partial = map_tasks(frame, lambda parts: stretches(work(parts)), schema)
+    if frame.rdd.getNumPartitions() > tasks_per_sum:
+        partial = map_tasks(partial.repartition("start", F.floor(F.spark_partition_id() / tasks_per_sum)), add, schema)
     total = np.zeros(size, np.int64)
     for rows in map_tasks(partial.repartition("start"), add, schema).toArrow().to_batches():
         for start, cells in unpacked(rows):

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -33,14 +34,15 @@ def test_pieces_are_bounded_unless_a_row_is_larger():
     assert all(part.nbytes <= 2000 or len(part) == 1 for part in parts)
 
 
-def test_arrays_are_added_over_tasks(spark):
+@pytest.mark.parametrize("tasks_per_sum", [12, 3])
+def test_arrays_are_added_over_tasks(spark, many_tasks, tasks_per_sum):
     def mark(parts):
         cells = np.zeros(100_000, np.int64)
         for part in parts:
             np.add.at(cells, part["id"].to_numpy() % 3 * 49_999, part["id"].to_numpy() * -(10**9))
         return cells
 
-    total = sum_over_tasks(spark.range(9, numPartitions=12), mark, 100_000)
+    total = sum_over_tasks(spark.range(9, numPartitions=12), mark, 100_000, tasks_per_sum)
     assert total[[0, 49_999, 99_998]].tolist() == [-9e9, -12e9, -15e9] and np.count_nonzero(total) == 3
 
 
