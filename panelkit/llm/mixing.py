@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from panelkit.llm.batches import Columns, map_pieces
 from panelkit.llm.rows import Keyed, Scratch
 from panelkit.llm.words import Words
-from panelkit.session import materialize
+from panelkit.operators.series import POSITION, number_by_ranges
+from panelkit.session import materialize, task_count
 
 # So many words of a budget are left to the knapsack, whose work grows with them.
 KNAPSACK_WORDS = 20_000
@@ -81,28 +82,41 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int)
     return quota
 
 
-def _targets(lengths: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source its size and target, how many whole ``passes`` that is, and the ``budget`` beyond them.
+def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
+    """Add each source's ``weight``. There may be as many sources as web hosts, so a range sort numbers them."""
+    if isinstance(weights, Mapping):
+        named = (F.when(F.col("source").eqNullSafe(name), float(value)) for name, value in weights.items())
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    listed = sources.withColumns({"list": F.lit(0), "unnamed": F.isnull("source")})
+    numbered = number_by_ranges(listed, "list", ["unnamed", "source"], task_count(sources), few_keys=True)
+    weight = F.lit([float(value) for value in weights])[(F.col(POSITION) - 1) % len(weights)]
+    return numbered.select(*sources.columns, weight.alias("weight"))
 
-    Sources reach their cap in the order of cap per weight. Supposing that just those before a source
-    do gives a lower bound on the words per weight of the others, and the right supposition the highest.
+
+def _words_per_weight(sources: DataFrame, volume: float) -> float:
+    """What a unit of weight gets of the words that the sources at their ``cap`` leave over.
+
+    Resharing the excess is Newton's method on a concave broken line, so it takes few steps and ends exactly.
     """
-    sources = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
-    if isinstance(recipe.weights, Mapping):
-        named = (F.when(F.col("source").eqNullSafe(name), float(value)) for name, value in recipe.weights.items())
-        weight = F.coalesce(*named, F.lit(0.0))
-    else:
-        place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        weight = F.lit([float(value) for value in recipe.weights])[place % len(recipe.weights)]
-    sources = sources.withColumns({"weight": weight, "cap": F.col("source_size") * recipe.max_copies})
-    everyone, by_room = Window.partitionBy(), Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")
-    unmet = F.sum("source_size").over(everyone) * recipe.volume - (F.sum("cap").over(by_room) - F.col("cap"))
-    sharing = F.sum("weight").over(everyone) - (F.sum("weight").over(by_room) - F.col("weight"))
-    level = F.when(F.col("weight") > 0, F.try_divide(unmet, sharing))
-    target = F.least("cap", F.col("weight") * F.coalesce(F.max("level").over(everyone), F.lit(0.0)))
+    level = 0.0
+    while True:
+        full = F.col("cap") <= F.col("weight") * level
+        total, supplied, sharing = sources.agg(
+            F.sum("source_size"), F.sum(F.when(full, F.col("cap")).otherwise(0)), F.sum(F.when(~full, F.col("weight")))
+        ).first()
+        if not sharing or (raised := (volume * total - supplied) / sharing) <= level * (1 + 1e-14):
+            return level
+        level = raised
+
+
+def _targets(lengths: DataFrame, recipe: Recipe, scratch: Scratch) -> DataFrame:
+    """Per source its size and target, how many whole ``passes`` that is, and the ``budget`` beyond them."""
+    sizes = scratch.store(lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size")))
+    cap = F.col("source_size") * recipe.max_copies
+    sources = scratch.store(_weighted(sizes, recipe.weights).withColumn("cap", cap))
+    target = F.least("cap", F.col("weight") * _words_per_weight(sources, recipe.volume))
     return (
-        sources.withColumn("level", level)
-        .select("source", "source_size", target.alias("target"))
+        sources.select("source", "source_size", target.alias("target"))
         .withColumn("passes", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
         .withColumn("budget", F.round(F.expr("target - passes * source_size")).cast("long"))
     )
@@ -144,7 +158,7 @@ def _plan(texts: DataFrame, recipe: Recipe) -> DataFrame:
         runs = rows.groupBy("source", "size", "run").agg(F.count(F.lit(1)).alias("count"), F.min("slot").alias("first"))
         runs = scratch.store(runs)
         lengths = runs.groupBy("source", "size").agg(F.sum("count").alias("count"))
-        targets = scratch.store(_targets(runs, recipe))
+        targets = _targets(runs, recipe, scratch)
         earlier = F.sum("count").over(Window.partitionBy("source", "size").orderBy("run")) - F.col("count")
         runs = _join_sources(runs, _quotas(lengths, targets, recipe.seed), "size", how="left")
         runs = runs.withColumn("end", F.col("first") + F.coalesce("quota", F.lit(0)) - earlier)

@@ -67,6 +67,20 @@ def test_a_crowded_length_is_split_and_only_the_seed_decides(spark, many_tasks):
     assert sorted(tuples(reseeded)) != sorted(plan)
 
 
+def test_weights_are_dealt_to_many_sources_across_tasks(spark, many_tasks):
+    chance = random.Random(1)
+    names = [None, *(f"host{n}.example" for n in range(400))]
+    rows = [(n, "w " * int(chance.paretovariate(1) % 500), chance.choice(names)) for n in range(1200)]
+    plan = tuples(mixing.plan_mix(documents(spark, rows), queries.RECIPE))
+    assert_best_plan(plan, *({row[0]: row[at] for row in rows} for at in (1, 2)))
+
+
+def test_a_volume_that_the_sources_cannot_supply_takes_all_that_has_weight(spark):
+    docs = documents(spark, [(1, "a b", "x"), (2, "c d e", "y"), (3, "f", "unnamed")])
+    plan = mixing.plan_mix(docs, mixing.Recipe({"x": 5, "y": 0.1}, volume=9, max_copies=2))
+    assert_rows(plan.select("doc_id", "target", "copies"), [(1, 4.0, 2), (2, 6.0, 2), (3, 0.0, 0)])
+
+
 @given(st.dictionaries(st.integers(1, 40), st.integers(0, 5), min_size=1, max_size=4), st.integers(0, 200))
 @settings(database=None, deadline=None, derandomize=True)
 def test_knapsack_comes_as_near_as_any_choice(stock, budget):
