@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from panelkit.errors import DataError
 from panelkit.llm.batches import Columns, map_pieces, map_tasks
 from panelkit.llm.rows import Keyed, Scratch, broadcast_if_small
+from panelkit.session import concurrently
 from panelkit.sources.filesystem import Folder
 
 LEAST_REVISIT_BYTES = 1000
@@ -134,9 +135,9 @@ def write_archives(
         writer = members.select(F.col("members").cast("string")).write
         writer.options(lineSep="\0", compression="none", maxRecordsPerFile=_PIECES_PER_FILE).text(folder)
     written = Folder(pages.sparkSession, folder)
-    for name in written.names():
-        if name.endswith(".txt"):
-            written.rename(name, name.removesuffix(".txt") + ".warc.gz")
+    stems = [name.removesuffix(".txt") for name in written.names() if name.endswith(".txt")]
+    renames = {stem: partial(written.rename, f"{stem}.txt", f"{stem}.warc.gz") for stem in stems}
+    concurrently(pages.sparkSession, renames)
 
 
 def _fields(header: bytes) -> dict[str, str]:
