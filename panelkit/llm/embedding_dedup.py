@@ -173,6 +173,17 @@ def _fit(points: DataFrame, threshold: float, recall: float, max_training_rows:
     return fit_codes(_units(sample["vector"].combine_chunks()), threshold, largest, recall)
 
 
+def in_spaces(keyed: Keyed, vector_column: str, group_column: str | None) -> DataFrame:
+    """Each row's ``key``, its ``vector`` and the ``space`` within which it is compared; null if it is left alone."""
+    rows = keyed.select(vector=vector_column, **({"group": group_column} if group_column else {}))
+    finite = F.forall("vector", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    usable = finite & F.exists("vector", lambda x: x != 0)
+    space = F.concat(
+        F.size("vector").cast("string"), F.lit(" "), F.col("group").cast("string") if group_column else F.lit("")
+    )
+    return rows.select("key", "vector", F.when(usable, space).alias("space"))
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     id_column: str = "vec_id",
@@ -195,14 +206,7 @@ def near_duplicate_vectors(
     An empty table gives no rows, and other columns are ignored.
     """
     keyed = Keyed.of(vectors, id_column)
-    rows = keyed.select(vector=vector_column, **({"group": group_column} if group_column else {}))
-    finite = F.forall("vector", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
-    usable = finite & F.exists("vector", lambda x: x != 0)
-    # Vectors are compared within a space. Those without one are left alone.
-    space = F.concat(
-        F.size("vector").cast("string"), F.lit(" "), F.col("group").cast("string") if group_column else F.lit("")
-    )
-    rows = rows.select("key", "vector", F.when(usable, space).alias("space"))
+    rows = in_spaces(keyed, vector_column, group_column)
     with Scratch(vectors.sparkSession) as scratch:
         distinct = rows.dropna(subset="space").groupBy("space", "vector")
         points = scratch.store(distinct.agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies")))

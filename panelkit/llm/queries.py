@@ -11,6 +11,7 @@ from panelkit.llm import (
     bpe,
     capture_index,
     embedding_dedup,
+    embedding_recall,
     exact_dedup,
     language_model,
     line_dedup,
@@ -60,6 +61,14 @@ def embedding_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return embedding_dedup.near_duplicate_vectors(read_table(spark, source, "embeddings"), group_column="label")
 
 
+def embedding_index_recall(
+    spark: SparkSession, source: str, one_query_in: int = embedding_recall.ONE_QUERY_IN
+) -> DataFrame:
+    """Compare the links that the index finds for every hundredth vector with those among all its cosines."""
+    vectors, found = read_table(spark, source, "embeddings"), embedding_near_duplicates(spark, source)
+    return embedding_recall.link_recall(vectors, found, group_column="label", one_query_in=one_query_in)
+
+
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document's quality with trees that have not seen the labels of a fifth of them."""
     docs, held_out = read_table(spark, source, "documents"), _in_fold(0, 5)

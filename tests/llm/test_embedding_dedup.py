@@ -8,6 +8,7 @@ import pytest
 
 from panelkit.llm import binary_codes, embedding_dedup, queries
 from panelkit.llm.embedding_dedup import near_duplicate_vectors
+from panelkit.llm.embedding_recall import link_recall
 from tests.compare import assert_rows, tuples
 from tests.llm import corpus
 
@@ -99,3 +100,23 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None, 1)], [(1, [2.0], 1)]])
 def test_tables_with_next_to_nothing(spark, rows):
     assert_rows(near_duplicate_vectors(vectors(spark, rows)), [(1, 0, 1, True)] * len(rows))
+
+
+def test_recall_is_measured_against_all_cosines_in_blocks(spark, many_tasks):
+    random = np.random.default_rng(4)
+    points, labels = with_neighbours(random.normal(size=(150, 4)), random), np.arange(300) % 2
+    exact = brute_force(points, labels)
+    one_short = spark.createDataFrame([(n, max(links - 1, 0)) for n, links, *_ in exact], "vec_id long, n_links long")
+    asked = [links for _, links, *_ in exact[::3]]
+    n_found = sum(asked) - np.count_nonzero(asked).item()
+    table = table_of(spark, points, labels)
+    measured = link_recall(table, one_short, group_column="label", one_query_in=3, block_rows=20)
+    assert_rows(measured, [(100, n_found, sum(asked), n_found / sum(asked))])
+
+
+def test_recall_among_odd_rows(spark):
+    alike = [(100, [1.0, 2.0], 1), (100, [1.0, 2.0], 1), (None, [2.0, 4.0], 1)]
+    table = vectors(spark, [*alike, (200, None, 1), (300, [1.0, 2.0], None), (400, [math.nan, 2.0], 1)])
+    found = near_duplicate_vectors(table, group_column="label")
+    assert_rows(link_recall(table, found, group_column="label"), [(5, 4, 4, 1.0)])
+    assert_rows(link_recall(table.limit(0), found.limit(0)), [(0, 0, 0, None)])
