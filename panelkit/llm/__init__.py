@@ -3,13 +3,14 @@
 ``exact_dedup``      equal texts, by naming blocks and then pairs of names
 ``minhash_dedup``    near copies, by bottom-k sketches of word shingles
 ``line_dedup``       repeated and nearly repeated lines, by an exact set-similarity join
-``embedding_dedup``  near copies among vectors, by learned binary codes
+``embedding_dedup``  near copies among vectors, by learned binary codes; ``embedding_recall`` checks them
 ``quality``          a quality score from boosted trees over document statistics
 ``toxicity``         a toxicity score learned from many weak voters
 ``language_model``   log probabilities under a hashed maximum-entropy model
 ``mixing``           how often to take each document so that sources meet target weights
 ``bpe``              byte-pair encoding through a memory-mapped transducer, and decoding
 ``warc``             web archives, which ``capture_index`` orders into capture histories
+``model_files``      saving and loading the classifiers and the language model
 ``queries``          each operator applied to a folder of tables
 
 Rules that hold for all of them:
