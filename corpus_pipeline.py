@@ -8,11 +8,19 @@ table stays empty; the operators of ``panelkit.llm`` state the details.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.llm import exact_dedup, minhash_dedup, mixing, queries, toxicity
-from panelkit.session import materialize
+from panelkit.plans.workspace import layer
+from panelkit.session import shared_folder
+from panelkit.sources.filesystem import ScratchFolder
 from panelkit.sources.inputs import read_table
+from panelkit.sources.runs import resumable_run
+from panelkit.sources.tables import Output
+
+log = logging.getLogger("panelkit.corpus_pipeline")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +57,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the source's documents. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the stages to the source's documents. Each result is written as Parquet and read again.
+
+    The results are the tables of the layer ``corpus`` in ``out``, or else in a folder that lasts as long
+    as the application. A restart on unchanged inputs goes on with the first unfinished stage.
+    """
+    out = out or ScratchFolder(spark, shared_folder(spark)).path
+    docs, results = read_table(spark, sf_dir, "documents"), layer(spark, out, "corpus")
+    with resumable_run(spark, out, "corpus", sf_dir) as attempt:
+        for name, stage in STAGES:
+            table = results.table(name)
+            if not table.has_batch(attempt):
+                written = table.replace(Output(stage(spark, docs, sf_dir)), attempt)
+                log.info("Stage %s left %d rows", name, written["n_rows"])
+            docs = table.read()
     return docs
