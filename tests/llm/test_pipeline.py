@@ -2,12 +2,14 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from panelkit.session import materialize
 from panelkit.sources.inputs import read_table
-from tests.compare import assert_rows, tuples
+from tests.awkward_tables import save
+from tests.compare import assert_rows, sql_result, tuples
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.llm.test_bpe import library_ids
@@ -42,6 +44,40 @@ def test_run_applies_the_stages_to_the_documents(spark, sample):
     assert_rows(corpus_pipeline.run(spark, sample), tuples(expected))
 
 
+def test_a_stopped_run_goes_on_with_the_unfinished_stage_unless_its_input_changed(
+    spark, tmp_path, out, stop_at, monkeypatch
+):
+    begun = []
+
+    def dropping(number):
+        def stage(spark, docs, source):
+            begun.append(number)
+            return docs.where(docs.doc_id != number)
+
+        return f"without_{number}", stage
+
+    def stopped_run():
+        stop_at("without_1")
+        with pytest.raises(InterruptedError):
+            corpus_pipeline.run(spark, source, out)
+        begun.clear()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(dropping, range(3))))
+    source = save(tmp_path, documents=pa.table({"doc_id": range(5)}))
+    stopped_run()
+    assert_rows(corpus_pipeline.run(spark, source, out), [(3,), (4,)])
+    assert begun == [1, 2]
+
+    stopped_run()
+    save(tmp_path, documents=pa.table({"doc_id": range(2)}))
+    assert corpus_pipeline.run(spark, source, out).isEmpty() and begun == [0, 1, 2]
+
+
+def test_run_on_a_source_without_documents(spark, sample, tmp_path):
+    empty = {name: sql_result(sample, f"FROM {name} LIMIT 0") for name in ("documents", "labels")}
+    assert corpus_pipeline.run(spark, save(tmp_path, **empty)).select("doc_id", "ids").isEmpty()
+
+
 @pytest.mark.parametrize(
     "rows", [[], [*ODD_TEXTS, (None, None, None), (None, "no id", None), (4, "one", "web")]], ids=len
 )
