@@ -2,10 +2,41 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.session import group_limit
+
 SALT = "salt"
+LOOKUP_SALTS = 32
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """Rows to attach by a ``key`` of few values, on which a plain shuffle would keep only a few tasks busy."""
+
+    rows: DataFrame
+    key: str
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> Lookup:
+        """This runs a job that checks the size. Rows that fit in one group are kept, and not computed again."""
+        spark = rows.sparkSession
+        fetched = rows.limit(group_limit(spark) + 1).toArrow()
+        if len(fetched) > group_limit(spark):
+            return cls(rows, key, is_small=False)
+        return cls(spark.createDataFrame(fetched, rows.schema), key, is_small=True)
+
+    def attach_to(self, frame: DataFrame, spread_by: str) -> DataFrame:
+        """A left join. A small lookup is broadcast, and a large one meets each key's rows in several tasks."""
+        if self.is_small:
+            return frame.join(F.broadcast(self.rows), self.key, "left")
+        dealt = frame.withColumn(SALT, F.pmod(F.hash(spread_by), LOOKUP_SALTS))
+        repeated = self.rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
+        return dealt.join(repeated, [self.key, SALT], "left").drop(SALT)
 
 
 def salt_crowded_keys(many: DataFrame, few: DataFrame, key: str, rows_per_salt: int) -> tuple[DataFrame, DataFrame]:

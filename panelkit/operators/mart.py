@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.text import trimmed
+from panelkit.operators.joins import Lookup
+from panelkit.session import concurrently
 
 SCHEMA = (
     "country string, month date, visitor_arrivals double, gdp double, exchange_rate double, "
@@ -58,14 +60,16 @@ def build_mart(staged: Mapping[str, DataFrame], aliases: DataFrame) -> DataFrame
     Spellings that share a name add up their arrivals and holidays, and average their GDP and
     exchange rates. The four tables are stacked and aggregated together rather than joined to
     each other. That takes one shuffle, by country and month, which spreads even a country that
-    has most of the rows.
+    has most of the rows. The aliases and the tables that attach by month are sized up first.
     """
+    sizings = {table: partial(Lookup.of, staged[table], "month") for table in MONTH_TABLES}
+    sized = concurrently(aliases.sparkSession, {**sizings, "crowded": partial(_has_crowded_spelling, aliases)})
     stacked = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
         (staged[table].select("country", "month", measure) for table, measure in COUNTRY_TABLES.items()),
     ).selectExpr("*", "int(gdp IS NOT NULL) AS n_gdp", "int(exchange_rate IS NOT NULL) AS n_rates")
     # A spelling with many names would multiply all its rows, so then they are summed first.
-    spelled = _summed(stacked) if _has_crowded_spelling(aliases) else stacked
+    spelled = _summed(stacked) if sized["crowded"] else stacked
     panel = (
         _summed(standardize(spelled, aliases))
         .where(F.col("visitor_arrivals").isNotNull())
@@ -78,7 +82,7 @@ def build_mart(staged: Mapping[str, DataFrame], aliases: DataFrame) -> DataFrame
             "coalesce(public_holiday_count, 0) AS public_holiday_count",
         )
     )
-    mart = reduce(lambda rows, table: rows.join(staged[table], "month", "left"), MONTH_TABLES, panel)
+    mart = reduce(lambda rows, table: sized[table].attach_to(rows, spread_by="country"), MONTH_TABLES, panel)
     return mart.select("country", *mart.drop("country").columns)
 
 

@@ -22,6 +22,7 @@ from panelkit.plans.staging_inputs import RawTables
 from panelkit.plans.workspace import read_panel
 from panelkit.sources import holidays, inputs
 from panelkit.sources.inputs import read_table
+from tests.compare import assert_rows, tuples
 
 
 @pytest.fixture
@@ -152,3 +153,21 @@ def test_only_crowded_keys_are_salted(spark):
         row["count"] for row in dealt.join(repeated, ["key", joins.SALT]).groupBy("key", joins.SALT).count().collect()
     ]
     assert sum(sizes) == 1003 and max(sizes) < 150
+
+
+@pytest.mark.parametrize(("limit", "strategy"), [(4, "BroadcastHashJoin"), (3, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_up_to_the_limit_and_loses_no_row(spark, plan, limit, strategy):
+    figures = spark.createDataFrame([(0, 1.0), (0, 1.0), (1, None), (None, 2.0)], "month long, figure double")
+    rows = spark.range(90).selectExpr("nullif(id % 4, 3) AS month", "id AS country")
+    with (
+        session.setting(spark, session.GROUP_LIMIT_SETTING, str(limit)),
+        session.setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        joined = joins.Lookup.of(figures, "month").attach_to(rows, spread_by="country")
+        assert count(strategy, plan(joined)) == 1
+        assert_rows(joined, tuples(rows.join(figures, "month", "left")))
+
+
+def test_an_empty_lookup_attaches_nulls(spark):
+    lookup = joins.Lookup.of(spark.range(3).where("id < 0").selectExpr("id", "current_date() AS figure"), "id")
+    assert_rows(lookup.attach_to(spark.range(1), spread_by="id"), [(0, None)])

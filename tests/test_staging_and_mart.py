@@ -11,6 +11,7 @@ from panelkit.errors import DataError, EmptyResultError, MissingColumnError
 from panelkit.operators import staging
 from panelkit.plans import exploration, landing, mart_layer, mart_layer_sql, raw_layer, staging_layer, staging_layer_sql
 from panelkit.plans.workspace import layer
+from panelkit.session import GROUP_LIMIT_SETTING, setting
 from panelkit.sources import envelopes
 from tests.awkward_tables import lake, save, table
 from tests.compare import assert_matches_sql, assert_rows, tuples
@@ -106,6 +107,11 @@ def test_spelling_with_many_names_gives_each_its_figures(spark, editable):
     assert_matches_sql(mart_layer.build_feature_mart(spark, editable), editable, mart_layer_sql.FEATURE_MART)
 
 
+def test_mart_is_the_same_if_its_monthly_figures_are_too_many_to_broadcast(spark, awkward):
+    with setting(spark, GROUP_LIMIT_SETTING, "1"):
+        assert_matches_sql(mart_layer.build_feature_mart(spark, awkward), awkward, mart_layer_sql.FEATURE_MART)
+
+
 def test_empty_input_keeps_the_last_table_and_stops_later_layers(spark, editable, out):
     expected = tuples(mart_layer.run_raw_to_features(spark, editable, out))
     before = {name: paths(spark, out, name) for name in ("staging", "mart", "features")}
