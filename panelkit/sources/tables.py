@@ -43,11 +43,16 @@ _WHOLE = "whole"
 _SQL_NAMES = "_sql_names"
 
 
+def replace_view(spark: SparkSession, database: str, name: str, query: str) -> None:
+    """Make ``name``, in a database that exists, give the rows of the SQL query."""
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {query}")
+
+
 def create_view(spark: SparkSession, database: str, name: str, columns: Iterable[str], folders: Iterable[str]) -> None:
     """Make ``database.name`` give those SQL expressions of the Parquet folders' rows."""
     scans = (f"SELECT {', '.join(columns)} FROM parquet.{quoted(folder)}" for folder in folders)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {' UNION ALL '.join(scans)}")
+    replace_view(spark, database, name, " UNION ALL ".join(scans))
 
 
 class Batch(NamedTuple):

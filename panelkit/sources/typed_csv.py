@@ -1,7 +1,7 @@
 """Landed CSV files as tables with their own columns and types.
 
-However many files there are, one job writes all their records, each file's to a folder of its own
-and each record as a list of typed cells. A view per file gives those cells their names.
+However many files there are, one job writes all their records to a few Parquet files, each record as a
+list of typed cells. A view per file picks its records and gives those cells their names.
 """
 
 from __future__ import annotations
@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.documents import csv_unquoted
 from panelkit.functions.text import file_stem, quoted, trimmed
-from panelkit.session import concurrently, materialize
+from panelkit.session import MAX_CONCURRENT_JOBS, concurrently, materialize, task_count
 from panelkit.sources.csv_files import TYPE_BITS, column_types, record_rows
 from panelkit.sources.filesystem import Folder
-from panelkit.sources.tables import Layer, Output, create_view
+from panelkit.sources.tables import Layer, Output, Table, replace_view
 
 RECORDS = "csv_records"
 CATALOG = "csv_catalog"
+# Added to the name of the views' database, for the one in which they find the records.
+STORAGE_SUFFIX = "_csv_storage"
 LONGEST_NAME = 100
-VIEWS_AT_ONCE = 1000
+VIEWS_AT_ONCE = 4000
 
 
 def catalog(files: DataFrame, reserved: Sequence[str]) -> DataFrame:
@@ -50,7 +52,9 @@ def typed_records(files: DataFrame, tables: DataFrame) -> DataFrame:
         filled = (F.when(column["data_type"] == kind, value).alias(f"{kind}_value") for kind, value in values.items())
         return F.struct(*(column[name].alias(name) for name in ("column_name", "data_type")), *filled)
 
-    records = record_rows(files.join(tables, "path"), "table_name", "sql_name", "columns")
+    # Sorting the files keeps each table's rows together, so that Parquet can skip to one table.
+    described = files.join(tables, "path").sortWithinPartitions("sql_name")
+    records = record_rows(described, "table_name", "sql_name", "columns")
     return records.select("path", "row_no", "table_name", F.transform("columns", cell).alias("cells"), "sql_name")
 
 
@@ -61,7 +65,39 @@ def _view_columns(columns: Sequence[Row]) -> Iterator[str]:
         while name.lower() in taken:
             name = f"{name or 'column'}_{number}"
         taken.add(name.lower())
-        yield f"cells[{number - 1}].{kind}_value AS {quoted(name)}"
+        yield f"get(cells, {number - 1}).{kind}_value AS {quoted(name)}"
+
+
+def _storage_name(database: str, folder: str) -> str:
+    return f"{quoted(database + STORAGE_SUFFIX)}.{RECORDS}_{folder.rpartition('-')[2]}"
+
+
+def _register_records(stored: Table, database: str) -> str:
+    """Enter this version of the records in the catalog, and return its name there.
+
+    A view of a path costs a file listing and a job that infers the schema; a view of a catalog table
+    costs neither. Each version has its own name, so that a view never meets rows of another layout.
+    """
+    spark, (folder,) = stored.spark, stored.data_paths()
+    name = _storage_name(database, folder)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database + STORAGE_SUFFIX)}")
+    spark.catalog.createTable(name, Folder(spark, folder).absolute_path(), "parquet", stored.read().schema)
+    return name
+
+
+def _create_views(tables: DataFrame, database: str, records: str) -> None:
+    """Give each row of the ``catalog`` its view of the SQL table ``records``."""
+    spark = tables.sparkSession
+
+    def create(share: Sequence[Row]) -> None:
+        for sql_name, columns in share:
+            query = f"SELECT {', '.join(_view_columns(columns))} FROM {records} WHERE sql_name = '{sql_name}'"
+            replace_view(spark, database, sql_name, query)
+
+    waiting = tables.select("sql_name", "columns").toLocalIterator()
+    while some := list(islice(waiting, VIEWS_AT_ONCE)):
+        threads = min(len(some), MAX_CONCURRENT_JOBS)
+        concurrently(spark, {str(first): partial(create, some[first::threads]) for first in range(threads)})
 
 
 def publish(files: DataFrame, raw: Layer, database: str, reserved: Sequence[str] = ()) -> DataFrame:
@@ -69,22 +105,20 @@ def publish(files: DataFrame, raw: Layer, database: str, reserved: Sequence[str]
 
     A file without records has no table, and the names of files that have gone are dropped.
     """
-    spark, tables = raw.spark, materialize(catalog(files, reserved))
+    spark, stored = raw.spark, raw.table(RECORDS)
+    # Files of one folder tend to lie together in the lake, which would leave their parsing to a few tasks.
+    files = files.repartition(task_count(files), "path")
+    tables = materialize(catalog(files, reserved))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    records = raw.replace(RECORDS, Output(typed_records(files, tables), split_by="sql_name"))
-    root = Folder(spark, raw.table(RECORDS).data_paths()[0]).absolute_path()
-    tables = tables.join(records.select("sql_name").distinct(), "sql_name").select(tables.columns)
-
-    def name(table: Row) -> None:
-        columns = list(_view_columns(table.columns))
-        create_view(spark, database, table.sql_name, columns, [f"{root}/sql_name={table.sql_name}"])
-
-    waiting = tables.toLocalIterator()
-    while some := list(islice(waiting, VIEWS_AT_ONCE)):
-        concurrently(spark, {table.sql_name: partial(name, table) for table in some})
+    records = raw.replace(RECORDS, Output(typed_records(files, tables)))
+    tables = materialize(tables.join(records.select("sql_name").distinct(), "sql_name").select(tables.columns))
+    _create_views(tables, database, _register_records(stored, database))
     if raw.table(CATALOG).exists():
         for gone in raw.read(CATALOG).join(tables, "sql_name", "left_anti").toLocalIterator():
             spark.sql(f"DROP VIEW IF EXISTS {quoted(database)}.{quoted(gone.sql_name)}")
     raw.replace(CATALOG, Output(tables))
     raw.table(CATALOG).register(database, CATALOG)
+    # These tables are external, so their files stay.
+    for folder in stored.unused_folders():
+        spark.sql(f"DROP TABLE IF EXISTS {_storage_name(database, folder)}")
     return records

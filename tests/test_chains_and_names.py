@@ -1,6 +1,7 @@
 """The chain from tickers to the mart, the refreshed mart, and tables under SQL names."""
 
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -19,8 +20,10 @@ from panelkit.plans import (
 from panelkit.plans.mart_layer import MART
 from panelkit.plans.staging_inputs import EarlierTables, RawTables
 from panelkit.plans.workspace import layer
+from panelkit.sources import typed_csv
 from tests.awkward_tables import lake, quotes, save, table
 from tests.compare import assert_matches_sql, assert_rows, tuples
+from tests.work import counted_work
 
 
 def rates(mart):
@@ -108,3 +111,35 @@ def test_csv_files_are_typed_tables_by_name_until_they_go(spark, tmp_path, out,
     assert spark.table("typed.far_away").first().asDict() == {"miles": 2.5}
     assert sorted(listed.name for listed in spark.catalog.listTables("typed")) == ["csv_catalog", "far_away"]
     assert load({}) == {}
+
+
+def test_more_csv_files_cost_no_more_jobs_or_stored_files(spark, tmp_path):
+    def load(count):
+        files = {f"raw/distance/d{number}.csv": f"km_{number}\n{number}\n" for number in range(count)}
+        source, out = save(tmp_path, lake_files=lake(files)), str(tmp_path / f"out{count}")
+        with counted_work(spark) as work:
+            raw_layer.load_typed_csv_tables(spark, source, out, "many")
+        return work["jobs"], len(layer(spark, out, "raw").read("csv_records").inputFiles())
+
+    # The catalog is fetched by a job per partition, so both loads have files enough to fill them all.
+    (few_jobs, _), (many_jobs, n_stored) = load(100), load(200)
+    assert many_jobs <= few_jobs + 5
+    assert n_stored <= spark.sparkContext.defaultParallelism
+    assert [row.asDict() for row in spark.newSession().table("many.d77").collect()] == [{"km_77": 77}]
+
+
+def test_a_csv_table_sees_no_rows_of_other_files_or_of_a_stopped_load(spark, tmp_path, out, monkeypatch):
+    def load(wide):
+        files = {"raw/distance/wide.csv": wide, "raw/distance/narrow.csv": "a\n0\n"}
+        return raw_layer.load_typed_csv_tables(spark, save(tmp_path, lake_files=lake(files)), out, "apart")
+
+    first = load("a,b\n2,3\n")
+    assert_rows(spark.sql("SELECT * FROM apart.wide WHERE 4 / a = 2 AND b = 3"), [(2, 3)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(typed_csv, "replace_view", Mock(side_effect=InterruptedError))
+        load("c\nx\n")
+    assert_rows(spark.table("apart.wide"), [(2, 3)])
+    load("c\nx\n")
+    assert_rows(spark.table("apart.wide"), [("x",)])
+    assert spark.sql("SHOW TABLES IN apart_csv_storage").where("NOT isTemporary").count() == 1
+    assert first.count() == 3
