@@ -140,7 +140,8 @@ def describe_histories(written: DataFrame, datasets: DataFrame) -> DataFrame:
 
 def typed_quotes(quotes: DataFrame) -> DataFrame:
     """The quotes with quote_date as a date and adj_close as a number, null where unreadable."""
-    return with_computed(quotes, quote_date=to_iso_date("quote_date"), adj_close=to_number("adj_close"))
+    day = F.col("quote_date") if ("quote_date", "date") in quotes.dtypes else to_iso_date("quote_date")
+    return with_computed(quotes, quote_date=day, adj_close=to_number("adj_close"))
 
 
 def is_usable() -> Column:

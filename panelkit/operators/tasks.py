@@ -53,3 +53,13 @@ def map_rows(frame: DataFrame, work: Callable[[list[dict]], Iterable[dict]], sch
             yield to_batch(list(work(rows)), arrow_schema)
 
     return frame.mapInArrow(run, schema)
+
+
+def for_each_partition(frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+    """Like ``DataFrame.foreachPartition``, but with the rows as Arrow batches."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work(batches)
+        yield from ()
+
+    frame.mapInArrow(run, frame.schema).write.format("noop").mode("overwrite").save()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.calendar import local_time
 from panelkit.operators import fx
 from panelkit.plans.workspace import layer
-from panelkit.session import materialize
+from panelkit.session import materialize, setting, task_count
 from panelkit.sources import holidays
 from panelkit.sources.inputs import read_table
 from panelkit.sources.tables import Layer, Output
@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 FX_AVAILABILITY = "fx_ticker_availability"
 FX_HISTORIES = "exchange_rates"
 FX_MANIFEST = "exchange_rate_metadata"
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 STATUSES = ("primary", "inverse", "unavailable")
 # The last year for which calendars are wanted, unless the caller names another.
 LAST_CALENDAR_YEAR = 2026
@@ -56,6 +57,17 @@ def land_histories(quotes: DataFrame, datasets: DataFrame, landing: Layer, run:
         )
 
 
+def read_histories(landing: Layer) -> DataFrame:
+    """The histories of all datasets, in as many tasks as their bytes call for.
+
+    Spark would list each dataset's folder in a task of its own, and give a task only a few of the small files.
+    """
+    spark = landing.spark
+    with setting(spark, LISTING_TASKS_SETTING, str(spark.sparkContext.defaultParallelism)):
+        histories = landing.read(FX_HISTORIES)
+    return histories.coalesce(task_count(histories))
+
+
 def select_fx_tickers(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Choose for each foreign currency the direct or inverse ticker that the market quotes.
 
@@ -71,7 +83,7 @@ def export_fx_histories(spark: SparkSession, source: str, out: str | None = None
     quotes, landing = read_table(spark, source, "fx_quotes"), layer(spark, out, "landing")
     datasets = materialize(fx.chosen_datasets(fx.choose_tickers(read_table(spark, source, "currency_codes"), quotes)))
     land_histories(quotes, datasets, landing)
-    return fx.describe_histories(landing.read(FX_HISTORIES), datasets)
+    return fx.describe_histories(read_histories(landing), datasets)
 
 
 def plan_holiday_downloads(spark: SparkSession, source: str, last_year: int = LAST_CALENDAR_YEAR) -> DataFrame:

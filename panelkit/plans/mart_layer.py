@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from panelkit.operators import features, fx, mart, panel
 from panelkit.operators.schema import conform
-from panelkit.plans.landing import FX_AVAILABILITY, FX_HISTORIES, FX_MANIFEST, choose_tickers, land_histories
+from panelkit.plans.landing import (
+    FX_AVAILABILITY,
+    FX_HISTORIES,
+    FX_MANIFEST,
+    choose_tickers,
+    land_histories,
+    read_histories,
+)
 from panelkit.plans.raw_layer import load_lake
 from panelkit.plans.staging_inputs import CURRENCY_LIST, LoadedExports, LoadedTables, RawTables
 from panelkit.plans.staging_layer import stage_all
@@ -113,8 +120,8 @@ def run_tickers_to_mart(spark: SparkSession, source: str, out: str | None = None
     read = RawTables(spark, source).read
     with resumable_run(spark, out, "tickers_to_mart", source) as run:
         land_histories(read("fx_quotes"), fx.chosen_datasets(choose_tickers(read, landing, run)), landing, run)
-        landed = {name: landing.read(name) for name in (FX_AVAILABILITY, FX_HISTORIES, FX_MANIFEST)}
-        landed[CURRENCY_LIST] = read("currency_codes")
+        landed = {name: landing.read(name) for name in (FX_AVAILABILITY, FX_MANIFEST)}
+        landed |= {FX_HISTORIES: read_histories(landing), CURRENCY_LIST: read("currency_codes")}
         raw.replace_all(
             {name: partial(Output, landed[name]) for name in landed if not raw.table(name).has_batch(run)}, run
         )

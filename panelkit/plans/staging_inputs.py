@@ -14,7 +14,7 @@ from panelkit.functions.calendar import local_time
 from panelkit.functions.text import folder_name
 from panelkit.operators import fx, staging
 from panelkit.operators.schema import conform
-from panelkit.plans.landing import FIRST_INGEST_BEFORE, FX_HISTORIES, FX_MANIFEST
+from panelkit.plans.landing import FIRST_INGEST_BEFORE, FX_MANIFEST, read_histories
 from panelkit.plans.raw_layer import CSV_TABLES, FX_PRICES, PUBLIC_HOLIDAYS
 from panelkit.session import concurrently, materialize
 from panelkit.sources import csv_files, envelopes, holidays
@@ -157,8 +157,8 @@ class ExportedTables(RawTables):
         return self.landing.read(FX_MANIFEST).withColumn("dataset_name", folder_name("dataset_name"))
 
     def price_sums(self) -> tuple[DataFrame, str]:
-        histories = self.landing.read(FX_HISTORIES)
-        quotes = histories.selectExpr("dataset_name", "string(Date) AS quote_date", "`Adj Close` AS adj_close")
+        histories = read_histories(self.landing)
+        quotes = histories.selectExpr("dataset_name", "Date AS quote_date", "`Adj Close` AS adj_close")
         return fx.monthly_sums(fx.usable_quotes(quotes), "dataset_name"), "dataset_name"
 
 

@@ -27,6 +27,11 @@ class Folder:
     def absolute_path(self) -> str:
         return self._files.makeQualified(self._at("")).toString()
 
+    def mounted_path(self) -> str | None:
+        """The path by which the operating system knows the folder, or None if only Hadoop can reach it."""
+        uri = self._files.makeQualified(self._at("")).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def names(self, inside: str = "") -> list[str]:
         """The names of the files and folders here, or in the subfolder ``inside``."""
         if not self.has(inside):

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from panelkit.errors import EmptyResultError
 from panelkit.functions.text import folder_name, quoted
 from panelkit.session import concurrently, small_frame
+from panelkit.sources import csv_folders
 from panelkit.sources.filesystem import Folder
 
 # Standard CSV that returns any text unchanged: quotes are doubled, and no padding is dropped.
@@ -176,8 +177,13 @@ class Table:
         observation = Observation()
         measures = {"n_rows": F.count(F.lit(1)), **output.measures}
         observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-        writer = observed.write.format(output.format).options(**WRITE_OPTIONS[output.format])
-        (writer.partitionBy(output.split_by) if output.split_by else writer).save(f"{self.path}/{folder}")
+        target, options = Folder(self.spark, f"{self.path}/{folder}"), WRITE_OPTIONS[output.format]
+        if output.split_by and output.format == "csv" and (mounted := target.mounted_path()):
+            target.create()
+            csv_folders.write(observed, output.split_by, mounted, options)
+        else:
+            writer = observed.write.format(output.format).options(**options)
+            (writer.partitionBy(output.split_by) if output.split_by else writer).save(target.path)
         measured = observation.get
         if output.required and measured["n_rows"] == 0:
             raise EmptyResultError(f"{self.path} was not replaced: its input is empty or has no usable row")

@@ -3,7 +3,7 @@
 import csv
 import json
 import shutil
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,8 +15,9 @@ from panelkit.plans.workspace import layer
 from panelkit.session import GROUP_LIMIT_SETTING, setting
 from panelkit.sources import holidays
 from panelkit.sources.inputs import read_table
-from tests.awkward_tables import lake, save, table
+from tests.awkward_tables import lake, quotes, save, table
 from tests.compare import assert_matches_sql, assert_rows, tuples
+from tests.work import counted_work
 
 
 def csv_rows(folder):
@@ -59,6 +60,20 @@ def test_manifest_leads_to_each_history_as_delivered(spark, awkward, out):
     assert {("2024-01-02", " 3.0\t"), ("2023-05-05", '1,234 "p"\nsecond line')} <= prices
 
 
+def test_many_small_histories_take_few_tasks(spark, tmp_path, out):
+    cores = spark.sparkContext.defaultParallelism
+    codes, day = [f"C{number}" for number in range(100 * cores)], date(2024, 1, 2)
+    source = save(
+        tmp_path,
+        currency_codes=table("line_no country currency code", [(n, "A", "B", code) for n, code in enumerate(codes)]),
+        fx_quotes=quotes([(f"{code}SGD=X", str(day), "1.5", datetime(2024, 2, 1)) for code in codes]),
+    )
+    with counted_work(spark) as work:
+        described = tuples(landing.export_fx_histories(spark, source, out))
+    assert sorted(described) == sorted((code, f"{code.lower()}_sgd", 1, 1, day, day) for code in codes)
+    assert work["widest_stage"] <= max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @pytest.mark.parametrize("headers", ["country_name country_code", "Country Code", "name code"])
 def test_download_plan_accepts_three_headers(spark, tmp_path, headers):
     codes = table([f" {name}" for name in headers.split()], [("A", "na ")])

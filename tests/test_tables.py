@@ -3,12 +3,14 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from panelkit import session
 from panelkit.errors import EmptyResultError
 from panelkit.functions.text import folder_name
+from panelkit.sources import csv_folders
 from panelkit.sources.filesystem import Folder
 from panelkit.sources.merging import adding, merge
 from panelkit.sources.runs import resumable_run
@@ -71,6 +73,37 @@ def test_split_folders_are_where_spark_put_the_rows(spark, table):
     assert folders["plain"].endswith("/name=plain")
 
 
+def test_split_csv_is_the_same_on_a_mounted_and_a_remote_file_system(spark, table, monkeypatch):
+    def written(rows):
+        measures = table.replace(Output(rows, "csv", split_by="key"))
+        root = Path(table.data_paths()[0])
+        return measures, sorted((path.parent.name, path.read_bytes()) for path in root.glob("*/*.csv"))
+
+    texts = ["", " ", None, " padded\t", 'a,"b"', "a\nb", "a\r\nb", "a\rb", "back\\", "#", "\0", "灯", '""']
+    keys = ["plain", "a/b:%=", "é x", None]
+    values = [(text, key, 0.1 + i / 3, text) for i, text in enumerate(texts) for key in keys]
+    rows = spark.createDataFrame(values, "`a.b, c` string, key string, value double, last string").coalesce(1)
+    with session.setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "5"):
+        assert written(rows.where("value < 0")) == ({"n_rows": 0}, []) and table.read().isEmpty()
+        mounted = written(rows)
+    assert_rows(table.read(), values, tolerance=0)
+    monkeypatch.setattr(Folder, "mounted_path", lambda folder: None)
+    assert written(rows) == mounted
+
+
+def test_a_repeated_task_leaves_each_csv_row_once(spark, tmp_path):
+    batch = pa.record_batch({"key": ["a", "b", "c"], "line": ["1\n", "2\n", "3\n"]})
+
+    def breaking():
+        yield batch.slice(0, 2)
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        csv_folders.write_part(breaking(), str(tmp_path), "key", "n\n", 7)
+    csv_folders.write_part([batch], str(tmp_path), "key", "n\n", 7)
+    assert_rows(spark.read.csv(str(tmp_path), header=True), [("1", "a"), ("2", "b"), ("3", "c")])
+
+
 def test_merge_rewrites_only_touched_parts_and_applies_a_batch_once(spark, table):
     def add(rows, batch):
         merge(table, spark.createDataFrame(rows, "year int, n long"), F.col("year"), adding(["year"], ["n"]), batch)
