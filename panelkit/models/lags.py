@@ -29,6 +29,14 @@ def impulses(length: int, count: int) -> np.ndarray:
     return side_by_side(np.eye(1, length)).repeat(count, axis=1)
 
 
+def undo_in_place(x: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
+    """Undo 1 + first·B + second·B² row by row, going on from the results in the first two rows."""
+    rows = list(x)
+    for before_last, last, row in zip(rows, rows[1:], rows[2:]):
+        row -= first * last
+        row -= second * before_last
+
+
 class Factor(NamedTuple):
     """The polynomial 1 + first·B^step + second·B^(2·step)."""
 
@@ -37,17 +45,27 @@ class Factor(NamedTuple):
     second: np.ndarray | None = None
 
     def _weights(self) -> list[np.ndarray]:
-        return [self.first] if self.second is None else [self.first, self.second]
+        """The coefficients up to the highest power that any column uses."""
+        if self.second is not None and self.second.any():
+            return [self.first, self.second]
+        return [self.first] if self.first.any() else []
 
     def apply(self, x: np.ndarray) -> np.ndarray:
-        """Each column of ``x`` times its polynomial, with zeros before the first row."""
-        result = x.copy()
-        for power, weight in enumerate(self._weights(), 1):
-            result[power * self.step :] += weight * x[: -power * self.step]
+        """Each column of ``x`` times its polynomial, with zeros before the first row. This may be ``x`` itself."""
+        if not (weights := self._weights()):
+            return x
+        result = np.empty(x.shape)
+        result[: self.step] = 0
+        np.multiply(weights[0], x[: -self.step], out=result[self.step :])
+        result += x
+        if len(weights) > 1:
+            result[2 * self.step :] += weights[1] * x[: -2 * self.step]
         return result
 
     def undo(self, x: np.ndarray) -> np.ndarray:
         """What ``apply`` turns into ``x``, which spans whole years."""
+        if not (weights := self._weights()):
+            return x
         if self.step < BLOCK:
             # The polynomial times itself at -B has only even powers, and so twice the step.
             second = 0 * self.first if self.second is None else self.second
@@ -55,8 +73,9 @@ class Factor(NamedTuple):
             return doubled.undo(self._replace(first=-self.first).apply(x))
         result = x.copy()
         blocks = list(result.reshape(-1, self.step * x.shape[1]))
-        weights = [np.tile(weight, self.step) for weight in self._weights()]
-        for number, block in enumerate(blocks):
-            for power, weight in enumerate(weights[:number], 1):
-                block -= weight * blocks[number - power]
+        first, *second = (np.tile(weight, self.step) for weight in weights)
+        for before_last, last, block in zip([None, *blocks], blocks, blocks[1:]):
+            block -= first * last
+            if second and before_last is not None:
+                block -= second[0] * before_last
         return result

@@ -12,14 +12,14 @@ released once they have converged so; free from the start, they often end at a p
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 
-from panelkit.models.lags import PERIOD, Factor, impulses, side_by_side
+from panelkit.models.lags import PERIOD, Factor, impulses, side_by_side, undo_in_place
 
 LOST_TO_DIFFERENCING = PERIOD + 1
 # How far the polynomials reach back, and how many past values of each of the three recursions are their state.
@@ -35,6 +35,11 @@ PERFECT_FIT = 1e-24
 # The least share added to the curvature's diagonal, so that no model can make a step unsolvable.
 RIDGE = 1e-12
 FIRST_DAMPING = 1e-2
+# Models are filtered in groups whose arrays stay in the processor's cache, yet are wide enough to repay numpy's calls.
+VALUES_PER_GROUP = 2**17
+LEAST_MODELS_PER_GROUP = 64
+# From the first of these numbers of models on, even a single month of them repays a call.
+LEAST_MODELS_BY_YEAR, MOST_MODELS_BY_YEAR = 400, 4096
 
 
 class Order(NamedTuple):
@@ -143,15 +148,86 @@ def inner_products(rows: Sequence[np.ndarray]) -> np.ndarray:
     return products
 
 
+def _groups(w: np.ndarray, owners: np.ndarray, parameters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers of a few models at a time, and their owners' columns of ``w`` without needless years of zeros.
+
+    Models with equally many moving-average terms go together, as a group skips the terms that none of them has.
+    """
+    alike = np.argsort(np.count_nonzero(parameters[:, 2:4], axis=1), kind="stable")
+    size = max(LEAST_MODELS_PER_GROUP, VALUES_PER_GROUP // len(w))
+    for models in np.array_split(alike, -(-len(alike) // size)):
+        series, columns = np.unique(owners[models], return_inverse=True)
+        own = w.take(series, axis=1)
+        idle_years = max(own.any(axis=1).argmax() // PERIOD - 1, 0)
+        yield models, own[idle_years * PERIOD :].take(columns, axis=1)
+
+
+def _products_by_year(w: np.ndarray, owners: np.ndarray, parameters: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The ``inner_products`` of many models, holding only two years of each recursion at a time.
+
+    The models are sorted by ``starts``, the row of ``w`` at which each one's series begins, and join in there.
+    """
+    ar1, ar2, ratio, ma2, seasonal_ar, seasonal_ma = parameters.T
+    weights, scale = np.array([ar1, ar2, ratio * (1 + ma2), ma2, seasonal_ar, seasonal_ma]), 1 + ma2
+    # Each of the six recursions has the months of a year, after the last two of the year before.
+    now, before = np.zeros((2, 6, REACH, len(owners)))
+    sums = np.zeros((7, 7, len(owners)))
+    for first in range(starts[0] - starts[0] % PERIOD, len(w), PERIOD):
+        now, before, begun = before, now, np.searchsorted(starts, first + PERIOD)
+        now[:, :2, :begun] = before[:, -2:, :begun]
+        ar1, ar2, ma1, ma2, seasonal_ar, seasonal_ma = weights[:, :begun]
+        without_ma, by_ar, by_ma, filtered, by_seasonal_ar, by_seasonal_ma = now[:, :, :begun]
+        last_filtered, last_by_seasonal_ar, last_by_seasonal_ma = before[3:, 2:, :begun]
+
+        without_ma[2:] = w[first : first + PERIOD].take(owners[:begun], axis=1)
+        undo_in_place(without_ma, ma1, ma2)
+        np.subtract(without_ma[2:], seasonal_ma * last_filtered, out=filtered[2:])
+        np.subtract(filtered[2:], seasonal_ar * last_filtered, out=by_ar[2:])
+        np.subtract(filtered[2:] - ar1 * filtered[1:-1], ar2 * filtered[:-2], out=by_seasonal_ar[2:])
+        by_ma[2:] = errors = by_seasonal_ar[2:] - seasonal_ar * last_by_seasonal_ar
+        undo_in_place(by_ma, ma1, ma2)
+        np.subtract(errors, seasonal_ma * last_by_seasonal_ma, out=by_seasonal_ma[2:])
+
+        rows = [by_ar[1:-1], by_ar[:-2], by_ma[1:-1], by_ma[:-2], last_by_seasonal_ar, last_by_seasonal_ma, errors]
+        for i, j in combinations_with_replacement(range(len(rows)), 2):
+            sums[i, j, :begun] += np.einsum("tm,tm->m", rows[i], rows[j])
+    upper = np.triu_indices(7, 1)
+    sums[upper[::-1]] = sums[upper]
+    # The slopes by θ1 and θ2 become those by the two parameters that stand for them.
+    for side in (sums, sums.swapaxes(0, 1)):
+        side[3] += ratio * side[2]
+        side[2] *= scale
+    return sums.T
+
+
 def _products(w: np.ndarray, owners: np.ndarray, parameters: np.ndarray) -> np.ndarray:
-    return inner_products(slopes_and_errors(w.take(owners, axis=1), parameters))
+    products = np.empty((len(owners), 7, 7))
+    if len(owners) < LEAST_MODELS_BY_YEAR:
+        for models, columns in _groups(w, owners, parameters):
+            products[models] = inner_products(slopes_and_errors(columns, parameters[models]))
+    else:
+        starts = (w != 0).argmax(axis=0)[owners]
+        for models in np.array_split(np.argsort(starts, kind="stable"), -(-len(owners) // MOST_MODELS_BY_YEAR)):
+            products[models] = _products_by_year(w, owners[models], parameters[models], starts[models])
+    return products
+
+
+def _last_errors(w: np.ndarray, owners: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+    errors = np.empty((REACH, len(owners)))
+    for models, columns in _groups(w, owners, parameters):
+        ar, seasonal_ar, ma, seasonal_ma = _factors(parameters[models])
+        errors[:, models] = ar.apply(seasonal_ar.apply(seasonal_ma.undo(ma.undo(columns))))[-REACH:]
+    return errors
 
 
-def _outdone(squares: np.ndarray, resting: np.ndarray, nested: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The resting fits that are worse than a resting one nested in them, and the best such for each."""
-    offers = np.where(nested, np.where(resting, squares, np.inf).reshape(-1, 1, len(nested)), np.inf)
-    outdone = np.flatnonzero(resting & (offers.min(axis=2).ravel() < squares))
-    return outdone, outdone - outdone % len(nested) + offers.argmin(axis=2).ravel()[outdone]
+def _outdone(
+    squares: np.ndarray, resting: np.ndarray, nested: np.ndarray, series: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The resting fits of the ``series`` that are worse than a resting one nested in them, and the best such."""
+    fits = series[:, None] * len(nested) + np.arange(len(nested))
+    offers = np.where(nested, np.where(resting[fits], squares[fits], np.inf)[:, None], np.inf)
+    outdone = resting[fits] & (offers.min(axis=2) < squares[fits])
+    return fits[outdone], fits[outdone] - fits[outdone] % len(nested) + offers[outdone].argmin(axis=1)
 
 
 def minimize(
@@ -175,11 +251,9 @@ def minimize(
     for ma_bound in [1] if invertible else [1, np.inf]:
         bound = np.array([ar_bound, ar_bound, ma_bound, ma_bound, ar_bound, ma_bound])
         damping, resting = np.full(len(owners), FIRST_DAMPING), ~used.any(axis=1)
-        while len(running := np.flatnonzero(~resting)):
+        while len(awake := np.flatnonzero(~resting)):
             resting[:] = True
-            running = running[
-                (products[running, 6, 6] > sizes[running] * PERFECT_FIT) & (n_steps[running] <= MAX_STEPS)
-            ]
+            running = awake[(products[awake, 6, 6] > sizes[awake] * PERFECT_FIT) & (n_steps[awake] <= MAX_STEPS)]
             current, squares, descent = parameters[running], products[running, 6, 6], products[running, :6, 6]
             free = used[running] & ~((abs(current) >= bound) & (current * descent > 0))
             curvature = products[running, :6, :6] * (free[:, :, None] & free[:, None, :])
@@ -194,7 +268,9 @@ def minimize(
                 damping[running] = np.maximum(damping[running] * np.where(better, 0.2, 8), 1e-6)
                 n_steps[running] += 1
                 resting[running] = False
-            outdone, donors = _outdone(products[:, 6, 6], resting & (n_steps <= MAX_STEPS), nested)
+            # Only a fit that comes to rest can outdo another, or be newly outdone.
+            changed = np.unique(owners[awake[resting[awake]]])
+            outdone, donors = _outdone(products[:, 6, 6], resting & (n_steps <= MAX_STEPS), nested, changed)
             parameters[outdone], products[outdone] = parameters[donors], products[donors]
             damping[outdone], resting[outdone] = FIRST_DAMPING, False
     variances = np.where(n_steps <= MAX_STEPS, products[:, 6, 6] / sizes, np.nan)
@@ -214,13 +290,14 @@ def forecast(
     Given a column of last ``errors`` for each, the ends of the series suffice.
     """
     ar, seasonal_ar, ma, seasonal_ma = _factors(parameters)
-    n_models = len(parameters) // len(series)
+    owners = np.arange(len(series)).repeat(len(parameters) // len(series))
     ar_weights, ma_weights = (
         plain.apply(seasonal.apply(impulses(REACH + 1, len(parameters))))[-REACH:][::-1]
         for plain, seasonal in [(ar, seasonal_ar), (ma, seasonal_ma)]
     )
-    levels, changes = (side_by_side(x).repeat(n_models, axis=1) for x in (series, list(map(difference, series))))
-    errors = slopes_and_errors(changes, parameters)[-1] if errors is None else errors
+    levels, changes = side_by_side([y[-REACH:] for y in series]), side_by_side(list(map(difference, series)))
+    errors = _last_errors(changes, owners, parameters) if errors is None else errors
+    levels, changes = (x[-REACH:].take(owners, axis=1) for x in (levels, changes))
     y, w, e = (np.pad(x[-REACH:], [(max(REACH - len(x), 0), horizon), (0, 0)]) for x in (levels, changes, errors))
     for t in range(REACH, REACH + horizon):
         w[t] = (ma_weights * e[t - REACH : t] - ar_weights * w[t - REACH : t]).sum(axis=0)
@@ -260,8 +337,8 @@ def fit_and_forecast(
             return report(fits, forecast(series, fits.parameters, horizon), orders)
     except (ArithmeticError, np.linalg.LinAlgError):
         again = partial(fit_and_forecast, horizon=horizon, invertible=invertible)
-        if len(series) > 1:
-            return [again([y], [length], orders)[0] for y, length in zip(series, lengths)]
+        if half := len(series) // 2:
+            return again(series[:half], lengths[:half], orders) + again(series[half:], lengths[half:], orders)
         if len(orders) > 1:
             return [[again(series, lengths, [order])[0][0] for order in orders]]
         return [[{**orders[0]._asdict(), "n_train": lengths[0]}]]

@@ -32,6 +32,8 @@ MIN_VALUES = MIN_TRAINING_VALUES + HORIZON
 MIN_ROWS = 36
 TOO_FEW_ROWS = f"Not enough data (<{MIN_ROWS} rows)"
 SPLIT_TOO_SMALL = "Train/test split too small"
+# The slowest fit of a call takes hundreds of steps nearly alone, so many series share that wait.
+SERIES_PER_CALL = 512
 
 GRID = tuple(Order(*orders) for orders in product(range(3), range(3), range(2), range(2)))
 # This model has nothing to fit, so every series that passes the gates gets a forecast.
@@ -110,6 +112,7 @@ def _fitted(
         min_length=min_length,
         hold_out=hold_out,
         held_out_columns=[ARRIVALS] if hold_out else [],
+        series_per_call=SERIES_PER_CALL,
     )
     if long is None:
         return fitted
@@ -178,7 +181,8 @@ def validated_models(series: Series) -> DataFrame:
     ``best_models`` reports and what no choice made beforehand can count on.
     """
     key = series.key
-    chosen = best_models(backtest(series, ignore_last=HORIZON), key).select(
+    # ``best_models`` would sort and carry each model's forecasts and held-out rows if it were given them.
+    chosen = best_models(backtest(series, ignore_last=HORIZON).select(key, *SCORE_COLUMNS), key).select(
         key, F.struct(*ORDER_COLUMNS).alias("chosen"), F.col("rmse_log").alias("validation_rmse_log")
     )
     error = F.col("rmse_log")

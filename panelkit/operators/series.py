@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from panelkit.models.lags import PERIOD
 from panelkit.models.piece import Piece
 from panelkit.operators.schema import keyed_schema
-from panelkit.operators.tasks import map_rows
+from panelkit.operators.tasks import ROWS_PER_CALL, map_rows
 from panelkit.session import group_limit, materialize, task_count
 
 POSITION = "position"
@@ -165,6 +165,7 @@ class Series:
         min_length: int = 1,
         hold_out: int = 0,
         held_out_columns: Sequence[str] = (),
+        series_per_call: int = ROWS_PER_CALL,
     ) -> DataFrame:
         """Fit something to the non-null ``value`` of each series; return the key and ``schema``.
 
@@ -196,7 +197,7 @@ class Series:
             pieces = [Piece.whole(row["values"]) for row in rows]
             return concluded(rows, list(map(summarize, pieces)), [piece.length for piece in pieces])
 
-        fitted = map_rows(whole, fit_whole, result)
+        fitted = map_rows(whole, fit_whole, result, series_per_call)
         if self.long is None:
             return fitted
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,6 +19,7 @@ cloudpickle.register_pickle_by_value(panelkit)
 # Enough series for numpy to work on at once, and few enough to bound a task's memory.
 ROWS_PER_CALL = 48
 BYTES_PER_CALL = 2**18
+RESULTS_PER_BATCH = 2000
 
 
 def _values(column: pa.Array) -> list:
@@ -28,18 +30,30 @@ def _values(column: pa.Array) -> list:
     return column.to_pylist()
 
 
+def _column(values: list, kind: pa.DataType) -> pa.Array:
+    if values and all(isinstance(value, pa.ListScalar) for value in values):
+        # ``pa.array`` would copy these lists one field of one element at a time.
+        return pa.concat_arrays([pa.repeat(value, 1) for value in values]).cast(kind)
+    return pa.array(values, kind, from_pandas=True)
+
+
 def to_batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
     """The rows as columns, with null for NaN and for what a row lacks."""
-    columns = [pa.array([row.get(field.name) for row in rows], field.type, from_pandas=True) for field in schema]
+    columns = [_column([row.get(field.name) for row in rows], field.type) for field in schema]
     return pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
-def _few_at_a_time(batches: Iterable[pa.RecordBatch], count: int = ROWS_PER_CALL) -> Iterator[pa.RecordBatch]:
+def _few_at_a_time(batches: Iterable[pa.RecordBatch], count: int, most_bytes: int) -> Iterator[pa.RecordBatch]:
     for few in (batch.slice(start, count) for batch in batches for start in range(0, len(batch), count)):
-        yield from _few_at_a_time([few], count // 2) if count > 1 and few.nbytes > BYTES_PER_CALL else [few]
+        yield from _few_at_a_time([few], count // 2, most_bytes) if count > 1 and few.nbytes > most_bytes else [few]
 
 
-def map_rows(frame: DataFrame, work: Callable[[list[dict]], Iterable[dict]], schema: StructType | str) -> DataFrame:
+def map_rows(
+    frame: DataFrame,
+    work: Callable[[list[dict]], Iterable[dict]],
+    schema: StructType | str,
+    rows_per_call: int = ROWS_PER_CALL,
+) -> DataFrame:
     """Pass the rows to ``work``, a few at a time and with lists as numpy arrays, and emit its rows.
 
     This is for rows that Spark has already reduced, such as one per series. NaN becomes null.
@@ -48,9 +62,11 @@ def map_rows(frame: DataFrame, work: Callable[[list[dict]], Iterable[dict]], sch
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _few_at_a_time(batches):
+        for batch in _few_at_a_time(batches, rows_per_call, BYTES_PER_CALL * rows_per_call // ROWS_PER_CALL):
             rows = [dict(zip(batch.schema.names, values)) for values in zip(*map(_values, batch.columns))]
-            yield to_batch(list(work(rows)), arrow_schema)
+            results = iter(work(rows))
+            while some := list(islice(results, RESULTS_PER_BATCH)):
+                yield to_batch(some, arrow_schema)
 
     return frame.mapInArrow(run, schema)
 

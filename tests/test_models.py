@@ -1,6 +1,7 @@
 """The numerics on simulated series whose parameters are known."""
 
 import itertools
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -77,6 +78,30 @@ def test_series_that_are_fitted_together_do_not_affect_each_other():
                 np.testing.assert_allclose(row[name], alone[name], rtol=1e-9)
 
 
+def test_many_models_at_once_have_the_products_of_their_slopes_and_errors():
+    rng = np.random.default_rng(3)
+    w = side_by_side([np.zeros(30), *(rng.normal(size=n) for n in (200, 1, 12, 13, 61))])
+    for count in (5, 300, 5000):
+        owners = rng.integers(w.shape[1], size=count)
+        parameters = rng.choice([-1, -0.6, 0, 0, 0.3, 1], size=(count, 6))
+        expected = sarima.inner_products(sarima.slopes_and_errors(w[:, owners].copy(), parameters))
+        size = 1 + abs(expected).max(axis=(1, 2), keepdims=True)
+        np.testing.assert_allclose(sarima._products(w, owners, parameters) / size, expected / size, atol=1e-10)
+
+
+def test_many_series_are_fitted_as_if_alone_in_little_memory():
+    series = [simulate(600, polynomial(-0.5, 0, 0), polynomial(0.3, 0, -0.7), seed) for seed in range(100)]
+    tracemalloc.start()
+    try:
+        together = sarima.fit_and_forecast(series, [600] * len(series), GRID, 24)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * len(GRID) * sum(y.nbytes for y in series)
+    for row, alone in zip(together[7], sarima.fit_and_forecast([series[7]], [600], GRID, 24)[0], strict=True):
+        np.testing.assert_allclose([row["aic"], *row["forecast"]], [alone["aic"], *alone["forecast"]], rtol=1e-9)
+
+
 def test_all_fits_converge_and_none_is_worse_than_one_nested_in_it(sample):
     changes = [sarima.difference(y[:-24]) for y in country_logs(sample).values()]
     variances = sarima.fit(changes, GRID).variances.reshape(len(changes), -1)
