Shuffle less for permutation importance in run_driver_analysis

Symptom: run_driver_analysis shuffled 413 MB for a 13 MB panel of 1.18 million rows.
Evidence: Permutation importance range-sorted eleven copies of each complete row with their hash, residual and effects (250 MB), then shuffled all 6.3 million again to join them by position (121 MB).
Fix: Pair rows by an aggregate instead of a self-join. The sort carries only the id and raw figures and cuts all orders at the same hashes, so tasks add up a position's repeats before the exchange. The permutations stay the same, also in driver_permutation_importance.
Effect: at 1 GB of input CPU 738 -> 683 s, shuffle 4.16 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 420 -> 168 MB; at 6 GB of input CPU 3152 -> 2768 s, shuffle 24.93 -> 12.25 GB, spill 14.78 -> 7.30 GB, read 7.58 -> 7.81 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 746 -> 677 s, shuffle 4.16 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 420 -> 168 MB.

@@ -117,29 +117,38 @@ def permutation_importance(
     All rows are numbered in several random orders, by range sorts on hashes of ``row_id``. In each
     repeat, a row of the first order takes the feature of the row at its position in another. So every
     permutation of the whole table is equally likely, and partitioning plays no part.
+
+    A permutation keeps the sum of a feature's squared effects, so the squared errors grow by the sum of
+    2 * (effect - given) * (residual + effect). That is linear in the effect that a row is given: each
+    position needs only the mean over the repeats, which tasks add up before they exchange any rows.
     """
     if fit is None or fit.target_variance == 0:
         empty = "feature string, importance double, expected_importance double, n_rows bigint"
         return small_frame(frame.sparkSession, [], StructType.fromDDL(empty))
-    effects = [(F.col(quoted(name)) - float(mean)) * float(b) for name, mean, b in zip(features, fit.means, fit.slopes)]
-    drawn = frame.select(row_id, *features, target).dropna().select(
-        row_id,
-        F.array(*effects).alias("effects"),
-        (F.col(target) - sum(effects, F.lit(fit.target_mean))).alias("residual"),
-        F.explode(F.sequence(F.lit(0), F.lit(repeats))).alias("order"),
+    values, is_own = [f"value_{index}" for index in range(len(features))], F.col("order") == 0
+    drawn = (
+        frame.select(row_id, *features, target)
+        .dropna()
+        .toDF("id", *values, "target")
+        .withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(repeats))))
+        .withColumn("target", F.when(is_own, F.col("target")))
     )
-    drawn = drawn.withColumn("draw", F.xxhash64(row_id, F.lit(seed), "order"))
+    # A hash doesn't compress, so the sort computes it instead of carrying it as a column.
+    draw = F.xxhash64("id", F.lit(seed), "order")
     n_ranges = max(task_count(frame), (repeats + 1) * fit.n_rows // ROWS_PER_RANGE)
-    numbered = number_by_ranges(drawn, "order", ["draw", row_id], n_ranges, few_keys=True)
-    donors = numbered.where(F.col("order") > 0).select(POSITION, F.col("effects").alias("given"))
+    numbered = number_by_ranges(drawn, "order", [draw, "id"], n_ranges, few_keys=True, n_aligned=repeats + 1)
+    effects = [(F.col(name) - float(mean)) * float(b) for name, mean, b in zip(values, fit.means, fit.slopes)]
+    by_position = numbered.groupBy(POSITION).agg(
+        F.max(F.col("target") - sum(effects, F.lit(fit.target_mean))).alias("residual"),
+        F.array(*(F.max(F.when(is_own, effect)) for effect in effects)).alias("effects"),
+        F.array(*(F.sum(F.when(~is_own, effect)) / repeats for effect in effects)).alias("given"),
+    )
     lost = F.col("effect") - F.get("given", "index")
     expected = F.lit([float(2 * weight**2 / fit.target_variance) for weight in fit.weights])
     return (
-        numbered.where(F.col("order") == 0)
-        .join(donors, POSITION)
-        .select("residual", "given", F.posexplode("effects").alias("index", "effect"))
+        by_position.select("residual", "given", F.posexplode("effects").alias("index", "effect"))
         .groupBy("index")
-        .agg((F.avg(lost * (2 * F.col("residual") + lost)) / fit.target_variance).alias("importance"))
+        .agg((F.avg(2 * lost * (F.col("residual") + F.col("effect"))) / fit.target_variance).alias("importance"))
         .select(
             item_at("index", features).alias("feature"),
             "importance",

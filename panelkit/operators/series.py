@@ -42,14 +42,20 @@ def last_rows(frame: DataFrame, key: str, order: Sequence[str], count: int) -> D
     return frame.withColumn("from_end", F.row_number().over(backwards)).where(F.col("from_end") <= count)
 
 
-def number_by_ranges(frame: DataFrame, key: str, order: Sequence[str], n_ranges: int, few_keys: bool) -> DataFrame:
+def number_by_ranges(
+    frame: DataFrame, key: str, order: Sequence[str | Column], n_ranges: int, few_keys: bool, n_aligned: int = 0
+) -> DataFrame:
     """Add position and length without bringing a series together.
 
     A range sort leaves each series as a few runs of consecutive slots. Counting the runs tells how
     far to shift each one's slots. The sort draws its boundaries from a sample, so it is stored
     before it is read twice.
+
+    If the frame consists of ``n_aligned`` series whose ``order`` values are spread alike, each range
+    takes a run of them all. Rows of the same position are then mostly stored together.
     """
-    ordered = frame.repartitionByRange(n_ranges, key, *order).sortWithinPartitions(key, *order)
+    cut_by = order if n_aligned else [key, *order]
+    ordered = frame.repartitionByRange(n_ranges, *cut_by).sortWithinPartitions(key, *order)
     slots = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
     slotted = materialize(ordered.withColumns(slots))
     series = Window.partitionBy("_key")
@@ -61,8 +67,9 @@ def number_by_ranges(frame: DataFrame, key: str, order: Sequence[str], n_ranges:
         .drop("count", "first")
     )
     same_run = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_in_range"))
-    # There are at most as many runs as ranges and keys together.
-    joined = slotted.join(F.broadcast(runs) if few_keys and n_ranges <= MAX_BROADCAST_RANGES else runs, same_run)
+    # There are at most as many runs as ranges and keys together, or one per range and aligned series.
+    few_runs = few_keys and n_ranges * max(n_aligned, 1) <= MAX_BROADCAST_RANGES
+    joined = slotted.join(F.broadcast(runs) if few_runs else runs, same_run)
     return joined.select(*frame.columns, (F.col("_slot") + F.col("_shift")).alias(POSITION), LENGTH)
 
 

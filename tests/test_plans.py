@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkit import session
 from panelkit.operators import features, forecasting, fx, joins, mart, panel
-from panelkit.operators.series import Series
+from panelkit.operators.series import Series, number_by_ranges
 from panelkit.plans import (
     audits,
     driver_analysis,
@@ -75,6 +75,23 @@ def test_correlations_shuffle_only_their_moments(spark, sample, plan):
     assert not re.search(r"Condition : .*array_distinct", text)
 
 
+def test_permutations_are_added_up_by_position_before_they_are_exchanged(spark, sample, plan):
+    importance = driver_analysis.driver_permutation_importance(spark, sample)
+    n_rows = importance.collect()[0].n_rows
+    exchanged = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+)", plan(importance))
+    assert 0.9 * n_rows < sum(map(float, exchanged)) < 2 * n_rows
+
+
+@pytest.mark.parametrize(("limit", "strategy"), [(12, "BroadcastHashJoin"), (11, "SortMergeJoin")])
+def test_runs_of_aligned_series_are_broadcast_only_up_to_the_limit(spark, plan, monkeypatch, limit, strategy):
+    monkeypatch.setattr("panelkit.operators.series.MAX_BROADCAST_RANGES", limit)
+    rows = spark.range(90).selectExpr("id", "nullif(id % 3, 2) AS key")
+    with session.setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        numbered = number_by_ranges(rows, "key", [-F.col("id")], n_ranges=4, few_keys=True, n_aligned=3)
+        assert count(strategy, plan(numbered)) == 1
+        assert_rows(numbered.drop("key"), [(i, 30 - i // 3, 30) for i in range(90)])
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample, plan):
     assert "GreaterThanOrEqual(month,2008-01-01)" in plan(exploration.target_correlations(spark, sample))
     assert "ReadSchema: struct<country:string,visitor_arrivals:double>" in plan(

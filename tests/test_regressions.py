@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
+from panelkit.operators import regression
 from panelkit.operators.panel import DRIVERS
 from panelkit.plans import driver_analysis, driver_analysis_sql
 from panelkit.plans.workspace import layer
@@ -70,6 +71,25 @@ def test_shuffles_span_all_rows_whatever_the_partitioning(spark, sample, either_
     assert_rows(found.select("feature", "importance"), zip(DRIVERS, drops))
 
 
+def test_shuffles_count_repeated_rows_and_skip_those_without_an_id_or_a_value(spark):
+    usable = [(i, float(i % 7), 1e9 + i * i % 11, float(i % 5 + i % 7)) for i in [*range(40), 3, 3, 8]]
+    odd = [(None, 9.0, 1e9, 2.0), (50, None, 1e9, 2.0), (51, 1.0, float("nan"), 2.0), (52, 1.0, 1e9, None)]
+    rows = spark.createDataFrame(usable + odd, "row_id long, a double, b double, y double")
+    fitted = regression.fit_pooled(rows, ["a", "b"], "y")
+
+    def importance(frame):
+        return regression.permutation_importance(frame, fitted, ["a", "b"], "y", "row_id", repeats=3)
+
+    drawn = np.array(tuples(rows.dropna().selectExpr("*", *(f"xxhash64(row_id, 42, {order})" for order in range(4)))))
+    effects = (drawn[:, 1:3] - fitted.means) * fitted.slopes
+    residuals = drawn[:, 3] - fitted.target_mean - effects.sum(axis=1)
+    own, *donors = np.argsort(drawn[:, 4:], axis=0).T
+    errors = [residuals[own, None] + effects[own] - effects[other] for other in donors]
+    drops = (np.mean(np.square(errors), axis=(0, 1)) - np.mean(residuals**2)) / fitted.target_variance
+    assert_rows(importance(rows).select("feature", "importance"), zip("ab", drops))
+    assert importance(rows.where("row_id IS NULL")).isEmpty()
+
+
 def test_pooled_lag_regression(spark, source, either_way):
     rows = brute_force.read_panel(source)
     angle = 2 * np.pi * rows.month.map(lambda day: day.month) / 12
