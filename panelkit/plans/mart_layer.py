@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +47,17 @@ HEADLINE_FEATURES = (
 )
 
 
-def replace_mart(staged: Mapping[str, DataFrame], aliases: DataFrame, target: Layer, run: Batch | None = None) -> None:
-    """Publish the mart of the ``staged`` tables."""
-    written = target.table(MART).replace(Output(conform(mart.build_mart(staged, aliases), mart.SCHEMA)), run)
+def replace_mart(
+    staged: Mapping[str, DataFrame],
+    aliases: DataFrame,
+    target: Layer,
+    run: Batch | None = None,
+    as_output: Callable[[DataFrame], Output] = Output,
+) -> dict:
+    """Publish the mart of the ``staged`` tables, and return the measures taken while writing it."""
+    written = target.table(MART).replace(as_output(conform(mart.build_mart(staged, aliases), mart.SCHEMA)), run)
     log.info("The mart has %d rows", written["n_rows"])
+    return written
 
 
 def _read_staged(staging: Layer) -> dict[str, DataFrame]:

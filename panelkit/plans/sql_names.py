@@ -6,7 +6,7 @@ from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators import staging
@@ -14,7 +14,7 @@ from panelkit.plans.mart_layer import MART, MART_INPUTS, replace_mart
 from panelkit.plans.raw_layer import PUBLIC_HOLIDAYS
 from panelkit.plans.staging_inputs import FETCHED_BEFORE, LANDED_BEFORE, EarlierTables, RawTables
 from panelkit.plans.workspace import layer
-from panelkit.session import concurrently, fresh_folder, materialize
+from panelkit.session import concurrently, fresh_folder, materialize, small_frame
 from panelkit.sources import holidays
 from panelkit.sources.tables import Layer, Output
 
@@ -22,29 +22,49 @@ PUBLISHED = [("raw", PUBLIC_HOLIDAYS), *(("staging", name) for name in staging.S
 # The staging tables that new quotes and files change.
 GROWING = ("exchange_rates_monthly", "public_holidays_monthly")
 
+# The rows and nulls that were counted while tables were written, by the files that hold each table.
+CountsByFiles = dict[frozenset[str], Mapping[str, int]]
 
-def _replace(tables: RawTables, layers: Mapping[str, Layer], staged: Collection[str]) -> None:
-    def raw_holidays() -> None:
+
+def _counts(rows: DataFrame) -> dict[str, Column]:
+    return {"n_rows": F.count(F.lit(1)), **{f"nulls_in_{name}": F.count_if(F.isnull(name)) for name in rows.columns}}
+
+
+def _counting(rows: DataFrame) -> Output:
+    return Output(rows, measures=_counts(rows))
+
+
+def _replace(tables: RawTables, layers: Mapping[str, Layer], staged: Collection[str]) -> CountsByFiles:
+    def files(at: str, name: str) -> frozenset[str]:
+        return frozenset(layers[at].read(name).inputFiles())
+
+    def raw_holidays() -> CountsByFiles:
         rows = holidays.public_holidays(holidays.parse_files(tables.read("lake_files")), tables.read("country_codes"))
-        layers["raw"].replace(PUBLIC_HOLIDAYS, Output(rows))
+        counts = layers["raw"].table(PUBLIC_HOLIDAYS).replace(_counting(rows))
+        return {files("raw", PUBLIC_HOLIDAYS): counts}
 
-    def staging_and_mart() -> None:
-        layers["staging"].replace_all(
-            {name: partial(Output, rows) for name, rows in tables.all_staged(*staged).items()}
+    def staging_and_mart() -> CountsByFiles:
+        counts = layers["staging"].replace_all(
+            {name: partial(_counting, rows) for name, rows in tables.all_staged(*staged).items()}
         )
         inputs = {name: layers["staging"].read(name) for name in MART_INPUTS}
-        replace_mart(inputs, tables.read("country_aliases"), layers["mart"])
+        mart_counts = replace_mart(inputs, tables.read("country_aliases"), layers["mart"], as_output=_counting)
+        return {files("staging", name): counts[name] for name in staged} | {files("mart", MART): mart_counts}
 
-    concurrently(tables.spark, {"raw": raw_holidays, "mart": staging_and_mart})
+    counted = concurrently(tables.spark, {"raw": raw_holidays, "mart": staging_and_mart})
+    return counted["raw"] | counted["mart"]
 
 
-def _columns(rows: DataFrame, run_no: int, table_name: str) -> DataFrame:
+def _columns(rows: DataFrame, run_no: int, table_name: str, counted: CountsByFiles) -> DataFrame:
+    """Describe the rows under a SQL name, scanning them only if it leads to files that weren't ``counted``."""
+    counts = rows.agg(*(count.alias(name) for name, count in _counts(rows).items()))
+    if known := counted.get(frozenset(rows.inputFiles())):
+        counts = small_frame(rows.sparkSession, [[known[name] for name in counts.columns]], counts.schema)
     described = ", ".join(
-        f"({number} AS column_no, '{name}' AS column_name, '{kind}' AS data_type, "
-        f"count(*) AS n_rows, count_if({name} IS NULL) AS n_nulls)"
+        f"({number} AS column_no, '{name}' AS column_name, '{kind}' AS data_type, n_rows, nulls_in_{name} AS n_nulls)"
         for number, (name, kind) in enumerate(rows.dtypes, 1)
     )
-    return rows.selectExpr(f"array({described}) AS described").select(
+    return counts.selectExpr(f"array({described}) AS described").select(
         F.lit(run_no).alias("run_no"), F.lit(table_name).alias("table_name"), F.inline("described")
     )
 
@@ -69,13 +89,15 @@ def publish_sql_tables(
     databases = {"raw": raw_database, "staging": staging_database, "mart": mart_database}
     layers = {name: layer(spark, out, name) for name in databases}
 
-    def as_read(run_no: int) -> DataFrame:
-        tables = (_columns(spark.table(f"{databases[at]}.{name}"), run_no, f"{at}.{name}") for at, name in PUBLISHED)
-        return materialize(reduce(DataFrame.union, tables))
+    def as_read(run_no: int, counted: CountsByFiles) -> DataFrame:
+        tables = (
+            _columns(spark.table(f"{databases[at]}.{name}"), run_no, f"{at}.{name}", counted) for at, name in PUBLISHED
+        )
+        return materialize(reduce(DataFrame.union, tables).coalesce(1))
 
-    _replace(EarlierTables(spark, source, fetched_before, landed_before), layers, staging.SCHEMAS)
+    counted = _replace(EarlierTables(spark, source, fetched_before, landed_before), layers, staging.SCHEMAS)
     for at, name in PUBLISHED:
         layers[at].table(name).register(databases[at], name)
-    first = as_read(1)
-    _replace(RawTables(spark, source), layers, GROWING)
-    return first.union(as_read(2))
+    first = as_read(1, counted)
+    counted |= _replace(RawTables(spark, source), layers, GROWING)
+    return first.union(as_read(2, counted))

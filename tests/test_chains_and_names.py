@@ -15,12 +15,14 @@ from panelkit.plans import (
     mart_refresh_sql,
     raw_layer,
     sql_names,
+    sql_names_sql,
     staging_layer,
 )
 from panelkit.plans.mart_layer import MART
 from panelkit.plans.staging_inputs import EarlierTables, RawTables
 from panelkit.plans.workspace import layer
 from panelkit.sources import typed_csv
+from panelkit.sources.tables import Table, create_view
 from tests.awkward_tables import lake, quotes, save, table
 from tests.compare import assert_matches_sql, assert_rows, tuples
 from tests.work import counted_work
@@ -88,6 +90,30 @@ def test_names_follow_any_later_job_but_no_failed_one(spark, editable, out):
     assert tuples(spark.newSession().sql("SELECT traffic_volume FROM own_staging.traffic_monthly")) == [(7.0,)] * 12
 
 
+def test_published_tables_are_described_without_being_scanned_again(spark, awkward, out, monkeypatch):
+    monkeypatch.setattr(sql_names, "materialize", stored := Mock(wraps=sql_names.materialize))
+    described = sql_names.publish_sql_tables(spark, awkward, out, "once_raw", "once_staging", "once_mart")
+    assert [call.args[0].inputFiles() for call in stored.call_args_list] == [[], []]
+    assert_matches_sql(described, awkward, sql_names_sql.PUBLISHED_COLUMNS)
+
+
+def test_a_name_is_described_by_the_rows_that_it_leads_to(spark, awkward, out, tmp_path, monkeypatch):
+    elsewhere, never = str(tmp_path / "elsewhere"), datetime(1900, 1, 1)
+    odd_rows = [(None, 7.0), (None, 7.0), (None, None)]
+    spark.createDataFrame(odd_rows, "month date, traffic_volume double").write.parquet(elsewhere)
+
+    def register_without_following(published, database, name):
+        create_view(spark, database, name, ["*"], [elsewhere] if name == "traffic_monthly" else published.data_paths())
+
+    monkeypatch.setattr(Table, "register", register_without_following)
+    described = sql_names.publish_sql_tables(spark, awkward, out, "old_raw", "old_staging", "old_mart", never, never)
+    for run_no in (1, 2):
+        found = {(row[1], row[3]): row[5:] for row in tuples(described) if row[0] == run_no}
+        assert found["raw.public_holidays", "date"] == found["staging.exchange_rates_monthly", "code"] == (0, 0)
+        assert found[f"mart.{MART}", "exchange_rate"] == (spark.table(f"old_mart.{MART}").count(),) * 2
+        assert [found["staging.traffic_monthly", name] for name in ("month", "traffic_volume")] == [(3, 3), (3, 1)]
+
+
 def test_csv_files_are_typed_tables_by_name_until_they_go(spark, tmp_path, out, caplog):
     def load(files):
         raw_layer.load_typed_csv_tables(spark, save(tmp_path, lake_files=lake(files)), out, "typed")
